@@ -10,9 +10,14 @@ _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 
 
+def is_decimal_number(text: Column) -> Column:
+    """Whether text is digits with optional sign, point, exponent and surrounding spaces."""
+    return text.rlike(_DECIMAL)
+
+
 def decimal_number(text: Column) -> Column:
-    """Digits with optional sign, point, exponent and surrounding spaces, as a double."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """A decimal number as a double."""
+    return F.when(is_decimal_number(text), text.try_cast("double"))
 
 
 def whole_number(text: Column, kind: str = "int") -> Column:

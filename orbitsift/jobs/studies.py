@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +14,32 @@ from orbitsift.operators.catalog import is_complete, preview
 log = logging.getLogger(__name__)
 
 
-def visibility_examples(catalog: DataFrame, non_negative: bool = False) -> DataFrame:
+def visibility_examples(
+    catalog: DataFrame,
+    non_negative: bool = False,
+    features: Sequence[str] = datasets.VISIBILITY_FEATURES,
+) -> DataFrame:
     """The bodies that the visibility classifiers use, after logging how many are lost.
 
     With ``non_negative``, bodies that naive Bayes cannot take are set aside.
     """
     complete = is_complete(datasets.TRAINING_REQUIRES)
-    aside = datasets.has_negative(["h", "diameter", "albedo"]) if non_negative else F.lit(False)
-    census = catalog.agg(*map(F.count_if, [complete & ~aside, ~complete, complete & aside]))
-    log.info("Bodies: %d kept, %d incomplete, %d set aside as negative.", *census.first())
-    return datasets.examples(datasets.training_table(catalog).where(~aside))
+    aside = datasets.has_negative(features) if non_negative else F.lit(False)
+    groups = [complete & ~aside, ~complete, complete & aside]
+    census = datasets.with_visibility(catalog).agg(*map(F.count_if, groups)).first()
+    log.info("Bodies: %d kept, %d incomplete, %d set aside as negative.", *census)
+    return datasets.examples(datasets.training_table(catalog).where(~aside), features=features)
+
+
+def cross_validation(
+    catalog: DataFrame,
+    learner: Estimator,
+    features: Sequence[str] = datasets.VISIBILITY_FEATURES,
+    k: int = 4,
+) -> DataFrame:
+    """Each fold's accuracy for any visibility classifier and choice of features."""
+    data = visibility_examples(catalog, isinstance(learner, NaiveBayes), features)
+    return evaluation.cross_validate(data, learner, k)
 
 
 def logistic_sweep(catalog: DataFrame, max_iter: int = 5) -> DataFrame:
@@ -46,9 +63,9 @@ def model_comparison(catalog: DataFrame) -> DataFrame:
 
 def visibility_predictions(data: DataFrame, learner: Estimator) -> DataFrame:
     """Fit on the training bodies of ``visibility_examples``, and score the test bodies."""
-    predictions = evaluation.holdout_predictions(data, learner)
-    accuracy = evaluation.holdout_accuracy(predictions)
-    log.info("Holdout accuracy of %s: %.4f.", type(learner).__name__, accuracy)
+    trial = evaluation.holdout(data, learner)
+    log.info("Holdout accuracy of %s: %s.", type(learner).__name__, trial.accuracy)
+    predictions = trial.model.transform(data.where(~datasets.is_training()))
     return predictions.withColumn("prediction", F.col("prediction").cast("int"))
 
 
@@ -57,7 +74,8 @@ def visibility_tree(catalog: DataFrame, path: str) -> Transformer:
 
     def fit() -> Transformer:
         data = datasets.examples(datasets.training_table(catalog))
-        return classifiers.fit_classifier(classifiers.decision_tree(), data)[0]
+        with datasets.cached_for_fitting(data.select("label", "features")) as cached:
+            return classifiers.fit_classifier(classifiers.decision_tree(), cached)[0]
 
     return classifiers.saved_model(catalog.sparkSession, path, fit)
 

@@ -30,9 +30,13 @@ def naive_bayes() -> NaiveBayes:
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
 
 
-def linear_svc(max_iter: int = 100) -> LinearSVC:
-    """Unregularised, with an intercept."""
-    return LinearSVC(maxIter=max_iter)
+def linear_svc(max_iter: int = 100, tolerance: float = 0.01) -> LinearSVC:
+    """Unregularised, with an intercept.
+
+    On separable labels the loss creeps towards zero for hundreds of passes that hardly move the
+    boundary, so the fit stops once its gains fall below ``tolerance`` of the starting loss.
+    """
+    return LinearSVC(maxIter=max_iter, tol=tolerance)
 
 
 def decision_tree(max_depth: int = 5, seed: int = 1) -> DecisionTreeClassifier:

@@ -32,20 +32,22 @@ def impute_albedo(catalog: DataFrame, value: float = 0.0) -> DataFrame:
     return catalog.withColumn("albedo", F.coalesce("albedo", F.lit(value)))
 
 
+def with_visibility(catalog: DataFrame) -> DataFrame:
+    """Fill in the albedo, and add the scaled magnitude and the visibility label in both forms."""
+    return impute_albedo(catalog).withColumns(
+        {
+            "h_divd": scaled_magnitude(F.col("h")),
+            VISIBILITY_LABEL: visibility_label(F.col("albedo")),
+            "brightness": brightness_label(F.col("albedo")),
+        }
+    )
+
+
 def training_table(catalog: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """Measurements and visibility labels of the bodies that are complete enough to learn from."""
-    albedo = F.col("albedo")
-    return impute_albedo(drop_incomplete(catalog, TRAINING_REQUIRES)).select(
-        *keep,
-        "albedo",
-        "h",
-        scaled_magnitude(F.col("h")).alias("h_divd"),
-        "diameter",
-        "diameter_sigma",
-        "epoch",
-        visibility_label(albedo).alias(VISIBILITY_LABEL),
-        brightness_label(albedo).alias("brightness"),
-    )
+    measurements = ("albedo", "h", "h_divd", "diameter", "diameter_sigma", "epoch")
+    labelled = with_visibility(drop_incomplete(catalog, TRAINING_REQUIRES))
+    return labelled.select(*keep, *measurements, VISIBILITY_LABEL, "brightness")
 
 
 def clustering_table(catalog: DataFrame) -> DataFrame:
@@ -91,9 +93,9 @@ def assemble_features(df: DataFrame, features: Sequence[str] = VISIBILITY_FEATUR
 def examples(
     table: DataFrame, label: str = VISIBILITY_LABEL, features: Sequence[str] = VISIBILITY_FEATURES
 ) -> DataFrame:
-    """Add all that fitting and scoring need: ``label``, ``features``, ``split`` and ``fold``."""
+    """Add what fitting and scoring need: ``label``, ``features`` and ``split``."""
     labelled = assemble_features(table, features).withColumn("label", F.col(label).cast("double"))
-    return assign_folds(train_test_split(labelled))
+    return train_test_split(labelled)
 
 
 @contextmanager
@@ -105,7 +107,7 @@ def cached_for_fitting(df: DataFrame) -> Iterator[DataFrame]:
     """
     rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(rows // MIN_ROWS_PER_TASK, cores), math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+    tasks = max(min(rows // MIN_ROWS_PER_TASK, cores), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
     cached = df.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached

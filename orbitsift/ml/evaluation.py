@@ -7,12 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitsift.ml.classifiers import fit_classifier, logistic_regression
-from orbitsift.ml.datasets import cached_for_fitting, is_training
+from orbitsift.ml.datasets import assign_folds, cached_for_fitting, is_training
 from orbitsift.session import concurrently, small_frame
 
 
@@ -40,16 +40,13 @@ class Confusion(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, actual: Column, predicted: Column) -> "Confusion":
         """Count the outcomes in one pass; both columns tell whether a row is positive."""
-        outcomes = [
-            F.count_if((actual == truth) & (predicted == guess))
-            for guess in (True, False)
-            for truth in (True, False)
-        ]
-        return cls(*rows.agg(*outcomes).first())
-
-    @classmethod
-    def of_predictions(cls, predictions: DataFrame) -> "Confusion":
-        return cls.of(predictions, F.col("label") == 1, F.col("prediction") == 1)
+        outcomes = rows.select(actual.alias("actual"), predicted.alias("predicted")).selectExpr(
+            "count_if(predicted AND actual)",
+            "count_if(predicted AND NOT actual)",
+            "count_if(NOT predicted AND actual)",
+            "count_if(NOT predicted AND NOT actual)",
+        )
+        return cls(*outcomes.first())
 
     @property
     def rows(self) -> int:
@@ -89,6 +86,7 @@ class Confusion(NamedTuple):
 class Trial(NamedTuple):
     """One fit, scored on the rows that were held out of it."""
 
+    model: Transformer
     train_rows: int
     confusion: Confusion
 
@@ -100,13 +98,15 @@ class Trial(NamedTuple):
 
 def run_trials(data: DataFrame, trials: Iterable[tuple[Estimator, Column]]) -> list[Trial]:
     """For each learner and condition, fit on the rows that meet it and score the others."""
-    with cached_for_fitting(data.select("label", "features", "split", "fold")) as cached:
+    needed = [name for name in ("label", "features", "split", "fold") if name in data.columns]
+    with cached_for_fitting(data.select(*needed)) as cached:
 
         def run(trial: tuple[Estimator, Column]) -> Trial:
             learner, trains = trial
             model, train_rows = fit_classifier(learner.copy(), cached.where(trains))
             predictions = model.transform(cached.where(~trains))
-            return Trial(train_rows, Confusion.of_predictions(predictions))
+            confusion = Confusion.of(predictions, F.col("label") == 1, F.col("prediction") == 1)
+            return Trial(model, train_rows, confusion)
 
         return concurrently(data.sparkSession, run, trials)
 
@@ -143,7 +143,7 @@ def iteration_sweep(data: DataFrame, max_iters: Sequence[int] = (1, 2, 3, 4, 5))
     """Holdout scores of logistic regression, fitted afresh under each limit on iterations."""
     trials = run_trials(data, [(logistic_regression(n), is_training()) for n in max_iters])
     rows = []
-    for max_iter, (train_rows, confusion) in zip(max_iters, trials):
+    for max_iter, (_, train_rows, confusion) in zip(max_iters, trials):
         _, precision, recall, f1 = confusion.weighted
         scores = (precision, recall, confusion.accuracy, f1)
         rows.append((max_iter, train_rows, confusion.rows, *confusion, *scores))
@@ -158,7 +158,7 @@ def iteration_sweep(data: DataFrame, max_iters: Sequence[int] = (1, 2, 3, 4, 5))
 
 def cross_validate(data: DataFrame, learner: Estimator, k: int = 4) -> DataFrame:
     """Each non-empty fold's accuracy under a model of the others, and their unweighted mean."""
-    trials = enumerate(run_trials(data, _fold_trials(learner, k)))
+    trials = enumerate(run_trials(assign_folds(data, k), _fold_trials(learner, k)))
     folds = {fold: trial for fold, trial in trials if trial.confusion.rows}
     mean = _mean_accuracy(list(folds.values()))
     return small_frame(
@@ -179,7 +179,7 @@ def compare_models(data: DataFrame, learners: Mapping[str, Estimator], k: int =
         for learner in learners.values()
         for trial in [(learner, is_training()), *_fold_trials(learner, k)]
     ]
-    trials = run_trials(data, planned)
+    trials = run_trials(assign_folds(data, k), planned)
     rows = []
     for n, name in enumerate(learners):
         holdout, *folds = trials[n * (k + 1) : (n + 1) * (k + 1)]
@@ -194,13 +194,6 @@ def compare_models(data: DataFrame, learners: Mapping[str, Estimator], k: int =
     )
 
 
-def holdout_predictions(data: DataFrame, learner: Estimator) -> DataFrame:
-    """The test rows, scored by a model of the training rows."""
-    with cached_for_fitting(data.where(is_training()).select("label", "features")) as training:
-        model, _ = fit_classifier(learner, training)
-    return model.transform(data.where(~is_training()))
-
-
-def holdout_accuracy(predictions: DataFrame) -> float:
-    """The share of scored rows whose prediction equals their label."""
-    return Confusion.of_predictions(predictions).accuracy
+def holdout(data: DataFrame, learner: Estimator) -> Trial:
+    """Fit on the training rows and score the test rows."""
+    return run_trials(data, [(learner, is_training())])[0]

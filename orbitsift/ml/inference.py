@@ -1,6 +1,7 @@
 """Models that infer what the catalog lacks, from columns that do not give the answer away."""
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline
@@ -16,7 +17,7 @@ from orbitsift.functions.categories import is_flagged, is_valid_flag, visibility
 from orbitsift.functions.measures import photometric_diameter, scaled_magnitude
 from orbitsift.ml.classifiers import ConstantClassifier, fit_classifier
 from orbitsift.ml.datasets import cached_for_fitting, examples, is_training, train_test_split
-from orbitsift.ml.evaluation import Confusion
+from orbitsift.ml.evaluation import Confusion, holdout
 from orbitsift.operators.catalog import drop_incomplete
 from orbitsift.session import small_frame
 
@@ -44,10 +45,8 @@ def leak_free_visibility(catalog: DataFrame, max_iter: int = 200) -> VisibilityF
         scaled_magnitude(F.col("h")).alias("h_divd"),
         F.log10("diameter").alias("log_diameter"),
     )
-    data = examples(table, "visible", LEAK_FREE_FEATURES)
     learner = LogisticRegression(family="binomial", maxIter=max_iter, tol=1e-10)
-    with cached_for_fitting(data.where(is_training()).select("label", "features")) as training:
-        model, train_rows = fit_classifier(learner, training)
+    model, train_rows, confusion = holdout(examples(table, "visible", LEAK_FREE_FEATURES), learner)
 
     values, converged = [0.0, 0.0, 0.0], False
     if not isinstance(model, ConstantClassifier):
@@ -55,13 +54,12 @@ def leak_free_visibility(catalog: DataFrame, max_iter: int = 200) -> VisibilityF
         losses = model.summary.objectiveHistory
         # One wrongly classified body alone costs ln 2. A smaller total means that the labels
         # are separable, and the likelihood has no maximum.
-        converged = len(losses) <= max_iter and losses[-1] * train_rows > 0.69
-    holdout = Confusion.of_predictions(model.transform(data.where(~is_training())))
+        converged = len(losses) <= max_iter and losses[-1] * train_rows >= math.log(2)
     log.info(
         "The fit %s. Holdout accuracy is %.4f; the majority label's share is %.4f.",
         "converged" if converged else "did not converge",
-        holdout.accuracy,
-        holdout.majority_share,
+        confusion.accuracy,
+        confusion.majority_share,
     )
     terms = zip(["intercept", *LEAK_FREE_FEATURES], values, strict=True)
     coefficients = small_frame(
@@ -69,7 +67,7 @@ def leak_free_visibility(catalog: DataFrame, max_iter: int = 200) -> VisibilityF
         [(term, value, train_rows) for term, value in terms],
         "term string, coefficient double, train_rows bigint",
     )
-    return VisibilityFit(coefficients, converged, holdout)
+    return VisibilityFit(coefficients, converged, confusion)
 
 
 def hazard_scores(catalog: DataFrame) -> DataFrame:

@@ -20,18 +20,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     lie together; then by merging every node into a random neighbour, which takes a logarithmic
     number of steps even on one long chain; and at once when the rest fits into ``edges_per_task``.
     """
-    edges = materialize(edges.select("src", "dst"), "edges")
-    local = _local_roots(edges, edges_per_task).groupBy("node").agg(F.min("root").alias("root"))
-    steps = [materialize(local, "roots")]
-    while True:
-        edges = materialize(_contract(edges, steps[-1]), "edges")
-        remaining = edges.count()
-        if remaining == 0:
-            break
-        if remaining <= edges_per_task:
-            steps.append(_local_roots(edges.repartition(1), edges_per_task + 1))
-            break
+    local = _local_roots(edges.select("src", "dst"), edges_per_task)
+    # A node has one root for each chunk that it occurs in, and ties those roots together.
+    found = materialize(local.groupBy("node").agg(F.collect_set("root").alias("roots")), "roots")
+    least = F.array_min("roots")
+    steps = [found.select("node", least.alias("root"))]
+    edges = found.select(least.alias("src"), F.explode("roots").alias("dst")).where("src != dst")
+    while (remaining := edges.count()) > edges_per_task:
         steps.append(materialize(_random_neighbours(edges, seed=len(steps)), "roots"))
+        edges = materialize(_contract(edges, steps[-1]), "edges")
+    if remaining:
+        steps.append(_local_roots(edges.repartition(1), remaining))
 
     # Later steps know fewer nodes, so composing from the last keeps all joins but one small.
     roots = steps.pop()

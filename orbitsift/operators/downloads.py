@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from orbitsift.functions.categories import is_flagged
-from orbitsift.functions.text import decimal_number, whole_number
+from orbitsift.functions.text import is_decimal_number, whole_number
 from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_column_once
 from orbitsift.schemas import CATALOG
 
+ORIGIN = ("line_id", "file_name", "line_no", "downloaded_at")
+
 # Of two lines about one body, the one that is greater in these columns is the newer.
 RECENCY = ("downloaded_at", "line_id")
 
@@ -27,49 +29,48 @@ _CSV = {"escape": '"', "columnNameOfCorruptRecord": _MISCOUNTED}
 def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
     """Add ``fields``: the text of each column, and a mark if there are too few or too many."""
     texts = StructType([StructField(name, StringType()) for name in [*layout.names, _MISCOUNTED]])
-    return lines.withColumn("fields", F.from_csv("line_text", texts.toDDL(), _CSV))
+    return with_column_once(lines, "fields", F.from_csv("line_text", texts.toDDL(), _CSV))
 
 
-def _typed(text: Column, field: StructField) -> Column:
+def _unreadable(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
-        return whole_number(text, field.dataType.simpleString())
-    return decimal_number(text) if isinstance(field.dataType, NumericType) else text
-
-
-def check_lines(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
-    """Every line but the headers, with its typed ``body`` and its ``fault``, if it has one."""
-    fields, body = F.col("fields"), F.col("body")
-    typed = _with_fields(lines.where(F.col("line_no") > 1), layout).withColumn(
-        "body", F.struct(*[_typed(fields[field.name], field).alias(field.name) for field in layout])
+        return text.isNotNull() & whole_number(text, field.dataType.simpleString()).isNull()
+    return ~is_decimal_number(text)
+
+
+def _check_lines(lines: DataFrame, layout: StructType) -> DataFrame:
+    """Every line but the headers, with the ``reason`` why it is not sound, or else null."""
+    fields = F.col("fields")
+    bad_column = F.coalesce(
+        *[
+            F.when(_unreadable(fields[field.name], field), field.name)
+            for field in layout
+            if isinstance(field.dataType, NumericType)
+        ],
+        F.lit(None).cast("string"),
     )
-
-    def fault(applies: Column, reason: str, column: str | None = None) -> Column:
-        place = F.lit(column).cast("string").alias("bad_column")
-        return F.when(applies, F.struct(F.lit(reason).alias("reason"), place))
-
-    numeric = [field.name for field in layout if isinstance(field.dataType, NumericType)]
-    first_fault = F.coalesce(
-        fault(F.trim("line_text") == "", "blank"),
-        fault(fields[_MISCOUNTED].isNotNull(), "field_count"),
-        fault(fields["id"].isNull(), "missing_id"),
-        *[fault(fields[c].isNotNull() & body[c].isNull(), "bad_number", c) for c in numeric],
+    reason = (
+        F.when(F.trim("line_text") == "", "blank")
+        .when(fields[_MISCOUNTED].isNotNull(), "field_count")
+        .when(fields["id"].isNull(), "missing_id")
+        .when(bad_column.isNotNull(), "bad_number")
     )
-    return with_column_once(typed, "fault", first_fault).drop("fields")
+    split = _with_fields(lines.where(F.col("line_no") > 1), layout)
+    checked = with_column_once(split, "reason", reason)
+    return checked.withColumn("bad_column", F.when(F.col("reason") == "bad_number", bad_column))
 
 
 def sound_rows(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The sound lines as catalog rows, led by the columns that say where each came from."""
-    checked = check_lines(lines, layout)
-    sound = with_column_once(checked.where(F.col("fault").isNull()), "row", F.col("body"))
-    return sound.select("line_id", "file_name", "line_no", "downloaded_at", "row.*")
+    fields = F.col("fields")
+    values = [fields[field.name].try_cast(field.dataType).alias(field.name) for field in layout]
+    return _check_lines(lines, layout).where(F.col("reason").isNull()).select(*ORIGIN, *values)
 
 
 def rejected_lines(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The lines that are not sound, with the first reason and the leftmost unreadable column."""
-    rejected = check_lines(lines, layout).where(F.col("fault").isNotNull())
-    return rejected.select(
-        "line_id", "file_name", "line_no", "downloaded_at", "fault.*", "line_text"
-    )
+    rejected = _check_lines(lines, layout).where(F.col("reason").isNotNull())
+    return rejected.select(*ORIGIN, "reason", "bad_column", "line_text")
 
 
 def inferred_types(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
@@ -85,7 +86,7 @@ def inferred_types(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     width = (
         F.when(whole_number(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
         .when(whole_number(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(decimal_number(text).isNotNull(), INFERRED_TYPES.index("double"))
+        .when(is_decimal_number(text), INFERRED_TYPES.index("double"))
         .when(text.isNotNull(), INFERRED_TYPES.index("string"))
     )
     widest = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(width)), F.lit("string"))

@@ -2,33 +2,42 @@
 
 This is exact single-linkage clustering on a grid, after Gan and Tao, "DBSCAN revisited" (2015).
 A cell is so small that all its bodies are linked, so cells rather than bodies form the graph, and
-a crowd of equal orbits costs no more than one. Two cells are linked if any two of their bodies
-are, and a cell has at most 124 others within reach.
+a crowd of equal orbits is one node. Two cells are linked if any two of their bodies are, and a
+cell has at most 124 others within reach.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitsift.operators.catalog import drop_incomplete
 from orbitsift.operators.components import connected_components
+from orbitsift.operators.joins import lookup
+from orbitsift.operators.ordering import top_per_group
 from orbitsift.session import materialize
 
 LINK_DISTANCE = 0.000325
 
+# Cells with fewer points than this are compared point by point, fuller ones by subdividing them.
+CROWD = 16
+
 _AXES = ("x", "y", "z")
 _REACH = 2  # cells along an axis that a link can span
 _TILE = 8  # cells along the edge of a tile, in which neighbours are looked for
-_REGION = 256  # cells along the edge of a region, whose links one task contracts
+_REGION = 64  # cells along the edge of a region, whose links one task contracts
 
 
-def orbit_families(catalog: DataFrame, distance: float = LINK_DISTANCE) -> DataFrame:
+def orbit_families(
+    catalog: DataFrame, distance: float = LINK_DISTANCE, crowd: int = CROWD
+) -> DataFrame:
     """Each body within ``distance`` of another in (a, e, sin i), with its family.
 
-    ``family_id`` is the least id in the family.
+    ``family_id`` is the least id in the family. ``crowd`` affects only the speed.
     """
+    if distance <= 0 or crowd < 2:
+        raise ValueError("The distance must be positive, and a crowd is at least two points.")
     side = distance / math.sqrt(len(_AXES)) * (1 - 1e-6)
     coordinates = (F.col("a"), F.col("e"), F.sin(F.radians("i")))
     points = (
@@ -37,114 +46,116 @@ def orbit_families(catalog: DataFrame, distance: float = LINK_DISTANCE) -> DataF
         .withColumn("cell", _cell(side))
     )
     # Node numbers depend on partitioning, so they are used only once they are written.
-    summaries = _summarise(points, F.count("*").alias("bodies"), F.min("id").alias("least_id"))
-    cells = materialize(summaries.withColumn("node", F.monotonically_increasing_id()), "cells")
-
-    links = _linked(_neighbours(cells, distance), points, side, distance)
+    cells = materialize(_cells(points, crowd), "cells")
+    links = _settle(_neighbours(cells, side, distance), points, side, distance)
     components = connected_components(links.repartition("region"))
-    members = materialize(
+
+    family_cells = (
         cells.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("bodies") > 1))
-        .select("cell", "bodies", "least_id", F.coalesce("component", "node").alias("component")),
-        "members",
+        .where(F.col("component").isNotNull() | F.col("shared"))
+        .select("cell", F.coalesce("component", "node").alias("component"))
     )
+    labelled = lookup(points, family_cells, "cell", spread_by="id", how="inner")
+    members = materialize(labelled.select("id", "component"), "members")
     families = members.groupBy("component").agg(
-        F.min("least_id").alias("family_id"), F.sum("bodies").alias("family_size")
-    )
-    # Both joins are between written tables, where Spark can split a crowded cell or family.
-    named = members.join(materialize(families, "families"), "component")
-    return points.join(named, "cell").select("id", "family_id", "family_size")
-
-
-def _cell(side: float) -> Column:
-    """A point's cell, as whole numbers in doubles, which no extreme orbit can overflow."""
-    scaled = {axis: F.col(axis) / side for axis in _AXES}
-    floors = {a: F.rint(v) - (F.rint(v) > v).cast("double") + 0.0 for a, v in scaled.items()}
-    return F.struct(*[value.alias(axis) for axis, value in floors.items()])
-
-
-def _summarise(points: DataFrame, *extras: Column) -> DataFrame:
-    """Per cell, its ``box``: the ``low`` and ``high`` corner around its points, and ``one`` of them."""
-    box = F.struct(
-        F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
-        F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
-        F.min(F.struct(*_AXES)).alias("one"),
+        F.min("id").alias("family_id"), F.count("*").alias("family_size")
     )
-    return points.groupBy("cell").agg(box.alias("box"), *extras)
-
-
-def _within(gaps: list[Column], distance: float) -> Column:
-    return F.sqrt(sum(gap * gap for gap in gaps)) <= distance
+    return lookup(members, families, "component", spread_by="id").drop("component")
 
 
-def _may_link(distance: float) -> Column:
-    """Whether the boxes of a pair come within reach. For single points this is the answer."""
-    a, b = F.col("src_box"), F.col("dst_box")
-    gaps = [F.greatest(a.low[x] - b.high[x], b.low[x] - a.high[x], F.lit(0.0)) for x in _AXES]
-    return _within(gaps, distance)
+def _per_axis(template: str) -> str:
+    """SQL for a struct with a field per axis, in which ``{0}`` stands for the axis."""
+    fields = ", ".join(f"{template.format(axis)} AS {axis}" for axis in _AXES)
+    return f"struct({fields})"
 
 
-def _does_link(distance: float) -> Column:
-    """Whether the two known points of a pair are within reach."""
-    a, b = F.col("src_box"), F.col("dst_box")
-    return _within([a.one[x] - b.one[x] for x in _AXES], distance)
+def _within(gap: str, distance: float) -> str:
+    """SQL for whether the gaps along the axes, ``{0}`` in ``gap``, come to at most ``distance``."""
+    squares = " + ".join(f"({gap}) * ({gap})".format(axis) for axis in _AXES)
+    return f"sqrt({squares}) <= {distance!r}D"
 
 
-def _judged(pairs: DataFrame, distance: float) -> DataFrame:
-    """The pairs that may be linked, and whether they are ``sure`` to be."""
-    return pairs.where(_may_link(distance)).select(
-        "src", "dst", "region", "src_cell", "dst_cell", _does_link(distance).alias("sure")
+def _cell(side: float) -> Column:
+    """A point's cell, as whole numbers in doubles, which no extreme orbit can overflow."""
+    steps = f"({{0}} / {side!r}D)"
+    # This is floor(steps); adding zero turns a negative zero into the positive one.
+    return F.expr(_per_axis(f"rint({steps}) + if(rint({steps}) > {steps}, -1D, 0D)"))
+
+
+def _cells(points: DataFrame, crowd: int) -> DataFrame:
+    """One ``node`` per cell, with all its points as ``known`` unless it is ``crowded``."""
+    index = [f"cell_{axis}" for axis in _AXES]
+    flat = points.select(*_AXES, "cell.*").toDF(*_AXES, *index)
+    return (
+        top_per_group(flat, index, [F.xxhash64(*_AXES)], crowd, "place")
+        .withColumn("known", F.collect_list(F.struct(*_AXES)).over(Window.partitionBy(*index)))
+        .where(F.col("place") == 1)
+        .selectExpr(
+            "monotonically_increasing_id() AS node",
+            f"{_per_axis('cell_{0}')} AS cell",
+            "known",
+            f"size(known) = {crowd} AS crowded",
+            "size(known) > 1 AS shared",
+        )
     )
 
 
-def _neighbours(cells: DataFrame, distance: float) -> DataFrame:
-    """Each pair of nearby cells once, found in the tile of the lesser cell."""
+def _judged(pairs: DataFrame, sure: str, possible: str) -> DataFrame:
+    """The pairs of cells that may be linked, and whether they are ``sure`` to be."""
+    return pairs.where(possible).selectExpr(
+        "src", "dst", "region", "src_cell", "dst_cell", f"{sure} AS sure"
+    )
 
-    def tile(index: Column) -> Column:
-        return F.floor(index / _TILE)
 
-    src = cells.select("node", "cell", "box").toDF("src", "src_cell", "src_box")
-    dst = cells.select("node", "cell", "box").toDF("dst", "dst_cell", "dst_box")
-    for axis in _AXES:
-        src = src.withColumn(f"tile_{axis}", tile(F.col("src_cell")[axis]))
-        index = F.col("dst_cell")[axis]
+def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
+    """Judge each two cells within reach by their known points, in the tile of the lesser cell."""
+    src, dst = (
+        cells.drop("shared").toDF(end, f"{end}_cell", f"{end}_known", f"{end}_crowded")
+        for end in ("src", "dst")
+    )
+    tiles = [f"tile_{axis}" for axis in _AXES]
+    for axis, tile in zip(_AXES, tiles):
         # The lesser cell never lies further along the first axis.
         ahead = 0 if axis == _AXES[0] else _REACH
-        reached = F.sequence(tile(index - _REACH), tile(index + ahead))
-        dst = dst.withColumn(f"tile_{axis}", F.explode(reached))
-    region = F.xxhash64(*[F.floor(F.col("src_cell")[axis] / _REGION) for axis in _AXES])
-    pairs = src.join(dst, [f"tile_{axis}" for axis in _AXES]).withColumn("region", region)
-    return _judged(pairs.where(F.col("src_cell") < F.col("dst_cell")), distance)
+        first, last = (f"floor((dst_cell.{axis} + {step}) / {_TILE})" for step in (-_REACH, ahead))
+        src = src.withColumn(tile, F.expr(f"floor(src_cell.{axis} / {_TILE})"))
+        dst = dst.withColumn(tile, F.expr(f"explode(sequence({first}, {last}))"))
+
+    region = F.xxhash64(F.expr(_per_axis(f"floor(src_cell.{{0}} / {_REGION})")))
+    cells_between = "greatest(abs(src_cell.{0} - dst_cell.{0}) - 1, 0D)"
+    in_reach = f"src_cell < dst_cell AND {_within(cells_between, distance / side)}"
+    sure = f"exists(src_known, p -> exists(dst_known, q -> {_within('p.{0} - q.{0}', distance)}))"
+    possible = f"if({in_reach}, src_crowded OR dst_crowded OR {sure}, false)"
+    return _judged(src.join(dst, tiles).withColumn("region", region), sure, possible)
 
 
-def _linked(pairs: DataFrame, points: DataFrame, side: float, distance: float) -> DataFrame:
-    """Settle each pair of cells as linked or not.
+def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -> DataFrame:
+    """The pairs of cells that are linked, once every doubt about crowded cells is settled.
 
-    Both cells of a pair in doubt are halved along each axis, and the parts are judged in the same
-    way. Parts out of reach are dropped, and one sure link settles the pair, so only the points
-    near the closest gap are ever looked at more finely. Single points leave no doubt.
+    Both cells of a pair in doubt are halved along each axis. Two parts are dropped if the boxes
+    around their points are out of reach, and settle the pair if one point of each is within it.
+    So only points near the narrowest gap are looked at more finely, until single points are left.
     """
-    found = []
+    possible = _within("greatest(src_low.{0} - dst_high.{0}, dst_low.{0} - src_high.{0}, 0D)", distance)
+    sure = _within("src_one.{0} - dst_one.{0}", distance)
+    links = []
     while True:
         pairs = materialize(pairs, "cell-pairs")
-        sure = pairs.where("sure").select("src", "dst", "region")
-        found.append(sure)
-        doubtful = pairs.where(~F.col("sure")).join(sure, ["src", "dst"], "left_anti")
-        if doubtful.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+        links.append(pairs.where("sure").select("src", "dst", "region"))
+        pairs = pairs.where("NOT sure").join(links[-1], ["src", "dst"], "left_anti")
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, links)
 
-        involved = doubtful.select(F.explode(F.array("src_cell", "dst_cell")).alias("cell"))
+        involved = pairs.select(F.explode(F.array("src_cell", "dst_cell")).alias("cell")).distinct()
+        kept = lookup(points, involved, "cell", spread_by="id", how="inner")
         side /= 2
-        points = materialize(
-            points.join(involved, "cell", "left_semi").select(
-                *_AXES, F.col("cell").alias("parent"), _cell(side).alias("cell")
-            ),
-            "cell-points",
+        halved = kept.withColumns({"parent": F.col("cell"), "cell": _cell(side)})
+        points = materialize(halved, "cell-points")
+        parts = points.groupBy("parent", "cell").agg(
+            F.expr(_per_axis("min({0})")), F.expr(_per_axis("max({0})")), F.min(F.struct(*_AXES))
         )
-        parts = _summarise(points, F.first("parent").alias("parent"))
-        pairs = doubtful
         for end in ("src", "dst"):
-            halves = parts.toDF(f"{end}_cell", f"{end}_box", "parent")
+            halves = parts.toDF("parent", f"{end}_cell", f"{end}_low", f"{end}_high", f"{end}_one")
             pairs = pairs.withColumnRenamed(f"{end}_cell", "parent").join(halves, "parent")
             pairs = pairs.drop("parent")
-        pairs = _judged(pairs, distance)
+        pairs = _judged(pairs, sure, possible)

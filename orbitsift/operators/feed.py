@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orbitsift.functions.measures import midpoint_diameter
 from orbitsift.functions.text import decimal_number, json_boolean, json_string
 from orbitsift.functions.times import MINUTE, approach_time, iso_date, time_slot, utc_date
-from orbitsift.operators.messages import FLAG
+from orbitsift.operators.messages import FLAG, encode_messages
 from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_json_object
 from orbitsift.schemas import FEED_OUTLINE, FEED_RESPONSE, MESSAGE
@@ -114,6 +114,19 @@ def feed_date_range(
     return listings.where(F.col("feed_date").between(F.date_add(start, 1), F.date_add(start, days)))
 
 
+def feed_messages(documents: DataFrame, days: int = DAYS_AHEAD) -> DataFrame:
+    """One message per object listed for the ``days`` days after its fetch, stamped with the fetch.
+
+    A message's id names its listing, so it is the same whenever the message is produced again.
+    """
+    upcoming = feed_date_range(flatten_feed(documents), days=days)
+    return encode_messages(upcoming).select(
+        F.concat_ws("/", *LISTING).alias("message_id"),
+        F.col("fetched_at").alias("sent_ts"),
+        "payload",
+    )
+
+
 def all_listed_approaches(documents: DataFrame) -> DataFrame:
     """Every approach of every listed object, with each object's closest one marked."""
 

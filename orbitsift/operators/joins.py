@@ -3,21 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_SALTS = 1000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Join each fact to the one row of ``dimension`` with its key; null matches null.
 
-    Facts are salted by the column ``spread_by``, which should be close to unique, and a dimension
-    row is copied only to the salts that ask for it. A hot key is thus spread over all tasks while
-    a rare key costs a single copy. Adaptive skew handling cannot do this here: it does not apply
-    when a side comes straight from an aggregate, nor inside a stateful stream.
+    A first pass over the keys finds, in bounded memory, those frequent enough to overload a task.
+    Their facts are salted by the column ``spread_by``, which should be close to unique, and only
+    their dimension rows are copied to every salt. Adaptive skew handling cannot be relied on for
+    this: it does not apply when a side comes straight from an aggregate, nor in a stateful stream.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     # Wrapped in a struct, a null key is equal to itself.
-    wrapped = F.struct(key)
-    salted = facts.withColumns({"_key": wrapped, "_salt": F.pmod(F.xxhash64(spread_by), salts)})
-    wanted = salted.select("_key", "_salt").distinct()
-    copies = wanted.join(dimension.withColumn("_key", wrapped).drop(key), "_key")
-    return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
+    facts, dimension = (side.withColumn("_key", F.struct(key)) for side in (facts, dimension))
+    hashes = facts.select(F.xxhash64("_key").alias("hash"))
+    frequent = hashes.freqItems(["hash"], support=1 / salts).first()[0]
+    listed = ", ".join(f"{value}L" for value in frequent)
+    is_hot = F.expr(f"xxhash64(_key) IN ({listed})") if frequent else F.lit(False)
+    copies = F.when(is_hot, salts).otherwise(1)
+
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
+    copied = dimension.drop(key).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")

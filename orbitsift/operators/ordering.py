@@ -4,8 +4,8 @@ A plain window sends a whole group, or without groups the whole table, to a sing
 sequence is cut into *blocks* of neighbouring rows that are sorted independently, and only the
 little that one block needs from the earlier ones crosses a boundary.
 
-A block is any deterministic column that never falls along the order. Time slots make natural
-blocks; ``range_blocks`` finds balanced ones for any order. Orders are ascending with nulls
+A block number is any deterministic column that never falls along the order. Time slots make
+natural blocks; ``KeyRanges`` finds balanced ones for any order. Orders are ascending with nulls
 first, so negate a number to descend.
 """
 
@@ -21,78 +21,72 @@ from pyspark.sql.types import ArrayType
 Keys = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 
-ROWS_PER_BLOCK = 1_000_000
-BLOCKS_PER_CORE = 4
+MIN_BLOCK_ROWS = 500
+MAX_BLOCK_ROWS = 2_000_000
 SAMPLES_PER_BLOCK = 50
 MAX_SAMPLE = 1_000_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-class _KeySample:
-    """A bounded, sorted sample of sort keys, from which block boundaries are picked.
+class KeyRanges:
+    """Consecutive ranges of a sort key that split a frame into blocks of similar size.
 
-    The sample only balances the blocks and never affects a result. Boundaries enter the plan as
-    constants, so a retried task puts every row into the same block again.
+    The boundaries come from a sample of about ``MAX_SAMPLE`` keys at most, which only balances
+    the blocks and never affects a result. They enter the plan as constants, so a retried task
+    puts every row into the same block again.
     """
 
     def __init__(self, df: DataFrame, keys: Keys, overlap: int = 0):
-        self._key = F.struct(*[_column(key).alias(f"k{n}") for n, key in enumerate(keys)])
+        columns = [F.col(key) if isinstance(key, str) else key for key in keys]
+        self._key = F.struct(*[column.alias(f"k{n}") for n, column in enumerate(columns)])
         keyed = df.select(self._key.alias("key"))
         self._type = ArrayType(keyed.schema["key"].dataType)
 
         rows = keyed.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        blocks = max(BLOCKS_PER_CORE * cores, math.ceil(rows / ROWS_PER_BLOCK))
+        blocks = math.ceil(max(min(2 * cores, rows / MIN_BLOCK_ROWS), rows / MAX_BLOCK_ROWS))
         stride = max(SAMPLES_PER_BLOCK, 20 * overlap)
         fraction = min(blocks * stride, MAX_SAMPLE, rows) / max(rows, 1)
         sample = keyed.sample(fraction, seed=1).agg(F.sort_array(F.collect_list("key")).alias("s"))
 
         def boundaries(back: int) -> Column:
-            picked = F.filter("s", lambda _, n: (n > 0) & ((n + back) % stride == 0))
+            picked = F.expr(f"filter(s, (key, n) -> n > 0 AND (n + {back}) % {stride} = 0)")
             return F.to_json(picked, _EXACT_JSON)
 
-        self._starts, self._overlap_starts = sample.select(
-            boundaries(0), boundaries(overlap)
-        ).first()
-
-    def block(self) -> Column:
-        """The block that a row belongs to."""
-        return self._search(self._starts)
-
-    def block_served(self) -> Column:
-        """The next block for at least the last ``overlap`` rows of each, else the row's own."""
-        return self._search(self._overlap_starts)
-
-    def _search(self, boundaries: str) -> Column:
-        """How many boundaries lie at or before a row's key, by binary search."""
-        values = F.from_json(F.lit(boundaries), self._type, _EXACT_JSON)
-        depth = max(len(json.loads(boundaries)), 1).bit_length()
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(values, passed + step - 1) <= self._key
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit([2**n for n in reversed(range(depth))]), F.lit(0), advance)
-
-
-def _column(key: Column | str) -> Column:
-    return F.col(key) if isinstance(key, str) else key
-
-
-def range_blocks(df: DataFrame, keys: Keys) -> Column:
-    """Block numbers that rise with ``keys`` and split ``df`` into parts of similar size."""
-    return _KeySample(df, keys).block()
+        self._starts, self._early_starts = sample.select(boundaries(0), boundaries(overlap)).first()
+        self.count = len(json.loads(self._starts)) + 1
+
+    def with_block(self, df: DataFrame, name: str = "_block", early: bool = False) -> DataFrame:
+        """Add each row's block number, found by a binary search that is unrolled into the plan.
+
+        With ``early``, every block starts at least ``overlap`` rows sooner.
+        """
+        starts = F.lit(self._early_starts if early else self._starts)
+        searching = df.withColumns(
+            {
+                "_starts": F.from_json(starts, self._type, _EXACT_JSON),
+                "_key": self._key,
+                name: F.lit(0),
+            }
+        )
+        for power in reversed(range(self.count.bit_length())):
+            ahead = f"{name} + {2**power}"
+            step = F.expr(f"if(get(_starts, {ahead} - 1) <= _key, {ahead}, {name})")
+            searching = searching.withColumn(name, step)
+        return searching.drop("_starts", "_key")
 
 
 def number_rows(df: DataFrame, order: Keys, name: str = "row_no") -> DataFrame:
-    """Number all rows from 1 along a total order, as a new first column."""
-    blocked = df.withColumn("_block", range_blocks(df, order))
+    """Number all rows from 1 along a total order, as a new first column, and in that order."""
+    ranges = KeyRanges(df, order)
+    blocked = ranges.with_block(df)
     sizes = dict(blocked.groupBy("_block").count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_block")
+    offsets = list(accumulate((sizes.get(n, 0) for n in range(ranges.count)), initial=0))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_block")
     place = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    return blocked.select((start + place).alias(name), *df.columns)
+    blocks = blocked.repartitionById(ranges.count, "_block")
+    return blocks.select((offset + place).alias(name), *df.columns)
 
 
 def with_rolling(
@@ -105,14 +99,15 @@ def with_rolling(
     """
     if rows < 1:
         raise ValueError("A rolling frame needs at least one row.")
-    sample = _KeySample(df, [*by, *order], overlap=rows - 1)
+    ranges = KeyRanges(df, [*by, *order], overlap=rows - 1)
     frame = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(1 - rows, 0)
     return (
-        df.withColumn("_home", sample.block())
-        .withColumn("_block", F.explode(F.sequence("_home", sample.block_served())))
+        ranges.with_block(ranges.with_block(df, "_home"), "_served", early=True)
+        .withColumn("_block", F.explode(F.sequence("_home", "_served")))
+        .repartitionById(ranges.count, "_block")
         .withColumns({name: value.over(frame) for name, value in aggregates.items()})
         .where(F.col("_block") == F.col("_home"))
-        .drop("_home", "_block")
+        .drop("_home", "_served", "_block")
     )
 
 
@@ -196,8 +191,8 @@ def value_ranks(
     values = df.select(*by, value).where(F.col(value).isNotNull())
     order = [-F.col(value) if descending else F.col(value)]
     counts = values.groupBy(*by, value).agg(F.count("*").alias("n"))
-    ranked = with_running(counts, by, order, range_blocks(values, [*by, *order]), {"n": F.sum})
-    return ranked.fillna(0, "n_before")
+    blocked = KeyRanges(values, [*by, *order]).with_block(counts)
+    return with_running(blocked, by, order, F.col("_block"), {"n": F.sum}).fillna(0, "n_before")
 
 
 def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """What the catalog holds and how far it can be trusted."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from orbitsift.functions.categories import is_valid_flag
 from orbitsift.operators.catalog import drop_incomplete, is_complete
@@ -14,33 +15,68 @@ from orbitsift.operators.ordering import exact_median
 
 MAIN_MEASUREMENTS = ("h", "diameter", "albedo", "e", "q", "moid")
 
+_PROFILE = (
+    "column_name string, data_type string, non_null_count bigint, null_count bigint, "
+    "min_value double, max_value double, mean_value double, stddev_value double, "
+    "min_text string, max_text string"
+)
 
-def _describe(field: StructField) -> Column:
-    column = F.col("`" + field.name.replace("`", "``") + "`")
-    numbers = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_samp}
-    texts = {"min": F.min, "max": F.max}
-
-    def figures(aggregates: Mapping, applies_to: type, kind: str, suffix: str) -> list[Column]:
-        applies = isinstance(field.dataType, applies_to)
-        return [
-            (aggregate(column) if applies else F.lit(None)).cast(kind).alias(f"{name}_{suffix}")
-            for name, aggregate in aggregates.items()
-        ]
-
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(field.dataType.simpleString()).alias("data_type"),
-        F.count(column).alias("non_null_count"),
-        (F.count("*") - F.count(column)).alias("null_count"),
-        *figures(numbers, NumericType, "double", "value"),
-        *figures(texts, StringType, "string", "text"),
+
+def _named(name: str) -> Column:
+    """The column of this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _number_profiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    values = F.array(*[_named(field.name) for field in fields]).cast("array<double>")
+    labels = {
+        "column_name": [field.name for field in fields],
+        "data_type": [field.dataType.simpleString() for field in fields],
+    }
+    return (
+        df.select(F.posexplode(values).alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.count("value").alias("non_null_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_samp("value").alias("stddev_value"),
+        )
+        .withColumns({name: F.get(F.lit(texts), "position") for name, texts in labels.items()})
     )
 
 
+def _other_profiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Text gets its own aggregates: grouping by position would sort it to find its extremes."""
+
+    def describe(field: StructField) -> Column:
+        column = _named(field.name)
+        text = column if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(column).alias("non_null_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.min(text).alias("min_text"),
+            F.max(text).alias("max_text"),
+        )
+
+    return df.agg(F.array(*map(describe, fields)).alias("rows")).select(F.inline("rows"))
+
+
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per column with its type, completeness, range, mean and spread, in one pass."""
+    """One row per column with its type, completeness, range, mean and spread.
+
+    Each column is read once. Figures that do not apply to its type are null.
+    """
     fields = [df.schema[name] for name in columns or df.columns]
-    return df.agg(F.array(*map(_describe, fields)).alias("rows")).select(F.inline("rows"))
+    numbers = [field for field in fields if isinstance(field.dataType, NumericType)]
+    others = [field for field in fields if field not in numbers]
+    schema = StructType.fromDDL(_PROFILE)
+    parts = [(_other_profiles, others), (_number_profiles, numbers)]
+    return reduce(DataFrame.union, [profile(df, part).to(schema) for profile, part in parts if part])
 
 
 def retained_row_count(df: DataFrame, filters: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -5,3 +5,23 @@ streams do so in a new folder under ``spark.checkpoint.dir`` and return what the
 ``*_sql`` module beside each query module states the same results in DuckDB's SQL, as an
 independent check.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = ("catalog", "downloads", "feed", "messages", "streams", "models")
+
+
+def queries_of(area: str) -> dict[str, Query]:
+    """The queries of one of the ``AREAS``, by name."""
+    module = importlib.import_module(f"{__name__}.{area}")
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,7 +8,6 @@ from orbitsift.jobs.feed import audit_feed, store_records
 from orbitsift.operators import feed
 from orbitsift.session import scratch_path
 from orbitsift.sources.tables import feed_documents
-from orbitsift.streaming.producer import feed_messages
 
 OUTLOOK_DAY = datetime.date(2024, 1, 5)
 
@@ -25,7 +24,7 @@ def upcoming_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that the producer would publish, for a dry run or a backfill."""
-    return feed_messages(feed_documents(spark, data_dir)).distinct()
+    return feed.feed_messages(feed_documents(spark, data_dir)).distinct()
 
 
 def all_listed_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,7 @@ def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-fold cross-validation of naive Bayes, with each fold's score."""
-    data = _examples(spark, data_dir, non_negative=True)
-    return evaluation.cross_validate(data, classifiers.naive_bayes())
+    return studies.cross_validation(small_bodies(spark, data_dir), classifiers.naive_bayes())
 
 
 def logistic_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:

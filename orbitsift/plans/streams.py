@@ -1,7 +1,5 @@
 """Queries that run a stream over a whole table and return what its sink holds at the end."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitsift.jobs.studies import visibility_tree
@@ -11,8 +9,7 @@ from orbitsift.sources import tables
 from orbitsift.sources.topics import FolderTopic
 from orbitsift.streaming import consumers, downloads, producer
 from orbitsift.streaming.monitor import Monitor
-
-log = logging.getLogger(__name__)
+from orbitsift.streaming.sinks import follow
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +24,7 @@ def _published_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     folder = scratch_path(spark, "producer")
     topic = FolderTopic(spark, f"{folder}/topic")
     documents = tables.feed_documents(spark, data_dir, streaming=True)
-    query = producer.publish_feed(documents, topic, folder).query
-    query.awaitTermination()
-    log.info("Skipped %d unusable responses.", producer.unusable_responses(query))
+    follow(producer.publish_feed(documents, topic, folder).query)
     return topic
 
 

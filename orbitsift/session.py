@@ -41,8 +41,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the cluster's shared checkpoint folder.
+def scratch_root(spark: SparkSession) -> str:
+    """This library's part of the cluster's shared checkpoint folder.
 
     Only a local session without that setting falls back to a temporary folder.
     """
@@ -53,7 +53,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="orbitsift-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/orbitsift/{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/orbitsift"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path for intermediate data, in a folder named after this application."""
+    return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -7,14 +7,10 @@ class Folder:
     """A path or glob pattern on a local, HDFS or object-store file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self.path = str(path).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def child(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
-
     def is_mounted(self) -> bool:
         """Whether this is a local disk or a network mount, rather than HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"

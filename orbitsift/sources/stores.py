@@ -2,16 +2,17 @@
 
 import logging
 import re
-import uuid
 from collections.abc import Mapping
 from typing import Literal, Protocol, get_args
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitsift.session import runs_in_one_process
+from orbitsift.session import runs_in_one_process, scratch_root
 from orbitsift.sources.folder_table import FolderTable
+from orbitsift.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ class Database:
     def from_session(cls, spark: SparkSession, url: str | None = None) -> "Database":
         """The database described by the session's ``spark.orbitsift.jdbc.*`` settings.
 
-        Without an address, a local session gets a new embedded database. Executors on other
+        Without an address, a local session gets an embedded database. Executors on other
         machines could not see that one, so a cluster must name its own.
         """
         options = {
@@ -104,12 +105,7 @@ class Database:
             if name.startswith(JDBC_SETTINGS)
         }
         configured = options.pop("url", None)
-        url = url or configured
-        if not url:
-            if not runs_in_one_process(spark):
-                raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database all executors can reach.")
-            url = f"jdbc:derby:memory:orbitsift_{uuid.uuid4().hex};create=true"
-        return cls(spark, url, options)
+        return cls(spark, url or configured or _embedded_url(spark), options)
 
     def exists(self, name: str) -> bool:
         """Whether the table can be read. Any other fault will surface when it is written."""
@@ -158,6 +154,16 @@ class Database:
         return int(counted.first()[0])
 
 
+def _embedded_url(spark: SparkSession) -> str:
+    """This application's own Derby database, on disk where the scratch folder allows it."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
+    name = f"database-{spark.sparkContext.applicationId}"
+    root = scratch_root(spark)
+    place = f"{urlsplit(root).path}/" if Folder(spark, root).is_mounted() else "memory:"
+    return f"jdbc:derby:{place}{name};create=true"
+
+
 def open_store(spark: SparkSession, address: str) -> Store:
     """A database for a ``jdbc:`` address, otherwise a folder."""
     if address.startswith("jdbc:"):

@@ -2,30 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orbitsift.operators import feed
 from orbitsift.operators.approaches import APPROACH
-from orbitsift.operators.messages import encode_messages
 from orbitsift.sources.topics import Topic
 from orbitsift.streaming.repeats import first_seen
 from orbitsift.streaming.sinks import StreamRun, start, upsert_into
 
-RESPONSE_METRICS = "responses"
-
-
-def feed_messages(documents: DataFrame, days: int = feed.DAYS_AHEAD) -> DataFrame:
-    """One message per object listed for the ``days`` days after its fetch, stamped with the fetch.
-
-    A message's id names its listing, so it is the same whenever the message is produced again.
-    """
-    upcoming = feed.feed_date_range(feed.flatten_feed(documents), days=days)
-    return encode_messages(upcoming).select(
-        F.concat_ws("/", *feed.LISTING).alias("message_id"),
-        F.col("fetched_at").alias("sent_ts"),
-        "payload",
-    )
-
 
 def publish_feed(
     documents: DataFrame,
@@ -34,20 +17,17 @@ def publish_feed(
     days: int = feed.DAYS_AHEAD,
     every: str | None = None,
 ) -> StreamRun:
-    """Publish the messages of each fetch once. Unusable responses are skipped and counted."""
+    """Publish the messages of each fetch once.
+
+    Unusable responses are skipped, and counted in the stream's observed metric ``responses``.
+    """
     responses = feed.parse_responses(first_seen(documents, ["fetch_id"])).observe(
-        RESPONSE_METRICS, F.count_if(~feed.is_usable()).alias("unusable")
+        "responses", F.count_if(~feed.is_usable()).alias("unusable")
     )
-    writer = topic.publisher(feed_messages(responses, days))
+    writer = topic.publisher(feed.feed_messages(responses, days))
     return StreamRun(start(documents.sparkSession, writer, checkpoint, every), topic.read)
 
 
-def unusable_responses(query: StreamingQuery) -> int:
-    """How many responses ``publish_feed`` skipped in the batches whose progress Spark retains."""
-    observed = [progress.observedMetrics.get(RESPONSE_METRICS) for progress in query.recentProgress]
-    return sum(metrics["unusable"] for metrics in observed if metrics)
-
-
 def track_forecasts(documents: DataFrame, target: str, every: str | None = None) -> StreamRun:
     """Keep a table of each approach's newest forecast, which a late older one cannot overwrite."""
     return upsert_into(feed.current_forecasts(documents), target, APPROACH, every)

@@ -5,6 +5,7 @@ separated. ``every`` is the pause between micro-batches, such as ``"30 seconds"`
 stream works off what has arrived and stops.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,10 @@ from orbitsift.session import small_frame
 from orbitsift.sources.folder_table import FolderTable
 from orbitsift.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
+LOG_SECONDS = 10
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that must remember every id belongs on disk, and only its changes in the checkpoint.
@@ -46,10 +51,22 @@ class StreamRun:
 
     def result(self) -> DataFrame:
         """Wait for the stream to stop, and return its output."""
-        self.query.awaitTermination()
+        follow(self.query)
         return self.read()
 
 
+def follow(query: StreamingQuery) -> None:
+    """Wait for a stream to stop, logging the rows and observed counts of each micro-batch."""
+    logged, stopped = -1, False
+    while not stopped:
+        stopped = query.awaitTermination(LOG_SECONDS)
+        for progress in query.recentProgress:
+            if progress.batchId > logged and progress.numInputRows:
+                logged = progress.batchId
+                counts = {name: row.asDict() for name, row in progress.observedMetrics.items()}
+                log.info("Batch %d read %d rows. %s", logged, progress.numInputRows, counts or "")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as the block runs."""

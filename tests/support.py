@@ -1,7 +1,6 @@
 """Helpers shared by the tests: building small tables, and comparing results."""
 
 import datetime
-import inspect
 import json
 import math
 import uuid
@@ -137,6 +136,11 @@ def write_data_dir(folder, **tables):
     return str(folder)
 
 
+def records_of(data_dir, table):
+    """The rows of one of a data folder's tables, as dicts."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -147,15 +151,6 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def queries_of(module):
-    """The public functions that a module of ``orbitsift.plans`` defines, by name."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _naive(table):
     fields = [
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)

@@ -4,20 +4,18 @@ import importlib
 
 import pytest
 
-from tests.support import assert_same, queries_of, run_sql
+from orbitsift.plans import AREAS, queries_of
+from tests.support import assert_same, run_sql
 
 
 def _queries_with_sql():
-    for area in ("catalog", "downloads", "feed", "messages", "streams", "models"):
-        module = importlib.import_module(f"orbitsift.plans.{area}")
+    for area in AREAS:
         statements = vars(importlib.import_module(f"orbitsift.plans.{area}_sql"))
-        for name, query in queries_of(module).items():
+        for name, query in queries_of(area).items():
             if name.upper() in statements:
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_same(query(spark, data_dir), run_sql(data_dir, sql))
