@@ -43,7 +43,7 @@ _TRACKERS = {
     "bursts": consumers.track_bursts,
 }
 
-_QUERIES = {name: query for area in plans.AREAS for name, query in plans.queries_of(area).items()}
+_QUERIES = plans.all_queries()
 
 _ARGUMENTS: dict[str, dict] = {
     "catalog": {"help": "headed CSV files, a Parquet table, or a table written by load or refresh"},

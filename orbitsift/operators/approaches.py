@@ -217,10 +217,7 @@ def distinct_bodies(log: DataFrame, precision: int = 14) -> DataFrame:
 def frequent_bodies(log: DataFrame, one_in: int = 500) -> DataFrame:
     """The names that hold at least one in ``one_in`` of all named messages, counted exactly."""
     messages = named_messages(log).select("message_id", "asteroid_name").distinct()
-    total = messages.agg(F.count("*")).scalar()
-    return (
-        messages.groupBy("asteroid_name")
-        .agg(F.count("*").alias("messages"))
-        .withColumn("total_messages", total)
-        .where(F.col("messages") * one_in >= F.col("total_messages"))
-    )
+    counts = messages.groupBy("asteroid_name").agg(F.count("*").alias("messages"))
+    # The subquery shares its shuffles with the counts, so the log is read once.
+    totalled = counts.withColumn("total_messages", counts.agg(F.sum("messages")).scalar())
+    return totalled.where(F.col("messages") * one_in >= F.col("total_messages"))

@@ -154,7 +154,7 @@ def with_running(
         blocked.unionByName(leads, allowMissingColumns=True)
         .withColumns(results)
         .where(F.col("_lead").isNull())
-        .drop("_block", "_lead")
+        .select(*df.drop("_block").columns, *results)
     )
 
 

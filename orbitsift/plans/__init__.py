@@ -25,3 +25,8 @@ def queries_of(area: str) -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query, by name."""
+    return {name: query for area in AREAS for name, query in queries_of(area).items()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orbitsift.operators.downloads import sound_rows
+from orbitsift.operators.downloads import ORIGIN, sound_rows
 from orbitsift.schemas import CATALOG, CATALOG_LINES
 from orbitsift.session import materialize
 from orbitsift.sources.folder_table import FolderTable
@@ -23,7 +23,7 @@ class Download(NamedTuple):
 
     def catalog(self) -> DataFrame:
         """The sound lines as catalog rows, repeats included."""
-        return sound_rows(self.lines, self.layout).drop(*self.lines.columns)
+        return sound_rows(self.lines, self.layout).drop(*ORIGIN)
 
 
 def csv_scan(
@@ -97,7 +97,7 @@ def read_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Catalog rows from a table that a job wrote, from Parquet, or from headed CSV."""
     table = FolderTable(spark, source)
     if table.exists():
-        return table.read()
+        return table.read().drop(*ORIGIN, "change_kind")
     if Folder(spark, source).holds_parquet():
         stored = spark.read.parquet(source)
         if "line_text" not in stored.columns:

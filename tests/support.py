@@ -195,6 +195,12 @@ def assert_same(actual, expected):
 
 
 def executed_plan(df):
-    """The physical plan that Spark ended up with after running the frame."""
+    """The physical plan that Spark ended up with after running the frame, with its subqueries."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skip_from = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if skip_from is None or indent < skip_from:
+            skip_from = indent if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)

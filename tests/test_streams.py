@@ -173,7 +173,8 @@ def test_a_closed_window_is_final_and_forgotten(spark, tmp_path, target):
         return rows_of(run.result(), "window_start", "messages", "avg_diameter")
 
     assert advance((1, 1000, 0), (2, 4000, 5), (3, 1000, 14.99), (4, 999, 60)) == []
-    assert advance((1, 1000, 0), (5, 2000, 4.99), (6, 1000, 15)) == [(at(0), 2, 1500.0)]
+    # Message 5 is just under ten minutes behind message 3, so it is not late.
+    assert advance((1, 1000, 0), (5, 2000, 4.995), (6, 1000, 15)) == [(at(0), 2, 1500.0)]
     assert advance((7, 9000, 1), (8, 1000, 20)) == [(at(0), 2, 1500.0), (at(5), 1, 4000.0)]
     for operator, still_open in [(0, 3), (1, 3)]:
         state = spark.read.format("statestore").option("operatorId", operator)
