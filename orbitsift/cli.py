@@ -121,7 +121,8 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("export", "catalog", "database", "table", "--if-exists")
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the catalog to a database table."""
-    bodies, database = read_catalog(spark, args.catalog), Database.from_session(spark, args.database)
+    bodies = read_catalog(spark, args.catalog)
+    database = Database.from_session(spark, args.database)
     return catalog.export_catalog(bodies, database, args.table, args.if_exists)
 
 
@@ -166,7 +167,8 @@ def _audit_feed(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("publish", "responses", "topic", "checkpoint", "--days", "--every")
 def _publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish one message per object that landed responses list for the coming days."""
-    documents, topic = feed_scan(spark, args.responses, streaming=True), open_topic(spark, args.topic)
+    documents = feed_scan(spark, args.responses, streaming=True)
+    topic = open_topic(spark, args.topic)
     return producer.publish_feed(documents, topic, args.checkpoint, args.days, args.every).query
 
 
@@ -250,7 +252,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     common.add_argument("--master", help="the Spark master, unless spark-submit names it")
     common.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
     common.add_argument("--rows", type=int, default=40, help="how many result rows to print")
-    common.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    common.add_argument("--output", help="write the whole result to this new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="orbitsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

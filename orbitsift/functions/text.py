@@ -10,6 +10,11 @@ _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 
 
+def column_named(name: str) -> Column:
+    """The column of a name from a file's header, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_decimal_number(text: Column) -> Column:
     """Whether text is digits with optional sign, point, exponent and surrounding spaces."""
     return text.rlike(_DECIMAL)

@@ -4,17 +4,19 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orbitsift.functions.text import column_named
 from orbitsift.operators import downloads, reports
 from orbitsift.operators.catalog import enrich_catalog, preview, select_columns
 from orbitsift.operators.profiling import column_profile
 from orbitsift.session import concurrently, materialize, small_frame
 from orbitsift.sources.catalog_files import Download
 from orbitsift.sources.folder_table import FolderTable
-from orbitsift.sources.stores import Database, IfExists, Store, TableExistsError
+from orbitsift.sources.stores import Database, FolderStore, IfExists, Store, TableExistsError
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +38,7 @@ _LINE = ["file_name", "downloaded_at", "line_id"]
 def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
     table = FolderTable(rows.sparkSession, path)
     if table.exists():
-        rows = rows.join(table.read(), _LINE, "left_anti").select(*map(rows.__getitem__, rows.columns))
+        rows = rows.join(table.read(), _LINE, "left_anti").to(rows.schema)
     table.append(rows)
     return table.read()
 
@@ -52,30 +54,31 @@ def load_catalog(download: Download, target: str) -> DataFrame:
     Each table takes only the lines that it does not hold yet, so a rerun adds nothing and
     completes a run that stopped between the two. Returns the catalog table.
     """
-    steps = [
+    loaded, _ = concurrently(
+        download.lines.sparkSession,
         lambda: _append_new_lines(downloads.sound_rows(*download), f"{target}/catalog"),
         lambda: quarantine_lines(download, target),
-    ]
-    return concurrently(download.lines.sparkSession, lambda step: step(), steps)[0]
+    )
+    return loaded
 
 
 def refresh_catalog(stored: DataFrame, download: Download, target: str) -> DataFrame:
     """Upsert a download into the copy of ``stored`` at ``target/catalog``, and return the copy.
 
-    The copy remembers which line each revised row came from, so downloads may be applied in any
-    order or twice. Lines that cannot be loaded go to ``target/rejects``.
+    ``stored`` has one row per id. The copy remembers which line each revised row came from, so
+    downloads may be applied in any order or twice. Unsound lines go to ``target/rejects``.
     """
     table = FolderTable(stored.sparkSession, f"{target}/catalog")
-    columns = [*stored.columns, *downloads.RECENCY]
+    columns = [*map(column_named, stored.columns), *downloads.RECENCY]
     rows = downloads.sound_rows(*download).select(*columns)
     if table.exists():
         revised_earlier = table.read().where(F.col("line_id").isNotNull())
         rows = rows.unionByName(revised_earlier.select(*columns))
-    steps = [
+    concurrently(
+        stored.sparkSession,
         lambda: table.replace(downloads.merge_revisions(stored, rows)),
         lambda: quarantine_lines(download, target),
-    ]
-    concurrently(stored.sparkSession, lambda step: step(), steps)
+    )
     return table.read()
 
 
@@ -89,15 +92,19 @@ def publish_reports(catalog: DataFrame, store: Store, replace: bool = False) ->
     if in_the_way:
         raise TableExistsError(f"These tables already exist: {', '.join(in_the_way)}.")
 
-    # Parse once; each report then scans only its own columns.
-    catalog = materialize(catalog, "report-input")
-
-    def publish(name: str) -> tuple:
-        rows = store.write(name, REPORTS[name](catalog), "replace" if replace else "fail")
+    def publish(name: str, bodies: DataFrame) -> tuple:
+        rows = store.write(name, REPORTS[name](bodies), "replace" if replace else "fail")
         return name, rows, None
 
-    summary = concurrently(spark, publish, REPORTS)
-    share = reports.near_earth_share(catalog).first()
+    # The input is parsed once into Parquet, of which each report scans only its own columns.
+    # In a folder, the first table is that copy.
+    if isinstance(store, FolderStore):
+        summary = [publish("neo", catalog)]
+        bodies, remaining = store.read("neo"), [name for name in REPORTS if name != "neo"]
+    else:
+        summary, bodies, remaining = [], materialize(catalog, "report-input"), list(REPORTS)
+    summary += concurrently(spark, *[partial(publish, name, bodies) for name in remaining])
+    share = reports.near_earth_share(bodies).first()
     summary += [(name, None, share[name]) for name in ("neo_percent", "not_neo_percent")]
     return small_frame(spark, summary, "output_name string, row_count bigint, percentage double")
 
@@ -121,12 +128,12 @@ def explore_catalog(
     spark = catalog.sparkSession
     catalog = materialize(catalog, "explore-input")
     catalog.createOrReplaceTempView(view)
-    steps = [
+    columns, first_rows, delivered = concurrently(
+        spark,
         lambda: column_profile(catalog).collect(),
         lambda: preview(catalog).collect(),
         lambda: store.write("overview", select_columns(catalog), "replace" if replace else "fail"),
-    ]
-    columns, first_rows, delivered = concurrently(spark, lambda step: step(), steps)
+    )
     for row in columns:
         log.info("Column of %s: %s", view, row.asDict())
     for row in first_rows:

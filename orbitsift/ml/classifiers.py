@@ -101,7 +101,7 @@ def saved_model(spark: SparkSession, path: str, fit: Callable[[], Transformer])
     A save counts only once it is marked complete, so one that was cut short is never loaded.
     """
     folder = Folder(spark, path)
-    name = next((name for name in folder.names() if folder.has(f"{name}/_SUCCESS")), None)
+    name = next((name for name in folder.last_names() if folder.has(f"{name}/_SUCCESS")), None)
     if name is None:
         name = uuid.uuid4().hex
         PipelineModel([fit()]).save(f"{folder.path}/{name}")

@@ -4,7 +4,8 @@ Centres are few, so they enter plans as constants, and each pass over the bodies
 aggregation with a row per cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row
@@ -21,6 +22,7 @@ MAX_ITERATIONS = 20
 
 
 def _squared_distance(centre: Point) -> str:
+    """As SQL text, which is far quicker to build for many centres than a tree of columns."""
     diameter, e = (f"({name} - {x!r}D)" for name, x in zip(CLUSTERING_FEATURES, centre))
     return f"{diameter} * {diameter} + {e} * {e}"
 
@@ -65,16 +67,29 @@ def kmeans_assignments(table: DataFrame, k: int = 5) -> DataFrame:
     """Each body with its cluster, that cluster's centre and its distance from it."""
     with cached_for_fitting(table.select(*CLUSTERING_FEATURES)) as points:
         centres = kmeans(points, k)
-    places = [
-        F.get(_array([f"{centre[n]!r}D" for centre in centres]), "cluster_no").alias(f"center_{name}")
+    places = {
+        f"center_{name}": F.get(_array([f"{centre[n]!r}D" for centre in centres]), "cluster_no")
         for n, name in enumerate(CLUSTERING_FEATURES)
-    ]
-    distance = F.sqrt("squared_distance").alias("distance")
-    return assign(table, centres).select("id", *CLUSTERING_FEATURES, "cluster_no", *places, distance)
+    }
+    return (
+        assign(table.select("id", *CLUSTERING_FEATURES), centres)
+        .withColumns({**places, "distance": F.sqrt("squared_distance")})
+        .drop("squared_distance")
+    )
 
 
-def _study(table: DataFrame, ks: Sequence[int], score, name: str, empty: float | None) -> DataFrame:
-    """Fit each k and list its centres, with the ``value`` that ``score`` gives each cluster."""
+def _study(
+    table: DataFrame,
+    ks: Sequence[int],
+    score: Callable[[DataFrame, Sequence[Point]], dict[int, Row]],
+    name: str,
+    empty: float | None,
+) -> DataFrame:
+    """Fit each k and list its centres.
+
+    Column ``name`` holds the ``value`` that ``score`` gives a cluster, or ``empty`` if it has no
+    members.
+    """
     with cached_for_fitting(table.select(*CLUSTERING_FEATURES)) as points:
 
         def describe(k: int) -> list[tuple]:
@@ -83,7 +98,7 @@ def _study(table: DataFrame, ks: Sequence[int], score, name: str, empty: float |
             bodies = sum(members for members, _ in scored.values())
             return [(k, n, *at, *scored.get(n, (0, empty)), bodies) for n, at in enumerate(centres)]
 
-        studies = concurrently(table.sparkSession, describe, ks)
+        studies = concurrently(table.sparkSession, *[partial(describe, k) for k in ks])
     return small_frame(
         table.sparkSession,
         [row for study in studies for row in study],

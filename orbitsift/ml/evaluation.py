@@ -4,6 +4,7 @@ Everything here takes the rows of ``datasets.examples``. Independent fits run si
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -101,14 +102,13 @@ def run_trials(data: DataFrame, trials: Iterable[tuple[Estimator, Column]]) -> l
     needed = [name for name in ("label", "features", "split", "fold") if name in data.columns]
     with cached_for_fitting(data.select(*needed)) as cached:
 
-        def run(trial: tuple[Estimator, Column]) -> Trial:
-            learner, trains = trial
+        def run(learner: Estimator, trains: Column) -> Trial:
             model, train_rows = fit_classifier(learner.copy(), cached.where(trains))
             predictions = model.transform(cached.where(~trains))
             confusion = Confusion.of(predictions, F.col("label") == 1, F.col("prediction") == 1)
             return Trial(model, train_rows, confusion)
 
-        return concurrently(data.sparkSession, run, trials)
+        return concurrently(data.sparkSession, *[partial(run, *trial) for trial in trials])
 
 
 def _fold_trials(learner: Estimator, k: int) -> list[tuple[Estimator, Column]]:
@@ -123,7 +123,7 @@ def _mean_accuracy(trials: Sequence[Trial]) -> float | None:
 def classification_metrics(
     rows: DataFrame, actual: Column, predicted: Column, positive: str, negative: str
 ) -> DataFrame:
-    """Precision, recall and F1 of each of two classes and weighted by their shares, and accuracy."""
+    """Precision, recall and F1 for each of two classes and weighted by share, and accuracy."""
     known = rows.where(actual.isin(positive, negative))
     confusion = Confusion.of(known, actual == positive, predicted.eqNullSafe(positive))
     scopes = {

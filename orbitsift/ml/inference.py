@@ -71,7 +71,7 @@ def leak_free_visibility(catalog: DataFrame, max_iter: int = 200) -> VisibilityF
 
 
 def hazard_scores(catalog: DataFrame) -> DataFrame:
-    """The chance of the hazard flag, judged without the distance to Earth's orbit that defines it.
+    """The chance of the hazard flag, found without the distance to Earth's orbit that defines it.
 
     Scores every body that was not trained on: flagged ones as ``test``, others as ``unflagged``.
     """

@@ -125,12 +125,15 @@ def watchlist(catalog: DataFrame, log: DataFrame, since: datetime.datetime) -> D
 def hazard_alerts(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """The decoded messages that the feed or the catalog calls hazardous, with their orbit data."""
     bodies = bodies_by_name(catalog, ["class", "moid", "pha"]).drop("matches")
+    # For a small batch, Spark moves this join down to the scan, so the catalog is not shuffled.
+    bodies = bodies.join(messages.select("asteroid_name").distinct(), "asteroid_name", "left_semi")
     by_feed, by_catalog = F.col(FLAG), is_flagged(F.col("pha"))
     source = F.when(by_feed & by_catalog, "both").when(by_feed, "feed").otherwise("catalog")
     return (
         lookup(messages, bodies, "asteroid_name", spread_by="message_id")
         .where(by_feed | by_catalog)
-        .select("message_id", *APPROACH, _DISTANCE, source.alias("flagged_by"), "id", "class", "moid")
+        .withColumn("flagged_by", source)
+        .select("message_id", *APPROACH, _DISTANCE, "flagged_by", "id", "class", "moid")
     )
 
 

@@ -58,17 +58,16 @@ def _random_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     This is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
     component analysis" (2020).
     """
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns]
-    choices = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("choice")
-    )
+    ends = [F.col("src"), F.col("dst")]
+    lowest = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), end.alias("id")) for end in ends])
+    choices = edges.select(F.explode(F.array(*ends)).alias("node"), lowest.alias("choice"))
     return choices.groupBy("node").agg(F.min("choice").id.alias("root"))
 
 
 def _local_roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Each node's least connected node within a chunk of one partition's edges."""
 
-    # Nested, so that they are sent to the executors by value, which need not import this package.
+    # Nested, so that they are sent by value and executors need not import this package.
     def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         chunk = pa.Table.from_batches(batches)
         ends = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])

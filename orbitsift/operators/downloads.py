@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from orbitsift.functions.categories import is_flagged
-from orbitsift.functions.text import is_decimal_number, whole_number
+from orbitsift.functions.text import column_named, is_decimal_number, whole_number
 from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_column_once
 from orbitsift.schemas import CATALOG
@@ -38,26 +38,41 @@ def _unreadable(text: Column, field: StructField) -> Column:
     return ~is_decimal_number(text)
 
 
+def _is_plain(layout: StructType) -> Column:
+    """Whether a line is so ordinary that one match proves it sound. Others may be sound too."""
+
+    def pattern(field: StructField) -> str:
+        if field.name == "id":
+            return r'[^", ][^",]*+'
+        if isinstance(field.dataType, IntegralType):
+            return r"\d{0,9}+"
+        if isinstance(field.dataType, NumericType):
+            return r"\d*+(?:\.\d++)?+"
+        return r'(?:"[^"]*+"|[^",]*+)'
+
+    return F.col("line_text").rlike(rf"\A{','.join(map(pattern, layout))}\z")
+
+
+def _bad_column(layout: StructType) -> Column:
+    """The leftmost numeric column whose field cannot be read."""
+    numeric = [field for field in layout if isinstance(field.dataType, NumericType)]
+    fields = F.col("fields")
+    names = [F.when(_unreadable(fields[field.name], field), field.name) for field in numeric]
+    return F.coalesce(*names, F.lit(None).cast("string"))
+
+
 def _check_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     """Every line but the headers, with the ``reason`` why it is not sound, or else null."""
     fields = F.col("fields")
-    bad_column = F.coalesce(
-        *[
-            F.when(_unreadable(fields[field.name], field), field.name)
-            for field in layout
-            if isinstance(field.dataType, NumericType)
-        ],
-        F.lit(None).cast("string"),
-    )
     reason = (
-        F.when(F.trim("line_text") == "", "blank")
+        F.when(_is_plain(layout), None)
+        .when(F.trim("line_text") == "", "blank")
         .when(fields[_MISCOUNTED].isNotNull(), "field_count")
         .when(fields["id"].isNull(), "missing_id")
-        .when(bad_column.isNotNull(), "bad_number")
+        .when(_bad_column(layout).isNotNull(), "bad_number")
     )
     split = _with_fields(lines.where(F.col("line_no") > 1), layout)
-    checked = with_column_once(split, "reason", reason)
-    return checked.withColumn("bad_column", F.when(F.col("reason") == "bad_number", bad_column))
+    return with_column_once(split, "reason", reason)
 
 
 def sound_rows(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
@@ -69,8 +84,10 @@ def sound_rows(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The lines that are not sound, with the first reason and the leftmost unreadable column."""
-    rejected = _check_lines(lines, layout).where(F.col("reason").isNotNull())
-    return rejected.select(*ORIGIN, "reason", "bad_column", "line_text")
+    reason = F.col("reason")
+    rejected = _check_lines(lines.where(~_is_plain(layout)), layout).where(reason.isNotNull())
+    bad_column = F.when(reason == "bad_number", _bad_column(layout)).alias("bad_column")
+    return rejected.select(*ORIGIN, reason, bad_column, "line_text")
 
 
 def inferred_types(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
@@ -113,7 +130,7 @@ def merge_revisions(stored: DataFrame, rows: DataFrame) -> DataFrame:
     ``change_kind`` compares the outcome with ``stored``. The recency columns tell which line a
     row came from, and are null for a body that no download mentions.
     """
-    values = [name for name in stored.columns if name != "id"]
+    values = [column_named(name) for name in stored.columns if name != "id"]
     old = stored.select("id", F.struct(*values).alias("old"))
     new = newest_rows(rows.select("id", *RECENCY, F.struct(*values).alias("new")))
     change = (
@@ -129,16 +146,21 @@ def merge_revisions(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def hazard_changes(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each downloaded row that raises or clears a body's hazard flag."""
-    state = F.struct(is_flagged(F.col("pha")).alias("hazardous"), "moid", "h").alias("state")
-    versions = rows.select("id", *RECENCY, state).unionByName(
-        stored.select("id", state), allowMissingColumns=True
-    )
-    # A stored row has no download time, so it sorts first. A block has at most 2^16 lines.
-    block = F.struct("downloaded_at", F.shiftright("line_id", 16).alias("lines"))
+    """Each downloaded row that raises or clears a body's hazard flag.
+
+    A row is compared with the body's download before it, and the first with its stored row.
+    """
+    state = F.struct(is_flagged(F.col("pha")).alias("hazardous"), "moid", "h")
     old, new = F.col("previous"), F.col("state")
+    # Line ids are unique, so a block has at most 2^16 lines.
+    block = F.struct("downloaded_at", F.shiftright("line_id", 16).alias("lines"))
+    # With ids filtered as the join would filter them, both uses below share the same shuffles.
+    versions = rows.where(F.col("id").isNotNull()).select("id", *RECENCY, state.alias("state"))
+    ordered = with_previous(versions, ["id"], RECENCY, block, new)
+    originals = stored.select("id", state.alias("previous"))
+    firsts = ordered.where(old.isNull()).drop("previous").join(originals, "id")
     return (
-        with_previous(versions, ["id"], RECENCY, block, new)
+        firsts.unionByName(ordered)
         .where(old.hazardous != new.hazardous)
         .select(
             "line_id",

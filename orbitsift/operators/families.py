@@ -26,7 +26,7 @@ CROWD = 16
 _AXES = ("x", "y", "z")
 _REACH = 2  # cells along an axis that a link can span
 _TILE = 8  # cells along the edge of a tile, in which neighbours are looked for
-_REGION = 64  # cells along the edge of a region, whose links one task contracts
+_REGION = 64  # cells along the edge of a region, whose links one task merges
 
 
 def orbit_families(
@@ -100,7 +100,7 @@ def _cells(points: DataFrame, crowd: int) -> DataFrame:
     )
 
 
-def _judged(pairs: DataFrame, sure: str, possible: str) -> DataFrame:
+def _candidates(pairs: DataFrame, sure: str, possible: str) -> DataFrame:
     """The pairs of cells that may be linked, and whether they are ``sure`` to be."""
     return pairs.where(possible).selectExpr(
         "src", "dst", "region", "src_cell", "dst_cell", f"{sure} AS sure"
@@ -108,7 +108,7 @@ def _judged(pairs: DataFrame, sure: str, possible: str) -> DataFrame:
 
 
 def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
-    """Judge each two cells within reach by their known points, in the tile of the lesser cell."""
+    """Compare each two cells within reach by their known points, in the tile of the lesser cell."""
     src, dst = (
         cells.drop("shared").toDF(end, f"{end}_cell", f"{end}_known", f"{end}_crowded")
         for end in ("src", "dst")
@@ -126,7 +126,7 @@ def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
     in_reach = f"src_cell < dst_cell AND {_within(cells_between, distance / side)}"
     sure = f"exists(src_known, p -> exists(dst_known, q -> {_within('p.{0} - q.{0}', distance)}))"
     possible = f"if({in_reach}, src_crowded OR dst_crowded OR {sure}, false)"
-    return _judged(src.join(dst, tiles).withColumn("region", region), sure, possible)
+    return _candidates(src.join(dst, tiles).withColumn("region", region), sure, possible)
 
 
 def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -> DataFrame:
@@ -136,7 +136,8 @@ def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -
     around their points are out of reach, and settle the pair if one point of each is within it.
     So only points near the narrowest gap are looked at more finely, until single points are left.
     """
-    possible = _within("greatest(src_low.{0} - dst_high.{0}, dst_low.{0} - src_high.{0}, 0D)", distance)
+    between_boxes = "greatest(src_low.{0} - dst_high.{0}, dst_low.{0} - src_high.{0}, 0D)"
+    possible = _within(between_boxes, distance)
     sure = _within("src_one.{0} - dst_one.{0}", distance)
     links = []
     while True:
@@ -158,4 +159,4 @@ def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -
             halves = parts.toDF("parent", f"{end}_cell", f"{end}_low", f"{end}_high", f"{end}_one")
             pairs = pairs.withColumnRenamed(f"{end}_cell", "parent").join(halves, "parent")
             pairs = pairs.drop("parent")
-        pairs = _judged(pairs, sure, possible)
+        pairs = _candidates(pairs, sure, possible)

@@ -48,7 +48,8 @@ def first_approach(approaches: Column) -> Column:
 def _days() -> Column:
     """The entries of a parsed response that map a real date to a list."""
     return F.map_filter(
-        "feed.near_earth_objects", lambda day, listed: iso_date(day).isNotNull() & listed.isNotNull()
+        "feed.near_earth_objects",
+        lambda day, listed: iso_date(day).isNotNull() & listed.isNotNull(),
     )
 
 
@@ -163,7 +164,7 @@ def audit_responses(documents: DataFrame) -> DataFrame:
         .otherwise("usable")
     )
     objects = F.array_size("listed")
-    bare = F.filter("listed", lambda o: F.coalesce(F.array_size(o.close_approach_data), F.lit(0)) == 0)
+    approaching = F.filter("listed", lambda entry: F.array_size(entry.close_approach_data) > 0)
     claimed = decimal_number(F.col("feed.element_count"))
     return (
         parse_responses(documents)
@@ -175,7 +176,7 @@ def audit_responses(documents: DataFrame) -> DataFrame:
             status.alias("status"),
             F.array_size("lists").alias("dates"),
             objects.cast("bigint").alias("objects"),
-            F.array_size(bare).cast("bigint").alias("without_approach"),
+            (objects - F.array_size(approaching)).cast("bigint").alias("without_approach"),
             F.when(is_usable(), claimed.eqNullSafe(objects)).alias("count_matches"),
             F.when(~is_usable(), F.col("response")).alias("response"),
         )
@@ -191,13 +192,14 @@ def day_coverage(documents: DataFrame) -> DataFrame:
     """For each day from the first to the last one requested, its fetches and usable fetches."""
     fetches = (
         with_json_object(documents, "feed", "response", FEED_OUTLINE)
-        .select("fetch_id", "request_date", F.when(is_usable(), F.col("fetched_at")).alias("usable"))
+        .withColumn("usable_at", F.when(is_usable(), F.col("fetched_at")))
+        .select("fetch_id", "request_date", "usable_at")
         .distinct()
     )
     daily = fetches.groupBy("request_date").agg(
         F.count("*").alias("fetches"),
-        F.count("usable").alias("usable_fetches"),
-        F.max("usable").alias("last_usable_at"),
+        F.count("usable_at").alias("usable_fetches"),
+        F.max("usable_at").alias("last_usable_at"),
     )
     span = documents.agg(F.min("request_date").alias("first"), F.max("request_date").alias("last"))
     days = _calendar(span, F.col("first"), F.col("last"), "request_date")
@@ -205,7 +207,7 @@ def day_coverage(documents: DataFrame) -> DataFrame:
 
 
 def outlook(documents: DataFrame, today: datetime.date, days: int = DAYS_AHEAD) -> DataFrame:
-    """What the feed lists for each of the ``days`` days after ``today``, whenever it was fetched."""
+    """What the feed lists for each of the ``days`` days after ``today``, in any fetch."""
     listings = feed_date_range(typed_listings(documents), today, days)
     daily = (
         listings.select(*LISTING, "asteroid_name", "distance_to_earth_km", FLAG)

@@ -205,8 +205,8 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> Dat
 def top_per_group(df: DataFrame, by: Sequence[str], order: Keys, k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1 in column ``name``.
 
-    Spark applies the limit before the shuffle too, so each task passes on at most ``k`` rows of
-    a group.
+    For ``k`` up to 1000, Spark applies the limit before the shuffle too, so each task passes on
+    at most ``k`` rows of a group.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn(name, rank).where(F.col(name) <= k)
@@ -215,5 +215,5 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Keys, k: int, name: s
 def latest_per_key(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in ``order`` for each key, pre-aggregated in every task."""
     others = [name for name in df.columns if name not in by and name not in order]
-    latest = df.groupBy(*by).agg(F.max_by(F.struct(*order, *others), F.struct(*order)).alias("_row"))
-    return latest.select(*by, "_row.*").select(*df.columns)
+    latest = F.max_by(F.struct(*order, *others), F.struct(*order)).alias("_row")
+    return df.groupBy(*by).agg(latest).select(*by, "_row.*").select(*df.columns)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from orbitsift.functions.categories import is_valid_flag
+from orbitsift.functions.text import column_named
 from orbitsift.operators.catalog import drop_incomplete, is_complete
 from orbitsift.operators.joins import lookup
 from orbitsift.operators.ordering import exact_median
 
 MAIN_MEASUREMENTS = ("h", "diameter", "albedo", "e", "q", "moid")
 
+_MERGE_FAN_IN = 1000
+
 _PROFILE = (
     "column_name string, data_type string, non_null_count bigint, null_count bigint, "
     "min_value double, max_value double, mean_value double, stddev_value double, "
@@ -22,23 +25,23 @@ _PROFILE = (
 )
 
 
-def _named(name: str) -> Column:
-    """The column of this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _number_profiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    values = F.array(*[_named(field.name) for field in fields]).cast("array<double>")
+    values = F.array(*[column_named(field.name) for field in fields]).cast("array<double>")
     labels = {
         "column_name": [field.name for field in fields],
         "data_type": [field.dataType.simpleString() for field in fields],
     }
+    cells = df.select(F.posexplode(values).alias("position", "value"))
+    # One uncounted cell per column gives it a row even if the table is empty.
+    positions = df.sparkSession.range(0, len(fields), numPartitions=1)
+    uncounted = positions.select(F.col("id").cast("int").alias("position"))
     return (
-        df.select(F.posexplode(values).alias("position", "value"))
+        cells.withColumn("missing", F.isnull("value"))
+        .unionByName(uncounted, allowMissingColumns=True)
         .groupBy("position")
         .agg(
             F.count("value").alias("non_null_count"),
-            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_if("missing").alias("null_count"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
@@ -52,7 +55,7 @@ def _other_profiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """Text gets its own aggregates: grouping by position would sort it to find its extremes."""
 
     def describe(field: StructField) -> Column:
-        column = _named(field.name)
+        column = column_named(field.name)
         text = column if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
         return F.struct(
             F.lit(field.name).alias("column_name"),
@@ -75,8 +78,9 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     numbers = [field for field in fields if isinstance(field.dataType, NumericType)]
     others = [field for field in fields if field not in numbers]
     schema = StructType.fromDDL(_PROFILE)
-    parts = [(_other_profiles, others), (_number_profiles, numbers)]
-    return reduce(DataFrame.union, [profile(df, part).to(schema) for profile, part in parts if part])
+    kinds = [(_other_profiles, others), (_number_profiles, numbers)]
+    profiles = [profile(df, of_kind).to(schema) for profile, of_kind in kinds if of_kind]
+    return reduce(DataFrame.union, profiles)
 
 
 def retained_row_count(df: DataFrame, filters: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -94,25 +98,27 @@ def retained_row_count(df: DataFrame, filters: Mapping[str, Sequence[str]]) -> D
 
 
 def approximate_quartiles(
-    catalog: DataFrame, columns: Sequence[str] = MAIN_MEASUREMENTS, accuracy: int = 5000
+    catalog: DataFrame, columns: Sequence[str] = MAIN_MEASUREMENTS, size: int = 8000
 ) -> DataFrame:
-    """Quartiles per class and column, from sketches with a rank error of about 1 / accuracy."""
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
-        )
-        for name in columns
-    ]
-    return (
-        catalog.groupBy("class")
-        .agg(F.array(*sketches).alias("rows"))
-        .select("class", F.inline("rows"))
+    """Quartiles per class and column, each a value that occurs there.
+
+    They come from KLL sketches, whose rank error is about ``3 / size``. Every task has a sketch of
+    every class, so they are merged in two steps rather than all in one task per class.
+    """
+    sketches = [F.kll_sketch_agg_double(F.col(name).cast("double"), size) for name in columns]
+    merged = (
+        catalog.select("class", *columns, (F.spark_partition_id() % _MERGE_FAN_IN).alias("salt"))
+        .groupBy("class", "salt")
+        .agg(*[sketch.alias(name) for name, sketch in zip(columns, sketches)])
+        .unpivot("class", list(columns), "column_name", "sketch")
+        .groupBy("class", "column_name")
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("quartiles")[n] for n, name in enumerate(["p25", "p50", "p75"])})
-        .drop("quartiles")
     )
+    quartiles = F.kll_sketch_get_quantile_double("sketch", F.lit([0.25, 0.5, 0.75]))
+    named = {name: quartiles[n] for n, name in enumerate(["p25", "p50", "p75"])}
+    return merged.withColumns(named).drop("sketch")
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -66,7 +66,8 @@ cells AS (
   SELECT file_name, unnest({CATALOG.names}) AS column_name, unnest(fields) AS cell
   FROM split_lines WHERE len(fields) = 18
   UNION ALL
-  SELECT file_name, unnest({CATALOG.names}), NULL FROM (SELECT DISTINCT file_name FROM catalog_lines)
+  SELECT file_name, unnest({CATALOG.names}), NULL
+  FROM (SELECT DISTINCT file_name FROM catalog_lines)
 )
 SELECT file_name, column_name,
   CASE count(cell) WHEN 0 THEN 'string'

@@ -36,14 +36,14 @@ FEATURE_CORRELATIONS = f"WITH {_EXAMPLES} " + " UNION ALL ".join(
 )
 
 CLASSIFICATION_METRICS = """
-WITH judged AS (
+WITH guesses AS (
   SELECT pha, if(moid <= 0.05 AND h <= 22, 'Y', 'N') AS guess
   FROM small_bodies WHERE pha IN ('Y', 'N')
 ),
 counts AS (
-  SELECT scope, (SELECT count(*) FROM judged WHERE pha = scope) AS support,
-    (SELECT count(*) FROM judged WHERE guess = scope) AS guessed,
-    (SELECT count(*) FROM judged WHERE pha = scope AND guess = scope) AS hits
+  SELECT scope, (SELECT count(*) FROM guesses WHERE pha = scope) AS support,
+    (SELECT count(*) FROM guesses WHERE guess = scope) AS guessed,
+    (SELECT count(*) FROM guesses WHERE pha = scope AND guess = scope) AS hits
   FROM (VALUES ('Y'), ('N')) t(scope)
 ),
 classes AS (
@@ -59,7 +59,7 @@ scopes AS (
     sum(COLUMNS('_score$') * support) / greatest(sum(support), 1)
   FROM classes
 )
-SELECT *, (SELECT coalesce(avg(if(pha = guess, 1, 0)), 0) FROM judged) AS accuracy FROM scopes
+SELECT *, (SELECT coalesce(avg(if(pha = guess, 1, 0)), 0) FROM guesses) AS accuracy FROM scopes
 """
 
 

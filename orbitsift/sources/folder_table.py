@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from orbitsift.operators.ordering import latest_per_key
 from orbitsift.session import small_frame
@@ -23,7 +23,6 @@ _KEY_MARK = "orbitsift.key"
 
 class _Version(NamedTuple):
     number: int
-    whole: bool
     path: str
 
 
@@ -56,7 +55,7 @@ class FolderTable:
             return small_frame(self._spark, [], self._empty_schema)
         schema = self._written_schema or self._spark.read.parquet(versions[0].path).schema
         key = [field.name for field in schema if field.metadata.get(_KEY_MARK)]
-        plain = reduce(lambda s, field: s.add(field.name, field.dataType), schema, StructType())
+        plain = StructType([StructField(field.name, field.dataType) for field in schema])
         reader = self._spark.read.schema(plain)
         if key and len(versions) > 1:
             return _overlay([reader.parquet(version.path) for version in reversed(versions)], key)
@@ -82,7 +81,7 @@ class FolderTable:
     def superseded(self) -> list[str]:
         """Subfolders from before the current whole version, which a retention job may clear."""
         oldest = min((version.path for version in self._current_versions()), default="")
-        names = filter(_VERSION_NAME.fullmatch, self._folder.names())
+        names = filter(_VERSION_NAME.fullmatch, self._folder.last_names())
         return [path for name in names if (path := f"{self._folder.path}/{name}") < oldest]
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> bool:
@@ -100,12 +99,11 @@ class FolderTable:
 
     def _current_versions(self) -> Iterator[_Version]:
         """Completed writes from the newest back to the last whole one."""
-        for name in reversed(self._folder.names()):
+        for name in self._folder.last_names():
             match = _VERSION_NAME.fullmatch(name)
             if match and self._folder.has(f"{name}/_SUCCESS"):
-                version = _Version(int(match[1]), match[2] == "whole", f"{self._folder.path}/{name}")
-                yield version
-                if version.whole:
+                yield _Version(int(match[1]), f"{self._folder.path}/{name}")
+                if match[2] == "whole":
                     return
 
 

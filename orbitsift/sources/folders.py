@@ -1,5 +1,7 @@
 """Listing and marking folders on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +27,11 @@ class Folder:
         """Create an empty file, and the folders above it."""
         self._files.createNewFile(self._path.suffix(f"/{name}"))
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def last_names(self) -> Iterator[str]:
+        """The names directly inside in descending order, each fetched only when it is asked for."""
+        entries = self._files.globStatus(self._path.suffix("/*")) or []
+        for position in reversed(range(len(entries))):
+            yield entries[position].getPath().getName()
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""

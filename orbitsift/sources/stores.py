@@ -88,8 +88,8 @@ class Database:
         self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000"}
         self._options["numPartitions"] = str(min(spark.sparkContext.defaultParallelism, 64))
         if url.startswith("jdbc:derby:"):
-            # Derby stores text of unlimited length as CLOB, which it cannot compare.
-            self._options["pushDownPredicate"] = "false"
+            # Derby cannot compare the CLOBs that it keeps text in, and more writers slow it down.
+            self._options.update(pushDownPredicate="false", numPartitions="2")
         self._options.update(options or {})
 
     @classmethod

@@ -8,13 +8,13 @@ from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orbitsift.schemas import MESSAGE_LOG
-from orbitsift.sources.folders import Folder
 from orbitsift.sources.tables import read_raw_table
 
 DEFAULT_TOPIC = "near_earth_objects"
@@ -38,24 +38,25 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._path = path
 
     def subscribe(self) -> DataFrame:
-        return read_raw_table(self._spark, self._folder.path, self._schema(), streaming=True)
+        return read_raw_table(self._spark, self._path, self._schema(), streaming=True)
 
     def read(self) -> DataFrame:
-        return read_raw_table(self._spark, self._folder.path, self._schema())
+        return read_raw_table(self._spark, self._path, self._schema())
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         # A folder has no partitions or offsets, and keeps the producer's time stamp.
         log = messages.withColumn("arrival_ts", F.col("sent_ts")).to(_PUBLISHED_LOG)
-        return log.writeStream.format("parquet").option("path", self._folder.path)
+        return log.writeStream.format("parquet").option("path", self._path)
 
     def _schema(self) -> StructType:
-        """A log archived by other tools brings its own schema."""
-        if self._folder.has("_spark_metadata") or not self._folder.size():
+        """That of the files, or while there are none, what the producer will write."""
+        try:
+            return self._spark.read.parquet(self._path).schema
+        except AnalysisException:
             return _PUBLISHED_LOG
-        return self._spark.read.parquet(self._folder.path).schema
 
 
 class KafkaTopic:

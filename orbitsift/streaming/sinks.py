@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orbitsift.session import small_frame
+from orbitsift.session import runs_in_one_process, small_frame
 from orbitsift.sources.folder_table import FolderTable
 from orbitsift.sources.folders import Folder
 
@@ -87,16 +87,21 @@ def start(
     """Start a stream, or resume it from the checkpoint in ``target``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{target}/_checkpoint")
-    mounted = _MOUNTED_DISK_DEFAULTS if Folder(spark, target).is_mounted() else {}
+    settings = dict(_STATE_DEFAULTS)
+    if Folder(spark, target).is_mounted():
+        settings |= _MOUNTED_DISK_DEFAULTS
+    if runs_in_one_process(spark):
+        # Each partition commits a state store in every batch; 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts.
-    with _defaults(spark, _STATE_DEFAULTS | mounted):
+    with _defaults(spark, settings):
         return writer.start()
 
 
 def to_console(
     stream: DataFrame, checkpoint: str, mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
-    """Print a stream, for watching a quiet topic. Spark gathers each batch in one place to do so."""
+    """Print a stream, for watching a quiet topic. Spark gathers each batch in one place for it."""
     writer = stream.writeStream.format("console").outputMode(mode)
     writer = writer.options(truncate=False, numRows=2**31 - 2)
     return start(stream.sparkSession, writer, checkpoint, every)

@@ -1,4 +1,4 @@
-"""A small data folder of edge cases. All of it, the corrupted text too, is made up for the tests."""
+"""A small data folder of edge cases. All of it, corrupted text too, is made up for the tests."""
 
 import json
 import random
@@ -65,7 +65,7 @@ def catalog_lines():
         csv_line(id="b1", albedo='"0,5"', q="word"),
     ]
     sound = [
-        csv_line(id="b1", full_name='"  Ä, ""quoted"" 星"', pha="Y", h=" 12 ", diameter="2000", q=".4"),
+        csv_line(id="b1", full_name='" Ä, ""x"" 星"', pha="Y", h=" 12 ", diameter=2000, q=".4"),
         csv_line(id="b1", pha="N", h="4E-05", diameter="5.", epoch_mjd="-2147483648", neo="Y"),
         csv_line(id="#new", full_name="back\\slash", pha="Y", h="+1e2", epoch_mjd=" +7 "),
         csv_line(id=" b2", full_name='""', i='"7.5'),
@@ -121,7 +121,8 @@ def approach_messages():
     good = payload()
     texts = [None, "", "ping", "12", "null", "[]", f"[{good}]", "{}", good[:-1], good[:40]]
     texts += [good + "}", good + good, f"{good},{good}", f" {good}\n", good.replace('"', "'")]
-    texts += [payload(metres=m) for m in [999, 1000, "1e3", " 2000 ", "1,000", "NaN", True, [1], None]]
+    texts += [payload(metres=readable) for readable in [999, 1000, "1e3", " 2000 "]]
+    texts += [payload(metres=unreadable) for unreadable in ["1,000", "NaN", True, [1], None]]
     texts += [
         payload(time=time)
         for time in ["2024-jan-05 13:07", "2024-Jan-5 13:07", "2024-Feb-30 00:00", "2024-01-05"]

@@ -27,7 +27,8 @@ HEADER = ",".join(schemas.CATALOG.names).replace(",h,", ",H,")
 
 def at(minutes=0.0, day=1):
     """An instant in January 2024."""
-    return datetime.datetime(2024, 1, day, tzinfo=datetime.UTC) + datetime.timedelta(minutes=minutes)
+    midnight = datetime.datetime(2024, 1, day, tzinfo=datetime.UTC)
+    return midnight + datetime.timedelta(minutes=minutes)
 
 
 def frame(spark, records, schema):
@@ -151,7 +152,9 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def _naive(table):
+def _naive(result):
+    """A result as an Arrow table whose instants are plain UTC."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     fields = [
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
@@ -181,9 +184,7 @@ def rows_of(df, *columns):
 
 def assert_same(actual, expected):
     """Two frames or Arrow tables have the same columns, types and rows, in any row order."""
-    actual, expected = (
-        _naive(side if isinstance(side, pa.Table) else side.toArrow()) for side in (actual, expected)
-    )
+    actual, expected = _naive(actual), _naive(expected)
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted(_tuples(actual)), _sorted(_tuples(expected))):

@@ -51,7 +51,8 @@ def test_a_late_or_repeated_download_does_not_undo_a_newer_one(spark, target, aw
 
 def test_csv_files_are_read_by_their_header(spark, tmp_path):
     # The unclosed quote and the word for a number are made up for the test.
-    text = 'H,Spk.ID,id,full_name\r\n3.4,007,a1," One, ""1"""\r\n5,8,a2,"cut\r\nx,9,a3,\r\n6,,a4,\r\n'
+    lines = ['3.4,007,a1," One, ""1"""', '5,8,a2,"cut', "x,9,a3,", "6,,a4,"]
+    text = "\r\n".join(["H,Spk.ID,id,full_name", *lines])
     (tmp_path / "bodies.csv").write_text(text, encoding="utf-8-sig", newline="")
     catalog = read_catalog(spark, str(tmp_path))
     assert catalog.columns == ["h", "spk.id", "id", "full_name"]
@@ -82,7 +83,8 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 def test_csv_scan_infers_types_and_registers_a_view(spark, tmp_path):
     (tmp_path / "bodies.csv").write_text("id,H,epoch_mjd\na1,3.4,58600\na2,,59000\n")
     csv_scan(spark, str(tmp_path), name="scanned")
-    assert spark.table("scanned").dtypes == [("id", "string"), ("H", "double"), ("epoch_mjd", "int")]
+    types = dict(spark.table("scanned").dtypes)
+    assert types == {"id": "string", "H": "double", "epoch_mjd": "int"}
 
 
 def test_reports_are_published_whole_and_not_replaced_unasked(spark, store, awkward_dir):
@@ -132,9 +134,10 @@ def test_the_session_names_the_database(spark, settings):
 def test_exploration(spark, target, awkward_dir):
     catalog, store = tables.small_bodies(spark, awkward_dir), FolderStore(spark, target)
     found = jobs.explore_catalog(catalog, store, view="explored")
-    assert sorted((row.column_name, row.data_type) for row in found.columns) == sorted(catalog.dtypes)
+    assert {row.column_name: row.data_type for row in found.columns} == dict(catalog.dtypes)
     assert [(row.id,) for row in found.first_rows] == rows_of(catalog, "id")[:10]
-    assert_same(store.read("overview"), spark.sql("SELECT id, full_name, h, diameter FROM explored"))
+    overview = spark.sql("SELECT id, full_name, h, diameter FROM explored")
+    assert_same(store.read("overview"), overview)
 
 
 def test_magnitude_report_is_sorted_with_nulls_first(spark, awkward_dir):

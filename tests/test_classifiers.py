@@ -1,4 +1,4 @@
-"""Classifiers and regressions, judged on held-out bodies and against independent solutions."""
+"""Classifiers and regressions, checked on held-out bodies and against independent solutions."""
 
 import logging
 import math

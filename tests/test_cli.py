@@ -22,7 +22,8 @@ def run(spark, capsys):
 def csv_file(tmp_path):
     same = {"h": 15, "epoch": 2459000.5, "diameter_sigma": 1, "e": 0.1}
     lines = [
-        csv_line(id=f"b{n}", neo="YNNN"[n % 4], diameter=n, albedo=n / 80, **same) for n in range(40)
+        csv_line(id=f"b{n}", neo="YNNN"[n % 4], diameter=n, albedo=n / 80, **same)
+        for n in range(40)
     ]
     path = tmp_path / "bodies.csv"
     path.write_text("\n".join([HEADER, *lines]))

@@ -63,7 +63,8 @@ def test_silhouettes_equal_those_of_all_pairs(spark, awkward_dir):
             own = between[nearest == cluster]
             assert members == len(own)
             a = own[:, nearest == cluster].sum(axis=1) / max(members - 1, 1)
-            b = np.min([own[:, nearest == n].mean(axis=1) for n in set(nearest) - {cluster}], axis=0)
+            others = set(nearest) - {cluster}
+            b = np.min([own[:, nearest == n].mean(axis=1) for n in others], axis=0)
             expected = ((b - a) / np.maximum(a, b)).mean() if members > 1 else 0
             assert silhouette == pytest.approx(expected)
 

@@ -10,7 +10,8 @@ from tests.support import executed_plan
 
 @pytest.fixture
 def plan_of(spark, sample_dir, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"})
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    settings({"spark.sql.debug.maxToStringFields": "99"})
     return lambda query: executed_plan(query(spark, sample_dir))
 
 

@@ -93,7 +93,9 @@ def test_resuming_neither_loses_nor_repeats(in_pieces, sample_dir, name):
 
 def test_alerts_resume(spark, in_pieces, sample_dir):
     catalog = tables.small_bodies(spark, sample_dir)
-    alerts = in_pieces("approach_messages", lambda log, to: consumers.raise_alerts(log, catalog, to))
+    alerts = in_pieces(
+        "approach_messages", lambda log, to: consumers.raise_alerts(log, catalog, to)
+    )
     assert_same(alerts, run_sql(sample_dir, streams_sql.STREAM_HAZARD_ALERTS))
 
 
