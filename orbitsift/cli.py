@@ -48,7 +48,7 @@ _QUERIES = plans.all_queries()
 _ARGUMENTS: dict[str, dict] = {
     "catalog": {"help": "headed CSV files, a Parquet table, or a table written by load or refresh"},
     "download": {"help": "headed CSV files, or a Parquet table of their lines"},
-    "lines": {"help": "a folder in which Parquet files of CSV lines land"},
+    "lines": {"help": "a Parquet folder of CSV lines, such as land writes"},
     "responses": {"help": "files with one feed response each, or a Parquet table of responses"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for a topic"},
     "target": {"help": "the folder to write to"},
@@ -218,6 +218,12 @@ def _alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return consumers.raise_alerts(messages, bodies, args.target, args.every).query
 
 
+@_command("land", "download", "lines")
+def _land(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add CSV downloads to the folder of lines that class-summary and score follow."""
+    return catalog.land_lines(read_download(spark, args.download), args.lines)
+
+
 @_command("class-summary", "catalog", "lines", "target", "--every")
 def _class_summary(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the per-class summary current as downloads land."""

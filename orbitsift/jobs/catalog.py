@@ -13,10 +13,13 @@ from orbitsift.functions.text import column_named
 from orbitsift.operators import downloads, reports
 from orbitsift.operators.catalog import enrich_catalog, preview, select_columns
 from orbitsift.operators.profiling import column_profile
+from orbitsift.schemas import CATALOG, CATALOG_LINES
 from orbitsift.session import concurrently, materialize, small_frame
 from orbitsift.sources.catalog_files import Download
 from orbitsift.sources.folder_table import FolderTable
+from orbitsift.sources.folders import Folder
 from orbitsift.sources.stores import Database, FolderStore, IfExists, Store, TableExistsError
+from orbitsift.sources.tables import read_raw_table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +46,17 @@ def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def land_lines(download: Download, target: str) -> DataFrame:
+    """Add the raw lines that it lacks to the Parquet folder from which streams read downloads."""
+    if download.layout != CATALOG:
+        raise ValueError(f"A table of lines holds only files with the columns {CATALOG.names}.")
+    spark, lines = download.lines.sparkSession, download.lines
+    if Folder(spark, target).size():
+        lines = lines.join(read_raw_table(spark, target, CATALOG_LINES), _LINE, "left_anti")
+    lines.to(CATALOG_LINES).write.parquet(target, mode="append")
+    return read_raw_table(spark, target, CATALOG_LINES)
+
+
 def quarantine_lines(download: Download, target: str) -> DataFrame:
     """Add the lines that cannot be loaded to ``target/rejects``, and return that table."""
     return _append_new_lines(downloads.rejected_lines(*download), f"{target}/rejects")

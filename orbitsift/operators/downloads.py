@@ -1,14 +1,15 @@
 """Catalog downloads: typing raw CSV lines, and folding them into the stored catalog.
 
-Each line is parsed on its own, so an unclosed quote cannot swallow the lines after it. A line is
-*sound* if it has one field per column, an id, and only readable or empty numbers.
+Each line is parsed on its own, so an unclosed quote cannot swallow the lines after it.
+``functions.csv_lines`` says what makes a line sound.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orbitsift.functions.categories import is_flagged
+from orbitsift.functions.csv_lines import first_fault, is_plain, split_fields, typed_line
 from orbitsift.functions.text import column_named, is_decimal_number, whole_number
 from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_column_once
@@ -22,84 +23,32 @@ RECENCY = ("downloaded_at", "line_id")
 # Column types from the narrowest to the widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
-_MISCOUNTED = "_miscounted"
-_CSV = {"escape": '"', "columnNameOfCorruptRecord": _MISCOUNTED}
-
-
-def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Add ``fields``: the text of each column, and a mark if there are too few or too many."""
-    texts = StructType([StructField(name, StringType()) for name in [*layout.names, _MISCOUNTED]])
-    return with_column_once(lines, "fields", F.from_csv("line_text", texts.toDDL(), _CSV))
-
-
-def _unreadable(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        return text.isNotNull() & whole_number(text, field.dataType.simpleString()).isNull()
-    return ~is_decimal_number(text)
-
-
-def _is_plain(layout: StructType) -> Column:
-    """Whether a line is so ordinary that one match proves it sound. Others may be sound too."""
-
-    def pattern(field: StructField) -> str:
-        if field.name == "id":
-            return r'[^", ][^",]*+'
-        if isinstance(field.dataType, IntegralType):
-            return r"\d{0,9}+"
-        if isinstance(field.dataType, NumericType):
-            return r"\d*+(?:\.\d++)?+"
-        return r'(?:"[^"]*+"|[^",]*+)'
-
-    return F.col("line_text").rlike(rf"\A{','.join(map(pattern, layout))}\z")
-
-
-def _bad_column(layout: StructType) -> Column:
-    """The leftmost numeric column whose field cannot be read."""
-    numeric = [field for field in layout if isinstance(field.dataType, NumericType)]
-    fields = F.col("fields")
-    names = [F.when(_unreadable(fields[field.name], field), field.name) for field in numeric]
-    return F.coalesce(*names, F.lit(None).cast("string"))
-
-
-def _check_lines(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Every line but the headers, with the ``reason`` why it is not sound, or else null."""
-    fields = F.col("fields")
-    reason = (
-        F.when(_is_plain(layout), None)
-        .when(F.trim("line_text") == "", "blank")
-        .when(fields[_MISCOUNTED].isNotNull(), "field_count")
-        .when(fields["id"].isNull(), "missing_id")
-        .when(_bad_column(layout).isNotNull(), "bad_number")
-    )
-    split = _with_fields(lines.where(F.col("line_no") > 1), layout)
-    return with_column_once(split, "reason", reason)
-
 
 def sound_rows(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The sound lines as catalog rows, led by the columns that say where each came from."""
-    fields = F.col("fields")
-    values = [fields[field.name].try_cast(field.dataType).alias(field.name) for field in layout]
-    return _check_lines(lines, layout).where(F.col("reason").isNull()).select(*ORIGIN, *values)
+    past_header = lines.where(F.col("line_no") > 1)
+    typed = with_column_once(past_header, "row", typed_line(F.col("line_text"), layout))
+    return typed.where(F.col("row").isNotNull()).select(*ORIGIN, "row.*")
 
 
 def rejected_lines(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The lines that are not sound, with the first reason and the leftmost unreadable column."""
-    reason = F.col("reason")
-    rejected = _check_lines(lines.where(~_is_plain(layout)), layout).where(reason.isNotNull())
-    bad_column = F.when(reason == "bad_number", _bad_column(layout)).alias("bad_column")
-    return rejected.select(*ORIGIN, reason, bad_column, "line_text")
+    line = F.col("line_text")
+    suspect = lines.where((F.col("line_no") > 1) & ~is_plain(line, layout))
+    split = suspect.withColumn("fields", split_fields(line))
+    checked = with_column_once(split, "fault", first_fault(line, F.col("fields"), layout))
+    return checked.where(F.col("fault").isNotNull()).select(*ORIGIN, "fault.*", line)
 
 
 def inferred_types(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """Per file and column, the narrowest type that fits every value, and the number of values."""
-    fields, text = F.col("fields"), F.col("text")
-    counted = (F.col("line_no") > 1) & fields[_MISCOUNTED].isNull()
-    values = _with_fields(lines, layout).select(
-        "file_name",
-        F.posexplode(F.array(*[F.when(counted, fields[name]) for name in layout.names])).alias(
-            "position", "text"
-        ),
+    # Headers and lines of the wrong length count as empty ones, so that every file has its rows.
+    counted = (F.col("line_no") > 1) & (F.array_size("fields") == len(layout))
+    fields = F.when(counted, F.col("fields")).otherwise(F.array_repeat(F.lit(None), len(layout)))
+    values = lines.withColumn("fields", split_fields(F.col("line_text"))).select(
+        "file_name", F.posexplode(fields).alias("position", "text")
     )
+    text = F.col("text")
     width = (
         F.when(whole_number(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
         .when(whole_number(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))

@@ -16,6 +16,7 @@ from orbitsift.operators.catalog import drop_incomplete
 from orbitsift.operators.components import connected_components
 from orbitsift.operators.joins import lookup
 from orbitsift.operators.ordering import top_per_group
+from orbitsift.operators.parsing import with_column_once
 from orbitsift.session import materialize
 
 LINK_DISTANCE = 0.000325
@@ -28,6 +29,9 @@ _REACH = 2  # cells along an axis that a link can span
 _TILE = 8  # cells along the edge of a tile, in which neighbours are looked for
 _REGION = 64  # cells along the edge of a region, whose links one task merges
 
+# Two nodes that may be linked through these parts of their cells, and whether they surely are.
+_PAIR = ("src", "dst", "region", "src_cell", "dst_cell", "sure")
+
 
 def orbit_families(
     catalog: DataFrame, distance: float = LINK_DISTANCE, crowd: int = CROWD
@@ -100,13 +104,6 @@ def _cells(points: DataFrame, crowd: int) -> DataFrame:
     )
 
 
-def _candidates(pairs: DataFrame, sure: str, possible: str) -> DataFrame:
-    """The pairs of cells that may be linked, and whether they are ``sure`` to be."""
-    return pairs.where(possible).selectExpr(
-        "src", "dst", "region", "src_cell", "dst_cell", f"{sure} AS sure"
-    )
-
-
 def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
     """Compare each two cells within reach by their known points, in the tile of the lesser cell."""
     src, dst = (
@@ -125,8 +122,10 @@ def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
     cells_between = "greatest(abs(src_cell.{0} - dst_cell.{0}) - 1, 0D)"
     in_reach = f"src_cell < dst_cell AND {_within(cells_between, distance / side)}"
     sure = f"exists(src_known, p -> exists(dst_known, q -> {_within('p.{0} - q.{0}', distance)}))"
-    possible = f"if({in_reach}, src_crowded OR dst_crowded OR {sure}, false)"
-    return _candidates(src.join(dst, tiles).withColumn("region", region), sure, possible)
+    tile = F.xxhash64(*tiles)
+    pairs = src.withColumn("tile", tile).join(dst.withColumn("tile", tile), "tile").where(in_reach)
+    compared = with_column_once(pairs, "sure", F.expr(sure)).withColumn("region", region)
+    return compared.where("sure OR src_crowded OR dst_crowded").select(*_PAIR)
 
 
 def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -> DataFrame:
@@ -159,4 +158,4 @@ def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -
             halves = parts.toDF("parent", f"{end}_cell", f"{end}_low", f"{end}_high", f"{end}_one")
             pairs = pairs.withColumnRenamed(f"{end}_cell", "parent").join(halves, "parent")
             pairs = pairs.drop("parent")
-        pairs = _candidates(pairs, sure, possible)
+        pairs = pairs.where(possible).withColumn("sure", F.expr(sure)).select(*_PAIR)

@@ -9,6 +9,8 @@ columns that a result needs are left to shuffle.
 """
 
 import datetime
+import os.path
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from orbitsift.operators.messages import FLAG, encode_messages
 from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_json_object
 from orbitsift.schemas import FEED_OUTLINE, FEED_RESPONSE, MESSAGE
+from orbitsift.session import small_frame
 
 DAYS_AHEAD = 10
 
@@ -184,10 +187,6 @@ def audit_responses(documents: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(span: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    return span.select(F.explode(F.sequence(first, last)).alias(name))
-
-
 def day_coverage(documents: DataFrame) -> DataFrame:
     """For each day from the first to the last one requested, its fetches and usable fetches."""
     fetches = (
@@ -202,13 +201,26 @@ def day_coverage(documents: DataFrame) -> DataFrame:
         F.max("usable_at").alias("last_usable_at"),
     )
     span = documents.agg(F.min("request_date").alias("first"), F.max("request_date").alias("last"))
-    days = _calendar(span, F.col("first"), F.col("last"), "request_date")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("request_date"))
     return days.join(daily, "request_date", "left").fillna(0, ["fetches", "usable_fetches"])
 
 
+def _may_mention(dates: Sequence[datetime.date]) -> Column:
+    """Whether a response's text holds one of the dates, or an escape that could spell one.
+
+    Searching is far cheaper than parsing, and most of a long history is about other days.
+    """
+    texts = [date.isoformat() for date in dates]
+    shared = os.path.commonprefix(texts)
+    endings = "|".join(text.removeprefix(shared) for text in texts)
+    response = F.col("response")
+    return response.rlike(f"{shared}(?:{endings})") | response.rlike(r"\\u00[23]")
+
+
 def outlook(documents: DataFrame, today: datetime.date, days: int = DAYS_AHEAD) -> DataFrame:
     """What the feed lists for each of the ``days`` days after ``today``, in any fetch."""
-    listings = feed_date_range(typed_listings(documents), today, days)
+    dates = [today + datetime.timedelta(days=n) for n in range(1, days + 1)]
+    listings = feed_date_range(typed_listings(documents.where(_may_mention(dates))), today, days)
     daily = (
         listings.select(*LISTING, "asteroid_name", "distance_to_earth_km", FLAG)
         .distinct()
@@ -226,9 +238,7 @@ def outlook(documents: DataFrame, today: datetime.date, days: int = DAYS_AHEAD)
             F.min("distance").alias("min_distance_km"),
         )
     )
-    one_row = documents.sparkSession.range(0, 1, numPartitions=1)
-    start = F.lit(today)
-    calendar = _calendar(one_row, F.date_add(start, 1), F.date_add(start, days), "feed_date")
+    calendar = small_frame(documents.sparkSession, [(date,) for date in dates], "feed_date date")
     counts = ["listings", "bodies", "hazardous_bodies"]
     return calendar.join(daily, "feed_date", "left").fillna(0, counts)
 

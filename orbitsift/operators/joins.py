@@ -17,14 +17,13 @@ def lookup(
     this: it does not apply when a side comes straight from an aggregate, nor in a stateful stream.
     """
     salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    # Wrapped in a struct, a null key is equal to itself.
-    facts, dimension = (side.withColumn("_key", F.struct(key)) for side in (facts, dimension))
-    hashes = facts.select(F.xxhash64("_key").alias("hash"))
-    frequent = hashes.freqItems(["hash"], support=1 / salts).first()[0]
+    # Wrapped in a struct, a null key is equal to itself; its hash is what makes sorting it quick.
+    keys = {"_hash": F.xxhash64(key), "_key": F.struct(key)}
+    facts, dimension = facts.withColumns(keys), dimension.withColumns(keys).drop(key)
+    frequent = facts.freqItems(["_hash"], support=1 / salts).first()[0]
     listed = ", ".join(f"{value}L" for value in frequent)
-    is_hot = F.expr(f"xxhash64(_key) IN ({listed})") if frequent else F.lit(False)
-    copies = F.when(is_hot, salts).otherwise(1)
+    copies = F.expr(f"if(_hash IN ({listed}), {salts}, 1)") if frequent else F.lit(1)
 
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
-    copied = dimension.drop(key).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop(*keys, "_salt")

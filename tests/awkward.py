@@ -111,6 +111,7 @@ def feed_documents():
         fetch(5, json.dumps({"near_earth_objects": edges}, indent=2), day=5, minutes=1439.9),
         fetch(6, good, day=4),
         fetch(7, response({"2024-01-06": None})),
+        fetch(8, response({"2024-01-09": [listed("Escaped")]}).replace("-01-", r"\u002d01-")),
     ]
     unusable = [None, "", "<html>", good[:-1], good + "x", good + good, f"[{good}]", "null", "{}"]
     unusable += [response([]), response(None), response("none"), good.replace('"', "'")]

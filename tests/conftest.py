@@ -1,10 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from functools import partial
 
 import pytest
 
-from orbitsift.session import build_session
+from orbitsift.session import build_session, concurrently
 from tests import awkward
 from tests.support import TABLES, write_data_dir
 
@@ -18,7 +19,7 @@ def spark(tmp_path_factory):
         # Far from UTC and not a whole hour off, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[6]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -46,6 +47,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def on_every_folder(spark, sample_dir, awkward_dir, empty_dir):
+    """A function that runs a check on the three data folders side by side."""
+    folders = (sample_dir, awkward_dir, empty_dir)
+    return lambda check: concurrently(spark, *[partial(check, folder) for folder in folders])
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")

@@ -38,6 +38,15 @@ def test_load_then_refresh_and_report(run, csv_file, tmp_path):
     assert "b39" in run("show", tmp_path / "reports/largest_asteroids")
 
 
+def test_landed_downloads_revise_the_class_summary(spark, run, csv_file, tmp_path):
+    (tmp_path / "later.csv").write_text(f"{HEADER}\n{csv_line(id='b39', diameter=1)}\n")
+    for _ in range(2):
+        run("land", tmp_path / "later.csv", tmp_path / "lines")
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 2
+    run("class-summary", csv_file, tmp_path / "lines", tmp_path / "classes")
+    assert rows_of(FolderTable(spark, f"{tmp_path}/classes").read()) == [(None, 40, 15.0, 38.0)]
+
+
 def test_studies_take_their_parameters(spark, run, csv_file, tmp_path):
     run("cluster", csv_file, "--k", 2, 3, "--output", tmp_path / "centres")
     assert spark.read.parquet(f"{tmp_path}/centres").count() == 5

@@ -65,5 +65,5 @@ def test_whole_table_windows_take_one_parallel_shuffle(plan_of, query):
 )
 def test_text_is_parsed_once_and_inside_the_jvm(plan_of, query):
     plan = plan_of(query)
-    assert len(re.findall(r"from_json\(|from_csv\(", plan)) == 1
+    assert len(re.findall(r"from_json\(|regexp_extract_all\(", plan)) == 1
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop", plan)

@@ -17,5 +17,5 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_same(query(spark, data_dir), run_sql(data_dir, sql))
+def test_query_matches_its_sql(spark, on_every_folder, query, sql):
+    on_every_folder(lambda folder: assert_same(query(spark, folder), run_sql(folder, sql)))
