@@ -62,7 +62,7 @@ _ARGUMENTS: dict[str, dict] = {
     "data_dir": {"help": "the folder that holds the five Parquet tables"},
     "--replace": {"action": "store_true", "help": "replace tables that exist"},
     "--if-exists": {"choices": get_args(IfExists), "default": "fail"},
-    "--view": {"default": "neo_data", "help": "the name to register the catalog under"},
+    "--view": {"default": "bodies", "help": "the name to register the catalog under"},
     "--max-iter": {"type": int, "default": 5, "help": "the greatest number of iterations to try"},
     "--learner": {"choices": _LEARNERS, "default": "bayes"},
     "--features": {"nargs": "+", "default": datasets.VISIBILITY_FEATURES},
@@ -76,7 +76,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--min-metres": {"type": float, "default": Monitor.min_metres},
     "--window": {"default": Monitor.window, "help": "the length of a window"},
     "--slide": {"help": "the step between overlapping windows"},
-    "--lateness": {"help": "close each window for good after waiting this long"},
+    "--lateness": {"help": "wait this long for late messages, and forget older state"},
     "--delimited": {"action": "store_true", "help": "payloads are comma-separated, not JSON"},
 }
 
@@ -91,6 +91,10 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _pace(args: Namespace) -> dict[str, str | None]:
+    return {"every": args.every, "lateness": args.lateness}
+
+
 @_command("load", "download", "target")
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV downloads into a typed table, setting aside the lines that do not fit."""
@@ -179,13 +183,14 @@ def _forecasts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return producer.track_forecasts(documents, args.target, args.every).query
 
 
-@_command("consume", "topic", "target", "--console", "--every")
+@_command("consume", "topic", "target", "--lateness", "--console", "--every")
 def _consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Deliver every raw message to a table or the console."""
     messages = open_topic(spark, args.topic).subscribe()
     if args.console:
-        return to_console(consumers.raw_messages(messages), args.target, every=args.every)
-    return consumers.archive_messages(messages, args.target, args.every).query
+        raw = consumers.raw_messages(messages, args.lateness)
+        return to_console(raw, args.target, every=args.every)
+    return consumers.archive_messages(messages, args.target, **_pace(args)).query
 
 
 @_command(
@@ -204,18 +209,18 @@ def _monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return monitor.start(messages, args.target, args.every).query
 
 
-@_command("track", "what", "topic", "target", "--every")
+@_command("track", "what", "topic", "target", "--lateness", "--every")
 def _track(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep one of the tables that are derived from the topic up to date."""
     messages = open_topic(spark, args.topic).subscribe()
-    return _TRACKERS[args.what](messages, args.target, every=args.every).query
+    return _TRACKERS[args.what](messages, args.target, **_pace(args)).query
 
 
-@_command("alerts", "topic", "catalog", "target", "--every")
+@_command("alerts", "topic", "catalog", "target", "--lateness", "--every")
 def _alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise an alert for each message that the feed or the catalog calls hazardous."""
     messages, bodies = open_topic(spark, args.topic).subscribe(), read_catalog(spark, args.catalog)
-    return consumers.raise_alerts(messages, bodies, args.target, args.every).query
+    return consumers.raise_alerts(messages, bodies, args.target, **_pace(args)).query
 
 
 @_command("land", "download", "lines")

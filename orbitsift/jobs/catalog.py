@@ -133,7 +133,7 @@ class Exploration:
 
 
 def explore_catalog(
-    catalog: DataFrame, store: Store, view: str = "neo_data", replace: bool = False
+    catalog: DataFrame, store: Store, view: str = "bodies", replace: bool = False
 ) -> Exploration:
     """Register the catalog as a view, describe and preview it, and summarise each orbit class.
 

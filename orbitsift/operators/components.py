@@ -19,8 +19,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     first within each partition of ``edges``, which does nearly all the work if neighbouring edges
     lie together; then by merging every node into a random neighbour, which takes a logarithmic
     number of steps even on one long chain; and at once when the rest fits into ``edges_per_task``.
+    Columns before ``src`` may name a neighbourhood, to keep its edges together within a partition.
     """
-    local = _local_roots(edges.select("src", "dst"), edges_per_task)
+    # Sorted, a retried task cuts the same chunks as the attempt whose output others already read.
+    ordered = edges.sortWithinPartitions(*edges.columns).select("src", "dst")
+    local = _local_roots(ordered, edges_per_task)
     # A node has one root for each chunk that it occurs in, and ties those roots together.
     found = materialize(local.groupBy("node").agg(F.collect_set("root").alias("roots")), "roots")
     least = F.array_min("roots")
@@ -35,19 +38,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     # Later steps know fewer nodes, so composing from the last keeps all joins but one small.
     roots = steps.pop()
     while steps:
-        roots = _relabel(steps.pop(), "root", roots)
+        roots = relabel(steps.pop(), "root", roots)
     return roots.select("node", F.col("root").alias("component"))
 
 
-def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its root, if it has one."""
+def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its root or component, if it has one."""
     joined = df.join(roots.toDF("_node", "_root"), F.col(column) == F.col("_node"), "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
 
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct edges that are left between different roots."""
-    merged = _relabel(_relabel(edges, "src", roots), "dst", roots)
+    merged = relabel(relabel(edges, "src", roots), "dst", roots)
     ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
     return merged.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitsift.operators.catalog import drop_incomplete
-from orbitsift.operators.components import connected_components
+from orbitsift.operators.components import connected_components, relabel
 from orbitsift.operators.joins import lookup
 from orbitsift.operators.ordering import top_per_group
 from orbitsift.operators.parsing import with_column_once
@@ -51,8 +51,14 @@ def orbit_families(
     )
     # Node numbers depend on partitioning, so they are used only once they are written.
     cells = materialize(_cells(points, crowd), "cells")
-    links = _settle(_neighbours(cells, side, distance), points, side, distance)
+    pairs = materialize(_neighbours(cells, side, distance), "cell-pairs")
+    links, doubtful = _sure_links(pairs), pairs.where("NOT sure")
     components = connected_components(links.repartition("region"))
+    if not doubtful.isEmpty():
+        # Inside a dense cloud, nearly all doubts are between cells that are connected anyway.
+        open_pairs = relabel(relabel(doubtful, "src", components), "dst", components)
+        settled = _settle(open_pairs.where("src != dst"), points, side, distance)
+        components = connected_components(links.unionByName(settled).repartition("region"))
 
     family_cells = (
         cells.join(components, "node", "left")
@@ -82,7 +88,7 @@ def _within(gap: str, distance: float) -> str:
 def _cell(side: float) -> Column:
     """A point's cell, as whole numbers in doubles, which no extreme orbit can overflow."""
     steps = f"({{0}} / {side!r}D)"
-    # This is floor(steps); adding zero turns a negative zero into the positive one.
+    # This is floor(steps) without its conversion to bigint, and never a negative zero.
     return F.expr(_per_axis(f"rint({steps}) + if(rint({steps}) > {steps}, -1D, 0D)"))
 
 
@@ -105,7 +111,10 @@ def _cells(points: DataFrame, crowd: int) -> DataFrame:
 
 
 def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
-    """Compare each two cells within reach by their known points, in the tile of the lesser cell."""
+    """Compare each two cells within reach by their known points, in the tile of the lesser cell.
+
+    A tile holds a fixed number of cells however many bodies lie in it, so no join key is hot.
+    """
     src, dst = (
         cells.drop("shared").toDF(end, f"{end}_cell", f"{end}_known", f"{end}_crowded")
         for end in ("src", "dst")
@@ -128,8 +137,12 @@ def _neighbours(cells: DataFrame, side: float, distance: float) -> DataFrame:
     return compared.where("sure OR src_crowded OR dst_crowded").select(*_PAIR)
 
 
+def _sure_links(pairs: DataFrame) -> DataFrame:
+    return pairs.where("sure").select("region", "src", "dst")
+
+
 def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -> DataFrame:
-    """The pairs of cells that are linked, once every doubt about crowded cells is settled.
+    """Those of the doubtful pairs that turn out to be linked.
 
     Both cells of a pair in doubt are halved along each axis. Two parts are dropped if the boxes
     around their points are out of reach, and settle the pair if one point of each is within it.
@@ -141,7 +154,7 @@ def _settle(pairs: DataFrame, points: DataFrame, side: float, distance: float) -
     links = []
     while True:
         pairs = materialize(pairs, "cell-pairs")
-        links.append(pairs.where("sure").select("src", "dst", "region"))
+        links.append(_sure_links(pairs))
         pairs = pairs.where("NOT sure").join(links[-1], ["src", "dst"], "left_anti")
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, links)

@@ -33,8 +33,8 @@ class FolderTable:
     nothing is ever deleted. So a write that stops midway leaves the table as it was, and can be
     repeated. There must be one writer at a time.
 
-    A stream passes its batch id as the ``number`` of a write. A number that the table already
-    holds is a replay: nothing is written, and the method returns false.
+    A stream passes its batch id as the ``number`` of a write. The number of the last write
+    marks a replay: nothing is written, and the method returns false.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -87,7 +87,9 @@ class FolderTable:
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> bool:
         last = self._last_number()
         number = last + 1 if number is None else number
-        if number <= last:
+        if number < last:
+            raise ValueError(f"{self._folder.path} is past write {number}; was a checkpoint lost?")
+        if number == last:
             return False
         path = f"{self._folder.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

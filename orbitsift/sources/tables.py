@@ -28,10 +28,12 @@ def read_for_parsing(
     """Read a table of raw text so that all cores can share the work of parsing it.
 
     A table that may fit into one Parquet row group could be read by a single task, so it is dealt
-    out first. A larger table is split by the scan itself and is not shuffled.
+    out first. A larger table, or a folder that a stream watches grow, is split by the scan itself.
     """
-    table = read_raw_table(spark, path, schema, streaming)
-    size = Folder(spark, path).size()
+    table, folder = read_raw_table(spark, path, schema, streaming), Folder(spark, path)
+    if streaming and not folder.is_file():
+        return table
+    size = folder.size()
     tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
     return table.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else table
 

@@ -9,7 +9,7 @@ from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
@@ -62,8 +62,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    Spark may write a message to Kafka twice when it retries. The id therefore travels in a
-    header, by which the consumers recognise the repeat.
+    Spark may write a message to Kafka twice when it retries. Its id and sending time therefore
+    travel in headers, by which the consumers recognise the repeat.
     """
 
     def __init__(
@@ -94,22 +94,29 @@ class KafkaTopic:
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as the records that Spark's Kafka sink takes."""
-    identity = F.col("message_id").cast("string").cast("binary")
-    header = F.struct(F.lit("message_id").alias("key"), identity.alias("value"))
+    values = {"message_id": F.col("message_id"), "sent_micros": F.unix_micros("sent_ts")}
+    headers = [
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in values.items()
+    ]
     return messages.select(
-        F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers")
+        F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers")
     )
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as a topic log. A record without an id header is known by its place."""
-    header = F.get(F.filter("headers", lambda entry: entry.key == "message_id"), 0)
+    """Kafka records as a topic log. A record without headers is known by its place and stamp."""
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda entry: entry.key == name), 0).value.cast("string")
+
     place = F.concat_ws(":", "topic", "partition", "offset")
+    sent = F.timestamp_micros(header("sent_micros").try_cast("bigint"))
     return records.select(
-        F.coalesce(header.value.cast("string"), place).alias("message_id"),
+        F.coalesce(header("message_id"), place).alias("message_id"),
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),
-        F.col("timestamp").alias("sent_ts"),
+        F.coalesce(sent, "timestamp").alias("sent_ts"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -1,6 +1,8 @@
 """Streams that pass messages on, or keep tables about them.
 
-Each takes a topic log as a stream and counts a message once, however often it is delivered.
+Each takes a topic log as a stream and counts a message once, however often it is delivered. For
+that it remembers every id. With ``lateness``, such as ``"2 days"``, it remembers only the recent
+ones, and drops a message whose arrival time lags that far behind the latest it has seen.
 """
 
 from pyspark.sql import DataFrame
@@ -14,78 +16,106 @@ from orbitsift.operators.windows import LARGE_METRES, large_approaches
 from orbitsift.streaming.repeats import first_seen
 from orbitsift.streaming.sinks import StreamRun, append_to, refresh_from, route_to, upsert_into
 
-_ID = ["message_id"]
-
 
 def _envelope(log: DataFrame) -> DataFrame:
     return log.select("message_id", "arrival_ts", "payload")
 
 
-def raw_messages(log: DataFrame) -> DataFrame:
+def _once(deliveries: DataFrame, lateness: str | None) -> DataFrame:
+    return first_seen(deliveries, ["message_id"], ("arrival_ts", lateness) if lateness else None)
+
+
+def raw_messages(log: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each message once, with its place in the topic and its payload untouched."""
-    return first_seen(log.drop("sent_ts"), _ID)
+    return _once(log.drop("sent_ts"), lateness)
 
 
-def archive_messages(log: DataFrame, target: str, every: str | None = None) -> StreamRun:
+def archive_messages(
+    log: DataFrame, target: str, *, every: str | None = None, lateness: str | None = None
+) -> StreamRun:
     """Append every raw message to a table."""
-    return append_to(raw_messages(log), target, every)
+    return append_to(raw_messages(log, lateness), target, every)
 
 
 def forward_large(
-    log: DataFrame, target: str, min_metres: float = LARGE_METRES, every: str | None = None
+    log: DataFrame,
+    target: str,
+    min_metres: float = LARGE_METRES,
+    *,
+    every: str | None = None,
+    lateness: str | None = None,
 ) -> StreamRun:
     """Append every message about a large object to a typed table."""
     large = large_approaches(decode_messages(_envelope(log)), min_metres)
-    return append_to(first_seen(large, _ID), target, every)
+    return append_to(_once(large, lateness), target, every)
 
 
-def announce_approaches(log: DataFrame, target: str, every: str | None = None) -> StreamRun:
-    """Append each approach when it is first seen, and never again."""
+def announce_approaches(
+    log: DataFrame, target: str, *, every: str | None = None, lateness: str | None = None
+) -> StreamRun:
+    """Append each approach when it is first seen, and not again while it is remembered."""
     values = ["estimated_diameter", "distance_to_earth_km"]
-    announced = approaches.announcements(log, *values).select(*APPROACH, *_ID, *values)
-    return append_to(first_seen(announced, APPROACH), target, every)
+    watermark = ("arrival_ts", lateness) if lateness else None
+    firsts = first_seen(approaches.announcements(log, *values), APPROACH, watermark)
+    return append_to(firsts.select(*APPROACH, "message_id", *values), target, every)
 
 
-def quarantine_messages(log: DataFrame, target: str, every: str | None = None) -> StreamRun:
+def quarantine_messages(
+    log: DataFrame, target: str, *, every: str | None = None, lateness: str | None = None
+) -> StreamRun:
     """Send faulty messages to ``target/quarantine``, and complete ones to ``target/clean``."""
     faulty = F.col("reason").isNotNull()
     routes = {
-        "quarantine": lambda batch: batch.where(faulty).select(*_ID, "reason", "payload"),
+        "quarantine": lambda batch: batch.where(faulty).select("message_id", "reason", "payload"),
         "clean": lambda batch: batch.where(~faulty).drop("reason", "payload"),
     }
     checked = messages.validate_messages(_envelope(log))
     checked = checked.withColumn("payload", F.when(faulty, F.col("payload")))
-    return route_to(first_seen(checked, _ID), routes, target, every)
+    return route_to(_once(checked, lateness), routes, target, every)
 
 
 def raise_alerts(
-    log: DataFrame, catalog: DataFrame, target: str, every: str | None = None
+    log: DataFrame,
+    catalog: DataFrame,
+    target: str,
+    *,
+    every: str | None = None,
+    lateness: str | None = None,
 ) -> StreamRun:
     """Append to ``target/alerts`` each message that the feed or the catalog calls hazardous."""
-    decoded = decode_messages(log.select(*_ID, "payload"), *APPROACH, "distance_to_earth_km", FLAG)
+    decoded = decode_messages(_envelope(log), *APPROACH, "distance_to_earth_km", FLAG)
     routes = {"alerts": lambda batch: approaches.hazard_alerts(batch, catalog)}
-    return route_to(first_seen(decoded, _ID), routes, target, every)
+    return route_to(_once(decoded, lateness), routes, target, every)
 
 
-def track_bodies(log: DataFrame, target: str, every: str | None = None) -> StreamRun:
+def track_bodies(
+    log: DataFrame, target: str, *, every: str | None = None, lateness: str | None = None
+) -> StreamRun:
     """Keep a table of each body's latest announcement and running totals."""
     named = approaches.named_messages(
         log, "estimated_diameter", "approach_ts", "distance_to_earth_km", FLAG
     )
-    status = approaches.body_status(first_seen(named, _ID))
+    status = approaches.body_status(_once(named, lateness))
     return upsert_into(status, target, ["asteroid_name"], every)
 
 
-def track_quantiles(log: DataFrame, target: str, every: str | None = None) -> StreamRun:
+def track_quantiles(
+    log: DataFrame, target: str, *, every: str | None = None, lateness: str | None = None
+) -> StreamRun:
     """Keep a table of typical and extreme diameter, speed and distance per arrival day."""
     measures = ["estimated_diameter", "velocity_km_h", "distance_to_earth_km"]
-    decoded = first_seen(decode_messages(_envelope(log), *measures), _ID)
+    decoded = _once(decode_messages(_envelope(log), *measures), lateness)
     quantiles = approaches.daily_quantiles(decoded)
     return upsert_into(quantiles, target, ["arrival_date", "measure"], every)
 
 
 def track_bursts(
-    log: DataFrame, target: str, gap_seconds: int = 5 * MINUTE, every: str | None = None
+    log: DataFrame,
+    target: str,
+    gap_seconds: int = 5 * MINUTE,
+    *,
+    every: str | None = None,
+    lateness: str | None = None,
 ) -> StreamRun:
     """Keep a table of the bursts of activity in each topic partition.
 
@@ -93,7 +123,7 @@ def track_bursts(
     partition to one task. Counting per slot needs neither, and a late message can still join two
     bursts.
     """
-    arrivals = first_seen(log.select(*_ID, "partition_no", "arrival_ts"), _ID)
+    arrivals = _once(log.select("message_id", "partition_no", "arrival_ts"), lateness)
     return refresh_from(
         messages.activity_slots(arrivals, gap_seconds),
         ["partition_no", "slot"],

@@ -58,7 +58,9 @@ class Monitor:
         else:
             timed = drop_incomplete(large.select("message_id", "estimated_diameter", time), [time])
             watermark = (time, self.lateness) if self.lateness else None
-            counted = first_seen(timed, ["message_id"], watermark)
+            # A message that a producer retries arrives again later, but keeps its other times.
+            key = ["message_id", time] if watermark and self.clock != "arrival" else ["message_id"]
+            counted = first_seen(timed, key, watermark)
         return mean_diameter(counted, time, self.window, self.slide)
 
     def start(self, log: DataFrame, target: str, every: str | None = None) -> StreamRun:

@@ -12,13 +12,18 @@ def first_seen(
 ) -> DataFrame:
     """The first row of each key.
 
-    Keys are remembered for ever, unless ``watermark`` gives a time column in which repeats are
-    equal and a delay. Then rows later than that are dropped, and older keys forgotten.
+    Keys are remembered for ever, unless ``watermark`` gives a time column and a delay. Then rows
+    later than that are dropped. A key is forgotten once its repeats would be late, if the time
+    column is part of it; otherwise one delay later, so that repeats may differ by that much.
     """
-    thinned = _thin_out(stream, list(key))
+    key = list(key)
+    thinned = _thin_out(stream, key)
     if watermark is None:
-        return thinned.dropDuplicates(list(key))
-    return thinned.withWatermark(*watermark).dropDuplicates([*key, watermark[0]])
+        return thinned.dropDuplicates(key)
+    recent = thinned.withWatermark(*watermark)
+    if watermark[0] in key:
+        return recent.dropDuplicates(key)
+    return recent.dropDuplicatesWithinWatermark(key)
 
 
 def _thin_out(stream: DataFrame, key: list[str]) -> DataFrame:

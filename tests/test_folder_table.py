@@ -51,6 +51,13 @@ def test_a_replayed_number_is_not_written_again(spark, target, pairs):
     assert table.read().count() == 1
 
 
+def test_a_stream_that_starts_over_on_an_old_table_is_refused(spark, target, pairs):
+    table = FolderTable(spark, target)
+    table.append(pairs(("a", 1)), number=5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append(pairs(("b", 2)), number=0)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, target, pairs):
     table = FolderTable(spark, target)
     table.replace(pairs(("a", 1)))

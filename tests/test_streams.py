@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitsift.jobs.studies import visibility_tree
 from orbitsift.plans import feed, messages_sql, streams, streams_sql
@@ -183,6 +184,25 @@ def test_a_closed_window_is_final_and_forgotten(spark, tmp_path, target):
         assert state.load(f"{target}/_checkpoint").count() == still_open
 
 
+def test_lateness_bounds_the_ids_that_a_consumer_remembers(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path)
+    # Message 1 is retried a minute later, and message 3 lags by more than the hour.
+    for arrivals in [[(1, 0)], [(1, 1), (2, 300)], [(3, 200), (4, 290)]]:
+        inbox.land([message(n, payload(), minute) for n, minute in arrivals])
+        status = consumers.track_bodies(inbox.stream, target, lateness="1 hour").result()
+    assert rows_of(status, "messages", "last_arrival_ts") == [(3, at(300))]
+    ids = spark.read.format("statestore").option("operatorId", 1).load(f"{target}/_checkpoint")
+    assert rows_of(ids, "key.message_id") == [(2,), (4,)]
+
+
+def test_a_storm_of_copies_is_thinned_before_the_stateful_step(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path)
+    inbox.land([message(1, payload())] * 30_000 + [message(2, None)])
+    run = consumers.archive_messages(inbox.stream, target)
+    assert rows_of(run.result(), "message_id") == [(1,), (2,)]
+    assert run.query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_the_consumer_clock_ignores_the_stamps_of_the_topic(spark, data_dir):
     started = datetime.datetime.now(datetime.UTC)
     windows = rows_of(streams.wall_clock_window_mean(spark, data_dir))
@@ -224,14 +244,15 @@ def test_published_messages_are_ascii_objects_of_six_members(spark, target, awkw
     assert_same(published.select(*dry_run.columns), dry_run)
 
 
-def test_message_ids_survive_the_kafka_record_format(spark):
-    sent = small_frame(spark, [("7/2024-01-06/0", "{}")], "message_id string, payload string")
+def test_id_and_sending_time_survive_the_kafka_record_format(spark):
+    ours = ("7/2024-01-06/0", at(1.25), "{}")
+    sent = small_frame(spark, [ours], "message_id string, sent_ts timestamp, payload string")
     foreign = spark.sql("SELECT CAST('ping' AS BINARY) AS value")
     records = topics.to_kafka(sent).unionByName(foreign, allowMissingColumns=True)
-    stored = records.selectExpr("*", "'t' topic", "3 partition", "9L offset", "now() timestamp")
-    log = topics.from_kafka(stored)
+    place = {"topic": "t", "partition": 3, "offset": 9, "timestamp": at(2)}
+    log = topics.from_kafka(records.withColumns({k: F.lit(v) for k, v in place.items()}))
     assert log.columns == MESSAGE_LOG.names
-    assert rows_of(log, "message_id", "payload") == [("7/2024-01-06/0", "{}"), ("t:3:9", "ping")]
+    assert rows_of(log, *sent.columns) == [ours, ("t:3:9", at(2), "ping")]
 
 
 def test_topic_addresses(spark):
