@@ -14,15 +14,16 @@ from orbitsift.functions.times import DAY, MINUTE, time_slot, utc_date
 from orbitsift.operators.catalog import bodies_by_name, drop_incomplete, filter_flag
 from orbitsift.operators.feed import DAYS_AHEAD, typed_listings
 from orbitsift.operators.joins import lookup
-from orbitsift.operators.messages import FLAG, decode_messages
+from orbitsift.operators.messages import APPROACH, FLAG, decode_messages
 from orbitsift.operators.ordering import latest_per_key, top_per_group, with_running
 from orbitsift.operators.windows import LARGE_METRES
-
-APPROACH = ("asteroid_name", "approach_ts")
+from orbitsift.session import materialize
 
 # Of two messages, the one that is greater in these columns is the later.
 RECENCY = ("arrival_ts", "message_id")
 
+FEW_NAMES = 50_000
+
 _DIAMETER, _DISTANCE, _VELOCITY = "estimated_diameter", "distance_to_earth_km", "velocity_km_h"
 
 
@@ -124,9 +125,12 @@ def watchlist(catalog: DataFrame, log: DataFrame, since: datetime.datetime) -> D
 
 def hazard_alerts(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """The decoded messages that the feed or the catalog calls hazardous, with their orbit data."""
+    names = messages.select("asteroid_name").distinct().limit(FEW_NAMES + 1).toArrow()
+    if len(names) <= FEW_NAMES:
+        # A micro-batch about few bodies picks them out at the scan, and shuffles no others.
+        wanted = catalog.sparkSession.createDataFrame(names)
+        catalog = catalog.join(wanted, F.trim("full_name") == F.col("asteroid_name"), "left_semi")
     bodies = bodies_by_name(catalog, ["class", "moid", "pha"]).drop("matches")
-    # For a small batch, Spark moves this join down to the scan, so the catalog is not shuffled.
-    bodies = bodies.join(messages.select("asteroid_name").distinct(), "asteroid_name", "left_semi")
     by_feed, by_catalog = F.col(FLAG), is_flagged(F.col("pha"))
     source = F.when(by_feed & by_catalog, "both").when(by_feed, "feed").otherwise("catalog")
     return (
@@ -137,6 +141,34 @@ def hazard_alerts(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_at_arrival(log: DataFrame, stored: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Each message about a stored body, with the catalog values that held when it arrived.
+
+    They are those of the body's newest row in ``downloaded`` up to that moment, or else, with a
+    null ``downloaded_at``, the stored ones. Messages and downloads form one timeline per body, so
+    no message is paired with more than one version.
+    """
+    values = F.struct("pha", "moid")
+    bodies = bodies_by_name(stored, ["pha", "moid"]).withColumn("stored", values)
+    messages = materialize(named_messages(log).distinct(), "named-messages")
+    arrivals = lookup(messages, bodies, "asteroid_name", spread_by="message_id", how="inner")
+    versions = downloaded.groupBy("id", F.col("downloaded_at").alias("time")).agg(
+        F.max(F.struct("downloaded_at", "line_id", values.alias("held"))).alias("version")
+    )
+    timeline = arrivals.select("id", F.col("arrival_ts").alias("time"), "message_id", "stored")
+    timeline = timeline.unionByName(versions, allowMissingColumns=True)
+
+    # A download has no message id, so it sorts before the messages of the same instant.
+    hour = time_slot(F.col("time"), 60 * MINUTE)
+    return (
+        with_running(timeline, ["id"], ["time", "message_id"], hour, {"version": F.max})
+        .where(F.col("message_id").isNotNull())
+        .withColumn("held", F.coalesce("version_before.held", "stored"))
+        .withColumnRenamed("time", "arrival_ts")
+        .select("message_id", "arrival_ts", "id", "version_before.downloaded_at", "held.*")
+    )
+
+
 def body_status(messages: DataFrame) -> DataFrame:
     """Per name, the latest values and running totals of decoded messages that come once each."""
     latest = F.max_by(F.struct(_DIAMETER, "approach_ts"), F.struct(*RECENCY))

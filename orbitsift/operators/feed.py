@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from orbitsift.functions.measures import midpoint_diameter
 from orbitsift.functions.text import decimal_number, json_boolean, json_string
 from orbitsift.functions.times import MINUTE, approach_time, iso_date, time_slot, utc_date
-from orbitsift.operators.messages import FLAG, encode_messages
+from orbitsift.operators.joins import lookup
+from orbitsift.operators.messages import APPROACH, FLAG, encode_messages
 from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_json_object
 from orbitsift.schemas import FEED_OUTLINE, FEED_RESPONSE, MESSAGE
-from orbitsift.session import small_frame
+from orbitsift.session import materialize, small_frame
 
 DAYS_AHEAD = 10
 
@@ -245,19 +246,23 @@ def outlook(documents: DataFrame, today: datetime.date, days: int = DAYS_AHEAD)
 
 def current_forecasts(documents: DataFrame) -> DataFrame:
     """The newest listing of each approach. Copies and landing order make no difference."""
-    approach = ["asteroid_name", "approach_ts"]
-    newest = latest_per_key(typed_listings(documents).dropna(subset=approach), approach, RECENCY)
+    newest = latest_per_key(typed_listings(documents).dropna(subset=APPROACH), APPROACH, RECENCY)
     return newest.select(*[name for name in newest.columns if name not in RECENCY], "fetch_id")
 
 
+def _distance_forecasts(documents: DataFrame) -> DataFrame:
+    """Each listing that names an approach and predicts its miss distance, once."""
+    listings = typed_listings(documents).select(*APPROACH, *RECENCY, "distance_to_earth_km")
+    return listings.dropna().distinct()
+
+
 def forecast_revisions(documents: DataFrame) -> DataFrame:
     """The approaches whose predicted miss distance changed between listings, and by how much."""
-    approach, distance = ["asteroid_name", "approach_ts"], F.col("distance_to_earth_km")
-    forecasts = typed_listings(documents).select(*approach, *RECENCY, distance).dropna().distinct()
+    distance = F.col("distance_to_earth_km")
     minute = time_slot(F.col("fetched_at"), MINUTE)
     return (
-        with_previous(forecasts, approach, RECENCY, minute, distance)
-        .groupBy(*approach)
+        with_previous(_distance_forecasts(documents), APPROACH, RECENCY, minute, distance)
+        .groupBy(*APPROACH)
         .agg(
             F.count("*").alias("forecasts"),
             F.count_if(distance != F.col("previous")).alias("revisions"),
@@ -268,3 +273,33 @@ def forecast_revisions(documents: DataFrame) -> DataFrame:
         )
         .where(F.col("revisions") > 0)
     )
+
+
+def forecast_errors(documents: DataFrame) -> DataFrame:
+    """Per number of days ahead, how far earlier miss distances lay from an approach's newest one.
+
+    It tells how many days ahead the producer can look before its messages go stale.
+    """
+    distance = F.col("distance_to_earth_km")
+    forecasts = materialize(
+        _distance_forecasts(documents).select(
+            F.struct(*APPROACH).alias("approach"),
+            F.struct(*RECENCY).alias("listing"),
+            F.datediff(utc_date(F.col("approach_ts")), utc_date(F.col("fetched_at"))).alias("days"),
+            distance,
+        ),
+        "forecasts",
+    )
+    newest = forecasts.groupBy("approach").agg(F.max(F.struct("listing", distance)).alias("newest"))
+    error = F.abs(distance - F.col("newest.distance_to_earth_km"))
+    return (
+        lookup(forecasts, newest, "approach", spread_by="listing")
+        .where(F.col("listing") != F.col("newest.listing"))
+        .groupBy(F.col("days").alias("days_ahead"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.count_if(error > 0).alias("revised"),
+            F.avg(error).alias("mean_error_km"),
+            F.max(error).alias("max_error_km"),
+        )
+    )

@@ -14,6 +14,9 @@ from orbitsift.schemas import MESSAGE
 
 FLAG = "is_potentially_hazardous_asteroid"
 
+# What identifies an approach, in the feed and in the topic.
+APPROACH = ("asteroid_name", "approach_ts")
+
 
 class _Member(NamedTuple):
     name: str

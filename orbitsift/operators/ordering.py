@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 Keys = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 
-MIN_BLOCK_ROWS = 500
+MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 2_000_000
 SAMPLES_PER_BLOCK = 50
 MAX_SAMPLE = 1_000_000
@@ -45,7 +45,7 @@ class KeyRanges:
 
         rows = keyed.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        blocks = math.ceil(max(min(2 * cores, rows / MIN_BLOCK_ROWS), rows / MAX_BLOCK_ROWS))
+        blocks = math.ceil(max(min(2 * cores, rows / MIN_BLOCK_ROWS), rows / MAX_BLOCK_ROWS, 2))
         stride = max(SAMPLES_PER_BLOCK, 20 * overlap)
         fraction = min(blocks * stride, MAX_SAMPLE, rows) / max(rows, 1)
         sample = keyed.sample(fraction, seed=1).agg(F.sort_array(F.collect_list("key")).alias("s"))

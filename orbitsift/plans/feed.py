@@ -52,3 +52,8 @@ def ten_day_outlook(
 def approach_forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the predicted miss distance of each approach changed from fetch to fetch."""
     return feed.forecast_revisions(feed_documents(spark, data_dir))
+
+
+def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far miss distances forecast some days ahead lay from the newest forecast."""
+    return feed.forecast_errors(feed_documents(spark, data_dir))

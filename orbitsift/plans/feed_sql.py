@@ -82,3 +82,19 @@ SELECT asteroid_name, approach_ts, len(km) AS forecasts,
   list_min(km) AS min_distance_km, list_max(km) AS max_distance_km
 FROM series WHERE list_min(km) < list_max(km)
 """
+
+FORECAST_ERROR_BY_LEAD_TIME = f"""
+WITH {FEED},
+earlier AS (
+  SELECT CAST(CAST(approach_ts AS DATE) - CAST(fetched_at AS DATE) AS INTEGER) AS days_ahead,
+    abs(distance_to_earth_km - first_value(distance_to_earth_km) OVER w) AS error_km
+  FROM records
+  WHERE asteroid_name IS NOT NULL AND approach_ts IS NOT NULL AND distance_to_earth_km IS NOT NULL
+  WINDOW w AS (PARTITION BY asteroid_name, approach_ts
+    ORDER BY fetched_at DESC, fetch_id DESC, feed_date DESC, object_no DESC)
+  QUALIFY row_number() OVER w > 1
+)
+SELECT days_ahead, count(*) AS forecasts, count(*) FILTER (error_km > 0) AS revised,
+  avg(error_km) AS mean_error_km, max(error_km) AS max_error_km
+FROM earlier GROUP BY days_ahead
+"""

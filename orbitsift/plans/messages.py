@@ -5,8 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitsift.operators import approaches, messages
+from orbitsift.operators.downloads import sound_rows
 from orbitsift.sources.tables import (
     approach_messages,
+    catalog_lines,
     deliveries,
     feed_documents,
     legacy_messages,
@@ -53,6 +55,12 @@ def approach_catalog_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return approaches.catalog_agreement(log, small_bodies(spark, data_dir))
 
 
+def catalog_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message with the hazard flag and orbit distance that the catalog gave at the time."""
+    log, downloaded = approach_messages(spark, data_dir), sound_rows(catalog_lines(spark, data_dir))
+    return approaches.catalog_at_arrival(log, small_bodies(spark, data_dir), downloaded)
+
+
 def hazard_watchlist(
     spark: SparkSession, data_dir: str, since: datetime.datetime = WATCH_START
 ) -> DataFrame:

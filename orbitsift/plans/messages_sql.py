@@ -1,6 +1,6 @@
 """The results of ``plans.messages``, stated in DuckDB's SQL."""
 
-from orbitsift.plans.shared_sql import FEED, MESSAGES, NAMED_BODIES, number, utc
+from orbitsift.plans.shared_sql import FEED, LINES, MESSAGES, NAMED_BODIES, number, utc
 
 DECODE_MESSAGES = f"WITH {MESSAGES} SELECT * FROM decoded"
 
@@ -61,6 +61,18 @@ SELECT asteroid_name, estimated_diameter, coalesce(matches, 0) AS matches, id, c
 FROM latest_by_name LEFT JOIN named_bodies USING (asteroid_name)
 """
 
+CATALOG_AT_ARRIVAL = f"""
+WITH {MESSAGES}, {NAMED_BODIES}, {LINES},
+versions AS (
+  SELECT * FROM sound
+  QUALIFY row_number() OVER (PARTITION BY id, downloaded_at ORDER BY line_id DESC) = 1
+)
+SELECT message_id, arrival_ts, b.id, downloaded_at, if(line_id IS NULL, b.pha, v.pha) AS pha,
+  if(line_id IS NULL, b.moid, v.moid) AS moid
+FROM decoded JOIN named_bodies b USING (asteroid_name)
+  ASOF LEFT JOIN versions v ON b.id = v.id AND arrival_ts >= downloaded_at
+"""
+
 HAZARD_WATCHLIST = f"""
 WITH {MESSAGES},
 next_ones AS (

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from orbitsift.functions.times import MINUTE
 from orbitsift.operators import approaches, messages
-from orbitsift.operators.approaches import APPROACH
-from orbitsift.operators.messages import FLAG, decode_messages
+from orbitsift.operators.messages import APPROACH, FLAG, decode_messages
 from orbitsift.operators.windows import LARGE_METRES, large_approaches
 from orbitsift.streaming.repeats import first_seen
 from orbitsift.streaming.sinks import StreamRun, append_to, refresh_from, route_to, upsert_into

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitsift.operators import feed
-from orbitsift.operators.approaches import APPROACH
+from orbitsift.operators.messages import APPROACH
 from orbitsift.sources.topics import Topic
 from orbitsift.streaming.repeats import first_seen
 from orbitsift.streaming.sinks import StreamRun, start, upsert_into

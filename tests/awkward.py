@@ -44,10 +44,13 @@ def small_bodies():
         "i": [0.0, 10.0, 170.0],
     }
     rng = random.Random(7)
-    return [
+    rows = [
         {"id": f"b{n}", **{name: rng.choice([*values, None]) for name, values in choices.items()}}
         for n in range(400)
     ]
+    # The downloads revise b1, and most messages are about the first body called Aster.
+    rows[0]["full_name"], rows[1]["full_name"] = "First", " Aster"
+    return rows
 
 
 def catalog_lines():
@@ -142,6 +145,7 @@ def approach_messages():
         message(103, payload("Late"), 510.001, partition_no=1, offset_no=64),
         message(104, payload("Late"), 600, partition_no=1, offset_no=2**40),
     ]
+    rows += [message(110 + n, good, 1440 * day) for n, day in enumerate([5.999, 6, 12, 13])]
     return [*rows, *rows[::3]]
 
 

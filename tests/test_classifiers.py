@@ -47,6 +47,21 @@ def measured(spark, albedos):
     return bodies(spark, [{**same, "albedo": albedo} for albedo in albedos])
 
 
+def test_training_rows_of_well_known_asteroids(spark):
+    # Albedo, magnitude, diameter and its uncertainty; then the scaled magnitude and the labels.
+    known = {
+        "Ceres": (0.09, 3.4, 939.4, 0.2, 0.68, 0, "Can't be seen"),
+        "Hebe": (0.2679, 5.8, 185.18, 2.9, 1.16, 1, "Moderately Bright"),
+        "Juno": (0.214, 5.33, 246.596, 10.594, 1.066, 0, "Can't be seen"),
+        "Vesta": (0.4228, 3.0, 525.4, 0.2, 0.6, 1, "Moderately Bright"),
+    }
+    inputs = ["albedo", "h", "diameter", "diameter_sigma"]
+    records = [dict(zip(inputs, row), id=name, epoch=2459000.5) for name, row in known.items()]
+    table = datasets.training_table(bodies(spark, records))
+    rows = rows_of(table, "id", *inputs, "h_divd", "can_be_seen", "brightness")
+    assert rows == [pytest.approx((name, *row)) for name, row in known.items()]
+
+
 def test_logistic_predictions(spark, sample_dir, held_out):
     rows = scored(models.logistic_predictions(spark, sample_dir), held_out, 0.9)
     assert (rows.prediction == (rows.probability > 0.5)).all()

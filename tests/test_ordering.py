@@ -32,6 +32,11 @@ def skewed(spark):
     return materialize(small_frame(spark, rows, "id string, g string, x double, v double"), "test")
 
 
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BLOCK_ROWS", 400)
+
+
 def largest_share(df, column):
     return max(Counter(rows_of(df, column)).values()) / ROWS
 

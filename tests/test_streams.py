@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitsift.jobs.studies import visibility_tree
+from orbitsift.operators import approaches
 from orbitsift.plans import feed, messages_sql, streams, streams_sql
 from orbitsift.plans.shared_sql import LINES
 from orbitsift.schemas import MESSAGE, MESSAGE_LOG
@@ -92,7 +93,9 @@ def test_resuming_neither_loses_nor_repeats(in_pieces, sample_dir, name):
     assert_same(in_pieces(*RESUMABLE[name]), run_sql(sample_dir, getattr(streams_sql, name)))
 
 
-def test_alerts_resume(spark, in_pieces, sample_dir):
+@pytest.mark.parametrize("few_names", [10, approaches.FEW_NAMES])
+def test_alerts_resume(spark, in_pieces, sample_dir, monkeypatch, few_names):
+    monkeypatch.setattr(approaches, "FEW_NAMES", few_names)
     catalog = tables.small_bodies(spark, sample_dir)
     alerts = in_pieces(
         "approach_messages", lambda log, to: consumers.raise_alerts(log, catalog, to)
