@@ -4,7 +4,7 @@ Centres are few, so they enter plans as constants, and each pass over the bodies
 aggregation with a row per cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orbitsift.functions.categories import SIZE_BANDS
 from orbitsift.ml.datasets import CLUSTERING_FEATURES, assemble_features, cached_for_fitting
+from orbitsift.operators.parsing import with_column_once
 from orbitsift.session import concurrently, small_frame
 
 Point = tuple[float, float]
@@ -21,25 +22,37 @@ CLUSTER_COUNTS = (5, 10, 20)
 MAX_ITERATIONS = 20
 
 
-def _squared_distance(centre: Point) -> str:
-    """As SQL text, which is far quicker to build for many centres than a tree of columns."""
-    diameter, e = (f"({name} - {x!r}D)" for name, x in zip(CLUSTERING_FEATURES, centre))
-    return f"{diameter} * {diameter} + {e} * {e}"
+def _array(items: Iterable[str]) -> Column:
+    """Doubles from SQL text, which is far quicker to build than a tree of columns."""
+    return F.expr(f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)")
 
 
-def _array(items: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(items)})").cast("array<double>")
+def _of_cluster(values: Iterable[float]) -> Column:
+    """The value at a row's ``cluster_no``."""
+    return F.get(_array(f"{value!r}D" for value in values), "cluster_no")
+
+
+def _with_distances(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add ``_distances``, the squared distance to each centre.
+
+    The coordinates are kept out of the generated code, so each iteration reuses what the last one
+    compiled.
+    """
+    coordinates = _array(f"{value!r}D" for centre in centres for value in centre)
+    distances = _array(
+        f"pow(diameter - _at[{2 * n}], 2) + pow(e - _at[{2 * n + 1}], 2)"
+        for n in range(len(centres))
+    )
+    located = with_column_once(points, "_at", coordinates)
+    return located.withColumn("_distances", distances).drop("_at")
 
 
 def assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add ``cluster_no``, the nearest centre or the first of several, and ``squared_distance``."""
-    distances = _array([_squared_distance(centre) for centre in centres])
-    nearest = F.array_position("_distances", F.col("squared_distance")) - 1
-    return (
-        points.withColumn("_distances", distances)
-        .withColumn("squared_distance", F.array_min("_distances"))
-        .withColumn("cluster_no", nearest.cast("int"))
-        .drop("_distances")
+    return _with_distances(points, centres).selectExpr(
+        "* EXCEPT (_distances)",
+        "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_no",
+        "array_min(_distances) AS squared_distance",
     )
 
 
@@ -68,7 +81,7 @@ def kmeans_assignments(table: DataFrame, k: int = 5) -> DataFrame:
     with cached_for_fitting(table.select(*CLUSTERING_FEATURES)) as points:
         centres = kmeans(points, k)
     places = {
-        f"center_{name}": F.get(_array([f"{centre[n]!r}D" for centre in centres]), "cluster_no")
+        f"center_{name}": _of_cluster(centre[n] for centre in centres)
         for n, name in enumerate(CLUSTERING_FEATURES)
     }
     return (
@@ -124,20 +137,20 @@ def _silhouettes(points: DataFrame, centres: Sequence[Point]) -> dict[int, Row]:
         e=F.avg("e"),
         variance=F.var_pop("diameter") + F.var_pop("e"),
     )
-    clusters = [moments.get(n) for n in range(len(centres))]
-    means = [
-        f"{_squared_distance((c.diameter, c.e))} + {c.variance!r}D" if c else "NULL"
-        for c in clusters
-    ]
-    size = F.get(_array([str(c.members) if c else "NULL" for c in clusters]), "cluster_no")
-    own = F.try_divide(F.get("_means", "cluster_no") * size, size - 1)
-    others = _array([f"if(cluster_no = {n}, NULL, _means[{n}])" for n in moments])
-    a, b = F.col("_own"), F.col("_next")
-    scored = assigned.withColumn("_means", _array(means)).withColumns(
-        {"_own": own, "_next": F.array_min(others)}
+    # Clusters without members are left out, so ``place`` counts along the others.
+    clusters = list(moments.values())
+    place = F.array_position(_array(map(str, moments)), F.col("cluster_no")).cast("int") - 1
+    size = F.get(_array(str(cluster.members) for cluster in clusters), "place")
+    means = _array(f"_distances[{n}] + {cluster.variance!r}D" for n, cluster in enumerate(clusters))
+    others = _array(f"if(place = {n}, NULL, means[{n}])" for n in range(len(clusters)))
+    scored = (
+        _with_distances(assigned, [(cluster.diameter, cluster.e) for cluster in clusters])
+        .withColumns({"place": place, "means": means})
+        .withColumn("own", F.try_divide(F.get("means", "place") * size, size - 1))
+        .withColumn("next", F.array_min(others))
     )
-    silhouette = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
-    return _per_cluster(scored, value=F.avg(silhouette))
+    silhouette = F.try_divide(F.col("next") - F.col("own"), F.greatest("own", "next"))
+    return _per_cluster(scored, value=F.avg(F.coalesce(silhouette, F.lit(0.0))))
 
 
 def cluster_centers(table: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
@@ -162,7 +175,7 @@ def refine_size_bands(table: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
         starts = _per_cluster(points.withColumn("cluster_no", F.col("band")), **means)
         bands = sorted(starts)
         centres = [(starts[n].diameter, starts[n].e) for n in bands]
-        at_home = F.count_if(F.col("band") == F.get(_array(list(map(str, bands))), "cluster_no"))
+        at_home = F.count_if(F.col("band") == _of_cluster(bands))
         clusters: dict[int, Row] = {}
         for _ in range(max_iterations):
             clusters = _per_cluster(assign(points, centres), at_home=at_home, **means)

@@ -12,10 +12,10 @@ _STRICT_JSON = {
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a costly expression that later steps filter on.
+    """Like ``withColumn``, but the expression is not copied into the steps that use the column.
 
-    Spark pushes a filter through a projection by copying the expression into it, once per use.
-    It does not push one through a generator, so the value comes from a generator of one row.
+    Spark pushes a filter through a projection by inlining the expression, which would repeat a
+    costly parse for every use. It does not look into a generator, so the value comes from one.
     """
     return df.withColumn(name, F.explode_outer(F.array(value)))
 

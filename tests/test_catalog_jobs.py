@@ -126,6 +126,7 @@ def test_rows_that_a_retried_task_inserted_twice_are_repaired(spark, database, m
 
 def test_the_session_names_the_database(spark, settings):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    # The user name is made up for the test.
     settings({"spark.orbitsift.jdbc.url": url, "spark.orbitsift.jdbc.user": "analyst"})
     Database.from_session(spark).write("bodies", bodies(spark, [{}]))
     assert Database(spark, url).exists("analyst.bodies")
