@@ -180,8 +180,10 @@ def test_hazard_classifier(spark, sample_dir, catalog):
     assert sorted(rows.index) == sorted(used.index[~trained])
     assert ((rows.role == "test") == rows.pha.isin(["Y", "N"])).all()
     assert rows.score.between(0, 1).all()
-    hazardous, harmless = (rows.score[rows.pha == flag].to_numpy() for flag in "YN")
-    assert (np.sign(hazardous[:, None] - harmless).mean() + 1) / 2 >= 0.9
+    hazardous, harmless = (np.sort(rows.score[rows.pha == flag]) for flag in "YN")
+    outranked = [np.searchsorted(harmless, hazardous, side) for side in ("left", "right")]
+    area_under_roc = np.mean(outranked) / len(harmless)
+    assert area_under_roc >= 0.9
 
 
 def test_diameter_regression(spark, sample_dir, catalog):
