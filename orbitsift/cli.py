@@ -9,6 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import orbitsift
 from orbitsift import plans
 from orbitsift.jobs import catalog, feed, studies
 from orbitsift.ml import classifiers, clustering, datasets
@@ -265,7 +266,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     common.add_argument("--rows", type=int, default=40, help="how many result rows to print")
     common.add_argument("--output", help="write the whole result to this new Parquet folder")
 
-    parser = argparse.ArgumentParser(prog="orbitsift", description=__doc__)
+    parser = argparse.ArgumentParser(prog="orbitsift", description=orbitsift.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
         summary = handler.__doc__

@@ -140,6 +140,6 @@ def predicted_diameters(catalog: DataFrame) -> DataFrame:
         (F.col("start") * F.exp("prediction")).alias("predicted_diameter"),
     )
     error = F.abs(F.col("predicted_diameter") / diameter - 1)
-    median = predictions.where(measured).agg(F.percentile_approx(error, 0.5)).first()[0]
+    median = predictions.where(measured).agg(F.percentile_approx(error, 0.5, 1000)).first()[0]
     log.info("Median relative error of the test bodies: %s.", median)
     return predictions

@@ -16,11 +16,14 @@ def lookup(
     their dimension rows are copied to every salt. Adaptive skew handling cannot be relied on for
     this: it does not apply when a side comes straight from an aggregate, nor in a stateful stream.
     """
-    salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(4 * tasks, MAX_SALTS)
     # Wrapped in a struct, a null key is equal to itself; its hash is what makes sorting it quick.
     keys = {"_hash": F.xxhash64(key), "_key": F.struct(key)}
     facts, dimension = facts.withColumns(keys), dimension.withColumns(keys).drop(key)
-    frequent = facts.freqItems(["_hash"], support=1 / salts).first()[0]
+    # One task merges the summaries of all others, so there must not be one per input file.
+    hashes = facts.select("_hash").coalesce(tasks)
+    frequent = hashes.freqItems(["_hash"], support=1 / salts).first()[0]
     listed = ", ".join(f"{value}L" for value in frequent)
     copies = F.expr(f"if(_hash IN ({listed}), {salts}, 1)") if frequent else F.lit(1)
 
