@@ -27,6 +27,20 @@ class Folder:
         """Create an empty file, and the folders above it."""
         self._files.createNewFile(self._path.suffix(f"/{name}"))
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a small file, and the folders above it. Returns its full address."""
+        path = self._files.makeQualified(self._path.suffix(f"/{name}"))
+        stream = self._files.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return path.toString()
+
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same place on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def last_names(self) -> Iterator[str]:
         """The names directly inside in descending order, each fetched only when it is asked for."""
         entries = self._files.globStatus(self._path.suffix("/*")) or []
