@@ -66,7 +66,9 @@ _ARGUMENTS: dict[str, dict] = {
     "--view": {"default": "bodies", "help": "the name to register the catalog under"},
     "--max-iter": {"type": int, "default": 5, "help": "the greatest number of iterations to try"},
     "--learner": {"choices": _LEARNERS, "default": "bayes"},
-    "--features": {"nargs": "+", "default": datasets.VISIBILITY_FEATURES},
+    "--formula": {"default": datasets.VISIBILITY_FORMULA, "help": "default: '%(default)s'"},
+    "--formulas": {"nargs": "+", "help": "default: leave out each measurement in turn"},
+    "--features": {"nargs": "+", "default": datasets.CLUSTERING_FEATURES},
     "--folds": {"type": int, "default": 4},
     "--k": {"type": int, "nargs": "+", "default": clustering.CLUSTER_COUNTS},
     "--silhouettes": {"action": "store_true", "help": "score clusters by silhouette, not by cost"},
@@ -131,30 +133,37 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.export_catalog(bodies, database, args.table, args.if_exists)
 
 
-@_command("sweep", "catalog", "--max-iter")
+@_command("sweep", "catalog", "--max-iter", "--formula")
 def _sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score logistic regression after each number of iterations."""
-    return studies.logistic_sweep(read_catalog(spark, args.catalog), args.max_iter)
+    return studies.logistic_sweep(read_catalog(spark, args.catalog), args.max_iter, args.formula)
 
 
-@_command("compare", "catalog")
+@_command("compare", "catalog", "--formula")
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare three classifiers by holdout and four-fold accuracy."""
-    return studies.model_comparison(read_catalog(spark, args.catalog))
+    return studies.model_comparison(read_catalog(spark, args.catalog), args.formula)
 
 
-@_command("cross-validate", "catalog", "--learner", "--features", "--folds")
+@_command("ablate", "catalog", "--formulas")
+def _ablate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit the three classifiers under each of several formulas."""
+    formulas = {text: text for text in args.formulas} if args.formulas else datasets.ABLATIONS
+    return studies.feature_ablation(read_catalog(spark, args.catalog), formulas)
+
+
+@_command("cross-validate", "catalog", "--learner", "--formula", "--folds")
 def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cross-validate one visibility classifier on a choice of features."""
+    """Cross-validate one classifier."""
     bodies, learner = read_catalog(spark, args.catalog), _LEARNERS[args.learner]()
-    return studies.cross_validation(bodies, learner, args.features, args.folds)
+    return studies.cross_validation(bodies, learner, args.formula, args.folds)
 
 
-@_command("cluster", "catalog", "--k", "--silhouettes")
+@_command("cluster", "catalog", "--k", "--features", "--silhouettes")
 def _cluster(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the k-means centres of diameter and eccentricity."""
+    """Find the k-means centres of diameter and eccentricity, or of other features."""
     study = studies.silhouette_study if args.silhouettes else studies.cluster_study
-    return study(read_catalog(spark, args.catalog), args.k)
+    return study(read_catalog(spark, args.catalog), args.k, f"~ {' + '.join(args.features)}")
 
 
 @_command("records", "responses", "target")

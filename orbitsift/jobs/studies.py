@@ -1,7 +1,7 @@
 """The modelling studies: each prepares a catalog, fits, and logs how well the fit did."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import NaiveBayes
@@ -9,56 +9,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitsift.ml import classifiers, clustering, datasets, evaluation
+from orbitsift.ml.datasets import CLUSTERING_FORMULA, VISIBILITY_FORMULA
+from orbitsift.ml.formulas import Formula
 from orbitsift.operators.catalog import is_complete, preview
 
 log = logging.getLogger(__name__)
 
 
 def visibility_examples(
-    catalog: DataFrame,
-    non_negative: bool = False,
-    features: Sequence[str] = datasets.VISIBILITY_FEATURES,
+    catalog: DataFrame, non_negative: bool = False, formula: str = VISIBILITY_FORMULA
 ) -> DataFrame:
-    """The bodies that the visibility classifiers use, after logging how many are lost.
+    """The bodies that a classifier of ``formula`` uses, after logging how many are lost.
 
-    With ``non_negative``, bodies that naive Bayes cannot take are set aside.
+    The formula may name any column of the catalog or of the training table. With
+    ``non_negative``, bodies that naive Bayes cannot take are set aside.
     """
-    complete = is_complete(datasets.TRAINING_REQUIRES)
+    return _examples(catalog, [formula], non_negative)[0]
+
+
+def _examples(
+    catalog: DataFrame, formulas: Sequence[str], non_negative: bool
+) -> tuple[DataFrame, list[Formula]]:
+    """The bodies that all of the formulas can use, and the formulas as they were read."""
+    table = datasets.with_visibility(catalog)
+    parsed = [Formula.parse(formula, table.columns) for formula in formulas]
+    label = parsed[0].label
+    if label is None or any(formula.label != label for formula in parsed):
+        raise ValueError("A classifier's formulas need a label, and the same one.")
+    features = list(dict.fromkeys(name for formula in parsed for name in formula.features))
+    complete = is_complete([*datasets.TRAINING_REQUIRES, label, *features])
     aside = datasets.has_negative(features) if non_negative else F.lit(False)
     groups = [complete & ~aside, ~complete, complete & aside]
-    census = datasets.with_visibility(catalog).agg(*map(F.count_if, groups)).first()
+    census = table.agg(*map(F.count_if, groups)).first()
     log.info("Bodies: %d kept, %d incomplete, %d set aside as negative.", *census)
-    return datasets.examples(datasets.training_table(catalog).where(~aside), features=features)
+    return datasets.examples(table.where(complete & ~aside), label, features), parsed
+
+
+def _three_learners() -> dict[str, Estimator]:
+    # The slowest learner comes first, so that the others fill the cluster while it iterates.
+    return {
+        "SVC": classifiers.linear_svc(),
+        "Decision Tree": classifiers.decision_tree(),
+        "Bayes": classifiers.naive_bayes(),
+    }
 
 
 def cross_validation(
-    catalog: DataFrame,
-    learner: Estimator,
-    features: Sequence[str] = datasets.VISIBILITY_FEATURES,
-    k: int = 4,
+    catalog: DataFrame, learner: Estimator, formula: str = VISIBILITY_FORMULA, k: int = 4
 ) -> DataFrame:
-    """Each fold's accuracy for any visibility classifier and choice of features."""
-    data = visibility_examples(catalog, isinstance(learner, NaiveBayes), features)
+    """Each fold's accuracy for any classifier and formula."""
+    data = visibility_examples(catalog, isinstance(learner, NaiveBayes), formula)
     return evaluation.cross_validate(data, learner, k)
 
 
-def logistic_sweep(catalog: DataFrame, max_iter: int = 5) -> DataFrame:
+def logistic_sweep(
+    catalog: DataFrame, max_iter: int = 5, formula: str = VISIBILITY_FORMULA
+) -> DataFrame:
     """Holdout scores of logistic regression after one to ``max_iter`` iterations."""
-    data = visibility_examples(catalog)
+    data = visibility_examples(catalog, formula=formula)
     for row in preview(datasets.training_table(catalog)).collect():
         log.info("Prepared row: %s", row.asDict())
     return evaluation.iteration_sweep(data, range(1, max_iter + 1))
 
 
-def model_comparison(catalog: DataFrame) -> DataFrame:
+def model_comparison(catalog: DataFrame, formula: str = VISIBILITY_FORMULA) -> DataFrame:
     """Holdout and four-fold accuracy of naive Bayes, a linear SVC and a decision tree."""
-    # The slowest learner comes first, so that the others fill the cluster while it iterates.
-    learners = {
-        "SVC": classifiers.linear_svc(),
-        "Decision Tree": classifiers.decision_tree(),
-        "Bayes": classifiers.naive_bayes(),
-    }
-    return evaluation.compare_models(visibility_examples(catalog, non_negative=True), learners)
+    data = visibility_examples(catalog, non_negative=True, formula=formula)
+    return evaluation.compare_models(data, _three_learners())
+
+
+def feature_ablation(
+    catalog: DataFrame, formulas: Mapping[str, str] = datasets.ABLATIONS
+) -> DataFrame:
+    """Holdout accuracy of the three classifiers under each formula, named by what is ``left_out``.
+
+    All fits share the same bodies and the same split, so only the features differ.
+    """
+    data, parsed = _examples(catalog, list(formulas.values()), non_negative=True)
+    choices = {name: formula.features for name, formula in zip(formulas, parsed)}
+    compared = evaluation.compare_features(data, _three_learners(), choices)
+    return compared.withColumnRenamed("choice", "left_out")
 
 
 def visibility_predictions(data: DataFrame, learner: Estimator) -> DataFrame:
@@ -75,21 +105,34 @@ def visibility_tree(catalog: DataFrame, path: str) -> Transformer:
     def fit() -> Transformer:
         data = datasets.examples(datasets.training_table(catalog))
         with datasets.cached_for_fitting(data.select("label", "features")) as cached:
-            return classifiers.fit_classifier(classifiers.decision_tree(), cached)[0]
+            return classifiers.fit_classifier(classifiers.decision_tree(), cached)
 
     return classifiers.saved_model(catalog.sparkSession, path, fit)
 
 
-def cluster_study(catalog: DataFrame, ks: Sequence[int] = clustering.CLUSTER_COUNTS) -> DataFrame:
-    """The k-means centres of diameter and eccentricity for each k."""
-    return clustering.cluster_centers(datasets.clustering_table(catalog), ks)
+def _clustering_features(catalog: DataFrame, formula: str) -> Sequence[str]:
+    return Formula.parse(formula, [*catalog.columns, "size_category"]).features
+
+
+def cluster_study(
+    catalog: DataFrame,
+    ks: Sequence[int] = clustering.CLUSTER_COUNTS,
+    formula: str = CLUSTERING_FORMULA,
+) -> DataFrame:
+    """The k-means centres of a formula's features for each k. Its label takes no part."""
+    features = _clustering_features(catalog, formula)
+    return clustering.cluster_centers(datasets.clustering_table(catalog, features), ks, features)
 
 
 def silhouette_study(
-    catalog: DataFrame, ks: Sequence[int] = clustering.CLUSTER_COUNTS
+    catalog: DataFrame,
+    ks: Sequence[int] = clustering.CLUSTER_COUNTS,
+    formula: str = CLUSTERING_FORMULA,
 ) -> DataFrame:
     """How well each k separates the bodies; the best one is logged."""
-    clusters = clustering.cluster_silhouettes(datasets.clustering_table(catalog), ks)
+    features = _clustering_features(catalog, formula)
+    table = datasets.clustering_table(catalog, features)
+    clusters = clustering.cluster_silhouettes(table, ks, features)
     overall = F.sum(F.col("silhouette") * F.col("members") / F.col("bodies")).alias("mean")
     for best in clusters.groupBy("k").agg(overall).orderBy(F.desc("mean"), "k").take(1):
         log.info("The highest mean silhouette, %.4f, is that of k = %d.", best["mean"], best["k"])

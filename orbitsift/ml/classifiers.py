@@ -1,7 +1,7 @@
 """The binary learners, fitting that copes with too little data, and saved models."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -30,13 +30,9 @@ def naive_bayes() -> NaiveBayes:
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
 
 
-def linear_svc(max_iter: int = 100, tolerance: float = 0.01) -> LinearSVC:
-    """Unregularised, with an intercept.
-
-    On separable labels the loss creeps towards zero for hundreds of passes that hardly move the
-    boundary, so the fit stops once its gains fall below ``tolerance`` of the starting loss.
-    """
-    return LinearSVC(maxIter=max_iter, tol=tolerance)
+def linear_svc(max_iter: int = 100) -> LinearSVC:
+    """Unregularised, with an intercept."""
+    return LinearSVC(maxIter=max_iter)
 
 
 def decision_tree(max_depth: int = 5, seed: int = 1) -> DecisionTreeClassifier:
@@ -71,15 +67,16 @@ def label_counts(rows: DataFrame) -> dict[int, int]:
     return {label: count for label, count in enumerate(counts) if count}
 
 
-def fit_classifier(learner: Estimator, training: DataFrame) -> tuple[Transformer, int]:
-    """A fitted model and the number of rows it learned from.
+def fit_classifier(
+    learner: Estimator, training: DataFrame, labels: Collection[int] | None = None
+) -> Transformer:
+    """A fitted model. ``labels`` are those that occur in the rows, if the caller knows them.
 
     Given one label, Spark's learners fail or, for naive Bayes, number the label wrongly; that
     label is predicted instead. Given no rows, 0 is.
     """
-    counts = label_counts(training)
-    model = learner.fit(training) if len(counts) == 2 else ConstantClassifier(*counts)
-    return model, sum(counts.values())
+    labels = label_counts(training) if labels is None else labels
+    return learner.fit(training) if len(labels) == 2 else ConstantClassifier(*labels)
 
 
 def bayes_parameters(training: DataFrame, label: str, features: Sequence[str]) -> DataFrame:

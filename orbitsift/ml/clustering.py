@@ -1,11 +1,14 @@
-"""K-means on unscaled diameter and eccentricity.
+"""K-means on unscaled features, by default diameter and eccentricity.
 
 Centres are few, so they enter plans as constants, and each pass over the bodies is one partial
 aggregation with a row per cluster.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row
@@ -16,7 +19,7 @@ from orbitsift.ml.datasets import CLUSTERING_FEATURES, assemble_features, cached
 from orbitsift.operators.parsing import with_column_once
 from orbitsift.session import concurrently, small_frame
 
-Point = tuple[float, float]
+Point = tuple[float, ...]
 
 CLUSTER_COUNTS = (5, 10, 20)
 MAX_ITERATIONS = 20
@@ -32,28 +35,96 @@ def _of_cluster(values: Iterable[float]) -> Column:
     return F.get(_array(f"{value!r}D" for value in values), "cluster_no")
 
 
-def _with_distances(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add ``_distances``, the squared distance to each centre.
-
-    The coordinates are kept out of the generated code, so each iteration reuses what the last one
-    compiled.
-    """
-    coordinates = _array(f"{value!r}D" for centre in centres for value in centre)
-    distances = _array(
-        f"pow(diameter - _at[{2 * n}], 2) + pow(e - _at[{2 * n + 1}], 2)"
-        for n in range(len(centres))
-    )
-    located = with_column_once(points, "_at", coordinates)
-    return located.withColumn("_distances", distances).drop("_at")
-
-
-def assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add ``cluster_no``, the nearest centre or the first of several, and ``squared_distance``."""
-    return _with_distances(points, centres).selectExpr(
-        "* EXCEPT (_distances)",
-        "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_no",
-        "array_min(_distances) AS squared_distance",
-    )
+class Points:
+    """Rows as points in the space of some features, and the steps of clustering them."""
+
+    def __init__(self, rows: DataFrame, features: Sequence[str]):
+        self.rows, self.features = rows, list(features)
+
+    def assign(self, centres: Sequence[Point]) -> DataFrame:
+        """Add ``cluster_no``, the nearest centre or the first such, and ``squared_distance``."""
+        return self._with_distances(self.rows, centres).selectExpr(
+            "* EXCEPT (_distances)",
+            "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_no",
+            "array_min(_distances) AS squared_distance",
+        )
+
+    def kmeans(self, k: int, seed: int = 1) -> list[Point]:
+        """The centres of ``k`` clusters in ascending order; fewer only if distinct points run out.
+
+        The rows need their ``features`` vector.
+        """
+        learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS)
+        centres = learner.fit(self.rows).clusterCenters()
+        if len(centres) < k:
+            # A far outlier can use up a whole step of the search for starting centres.
+            centres = learner.setInitSteps(k).fit(self.rows).clusterCenters()
+        return sorted({tuple(centre.tolist()) for centre in centres})
+
+    def refine(
+        self, centres: Sequence[Point], max_iterations: int = MAX_ITERATIONS, **aggregates: Column
+    ) -> tuple[list[Point], dict[int, Row]]:
+        """The centres after Lloyd's steps from the given ones, and the last step's clusters.
+
+        Spark ML cannot be given starting centres, so the steps are written as aggregations.
+        """
+        centres, clusters = list(centres), {}
+        for _ in range(max_iterations):
+            clusters = _per_cluster(self.assign(centres), mean=self.mean(), **aggregates)
+            before, centres = centres, list(centres)
+            for n, cluster in clusters.items():
+                centres[n] = tuple(cluster.mean)
+            if centres == before:
+                break
+        return centres, clusters
+
+    def mean(self) -> Column:
+        return F.array(*map(F.avg, self.features))
+
+    def costs(self, centres: Sequence[Point]) -> dict[int, Row]:
+        """Each cluster's ``members``, and as ``value`` the sum of their squared distances."""
+        return _per_cluster(self.assign(centres), value=F.sum("squared_distance"))
+
+    def silhouettes(self, centres: Sequence[Point]) -> dict[int, Row]:
+        """Exact mean silhouettes under squared distance, in two passes and without pairs.
+
+        A body's mean squared distance to a cluster's members is its squared distance to their
+        mean plus their variance.
+        """
+        assigned = self.assign(centres)
+        variance = sum(map(F.var_pop, self.features))
+        moments = _per_cluster(assigned, mean=self.mean(), variance=variance)
+        # Clusters without members are left out, so ``place`` counts along the others.
+        clusters = list(moments.values())
+        place = F.array_position(_array(map(str, moments)), F.col("cluster_no")).cast("int") - 1
+        size = F.get(_array(str(cluster.members) for cluster in clusters), "place")
+        means = _array(f"_distances[{n}] + {c.variance!r}D" for n, c in enumerate(clusters))
+        others = _array(f"if(place = {n}, NULL, means[{n}])" for n in range(len(clusters)))
+        scored = (
+            self._with_distances(assigned, [cluster.mean for cluster in clusters])
+            .withColumns({"place": place, "means": means})
+            .withColumn("own", F.try_divide(F.get("means", "place") * size, size - 1))
+            .withColumn("next", F.array_min(others))
+        )
+        silhouette = F.try_divide(F.col("next") - F.col("own"), F.greatest("own", "next"))
+        return _per_cluster(scored, value=F.avg(F.coalesce(silhouette, F.lit(0.0))))
+
+    def _with_distances(self, rows: DataFrame, centres: Sequence[Point]) -> DataFrame:
+        """Add ``_distances``, the squared distance to each centre.
+
+        The coordinates are kept out of the generated code, so each iteration reuses what the last
+        one compiled.
+        """
+        coordinates = _array(f"{value!r}D" for centre in centres for value in centre)
+        distances = _array(
+            " + ".join(
+                f"pow(`{name}` - _at[{place}], 2)"
+                for place, name in enumerate(self.features, n * len(self.features))
+            )
+            for n in range(len(centres))
+        )
+        located = with_column_once(rows, "_at", coordinates)
+        return located.withColumn("_distances", distances).drop("_at")
 
 
 def _per_cluster(assigned: DataFrame, **aggregates: Column) -> dict[int, Row]:
@@ -63,127 +134,108 @@ def _per_cluster(assigned: DataFrame, **aggregates: Column) -> dict[int, Row]:
     return {row.cluster_no: row for row in rows}
 
 
-def kmeans(points: DataFrame, k: int, seed: int = 1) -> list[Point]:
-    """The centres of ``k`` clusters in ascending order; fewer only if distinct points run out."""
-    if points.isEmpty():
-        return []
-    vectors = assemble_features(points, CLUSTERING_FEATURES)
-    learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS)
-    centres = learner.fit(vectors).clusterCenters()
-    if len(centres) < k:
-        # A far outlier can use up a whole step of the search for starting centres.
-        centres = learner.setInitSteps(k).fit(vectors).clusterCenters()
-    return sorted({(float(diameter), float(e)) for diameter, e in centres})
+@contextmanager
+def _cached_points(table: DataFrame, features: Sequence[str]) -> Iterator[Points]:
+    """The points with their vectors, cached once so that no fit makes a copy of its own."""
+    with cached_for_fitting(assemble_features(table.select(*features), features)) as rows:
+        yield Points(rows, features)
 
 
-def kmeans_assignments(table: DataFrame, k: int = 5) -> DataFrame:
-    """Each body with its cluster, that cluster's centre and its distance from it."""
-    with cached_for_fitting(table.select(*CLUSTERING_FEATURES)) as points:
-        centres = kmeans(points, k)
-    places = {
-        f"center_{name}": _of_cluster(centre[n] for centre in centres)
-        for n, name in enumerate(CLUSTERING_FEATURES)
-    }
-    return (
-        assign(table.select("id", *CLUSTERING_FEATURES), centres)
-        .withColumns({**places, "distance": F.sqrt("squared_distance")})
-        .drop("squared_distance")
-    )
-
-
-def _study(
-    table: DataFrame,
-    ks: Sequence[int],
-    score: Callable[[DataFrame, Sequence[Point]], dict[int, Row]],
-    name: str,
-    empty: float | None,
-) -> DataFrame:
-    """Fit each k and list its centres.
-
-    Column ``name`` holds the ``value`` that ``score`` gives a cluster, or ``empty`` if it has no
-    members.
-    """
-    with cached_for_fitting(table.select(*CLUSTERING_FEATURES)) as points:
-
-        def describe(k: int) -> list[tuple]:
-            centres = kmeans(points, k)
-            scored = {n: (row.members, row.value) for n, row in score(points, centres).items()}
-            bodies = sum(members for members, _ in scored.values())
-            return [(k, n, *at, *scored.get(n, (0, empty)), bodies) for n, at in enumerate(centres)]
+class _Fit(NamedTuple):
+    centres: list[Point]
+    clusters: dict[int, Row]
 
-        studies = concurrently(table.sparkSession, *[partial(describe, k) for k in ks])
-    return small_frame(
-        table.sparkSession,
-        [row for study in studies for row in study],
-        "k int, cluster_no int, diameter double, e double, "
-        f"members bigint, {name} double, bodies bigint",
-    )
+    @property
+    def total(self) -> float:
+        return sum(cluster.value for cluster in self.clusters.values())
 
 
-def _costs(points: DataFrame, centres: Sequence[Point]) -> dict[int, Row]:
-    return _per_cluster(assign(points, centres), value=F.sum("squared_distance"))
+def _fit_each(points: Points, ks: Sequence[int]) -> dict[int, _Fit]:
+    """The centres and costs for each k, of which a greater one never costs more in total.
 
-
-def _silhouettes(points: DataFrame, centres: Sequence[Point]) -> dict[int, Row]:
-    """Exact mean silhouettes under squared distance, in two passes and without pairs of bodies.
-
-    A body's mean squared distance to a cluster's members is its squared distance to their mean
-    plus their variance.
+    A fit that had unlucky starting centres is begun again from those of the k before it.
     """
-    assigned = assign(points, centres)
-    moments = _per_cluster(
-        assigned,
-        diameter=F.avg("diameter"),
-        e=F.avg("e"),
-        variance=F.var_pop("diameter") + F.var_pop("e"),
-    )
-    # Clusters without members are left out, so ``place`` counts along the others.
-    clusters = list(moments.values())
-    place = F.array_position(_array(map(str, moments)), F.col("cluster_no")).cast("int") - 1
-    size = F.get(_array(str(cluster.members) for cluster in clusters), "place")
-    means = _array(f"_distances[{n}] + {cluster.variance!r}D" for n, cluster in enumerate(clusters))
-    others = _array(f"if(place = {n}, NULL, means[{n}])" for n in range(len(clusters)))
-    scored = (
-        _with_distances(assigned, [(cluster.diameter, cluster.e) for cluster in clusters])
-        .withColumns({"place": place, "means": means})
-        .withColumn("own", F.try_divide(F.get("means", "place") * size, size - 1))
-        .withColumn("next", F.array_min(others))
-    )
-    silhouette = F.try_divide(F.col("next") - F.col("own"), F.greatest("own", "next"))
-    return _per_cluster(scored, value=F.avg(F.coalesce(silhouette, F.lit(0.0))))
-
-
-def cluster_centers(table: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+    if points.rows.isEmpty():
+        return {}
+
+    def costed(centres: list[Point]) -> _Fit:
+        return _Fit(centres, points.costs(centres))
+
+    ks = sorted(set(ks))
+    steps = [lambda k=k: costed(points.kmeans(k)) for k in ks]
+    fits = dict(zip(ks, concurrently(points.rows.sparkSession, *steps)))
+    for fewer, k in pairwise(ks):
+        if fits[k].total > fits[fewer].total:
+            starts = list(dict.fromkeys(fits[fewer].centres + fits[k].centres))[:k]
+            fits[k] = costed(sorted(points.refine(starts)[0]))
+    return fits
+
+
+def _listed(points: Points, fits: dict[int, _Fit], name: str, empty: float | None) -> DataFrame:
+    """One row per k and centre, with its cluster's value in ``name``, or ``empty`` without any."""
+    rows = []
+    for k, (centres, clusters) in fits.items():
+        scored = {n: (cluster.members, cluster.value) for n, cluster in clusters.items()}
+        bodies = sum(members for members, _ in scored.values())
+        rows += [(k, n, *at, *scored.get(n, (0, empty)), bodies) for n, at in enumerate(centres)]
+    place = ", ".join(f"`{feature}` double" for feature in points.features)
+    schema = f"k int, cluster_no int, {place}, members bigint, {name} double, bodies bigint"
+    return small_frame(points.rows.sparkSession, rows, schema)
+
+
+def cluster_centers(
+    table: DataFrame,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+) -> DataFrame:
     """For each k, the centres with their members and ``cost``, the sum of squared distances."""
-    return _study(table, ks, _costs, "cost", empty=0.0)
+    with _cached_points(table, features) as points:
+        return _listed(points, _fit_each(points, ks), "cost", empty=0.0)
 
 
-def cluster_silhouettes(table: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+def cluster_silhouettes(
+    table: DataFrame,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+) -> DataFrame:
     """For each k, the centres with the mean ``silhouette`` of their members."""
-    study = _study(table, ks, _silhouettes, "silhouette", empty=None)
+    with _cached_points(table, features) as points:
+        fits = _fit_each(points, ks)
+        steps = [partial(points.silhouettes, fit.centres) for fit in fits.values()]
+        scores = concurrently(table.sparkSession, *steps)
+    scored = {k: _Fit(fits[k].centres, clusters) for k, clusters in zip(fits, scores)}
+    study = _listed(points, scored, "silhouette", empty=None)
     return study.select(*study.drop("silhouette").columns, "silhouette")
 
 
-def refine_size_bands(table: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """K-means that starts from the mean of each size band, and so needs no random numbers.
+def kmeans_assignments(
+    table: DataFrame, k: int = 5, features: Sequence[str] = CLUSTERING_FEATURES
+) -> DataFrame:
+    """Each body with its cluster, that cluster's centre and its distance from it."""
+    with _cached_points(table, features) as points:
+        centres = [] if points.rows.isEmpty() else points.kmeans(k)
+    places = {
+        f"center_{name}": _of_cluster(centre[n] for centre in centres)
+        for n, name in enumerate(features)
+    }
+    return (
+        Points(table.select("id", *features), features)
+        .assign(centres)
+        .withColumns({**places, "distance": F.sqrt("squared_distance")})
+        .drop("squared_distance")
+    )
 
-    Spark ML cannot be given starting centres, so Lloyd's steps are written as aggregations.
-    """
-    means = {name: F.avg(name) for name in CLUSTERING_FEATURES}
+
+def refine_size_bands(table: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """K-means that starts from the mean of each size band, and so needs no random numbers."""
     band = (F.array_position(F.lit(list(SIZE_BANDS)), F.col("size_category")) - 1).cast("int")
-    with cached_for_fitting(table.select(*CLUSTERING_FEATURES, band.alias("band"))) as points:
-        starts = _per_cluster(points.withColumn("cluster_no", F.col("band")), **means)
+    with cached_for_fitting(table.select(*CLUSTERING_FEATURES, band.alias("band"))) as rows:
+        points = Points(rows, CLUSTERING_FEATURES)
+        starts = _per_cluster(rows.withColumn("cluster_no", F.col("band")), mean=points.mean())
         bands = sorted(starts)
-        centres = [(starts[n].diameter, starts[n].e) for n in bands]
         at_home = F.count_if(F.col("band") == _of_cluster(bands))
-        clusters: dict[int, Row] = {}
-        for _ in range(max_iterations):
-            clusters = _per_cluster(assign(points, centres), at_home=at_home, **means)
-            before, centres = centres, list(centres)
-            for n, cluster in clusters.items():
-                centres[n] = (cluster.diameter, cluster.e)
-            if centres == before:
-                break
+        means = [tuple(starts[n].mean) for n in bands]
+        centres, clusters = points.refine(means, max_iterations, at_home=at_home)
     sizes = {n: (cluster.members, cluster.at_home) for n, cluster in clusters.items()}
     return small_frame(
         table.sparkSession,

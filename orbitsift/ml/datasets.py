@@ -1,6 +1,5 @@
 """The tables that models learn from, and their repeatable splits."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -13,18 +12,27 @@ from pyspark.sql import functions as F
 from orbitsift.functions.categories import brightness_label, size_category_fine, visibility_label
 from orbitsift.functions.hashing import unit_hash
 from orbitsift.functions.measures import scaled_magnitude
+from orbitsift.ml.formulas import Formula
 from orbitsift.operators.catalog import drop_incomplete
+from orbitsift.session import materialize
 
 TRAINING_REQUIRES = ("h", "epoch", "diameter", "diameter_sigma")
 
 # The label is a threshold on albedo, which is also a feature, so high scores prove little.
 VISIBILITY_LABEL = "can_be_seen"
 VISIBILITY_FEATURES = ("h", "h_divd", "diameter", "albedo")
+VISIBILITY_FORMULA = "can_be_seen ~ H + H_divd + diameter + albedo"
 
-CLUSTERING_FEATURES = ("diameter", "e")
+# The visibility formula without each measurement in turn.
+ABLATIONS = {
+    "none": VISIBILITY_FORMULA,
+    "magnitude": "can_be_seen ~ diameter + albedo",
+    "diameter": "can_be_seen ~ H + H_divd + albedo",
+    "albedo": "can_be_seen ~ H + H_divd + diameter",
+}
 
-MIN_ROWS_PER_TASK = 100_000
-MAX_ROWS_PER_TASK = 5_000_000
+CLUSTERING_FEATURES = ("diameter", "e")
+CLUSTERING_FORMULA = "size_category ~ diameter + e"
 
 
 def impute_albedo(catalog: DataFrame, value: float = 0.0) -> DataFrame:
@@ -50,10 +58,12 @@ def training_table(catalog: DataFrame, keep: Sequence[str] = ("id",)) -> DataFra
     return labelled.select(*keep, *measurements, VISIBILITY_LABEL, "brightness")
 
 
-def clustering_table(catalog: DataFrame) -> DataFrame:
-    """Diameter, eccentricity and size band of the bodies that have both measurements."""
-    return drop_incomplete(catalog, CLUSTERING_FEATURES).select(
-        "id", *CLUSTERING_FEATURES, size_category_fine(F.col("diameter")).alias("size_category")
+def clustering_table(
+    catalog: DataFrame, features: Sequence[str] = CLUSTERING_FEATURES
+) -> DataFrame:
+    """The features and the size band of the bodies that have all of those features."""
+    return drop_incomplete(catalog, features).select(
+        "id", *features, size_category_fine(F.col("diameter")).alias("size_category")
     )
 
 
@@ -85,9 +95,31 @@ def union_folds(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def assemble_features(df: DataFrame, features: Sequence[str] = VISIBILITY_FEATURES) -> DataFrame:
-    """Add the unscaled ``features`` vector that Spark ML learns from."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
+def training_sets(table: DataFrame, k: int = 4) -> DataFrame:
+    """For each ``held_out_fold``, the rows of all other folds, each with its own ``fold``."""
+    # Stored by fold, each part of a union reads only its own rows.
+    folded = materialize(assign_folds(table, k), "folds", partition_by="fold")
+    folds = [folded.where(F.col("fold") == fold) for fold in range(k)]
+    return union_folds(
+        *[
+            union_folds(*folds[:n], *folds[n + 1 :]).select(F.lit(n).alias("held_out_fold"), "*")
+            for n in range(k)
+        ]
+    )
+
+
+def assemble_features(
+    df: DataFrame, features: Sequence[str] = VISIBILITY_FEATURES, name: str = "features"
+) -> DataFrame:
+    """Add the unscaled vector that Spark ML learns from."""
+    return VectorAssembler(inputCols=list(features), outputCol=name).transform(df)
+
+
+def apply_formula(table: DataFrame, formula: str) -> DataFrame:
+    """The rows that have all values of a formula, with its ``label`` and its ``features``."""
+    parsed = Formula.parse(formula, table.columns)
+    assembled = assemble_features(drop_incomplete(table, parsed.columns), parsed.features)
+    return assembled.withColumn("label", F.col(parsed.label)) if parsed.label else assembled
 
 
 def examples(
@@ -102,13 +134,9 @@ def examples(
 def cached_for_fitting(df: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the many passes of an iterative fit, and release them afterwards.
 
-    Every pass waits for its slowest task, so the rows are dealt out evenly, and to no more tasks
-    than are worth starting. A lost block is recomputed from the source.
+    The rows keep the partitions that the caller gave them. A lost block is recomputed.
     """
-    rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(rows // MIN_ROWS_PER_TASK, cores), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
-    cached = df.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
     finally:

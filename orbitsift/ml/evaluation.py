@@ -3,7 +3,7 @@
 Everything here takes the rows of ``datasets.examples``. Independent fits run side by side.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from statistics import fmean
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitsift.ml.classifiers import fit_classifier, logistic_regression
-from orbitsift.ml.datasets import assign_folds, cached_for_fitting, is_training
+from orbitsift.ml.datasets import assemble_features, assign_folds, cached_for_fitting, is_training
 from orbitsift.session import concurrently, small_frame
 
 
@@ -97,18 +97,28 @@ class Trial(NamedTuple):
         return self.confusion.accuracy if self.train_rows and self.confusion.rows else None
 
 
-def run_trials(data: DataFrame, trials: Iterable[tuple[Estimator, Column]]) -> list[Trial]:
-    """For each learner and condition, fit on the rows that meet it and score the others."""
-    needed = [name for name in ("label", "features", "split", "fold") if name in data.columns]
-    with cached_for_fitting(data.select(*needed)) as cached:
-
-        def run(learner: Estimator, trains: Column) -> Trial:
-            model, train_rows = fit_classifier(learner.copy(), cached.where(trains))
-            predictions = model.transform(cached.where(~trains))
+def run_trials(data: DataFrame, trials: Sequence[tuple[Estimator, Column]]) -> list[Trial]:
+    """For each learner and condition, fit on the rows that meet it and score the others.
+
+    The pass that fills the cache also counts the labels that each fit will see.
+    """
+    used = {"label", "split", "fold", *[learner.getFeaturesCol() for learner, _ in trials]}
+    with cached_for_fitting(data.select(*[name for name in data.columns if name in used])) as rows:
+        label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int"))
+        counted = rows.groupBy(label).agg(F.array(*[F.count_if(trains) for _, trains in trials]))
+        counts = dict(counted.collect())
+        if None in counts:
+            raise ValueError("A classifier's label must be 0 or 1 in every row.")
+
+        def run(number: int) -> Trial:
+            learner, trains = trials[number]
+            seen = {value: sizes[number] for value, sizes in counts.items() if sizes[number]}
+            model = fit_classifier(learner.copy(), rows.where(trains), seen)
+            predictions = model.transform(rows.where(~trains))
             confusion = Confusion.of(predictions, F.col("label") == 1, F.col("prediction") == 1)
-            return Trial(model, train_rows, confusion)
+            return Trial(model, sum(seen.values()), confusion)
 
-        return concurrently(data.sparkSession, *[partial(run, *trial) for trial in trials])
+        return concurrently(data.sparkSession, *[partial(run, n) for n in range(len(trials))])
 
 
 def _fold_trials(learner: Estimator, k: int) -> list[tuple[Estimator, Column]]:
@@ -194,6 +204,26 @@ def compare_models(data: DataFrame, learners: Mapping[str, Estimator], k: int =
     )
 
 
+def compare_features(
+    data: DataFrame, learners: Mapping[str, Estimator], choices: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Holdout accuracy of each learner with each named choice of features, on one split."""
+    vectors = {choice: f"features_{n}" for n, choice in enumerate(choices)}
+    for choice, features in choices.items():
+        data = assemble_features(data, features, vectors[choice])
+    planned = {
+        (choice, name): (learner.copy().setFeaturesCol(vectors[choice]), is_training())
+        for name, learner in learners.items()
+        for choice in choices
+    }
+    rows = [
+        (*names, t.confusion.rows, t.confusion.majority_share or None, t.accuracy)
+        for names, t in zip(planned, run_trials(data, list(planned.values())))
+    ]
+    schema = "choice string, model string, test_rows bigint, majority_share double, accuracy double"
+    return small_frame(data.sparkSession, rows, schema)
+
+
 def holdout(data: DataFrame, learner: Estimator) -> Trial:
     """Fit on the training rows and score the test rows."""
     return run_trials(data, [(learner, is_training())])[0]

@@ -82,7 +82,7 @@ def hazard_scores(catalog: DataFrame) -> DataFrame:
     trains = flagged & is_training()
     forest = RandomForestClassifier(numTrees=10, maxDepth=6, featureSubsetStrategy="all", seed=1)
     with cached_for_fitting(data.where(trains).select("label", "features")) as training:
-        model, _ = fit_classifier(forest, training)
+        model = fit_classifier(forest, training)
 
     scored = model.transform(data.where(~trains)).withColumns(
         {

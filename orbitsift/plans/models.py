@@ -1,5 +1,7 @@
 """Queries that prepare the catalog for learning, fit models and score them."""
 
+from functools import reduce
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from orbitsift.sources.tables import small_bodies
 
 
 def _item(vector: str, position: int) -> Column:
-    return vector_to_array(F.col(vector))[position]
+    return F.get(vector_to_array(F.col(vector)), position)
 
 
 def _examples(spark: SparkSession, data_dir: str, non_negative: bool = False) -> DataFrame:
@@ -36,6 +38,29 @@ def split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.assign_folds(split).select("id", "split", "fold")
 
 
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each body's label and features under the formulas of the studies, and without the albedo."""
+    tables = {
+        datasets.VISIBILITY_FORMULA: training_table(spark, data_dir),
+        datasets.ABLATIONS["albedo"]: training_table(spark, data_dir),
+        datasets.CLUSTERING_FORMULA: clustering_table(spark, data_dir),
+    }
+    places = [_item("features", n).alias(f"feature_{n + 1}") for n in range(4)]
+    assembled = [
+        datasets.apply_formula(table, formula).select(
+            F.lit(formula).alias("formula"), "id", F.col("label").cast("string"), *places
+        )
+        for formula, table in tables.items()
+    ]
+    return reduce(DataFrame.union, assembled)
+
+
+def union_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four training sets of cross-validation, each made of the three other folds."""
+    table = training_table(spark, data_dir).drop("brightness")
+    return datasets.training_sets(table).select("held_out_fold", "id", "fold", *table.columns[1:])
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among features and label, which expose collinearity and the albedo leak."""
     variables = [*VISIBILITY_FEATURES, VISIBILITY_LABEL]
@@ -100,6 +125,11 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.model_comparison(small_bodies(spark, data_dir))
 
 
+def feature_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each classifier's accuracy rests on each measurement."""
+    return studies.feature_ablation(small_bodies(spark, data_dir))
+
+
 def leak_free_visibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a visibility model that does not see the albedo behind its label."""
     return inference.leak_free_visibility(small_bodies(spark, data_dir)).coefficients

@@ -28,6 +28,26 @@ examples AS (
 
 SPLIT_AND_FOLDS = f"WITH {_EXAMPLES} SELECT id, split, fold FROM examples"
 
+ASSEMBLE_FEATURES = f"""
+WITH {_EXAMPLES}
+SELECT 'can_be_seen ~ H + H_divd + diameter + albedo' AS formula, id,
+  CAST(can_be_seen AS VARCHAR) AS label,
+  h AS feature_1, h_divd AS feature_2, diameter AS feature_3, albedo AS feature_4
+FROM examples
+UNION ALL
+SELECT 'can_be_seen ~ H + H_divd + diameter', id, can_be_seen, h, h_divd, diameter, NULL
+FROM examples
+UNION ALL
+SELECT 'size_category ~ diameter + e', id, size_category, diameter, e, NULL, NULL
+FROM ({CLUSTERING_TABLE})
+"""
+
+UNION_FOLDS = f"""
+WITH {_EXAMPLES}
+SELECT held_out_fold, id, fold, albedo, h, h_divd, diameter, diameter_sigma, epoch, can_be_seen
+FROM (SELECT *, unnest([0, 1, 2, 3]) AS held_out_fold FROM examples) WHERE fold <> held_out_fold
+"""
+
 FEATURE_CORRELATIONS = f"WITH {_EXAMPLES} " + " UNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS bodies,
       if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS correlation

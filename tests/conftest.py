@@ -4,8 +4,10 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitsift.session import build_session, concurrently
+from orbitsift.sources.tables import small_bodies
 from tests import awkward
 from tests.support import TABLES, write_data_dir
 
@@ -27,9 +29,21 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def split_dir(spark, sample_dir, tmp_path_factory):
+    """The sample catalog in several files, so that a fit runs on several partitions."""
+    folder = write_data_dir(tmp_path_factory.mktemp("split"))
+    catalog = small_bodies(spark, sample_dir).repartition(4, "id")
+    catalog.write.parquet(f"{folder}/small_bodies.parquet", mode="append")
+    assert small_bodies(spark, folder).select(F.spark_partition_id()).distinct().count() == 4
+    return folder
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     tables = {name: getattr(awkward, name)() for name in TABLES}

@@ -5,16 +5,22 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orbitsift.jobs import studies
 from orbitsift.ml import classifiers, datasets, evaluation, inference
+from orbitsift.ml.formulas import Formula
 from orbitsift.plans import models, models_sql, queries_of
 from orbitsift.session import small_frame
 from orbitsift.sources.tables import small_bodies
 from tests.support import assert_same, bodies, rows_of, run_sql
 
+in_one_and_several_partitions = pytest.mark.parametrize(
+    "data_dir", ["sample_dir", "split_dir"], indirect=True
+)
+
 
 @pytest.fixture(scope="module")
 def catalog(spark, sample_dir):
@@ -62,25 +68,71 @@ def test_training_rows_of_well_known_asteroids(spark):
     assert rows == [pytest.approx((name, *row)) for name, row in known.items()]
 
 
-def test_logistic_predictions(spark, sample_dir, held_out):
-    rows = scored(models.logistic_predictions(spark, sample_dir), held_out, 0.9)
+@in_one_and_several_partitions
+def test_logistic_predictions(spark, data_dir, held_out):
+    rows = scored(models.logistic_predictions(spark, data_dir), held_out, 0.9)
     assert (rows.prediction == (rows.probability > 0.5)).all()
     unsure = rows.probability[rows.probability.between(1e-6, 1 - 1e-6)]
     assert_affine(np.log(unsure / (1 - unsure)), held_out.loc[unsure.index])
 
 
-def test_linear_svc_predictions(spark, sample_dir, held_out):
-    rows = scored(models.linear_svc_predictions(spark, sample_dir), held_out, 0.95)
+@in_one_and_several_partitions
+def test_linear_svc_predictions(spark, data_dir, held_out):
+    rows = scored(models.linear_svc_predictions(spark, data_dir), held_out, 0.95)
     assert (rows.prediction == (rows.margin > 0)).all()
     assert_affine(rows.margin, held_out)
 
 
-def test_decision_tree_predictions(spark, sample_dir, held_out):
-    rows = scored(models.decision_tree_predictions(spark, sample_dir), held_out, 0.95)
+@in_one_and_several_partitions
+def test_decision_tree_predictions(spark, data_dir, held_out):
+    rows = scored(models.decision_tree_predictions(spark, data_dir), held_out, 0.95)
     assert rows.leaf_no.nunique() <= 32
     assert (rows.groupby("leaf_no").prediction.nunique() == 1).all()
 
 
+def test_the_svc_is_fitted_to_the_usual_tolerance():
+    ours, usual = classifiers.linear_svc(), LinearSVC()
+    assert (ours.getTol(), ours.getMaxIter()) == (usual.getTol(), usual.getMaxIter())
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(10, 5), (300_000, 1)])
+def test_no_row_count_decides_the_layout_of_a_fit(spark, rows, partitions):
+    with datasets.cached_for_fitting(spark.range(0, rows, 1, partitions)) as cached:
+        assert cached.select(F.spark_partition_id()).distinct().count() == partitions
+
+
+def test_formulas_name_columns_in_any_case():
+    columns = ["seen", "h", "Spk.ID"]
+    assert Formula.parse(" SEEN~H + spk.id+h ", columns) == ("seen", ("h", "Spk.ID"))
+    assert Formula.parse("~ h", columns) == (None, ("h",))
+    for text in ["seen ~", "h + seen", "seen ~ h +", "seen ~ h ~ h", "seen ~ h * h", "x ~ h"]:
+        with pytest.raises(ValueError):
+            Formula.parse(text, columns)
+
+
+def test_a_formula_may_use_other_catalog_columns(spark):
+    catalog = measured(spark, [0.1, 0.3, 0.5]).withColumn("e", F.nullif("albedo", F.lit(0.5)))
+    data = studies.visibility_examples(catalog, formula="can_be_seen ~ E + h_divd").collect()
+    assert [(row.label, *row.features) for row in data] == [(0, 0.1, 3), (1, 0.3, 3)]
+
+
+def test_a_label_that_is_not_binary_is_refused(spark):
+    with pytest.raises(ValueError, match="0 or 1"):
+        studies.model_comparison(measured(spark, [0.1, 0.3]), "diameter ~ albedo")
+
+
+def test_feature_ablation(spark, sample_dir, held_out):
+    rows = models.feature_ablation_job(spark, sample_dir).toPandas()
+    accuracy = rows.pivot(index="left_out", columns="model", values="accuracy")
+    tested = run_sql(sample_dir, models_sql.NAIVE_BAYES_PREDICTIONS).to_pandas()
+    majority = tested.can_be_seen.value_counts(normalize=True).max()
+    assert set(rows.test_rows) == {len(tested)} and np.allclose(rows.majority_share, majority)
+    assert accuracy.Bayes["none"] == pytest.approx((tested.prediction == tested.can_be_seen).mean())
+    for model in ("SVC", "Decision Tree"):
+        assert accuracy[model].drop("albedo").min() >= 0.93
+        assert majority - 0.05 <= accuracy[model]["albedo"] < accuracy[model]["none"]
+
+
 def test_held_out_rows_do_not_influence_the_fit(spark, sample_dir):
     data = studies.visibility_examples(small_bodies(spark, sample_dir))
     flipped = F.when(datasets.is_training(), F.col("label")).otherwise(1 - F.col("label"))
@@ -102,8 +154,9 @@ def test_logistic_sweep(spark, sample_dir, held_out):
     assert rows[-1].accuracy >= 0.9
 
 
-def test_model_comparison(spark, sample_dir):
-    rows = {row.model: row for row in models.model_comparison_job(spark, sample_dir).collect()}
+@in_one_and_several_partitions
+def test_model_comparison(spark, data_dir, sample_dir):
+    rows = {row.model: row for row in models.model_comparison_job(spark, data_dir).collect()}
     folds = run_sql(sample_dir, models_sql.CROSS_VALIDATE_BAYES).to_pandas()
     tested = run_sql(sample_dir, models_sql.NAIVE_BAYES_PREDICTIONS).to_pandas()
     assert {row[1:3] for row in rows.values()} == {(folds.test_rows.sum(), len(tested))}

@@ -48,9 +48,13 @@ def test_landed_downloads_revise_the_class_summary(spark, run, csv_file, tmp_pat
 
 
 def test_studies_take_their_parameters(spark, run, csv_file, tmp_path):
-    run("cluster", csv_file, "--k", 2, 3, "--output", tmp_path / "centres")
-    assert spark.read.parquet(f"{tmp_path}/centres").count() == 5
-    options = ["--learner", "tree", "--features", "albedo", "--folds", 2]
+    run("cluster", csv_file, "--k", 2, 3, "--features", "Albedo", "--output", tmp_path / "centres")
+    centres = spark.read.parquet(f"{tmp_path}/centres")
+    assert centres.count() == 5 and centres.columns[2:4] == ["albedo", "members"]
+    for command in ("sweep", "compare", "cross-validate"):
+        with pytest.raises(ValueError, match="unknown columns .'colour'"):
+            run(command, csv_file, "--formula", "can_be_seen ~ colour")
+    options = ["--learner", "tree", "--formula", "can_be_seen ~ albedo", "--folds", 2]
     run("cross-validate", csv_file, *options, "--output", tmp_path / "folds")
     folds = rows_of(spark.read.parquet(f"{tmp_path}/folds"), "fold", "accuracy")
     assert [fold for fold, accuracy in folds if accuracy > 0.8] == [0, 1]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from orbitsift.jobs import studies
+from orbitsift.ml.clustering import Points
 from orbitsift.plans import models, models_sql
 from tests.support import bodies, rows_of, run_sql
 
@@ -24,7 +25,7 @@ def assert_settled(points, nearest, cost):
     assert moved >= 0.95 * cost
 
 
-@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["sample_dir", "split_dir", "awkward_dir"], indirect=True)
 def test_cluster_centres(spark, data_dir):
     points, costs = points_of(data_dir), {}
     for k, centres in models.cluster_centers_job(spark, data_dir).toPandas().groupby("k"):
@@ -39,7 +40,7 @@ def test_cluster_centres(spark, data_dir):
     assert costs[5] >= costs[10] >= costs[20]
 
 
-@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["sample_dir", "split_dir", "awkward_dir"], indirect=True)
 def test_assignments(spark, data_dir):
     rows = models.kmeans_assignments(spark, data_dir).toPandas().set_index("id").sort_index()
     points = points_of(data_dir)
@@ -75,6 +76,21 @@ def test_distinct_points_run_out(spark):
     assert rows_of(study) == [(5, 0, 1.0, 0.5, 9, 10, 1.0), (5, 1, 3.0, 0.25, 1, 10, 0.0)]
 
 
+def test_other_features_can_be_chosen_and_a_label_takes_no_part(spark):
+    records = [{"a": a, "e": 0.5, "i": i} for a in (1.0, 3.0) for i in (0.0, 90.0)] + [{"a": 9.0}]
+    study = studies.cluster_study(bodies(spark, records), [2], "size_category ~ a + e + I")
+    assert study.columns == ["k", "cluster_no", "a", "e", "i", "members", "cost", "bodies"]
+    assert rows_of(study) == [(2, 0, 2, 0.5, 0, 2, 2, 4), (2, 1, 2, 0.5, 90, 2, 2, 4)]
+
+
+def test_an_unlucky_start_does_not_make_more_clusters_cost_more(spark, monkeypatch):
+    fitted = {2: [(1.0, 0.0), (100.0, 0.0)], 3: [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0)]}
+    monkeypatch.setattr(Points, "kmeans", lambda _, k: fitted[k])
+    catalog = bodies(spark, [{"diameter": d, "e": 0.0} for d in (0.0, 1.0, 2.0, 100.0)])
+    totals = studies.cluster_study(catalog, [2, 3]).groupBy("k").sum("cost")
+    assert rows_of(totals) == [(2, 2.0), (3, 0.5)]
+
+
 def test_far_outliers_do_not_cost_centres(spark):
     diameters = [*np.linspace(1, 2, 200), 1e4, 1e8, 1e12]
     catalog = bodies(spark, [{"diameter": float(d), "e": 0.1} for d in diameters])
