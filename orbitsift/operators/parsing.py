@@ -1,5 +1,9 @@
 """Parsing of text columns, once per row, for batches and streams alike."""
 
+import re
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -10,6 +14,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# Member names that no text can know, so that none can reopen or end its own envelope.
+_ITEMS, _END = f"i{secrets.token_hex(8)}", f"e{secrets.token_hex(8)}"
+
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the expression is not copied into the steps that use the column.
@@ -20,16 +29,16 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def with_json_object(df: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
-    """Parse the column ``text`` into a struct, which is null unless it is one whole JSON object.
+def with_json_object(df: DataFrame, name: str, text: Column | str, schema: StructType) -> DataFrame:
+    """Parse ``text`` into a struct, which is null unless the text is one whole JSON object.
 
     A member of the wrong shape is null and leaves the others intact.
     """
     # Spark's parsers stop after the first value, so text that follows it would go unnoticed. In
-    # an envelope it becomes a syntax error, a second item or a missing end mark.
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}'))
-    envelope = StructType().add("items", ArrayType(schema)).add("ended", "boolean")
-    envelope = envelope.add("error", "string")
+    # an envelope it becomes a syntax error, a further item, or a list that lacks its end mark.
+    enveloped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    item = StructType(list(schema)).add(_END, "boolean")
+    envelope = StructType().add(_ITEMS, ArrayType(item)).add("error", "string")
 
     # from_json is the faster parser, but reports broken syntax and a misshapen member alike. The
     # few texts it complains about are read again as variants, which tell the two apart.
@@ -37,5 +46,17 @@ def with_json_object(df: DataFrame, name: str, text: str, schema: StructType) ->
     parsed = F.col("_parsed")
     careful = F.try_parse_json(enveloped).try_cast(envelope)
     settled = quick.withColumn("_parsed", F.when(parsed.error.isNull(), parsed).otherwise(careful))
-    whole = parsed.ended & (F.array_size(parsed["items"]) == 1)
-    return with_column_once(settled, name, F.when(whole, F.get(parsed["items"], 0))).drop("_parsed")
+    items = parsed[_ITEMS]
+    value = F.get(items, 0)
+    whole = (F.array_size(items) == 2) & F.get(items, 1)[_END] & value.isNotNull()
+    members = F.struct(*[value[member].alias(member) for member in schema.names])
+    return with_column_once(settled, name, F.when(whole, members)).drop("_parsed")
+
+
+def quote_numbers(text: Column | str, members: Sequence[str]) -> Column:
+    """JSON text with the bare numbers of these members in quotes, which keeps their spelling.
+
+    Spark's parsers would pass them through a double. Text that was not JSON does not become so.
+    """
+    names = "|".join(map(re.escape, members))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
