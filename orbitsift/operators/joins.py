@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_SALTS = 1000
+SAMPLED_SHARE = 0.05
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    typical: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to the one row of ``dimension`` with its key; null matches null.
 
@@ -15,15 +21,19 @@ def lookup(
     Their facts are salted by the column ``spread_by``, which should be close to unique, and only
     their dimension rows are copied to every salt. Adaptive skew handling cannot be relied on for
     this: it does not apply when a side comes straight from an aggregate, nor in a stateful stream.
+
+    The first pass reads the ``typical`` rows instead, if given, as it must for a stream of facts.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(4 * tasks, MAX_SALTS)
     # Wrapped in a struct, a null key is equal to itself; its hash is what makes sorting it quick.
     keys = {"_hash": F.xxhash64(key), "_key": F.struct(key)}
-    facts, dimension = facts.withColumns(keys), dimension.withColumns(keys).drop(key)
-    # One task merges the summaries of all others, so there must not be one per input file.
-    hashes = facts.select("_hash").coalesce(tasks)
+    sample = (facts if typical is None else typical).select(keys["_hash"].alias("_hash"))
+    # One task merges the summaries of all others, so there must not be one per input file. Only
+    # a sample of the hashes is shuffled for that, and the scan keeps all its tasks.
+    hashes = sample.sample(SAMPLED_SHARE, seed=1).repartition(min(tasks, MAX_SALTS))
     frequent = hashes.freqItems(["_hash"], support=1 / salts).first()[0]
+    facts, dimension = facts.withColumns(keys), dimension.withColumns(keys).drop(key)
     listed = ", ".join(f"{value}L" for value in frequent)
     copies = F.expr(f"if(_hash IN ({listed}), {salts}, 1)") if frequent else F.lit(1)
 

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orbitsift.functions.text import column_named
+from orbitsift.session import materialize
+
 Keys = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 
-MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 2_000_000
 SAMPLES_PER_BLOCK = 50
-MAX_SAMPLE = 1_000_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -32,9 +33,10 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 class KeyRanges:
     """Consecutive ranges of a sort key that split a frame into blocks of similar size.
 
-    The boundaries come from a sample of about ``MAX_SAMPLE`` keys at most, which only balances
-    the blocks and never affects a result. They enter the plan as constants, so a retried task
-    puts every row into the same block again.
+    There is a block per core, and one more for every ``MAX_BLOCK_ROWS``. The boundaries come from
+    a sample that is sorted in parallel; it only balances the blocks and never affects a result.
+    They enter the plan as constants, so a retried task puts every row into the same block again.
+    Equal keys share a block, so a key that may be frequent needs a tie-breaker after it.
     """
 
     def __init__(self, df: DataFrame, keys: Keys, overlap: int = 0):
@@ -44,18 +46,19 @@ class KeyRanges:
         self._type = ArrayType(keyed.schema["key"].dataType)
 
         rows = keyed.count()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        blocks = math.ceil(max(min(2 * cores, rows / MIN_BLOCK_ROWS), rows / MAX_BLOCK_ROWS, 2))
+        blocks = df.sparkSession.sparkContext.defaultParallelism + math.ceil(rows / MAX_BLOCK_ROWS)
         stride = max(SAMPLES_PER_BLOCK, 20 * overlap)
-        fraction = min(blocks * stride, MAX_SAMPLE, rows) / max(rows, 1)
-        sample = keyed.sample(fraction, seed=1).agg(F.sort_array(F.collect_list("key")).alias("s"))
-
-        def boundaries(back: int) -> Column:
-            picked = F.expr(f"filter(s, (key, n) -> n > 0 AND (n + {back}) % {stride} = 0)")
-            return F.to_json(picked, _EXACT_JSON)
-
-        self._starts, self._early_starts = sample.select(boundaries(0), boundaries(overlap)).first()
-        self.count = len(json.loads(self._starts)) + 1
+        sample = keyed.sample(min(blocks * stride / max(rows, 1), 1.0), seed=1)
+        # After the rebalance, finding the ranges of the sort does not read the input again.
+        ordered = sample.hint("rebalance").orderBy("key")
+        placed = ordered.select(F.monotonically_increasing_id().alias("place"), "key")
+        picked = placed.where((F.col("place") % stride).isin(0, -overlap % stride))
+        keys_at = dict(picked.select("place", F.to_json("key", _EXACT_JSON)).collect())
+        places = [n for n in sorted(keys_at) if n and n % stride == 0 and n - overlap in keys_at]
+
+        self._starts = f"[{','.join(keys_at[n] for n in places)}]"
+        self._early_starts = f"[{','.join(keys_at[n - overlap] for n in places)}]"
+        self.count = len(places) + 1
 
     def with_block(self, df: DataFrame, name: str = "_block", early: bool = False) -> DataFrame:
         """Add each row's block number, found by a binary search that is unrolled into the plan.
@@ -78,9 +81,15 @@ class KeyRanges:
 
 
 def number_rows(df: DataFrame, order: Keys, name: str = "row_no") -> DataFrame:
-    """Number all rows from 1 along a total order, as a new first column, and in that order."""
-    ranges = KeyRanges(df, order)
-    blocked = ranges.with_block(df)
+    """Number all rows from 1 along an order, as a new first column, and in that order.
+
+    The rows are computed once, into a table. That also fixes a tie-breaker, by which even rows
+    that are equal throughout are spread over blocks.
+    """
+    rows = materialize(df.withColumn("_tie", F.monotonically_increasing_id()), "unnumbered")
+    order = [*order, "_tie"]
+    ranges = KeyRanges(rows, order)
+    blocked = ranges.with_block(rows)
     sizes = dict(blocked.groupBy("_block").count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(ranges.count)), initial=0))
     offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_block")
@@ -214,6 +223,6 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Keys, k: int, name: s
 
 def latest_per_key(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in ``order`` for each key, pre-aggregated in every task."""
-    others = [name for name in df.columns if name not in by and name not in order]
+    others = [column_named(name) for name in df.columns if name not in by and name not in order]
     latest = F.max_by(F.struct(*order, *others), F.struct(*order)).alias("_row")
-    return df.groupBy(*by).agg(latest).select(*by, "_row.*").select(*df.columns)
+    return df.groupBy(*by).agg(latest).select(*by, "_row.*").select(*map(column_named, df.columns))

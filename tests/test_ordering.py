@@ -48,6 +48,20 @@ def test_blocks_split_a_hot_group_and_its_ties(skewed):
     assert numbers == sorted(numbers)
 
 
+def test_the_number_of_blocks_keeps_growing_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BLOCK_ROWS", 50)
+    for rows in (5_000, 1_500_000):
+        blocks = ordering.KeyRanges(spark.range(rows), ["id"]).count
+        assert blocks == pytest.approx(rows / 50, rel=0.1)
+
+
+def test_equal_rows_are_numbered_in_even_blocks(spark):
+    half_equal = spark.range(ROWS).select(F.greatest("id", F.lit(ROWS // 2)).alias("x"))
+    numbered = ordering.number_rows(half_equal, ["x"])
+    assert largest_share(numbered.select("*", F.spark_partition_id().alias("task")), "task") < 0.15
+    assert rows_of(numbered) == [(n + 1, max(n, ROWS // 2)) for n in range(ROWS)]
+
+
 def test_rows_are_numbered_and_delivered_in_order(skewed):
     numbered = ordering.number_rows(skewed, ORDER).collect()
     assert [row.row_no for row in numbered] == list(range(1, ROWS + 1))
