@@ -37,6 +37,17 @@ class Folder:
             stream.close()
         return path.toString()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside another name, which must be free."""
+        old, new = self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")
+        self._files.mkdirs(new.getParent())
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}.")
+
+    def set_time(self, name: str, seconds: int) -> None:
+        """Set a file's modification time. An object store ignores this."""
+        self._files.setTimes(self._path.suffix(f"/{name}"), 1000 * seconds, -1)
+
     def address(self) -> str:
         """The absolute path with its scheme, which means the same place on every machine."""
         return self._files.makeQualified(self._path).toString()

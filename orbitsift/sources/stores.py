@@ -2,16 +2,16 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Mapping
 from typing import Literal, Protocol, get_args
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitsift.session import runs_in_one_process, scratch_root
-from orbitsift.sources.folder_table import FolderTable
 from orbitsift.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,16 @@ IfExists = Literal["fail", "replace", "append"]
 JDBC_SETTINGS = "spark.orbitsift.jdbc."
 WRITE_ATTEMPTS = 3
 
+# The SQL states for a table or schema that does not exist.
+_NO_SUCH_TABLE = {
+    "42S02",  # the standard's, as in MySQL and H2
+    "42P01",  # PostgreSQL
+    "42X05",  # Derby
+    "42Y07",  # Derby, for the schema
+    "42704",  # Db2
+    "S0002",  # SQL Server
+}
+
 
 class TableExistsError(RuntimeError):
     """A table is in the way, and the caller did not ask to replace or extend it."""
@@ -52,28 +62,35 @@ def _checked(name: str) -> str:
 
 
 class FolderStore:
-    """Tables as subfolders of one folder."""
+    """Tables as plain Parquet folders inside one folder, which any tool can read.
+
+    A table is written under ``_staging`` and renamed into place when it is whole. The one that it
+    replaces is kept under ``_replaced``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._folder = Folder(spark, path)
 
     def exists(self, name: str) -> bool:
-        return self._table(name).exists()
+        return self._folder.has(_checked(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._table(name).read()
+        return self._spark.read.parquet(f"{self._folder.path}/{_checked(name)}")
 
     def write(self, name: str, rows: DataFrame, if_exists: IfExists = "fail") -> int:
-        table = self._table(name)
-        if _is_there(self, name, if_exists) and if_exists == "append":
-            table.append(rows)
+        there = _is_there(self, name, if_exists)
+        if there and if_exists == "append":
+            if dict(rows.dtypes) != dict(self.read(name).dtypes):
+                raise ValueError(f"The rows do not have the columns of table {name}.")
+            rows.write.parquet(f"{self._folder.path}/{name}", mode="append")
         else:
-            table.replace(rows)
-        return table.read().count()
-
-    def _table(self, name: str) -> FolderTable:
-        return FolderTable(self._spark, f"{self._path}/{_checked(name)}")
+            version = f"{name}-{uuid.uuid4().hex[:12]}"
+            rows.write.parquet(f"{self._folder.path}/_staging/{version}")
+            if there:
+                self._folder.move(name, f"_replaced/{version}")
+            self._folder.move(f"_staging/{version}", name)
+        return self._spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}").count()
 
 
 class Database:
@@ -87,7 +104,8 @@ class Database:
         self._spark = spark
         self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000"}
         self._options["numPartitions"] = str(min(spark.sparkContext.defaultParallelism, 64))
-        if url.startswith("jdbc:derby:"):
+        self._is_derby = url.startswith("jdbc:derby:")
+        if self._is_derby:
             # Derby cannot compare the CLOBs that it keeps text in, and more writers slow it down.
             self._options.update(pushDownPredicate="false", numPartitions="2")
         self._options.update(options or {})
@@ -108,11 +126,15 @@ class Database:
         return cls(spark, url or configured or _embedded_url(spark), options)
 
     def exists(self, name: str) -> bool:
-        """Whether the table can be read. Any other fault will surface when it is written."""
+        """Whether the table is there. Any other fault, such as a wrong password, is raised."""
         try:
-            self.read(name)
-        except (Py4JJavaError, PySparkException):
-            return False
+            self._execute(f"SELECT 1 FROM {_checked(name)} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            gateway, fault = self._spark.sparkContext._gateway, error.java_exception
+            is_sql = is_instance_of(gateway, fault, "java.sql.SQLException")
+            if is_sql and fault.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
         return True
 
     def read(self, name: str, split: tuple[str, int, int] | None = None) -> DataFrame:
@@ -128,25 +150,51 @@ class Database:
         return reader.load()
 
     def write(self, name: str, rows: DataFrame, if_exists: IfExists = "fail") -> int:
-        """Create or fill a table from the frame's schema, and verify its row count.
+        """Create, replace or extend a table, which keeps its old rows until the new are verified.
 
-        Each task commits on its own, so one that is lost just after its commit inserts its rows
-        twice. The count reveals that, and the table is written again. An append cannot be undone
-        that way and raises an error instead.
+        The rows go to a staging table first. Each task commits on its own, so one that is lost
+        just after its commit inserts its rows twice; the count reveals that, and the staging table
+        is written again. One transaction then puts it in the table's place, or adds its rows.
         """
         there = _is_there(self, name, if_exists)
-        extending = there and if_exists == "append"
-        expected = rows.count() + (self._count(name) if extending else 0)
-        writer = rows.write.format("jdbc").options(**self._options, dbtable=name)
-        mode = "append" if extending else "overwrite" if there else "errorifexists"
-        for _ in range(1 if extending else WRITE_ATTEMPTS):
-            writer.save(mode=mode)
-            found = self._count(name)
-            if found == expected:
-                return found
-            log.warning("Table %s holds %d rows instead of %d.", name, found, expected)
-            mode = "overwrite"
-        raise RuntimeError(f"Table {name} does not hold the {expected} rows that it should.")
+        staging, expected = f"{name}_{uuid.uuid4().hex[:8]}", rows.count()
+        writer = rows.write.format("jdbc").options(**self._options, dbtable=staging)
+        for _ in range(WRITE_ATTEMPTS):
+            writer.save(mode="errorifexists")
+            if (found := self._count(staging)) == expected:
+                break
+            log.warning("Table %s holds %d rows instead of %d.", staging, found, expected)
+            self._execute(f"DROP TABLE {staging}")
+        else:
+            raise RuntimeError(f"The {expected} rows could not be staged; {name} is as it was.")
+
+        if there and if_exists == "append":
+            columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
+            insert = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
+            self._execute(insert, f"DROP TABLE {staging}")
+            return self._count(name)
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        making_room = [f"DROP TABLE {name}"] if there else []
+        self._execute(*making_room, rename.format(staging, name.rpartition(".")[2]))
+        return found
+
+    def _dialect(self):
+        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, on a connection that is opened like Spark's own."""
+        jvm = self._spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": "unused"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect().createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def _count(self, name: str) -> int:
         query = f"SELECT COUNT(*) AS n FROM {_checked(name)}"
