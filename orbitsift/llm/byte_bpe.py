@@ -115,22 +115,21 @@ class BacktrackingEncoder:
         for last, (token, back) in self._automaton.iter(word):
             longest[last - back] = token
 
-        tokens: list[str] = []
+        # The empty start is compatible with the tokens that merging can make at all.
+        tokens = [""]
         place, token, dead_ends = 0, longest[0], set()
         while place < len(word):
             if token is None:
                 dead_ends.add(place)
                 place -= len(tokens[-1])
                 token = self._shorter[tokens.pop()]
-            elif place + len(token) in dead_ends or (
-                tokens and not self._compatible(tokens[-1], token)
-            ):
+            elif place + len(token) in dead_ends or not self._compatible(tokens[-1], token):
                 token = self._shorter[token]
             else:
                 tokens.append(token)
                 place += len(token)
                 token = longest[place]
-        return [self._ranks[token] for token in tokens]
+        return [self._ranks[token] for token in tokens[1:]]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, ends in these two."""
@@ -142,7 +141,7 @@ class BacktrackingEncoder:
         ]:
             _, place = min(merges)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, bounds = array("I"), [0]
