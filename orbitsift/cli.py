@@ -23,10 +23,11 @@ from orbitsift.sources.stores import Database, IfExists, open_store
 from orbitsift.sources.tables import read_raw_table
 from orbitsift.sources.topics import open_topic
 from orbitsift.streaming import consumers, downloads, producer
+from orbitsift.streaming.migration import Migration, migrate_legacy
 from orbitsift.streaming.monitor import Clock, Monitor
 from orbitsift.streaming.sinks import follow, to_console
 
-Handler = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery]
+Handler = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | Migration]
 
 _LEARNERS = {
     "bayes": classifiers.naive_bayes,
@@ -49,13 +50,15 @@ _QUERIES = plans.all_queries()
 _ARGUMENTS: dict[str, dict] = {
     "catalog": {"help": "headed CSV files, a Parquet table, or a table written by load or refresh"},
     "download": {"help": "headed CSV files, or a Parquet table of their lines"},
+    "downloads": {"nargs": "+", "help": "sets of headed CSV files, in the order of loading"},
+    "legacy_topic": {"help": "a topic of comma-separated messages"},
     "lines": {"help": "a Parquet folder of CSV lines, such as land writes"},
     "responses": {"help": "files with one feed response each, or a Parquet table of responses"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for a topic"},
     "target": {"help": "the folder to write to"},
     "store": {"help": "a jdbc: address or a folder"},
     "database": {"help": "a jdbc: address; credentials come from spark.orbitsift.jdbc.* settings"},
-    "table": {"help": "the name of the database table"},
+    "table": {"help": "the name of the table"},
     "folder": {"help": "a table that one of the other commands wrote"},
     "checkpoint": {"help": "the folder in which the producer records its progress"},
     "what": {"choices": _TRACKERS},
@@ -107,8 +110,22 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("refresh", "catalog", "download", "target")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert later downloads into a copy of the stored catalog."""
-    download = read_download(spark, args.download)
-    return catalog.refresh_catalog(read_catalog(spark, args.catalog), download, args.target)
+    stored = read_catalog(spark, args.catalog, newest_only=True)
+    return catalog.refresh_catalog(stored, read_download(spark, args.download), args.target)
+
+
+@_command("history", "catalog", "download", "target")
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extend the table of every body's versions by further downloads."""
+    stored = read_catalog(spark, args.catalog, newest_only=True)
+    return catalog.extend_history(stored, read_download(spark, args.download), args.target)
+
+
+@_command("combine", "downloads", "target", "--replace")
+def _combine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load downloads whose headers differ, and publish and describe them with every column."""
+    files = [read_download(spark, source) for source in args.downloads]
+    return catalog.publish_downloads(files, args.target, args.replace)
 
 
 @_command("report", "catalog", "store", "--replace")
@@ -118,6 +135,12 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.publish_reports(read_catalog(spark, args.catalog), store, args.replace)
 
 
+@_command("preview", "store", "table")
+def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the first rows of a table that was published to a database or a folder."""
+    return catalog.preview_table(open_store(spark, args.store), args.table, args.rows)
+
+
 @_command("explore", "catalog", "store", "--view", "--replace")
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Describe and preview a catalog, and summarise each orbit class."""
@@ -229,8 +252,15 @@ def _track(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("alerts", "topic", "catalog", "target", "--lateness", "--every")
 def _alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise an alert for each message that the feed or the catalog calls hazardous."""
-    messages, bodies = open_topic(spark, args.topic).subscribe(), read_catalog(spark, args.catalog)
-    return consumers.raise_alerts(messages, bodies, args.target, **_pace(args)).query
+    topic, bodies = open_topic(spark, args.topic), read_catalog(spark, args.catalog)
+    return consumers.raise_alerts(topic, bodies, args.target, **_pace(args)).query
+
+
+@_command("migrate", "legacy_topic", "topic", "target")
+def _migrate(spark: SparkSession, args: Namespace) -> Migration:
+    """Republish comma-separated messages as JSON, and quarantine those with too few fields."""
+    messages = open_topic(spark, args.legacy_topic).subscribe()
+    return migrate_legacy(messages, open_topic(spark, args.topic), args.target)
 
 
 @_command("land", "download", "lines")
@@ -291,6 +321,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
     result = args.handler(spark, args)
     if isinstance(result, StreamingQuery):
         follow(result)
+    elif isinstance(result, Migration):
+        for stream in result:
+            follow(stream.query)
     elif args.output:
         result.write.parquet(args.output)
     else:

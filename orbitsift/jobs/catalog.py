@@ -2,16 +2,15 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orbitsift.functions.text import column_named
 from orbitsift.operators import downloads, reports
-from orbitsift.operators.catalog import enrich_catalog, preview, select_columns
+from orbitsift.operators.catalog import CATEGORIES, enrich_catalog, preview, select_columns
 from orbitsift.operators.profiling import column_profile
 from orbitsift.schemas import CATALOG, CATALOG_LINES
 from orbitsift.session import concurrently, materialize, small_frame
@@ -34,60 +33,98 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "close_hazardous_asteroids": reports.nearest_to_epoch,
 }
 
-# What makes a line the same line in a later run.
-_LINE = ["file_name", "downloaded_at", "line_id"]
+# The order in which each table is previewed; a minus sign means descending.
+PREVIEW_ORDERS = {
+    "neo": ("id",),
+    "largest_asteroids": ("-diameter", "id"),
+    "pha_avg_h": ("pha", "epoch_bucket"),
+    "neo_group_set": CATEGORIES,
+    "perh_dist": ("class",),
+    "hazardous_asteroids": ("row_no",),
+    "close_hazardous_asteroids": ("row_no",),
+}
+PREVIEW_ROWS = 20
+
+# What makes a line the same line in a later run. A file's time does not, since a copy changes it.
+_LINE = ["file_name", "line_id", "line_hash"]
 
 
 def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
     table = FolderTable(rows.sparkSession, path)
     if table.exists():
-        rows = rows.join(table.read(), _LINE, "left_anti").to(rows.schema)
+        rows = rows.join(table.read().select(*_LINE), _LINE, "left_anti")
     table.append(rows)
     return table.read()
 
 
 def land_lines(download: Download, target: str) -> DataFrame:
     """Add the raw lines that it lacks to the Parquet folder from which streams read downloads."""
-    if download.layout != CATALOG:
-        raise ValueError(f"A table of lines holds only files with the columns {CATALOG.names}.")
-    spark, lines = download.lines.sparkSession, download.lines
+    spark, lines = download.lines.sparkSession, downloads.with_line_hash(download.lines)
+    if download.layouts is not None:
+        usual = [header for header, layout in download.layouts.items() if layout == CATALOG]
+        if not lines.where(~F.col("header").isin(*usual)).isEmpty():
+            raise ValueError(f"A table of lines holds only files with the columns {CATALOG.names}.")
     if Folder(spark, target).size():
-        lines = lines.join(read_raw_table(spark, target, CATALOG_LINES), _LINE, "left_anti")
+        landed = downloads.with_line_hash(read_raw_table(spark, target, CATALOG_LINES))
+        lines = lines.join(landed, _LINE, "left_anti")
     lines.to(CATALOG_LINES).write.parquet(target, mode="append")
     return read_raw_table(spark, target, CATALOG_LINES)
 
 
 def quarantine_lines(download: Download, target: str) -> DataFrame:
     """Add the lines that cannot be loaded to ``target/rejects``, and return that table."""
-    return _append_new_lines(downloads.rejected_lines(*download), f"{target}/rejects")
+    return _append_new_lines(download.rejected_lines(), f"{target}/rejects")
 
 
 def load_catalog(download: Download, target: str) -> DataFrame:
     """Add sound lines to ``target/catalog`` and the others to ``target/rejects``.
 
     Each table takes only the lines that it does not hold yet, so a rerun adds nothing and
-    completes a run that stopped between the two. Returns the catalog table.
+    completes a run that stopped between the two. Files may have any columns: the table has those
+    of all. Returns the catalog table.
     """
     loaded, _ = concurrently(
         download.lines.sparkSession,
-        lambda: _append_new_lines(downloads.sound_rows(*download), f"{target}/catalog"),
+        lambda: _append_new_lines(download.sound_rows(), f"{target}/catalog"),
         lambda: quarantine_lines(download, target),
     )
     return loaded
 
 
+def publish_downloads(files: Sequence[Download], target: str, replace: bool = False) -> DataFrame:
+    """Load downloads of any columns one after the other, and publish them as ``target/neo``.
+
+    That table has every loaded column, typed by all its values, and the categories. Returns its
+    profile, with one row per column.
+    """
+    *_, loaded = [load_catalog(download, target) for download in files]
+    bodies = downloads.with_inferred_types(loaded.drop(*downloads.ORIGIN))
+    store = FolderStore(bodies.sparkSession, target)
+    store.write("neo", enrich_catalog(bodies), "replace" if replace else "fail")
+    return column_profile(store.read("neo"))
+
+
+def _require_whole_rows(stored: DataFrame, download: Download) -> None:
+    for layout in (download.layouts or {}).values():
+        if lacking := sorted(set(stored.columns) & (set(CATALOG.names) - set(layout.names))):
+            raise ValueError(f"A download without the columns {lacking} would erase their values.")
+
+
 def refresh_catalog(stored: DataFrame, download: Download, target: str) -> DataFrame:
     """Upsert a download into the copy of ``stored`` at ``target/catalog``, and return the copy.
 
-    ``stored`` has one row per id. The copy remembers which line each revised row came from, so
-    downloads may be applied in any order or twice. Unsound lines go to ``target/rejects``.
+    ``stored`` must have one row per id. The copy remembers which line each revised row came from,
+    so downloads may be applied in any order or twice. Unsound lines go to ``target/rejects``.
+
+    A line replaces its whole row, so a file that lacks one of the stored catalog's usual columns
+    is refused. Further columns are kept, and are null in the rows of a file without them.
     """
+    _require_whole_rows(stored, download)
     table = FolderTable(stored.sparkSession, f"{target}/catalog")
-    columns = [*map(column_named, stored.columns), *downloads.RECENCY]
-    rows = downloads.sound_rows(*download).select(*columns)
+    rows = downloads.with_inferred_types(download.sound_rows().drop(*downloads.PLACE))
     if table.exists():
-        revised_earlier = table.read().where(F.col("line_id").isNotNull())
-        rows = rows.unionByName(revised_earlier.select(*columns))
+        revised_earlier = table.read().where(F.col("line_id").isNotNull()).drop("change_kind")
+        rows = DataFrame.union(*downloads.aligned(revised_earlier, rows))
     concurrently(
         stored.sparkSession,
         lambda: table.replace(downloads.merge_revisions(stored, rows)),
@@ -96,10 +133,25 @@ def refresh_catalog(stored: DataFrame, download: Download, target: str) -> DataF
     return table.read()
 
 
+def extend_history(stored: DataFrame, download: Download, target: str) -> DataFrame:
+    """Bring the table of every body's versions at ``target/history`` up to date, and return it.
+
+    The download is first loaded into ``target``, and the history derived from all that was ever
+    loaded there. So an older download that lands late takes its place among the versions, even
+    between two that were equal. The previous history stays readable until the new one is whole.
+    """
+    _require_whole_rows(stored, download)
+    usual = stored.select(*[name for name in CATALOG.names if name in stored.columns])
+    table = FolderTable(stored.sparkSession, f"{target}/history")
+    table.replace(downloads.version_history(usual, load_catalog(download, target)))
+    return table.read()
+
+
 def publish_reports(catalog: DataFrame, store: Store, replace: bool = False) -> DataFrame:
     """Write the seven report tables, and return their row counts and the near-Earth percentages.
 
-    Unless told to replace them, nothing is written if any of the tables exists.
+    Each table's first rows are logged as it is published. Unless told to replace them, nothing
+    is written if any of the tables exists.
     """
     spark = catalog.sparkSession
     in_the_way = [] if replace else [name for name in REPORTS if store.exists(name)]
@@ -108,6 +160,9 @@ def publish_reports(catalog: DataFrame, store: Store, replace: bool = False) ->
 
     def publish(name: str, bodies: DataFrame) -> tuple:
         rows = store.write(name, REPORTS[name](bodies), "replace" if replace else "fail")
+        if log.isEnabledFor(logging.INFO):
+            shown = preview_table(store, name).toArrow().to_pandas().to_string(max_colwidth=40)
+            log.info("Published %d rows as %s:\n%s", rows, name, shown)
         return name, rows, None
 
     # The input is parsed once into Parquet, of which each report scans only its own columns.
@@ -123,6 +178,40 @@ def publish_reports(catalog: DataFrame, store: Store, replace: bool = False) ->
     return small_frame(spark, summary, "output_name string, row_count bigint, percentage double")
 
 
+def preview_table(store: Store, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of a published table, read back; those of a report in its own order."""
+    if name not in PREVIEW_ORDERS:
+        return store.read(name).limit(rows)
+    return preview(store.read(name), rows, [F.expr(key) for key in PREVIEW_ORDERS[name]])
+
+
+def preview_cells(store: Store, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The previews of all published reports as one table, with a row for each cell."""
+
+    def cells(name: str) -> list[tuple]:
+        total = store.read(name).count()
+        return [
+            (name, number, column, *_text_or_number(value), total)
+            for number, row in enumerate(preview_table(store, name, rows).collect(), 1)
+            for column, value in row.asDict().items()
+        ]
+
+    spark = store.read("neo").sparkSession
+    previews = concurrently(spark, *[partial(cells, name) for name in REPORTS])
+    return small_frame(
+        spark,
+        [cell for of_report in previews for cell in of_report],
+        "report string, preview_no int, column_name string, "
+        "text_value string, number_value double, report_rows bigint",
+    )
+
+
+def _text_or_number(value: object) -> tuple[str | None, float | None]:
+    if isinstance(value, int | float):
+        return None, float(value)
+    return None if value is None else str(value), None
+
+
 @dataclass(frozen=True)
 class Exploration:
     """A first look at a catalog."""

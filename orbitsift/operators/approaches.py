@@ -22,8 +22,6 @@ from orbitsift.session import materialize
 # Of two messages, the one that is greater in these columns is the later.
 RECENCY = ("arrival_ts", "message_id")
 
-FEW_NAMES = 50_000
-
 _DIAMETER, _DISTANCE, _VELOCITY = "estimated_diameter", "distance_to_earth_km", "velocity_km_h"
 
 
@@ -123,18 +121,19 @@ def watchlist(catalog: DataFrame, log: DataFrame, since: datetime.datetime) -> D
     return watched.drop("asteroid_name").fillna(0, "upcoming")
 
 
-def hazard_alerts(messages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The decoded messages that the feed or the catalog calls hazardous, with their orbit data."""
-    names = messages.select("asteroid_name").distinct().limit(FEW_NAMES + 1).toArrow()
-    if len(names) <= FEW_NAMES:
-        # A micro-batch about few bodies picks them out at the scan, and shuffles no others.
-        wanted = catalog.sparkSession.createDataFrame(names)
-        catalog = catalog.join(wanted, F.trim("full_name") == F.col("asteroid_name"), "left_semi")
-    bodies = bodies_by_name(catalog, ["class", "moid", "pha"]).drop("matches")
+def hazard_alerts(
+    messages: DataFrame, catalog: DataFrame, typical: DataFrame | None = None
+) -> DataFrame:
+    """The decoded messages that the feed or the catalog calls hazardous, with their orbit data.
+
+    The catalog is reduced to a narrow table of names at once, so a stream never scans it again.
+    A stream needs some ``typical`` messages, from which the names worth salting are told.
+    """
+    bodies = materialize(bodies_by_name(catalog, ["class", "moid", "pha"]).drop("matches"), "names")
     by_feed, by_catalog = F.col(FLAG), is_flagged(F.col("pha"))
     source = F.when(by_feed & by_catalog, "both").when(by_feed, "feed").otherwise("catalog")
     return (
-        lookup(messages, bodies, "asteroid_name", spread_by="message_id")
+        lookup(messages, bodies, "asteroid_name", spread_by="message_id", typical=typical)
         .where(by_feed | by_catalog)
         .withColumn("flagged_by", source)
         .select("message_id", *APPROACH, _DISTANCE, "flagged_by", "id", "class", "moid")

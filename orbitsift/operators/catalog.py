@@ -43,9 +43,9 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.where(is_complete(df.columns if columns is None else columns))
 
 
-def preview(df: DataFrame, n: int = 10, order_by: str = "id") -> DataFrame:
-    """The first rows by a column, so that the same rows are shown each time."""
-    return df.orderBy(order_by).limit(n)
+def preview(df: DataFrame, n: int = 10, order: Sequence[Column | str] = ("id",)) -> DataFrame:
+    """The first rows in an order, so that the same rows are shown each time."""
+    return df.orderBy(*order).limit(n)
 
 
 def bodies_by_name(catalog: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,9 @@ Each line is parsed on its own, so an unclosed quote cannot swallow the lines af
 ``functions.csv_lines`` says what makes a line sound.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,18 +17,24 @@ from orbitsift.operators.ordering import latest_per_key, with_previous
 from orbitsift.operators.parsing import with_column_once
 from orbitsift.schemas import CATALOG
 
-ORIGIN = ("line_id", "file_name", "line_no", "downloaded_at")
-
 # Of two lines about one body, the one that is greater in these columns is the newer.
 RECENCY = ("downloaded_at", "line_id")
 
+# Where else a row came from. By the hash of its line, a later run knows that line again.
+PLACE = ("file_name", "line_no", "line_hash")
+ORIGIN = ("line_id", *PLACE, "downloaded_at")
+
 # Column types from the narrowest to the widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_hash", F.xxhash64("line_text"))
+
+
 def sound_rows(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The sound lines as catalog rows, led by the columns that say where each came from."""
-    past_header = lines.where(F.col("line_no") > 1)
+    past_header = with_line_hash(lines).where(F.col("line_no") > 1)
     typed = with_column_once(past_header, "row", typed_line(F.col("line_text"), layout))
     return typed.where(F.col("row").isNotNull()).select(*ORIGIN, "row.*")
 
@@ -34,12 +42,48 @@ def sound_rows(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
 def rejected_lines(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """The lines that are not sound, with the first reason and the leftmost unreadable column."""
     line = F.col("line_text")
-    suspect = lines.where((F.col("line_no") > 1) & ~is_plain(line, layout))
+    suspect = with_line_hash(lines).where((F.col("line_no") > 1) & ~is_plain(line, layout))
     split = suspect.withColumn("fields", split_fields(line))
     checked = with_column_once(split, "fault", first_fault(line, F.col("fields"), layout))
     return checked.where(F.col("fault").isNotNull()).select(*ORIGIN, "fault.*", line)
 
 
+def _narrowest_type(text: Column) -> Column:
+    """The aggregate that names the first type to fit all values; ``string`` if there are none."""
+    width = (
+        F.when(whole_number(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
+        .when(whole_number(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
+        .when(is_decimal_number(text), INFERRED_TYPES.index("double"))
+        .when(text.isNotNull(), INFERRED_TYPES.index("string"))
+    )
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(width)), F.lit("string"))
+
+
+def with_inferred_types(rows: DataFrame, known: Sequence[str] = CATALOG.names) -> DataFrame:
+    """Give each text column that is not ``known`` the narrowest type that fits all its values."""
+    names = [name for name, kind in rows.dtypes if kind == "string" and name not in known]
+    if not names:
+        return rows
+    types = rows.agg(*[_narrowest_type(column_named(name)) for name in names]).first()
+    return rows.withColumns({n: column_named(n).try_cast(kind) for n, kind in zip(names, types)})
+
+
+def aligned(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with the columns of either, null where absent, and in the wider of two types."""
+    types = dict(one.dtypes)
+    for name, kind in other.dtypes:
+        if types.setdefault(name, kind) in INFERRED_TYPES and kind in INFERRED_TYPES:
+            types[name] = max(types[name], kind, key=INFERRED_TYPES.index)
+
+    def widened(rows: DataFrame) -> DataFrame:
+        values = {name: column_named(name) for name in rows.columns}
+        return rows.select(
+            *[values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()]
+        )
+
+    return widened(one), widened(other)
+
+
 def inferred_types(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
     """Per file and column, the narrowest type that fits every value, and the number of values."""
     # Headers and lines of the wrong length count as empty ones, so that every file has its rows.
@@ -49,16 +93,9 @@ def inferred_types(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
         "file_name", F.posexplode(fields).alias("position", "text")
     )
     text = F.col("text")
-    width = (
-        F.when(whole_number(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(whole_number(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(is_decimal_number(text), INFERRED_TYPES.index("double"))
-        .when(text.isNotNull(), INFERRED_TYPES.index("string"))
-    )
-    widest = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(width)), F.lit("string"))
     return (
         values.groupBy("file_name", "position")
-        .agg(widest.alias("inferred_type"), F.count(text).alias("filled"))
+        .agg(_narrowest_type(text).alias("inferred_type"), F.count(text).alias("filled"))
         .select(
             "file_name",
             F.get(F.lit(layout.names), "position").alias("column_name"),
@@ -77,10 +114,14 @@ def merge_revisions(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Replace or add each body for which ``rows`` has a downloaded row.
 
     ``change_kind`` compares the outcome with ``stored``. The recency columns tell which line a
-    row came from, and are null for a body that no download mentions.
+    row came from, and are null for a body that no download mentions. An id that ``stored`` holds
+    twice is an error, since nothing tells which of its rows is the current one.
     """
-    values = [column_named(name) for name in stored.columns if name != "id"]
-    old = stored.select("id", F.struct(*values).alias("old"))
+    stored, rows = aligned(stored, rows.drop(*PLACE))
+    values = [column_named(name) for name in stored.columns if name not in ("id", *RECENCY)]
+    repeated = F.raise_error(F.concat(F.lit("The stored catalog repeats the id "), F.col("id")))
+    only = F.when(F.count("*") > 1, repeated).otherwise(F.first(F.struct(*values)))
+    old = stored.groupBy("id").agg(only.alias("old"))
     new = newest_rows(rows.select("id", *RECENCY, F.struct(*values).alias("new")))
     change = (
         F.when(F.col("old").isNull(), "inserted")
@@ -94,6 +135,31 @@ def merge_revisions(stored: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def version_history(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each body's versions, numbered from 1, and valid from their download until the next one's.
+
+    The stored row comes first, with a null ``valid_from``. Of one download's lines about a body
+    only the last counts, and a version that equals the one before it is none.
+    """
+    values = F.struct(*[column_named(name) for name in stored.columns if name != "id"])
+    downloaded = rows.select("id", *RECENCY, values.alias("row"))
+    # At most one row per body and download is left, which bounds the windows below.
+    latest = latest_per_key(downloaded, ["id", "downloaded_at"], ["line_id"])
+    seen = stored.select("id", values.alias("row")).unionByName(latest, allowMissingColumns=True)
+    in_time = Window.partitionBy("id").orderBy("downloaded_at")
+    return (
+        seen.withColumn("repeated", F.col("row").eqNullSafe(F.lag("row").over(in_time)))
+        .where(~F.col("repeated"))
+        .select(
+            "id",
+            "row.*",
+            F.row_number().over(in_time).alias("version_no"),
+            F.col("downloaded_at").alias("valid_from"),
+            F.lead("downloaded_at").over(in_time).alias("valid_to"),
+        )
+    )
+
+
 def hazard_changes(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Each downloaded row that raises or clears a body's hazard flag.
 

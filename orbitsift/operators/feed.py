@@ -21,7 +21,7 @@ from orbitsift.functions.times import MINUTE, approach_time, iso_date, time_slot
 from orbitsift.operators.joins import lookup
 from orbitsift.operators.messages import APPROACH, FLAG, encode_messages
 from orbitsift.operators.ordering import latest_per_key, with_previous
-from orbitsift.operators.parsing import with_json_object
+from orbitsift.operators.parsing import quote_numbers, with_json_object
 from orbitsift.schemas import FEED_OUTLINE, FEED_RESPONSE, MESSAGE
 from orbitsift.session import materialize, small_frame
 
@@ -32,11 +32,15 @@ LISTING = ("fetch_id", "feed_date", "object_no")
 RECENCY = ("fetched_at", *LISTING)
 
 
-def parse_responses(documents: DataFrame) -> DataFrame:
-    """Add ``feed``, the parsed response, unless it is already there."""
+def parse_responses(documents: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Add ``feed``, the parsed response, unless it is already there.
+
+    With ``verbatim``, a velocity or distance that is a bare number keeps its exact spelling.
+    """
     if "feed" in documents.columns:
         return documents
-    return with_json_object(documents, "feed", "response", FEED_RESPONSE)
+    spelled = quote_numbers("response", ["kilometers_per_hour", "kilometers"])
+    return with_json_object(documents, "feed", spelled if verbatim else "response", FEED_RESPONSE)
 
 
 def is_usable() -> Column:
@@ -69,12 +73,8 @@ def _listed_objects(documents: DataFrame) -> DataFrame:
     )
 
 
-def flatten_feed(documents: DataFrame) -> DataFrame:
-    """One row per listed object of each landed response, with the six members of a message.
-
-    Time, velocity and distance are those of the first approach, still as text.
-    """
-    listed = F.col("object")
+def _message_members(listed: Column) -> list[Column]:
+    """The six members of the message about a listed object."""
     metres = listed.estimated_diameter.meters
     approach = first_approach(listed.close_approach_data)
     members = (
@@ -88,14 +88,21 @@ def flatten_feed(documents: DataFrame) -> DataFrame:
         approach.miss_distance.kilometers,
         json_boolean(listed[FLAG]),
     )
-    return _listed_objects(documents).select(
-        *RECENCY, *[value.alias(name) for name, value in zip(MESSAGE.names, members, strict=True)]
-    )
+    return [value.alias(name) for name, value in zip(MESSAGE.names, members, strict=True)]
+
+
+def flatten_feed(documents: DataFrame) -> DataFrame:
+    """One row per listed object of each landed response, with the six members of a message.
+
+    Time, velocity and distance are those of the first approach, as the feed wrote them.
+    """
+    objects = _listed_objects(parse_responses(documents, verbatim=True))
+    return objects.select(*RECENCY, *_message_members(F.col("object")))
 
 
 def typed_listings(documents: DataFrame) -> DataFrame:
     """The rows of ``flatten_feed`` with ``approach_ts`` as a time and the numbers as doubles."""
-    return flatten_feed(documents).select(
+    return flatten_feed(parse_responses(documents)).select(
         *RECENCY,
         "asteroid_name",
         "estimated_diameter",
@@ -115,16 +122,43 @@ def feed_date_range(
     listings: DataFrame, today: datetime.date | None = None, days: int = DAYS_AHEAD
 ) -> DataFrame:
     """Listings for the ``days`` days after ``today``, by default the day of their own fetch."""
+    return listings.where(_is_upcoming(F.col("feed_date"), today, days))
+
+
+def _is_upcoming(date: Column, today: datetime.date | None, days: int) -> Column:
     start = utc_date(F.col("fetched_at")) if today is None else F.lit(today)
-    return listings.where(F.col("feed_date").between(F.date_add(start, 1), F.date_add(start, days)))
+    return date.between(F.date_add(start, 1), F.date_add(start, days))
+
+
+def upcoming_by_fetch(documents: DataFrame, days: int = DAYS_AHEAD) -> DataFrame:
+    """Each response cut down to what it lists for the ``days`` days after its fetch.
+
+    The rows are a small part of the responses' size: ``fetch_id``, ``fetched_at``, whether it was
+    ``usable``, and ``upcoming``, the members of each message.
+    """
+
+    def listings(day: Column) -> Column:
+        def listing(listed: Column, number: Column) -> Column:
+            place = [iso_date(day.key).alias("feed_date"), number.alias("object_no")]
+            return F.when(listed.isNotNull(), F.struct(*place, *_message_members(listed)))
+
+        return F.array_compact(F.transform(day.value, listing))
+
+    kept = F.map_filter(_days(), lambda day, _: _is_upcoming(iso_date(day), None, days))
+    upcoming = F.flatten(F.transform(F.map_entries(kept), listings))
+    return parse_responses(documents, verbatim=True).select(
+        "fetch_id", "fetched_at", is_usable().alias("usable"), upcoming.alias("upcoming")
+    )
 
 
-def feed_messages(documents: DataFrame, days: int = DAYS_AHEAD) -> DataFrame:
-    """One message per object listed for the ``days`` days after its fetch, stamped with the fetch.
+def feed_messages(fetches: DataFrame) -> DataFrame:
+    """One message per listing in the rows of ``upcoming_by_fetch``, stamped with its fetch.
 
     A message's id names its listing, so it is the same whenever the message is produced again.
     """
-    upcoming = feed_date_range(flatten_feed(documents), days=days)
+    upcoming = fetches.select("fetch_id", "fetched_at", F.inline_outer("upcoming"))
+    # After a plain inline, Spark would build each list twice more to test that it is not empty.
+    upcoming = upcoming.where(F.col("object_no").isNotNull())
     return encode_messages(upcoming).select(
         F.concat_ws("/", *LISTING).alias("message_id"),
         F.col("fetched_at").alias("sent_ts"),

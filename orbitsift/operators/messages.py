@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from orbitsift.functions.text import decimal_number, delimited_field, json_boolean, json_string
 from orbitsift.functions.times import MINUTE, approach_time, more_than_after, time_slot
-from orbitsift.operators.parsing import with_column_once, with_json_object
+from orbitsift.operators.parsing import quote_numbers, with_column_once, with_json_object
 from orbitsift.schemas import MESSAGE
 
 FLAG = "is_potentially_hazardous_asteroid"
@@ -36,6 +36,8 @@ _MEMBERS = {
 
 TYPED_COLUMNS = tuple(_MEMBERS)
 
+_NUMBERS_AS_TEXT = ("velocity_km_h", "distance_to_earth_km")
+
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """Replace the six member columns by ``payload``: ASCII JSON, with nulls written out."""
@@ -46,7 +48,8 @@ def encode_messages(records: DataFrame) -> DataFrame:
 
 def message_members(log: DataFrame) -> DataFrame:
     """The inverse of ``encode_messages``: time, velocity and distance stay text."""
-    parsed = with_json_object(log, "_message", "payload", MESSAGE).select("*", "_message.*")
+    verbatim = quote_numbers("payload", _NUMBERS_AS_TEXT)
+    parsed = with_json_object(log, "_message", verbatim, MESSAGE).select("*", "_message.*")
     typed = ("asteroid_name", "estimated_diameter", FLAG)
     members = parsed.withColumns({name: _MEMBERS[name].read(F.col(name)) for name in typed})
     return members.drop("payload", "_message")
@@ -77,6 +80,42 @@ def decode_delimited(log: DataFrame, diameter_field: int = 2) -> DataFrame:
     return with_column_once(log, "estimated_diameter", diameter).drop("payload")
 
 
+def read_legacy(log: DataFrame) -> DataFrame:
+    """Add the six members of a message from a comma-separated payload, or from a stray JSON one.
+
+    The last five fields are time, diameter, velocity, distance and flag, so a name keeps its
+    commas. An unreadable value is null. ``readable`` is false for a payload with fewer fields.
+    """
+    parsed = with_json_object(log, "_json", quote_numbers("payload", _NUMBERS_AS_TEXT), MESSAGE)
+    stray, fields = F.col("_json"), F.col("_fields")
+    time, diameter, velocity, distance, flag = (
+        F.try_element_at(fields, F.lit(place)) for place in range(-5, 0)
+    )
+    name = F.array_join(F.slice(fields, 1, F.greatest(F.array_size(fields) - 5, F.lit(0))), ",")
+
+    def either(member: str, field: Column) -> Column:
+        return F.when(stray.isNotNull(), stray[member]).otherwise(field)
+
+    def text(column: str, field: Column) -> Column:
+        value = either(_MEMBERS[column].name, field)
+        return F.when(_MEMBERS[column].read(value).isNotNull(), F.trim(value))
+
+    members = (
+        json_string(either("asteroid_name", F.when(name != "", name).cast("variant"))),
+        decimal_number(either("estimated_diameter", diameter)),
+        text("approach_ts", time),
+        text("velocity_km_h", velocity),
+        text("distance_to_earth_km", distance),
+        json_boolean(either(FLAG, F.when(flag.isin("True", "False"), flag == "True").cast("variant"))),
+    )
+    readable = stray.isNotNull() | (F.array_size(fields) >= len(members)).eqNullSafe(True)
+    return (
+        parsed.withColumn("_fields", F.split("payload", ","))
+        .withColumns({**dict(zip(MESSAGE.names, members, strict=True)), "readable": readable})
+        .drop("_json", "_fields")
+    )
+
+
 def validate_messages(log: DataFrame) -> DataFrame:
     """Add the typed columns and ``reason``: a message's first fault, or null if it has none."""
     typed = F.col("_typed")

@@ -4,10 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitsift.jobs.catalog import export_catalog
+from orbitsift.jobs.catalog import export_catalog, preview_cells, publish_reports
 from orbitsift.ml.datasets import CLUSTERING_FEATURES, TRAINING_REQUIRES
 from orbitsift.operators import catalog, profiling, reports, sizes
-from orbitsift.sources.stores import Database
+from orbitsift.session import scratch_path
+from orbitsift.sources.stores import Database, FolderStore
 from orbitsift.sources.tables import small_bodies
 
 
@@ -147,3 +148,10 @@ def catalog_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as read back from a new table in the session's database."""
     table = f"small_bodies_{uuid.uuid4().hex[:12]}"
     return export_catalog(small_bodies(spark, data_dir), Database.from_session(spark), table)
+
+
+def report_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven reports, and read back the cells of each one's first twenty rows."""
+    store = FolderStore(spark, scratch_path(spark, "reports"))
+    publish_reports(small_bodies(spark, data_dir), store)
+    return preview_cells(store)

@@ -164,3 +164,31 @@ UNION ALL SELECT id, 'wide_sigma' FROM small_bodies WHERE diameter_sigma > diame
 UNION ALL SELECT id, 'shared_name' FROM small_bodies WHERE full_name IS NOT NULL
   QUALIFY count(*) OVER (PARTITION BY trim(full_name, ' ')) > 1
 """
+
+_PREVIEWS = {
+    "neo": (ENRICH_CATALOG, "id"),
+    "largest_asteroids": (LARGEST_BODIES, "diameter DESC, id"),
+    "pha_avg_h": (MAGNITUDE_BY_HAZARD_EPOCH, "pha NULLS FIRST, epoch_bucket NULLS FIRST"),
+    "neo_group_set": (
+        NEAR_EARTH_CATEGORY_PROFILE,
+        "abs_mag_category, orbit_class_category, size_category",
+    ),
+    "perh_dist": (LARGE_SUNWARD_BY_CLASS, "class NULLS FIRST"),
+    "hazardous_asteroids": (HAZARDOUS_BY_MOID, "row_no"),
+    "close_hazardous_asteroids": (NEAREST_TO_EPOCH, "row_no"),
+}
+
+_CELLS = " UNION ALL ".join(
+    f"""FROM (UNPIVOT (
+      SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS preview_no,
+        count(*) OVER () AS report_rows, [typeof(COLUMNS(*)), CAST(COLUMNS(*) AS VARCHAR)]
+      FROM ({rows}) QUALIFY preview_no <= 20
+    ) ON COLUMNS(* EXCLUDE (report, preview_no, report_rows)) INTO NAME column_name VALUE cell)"""
+    for name, (rows, order) in _PREVIEWS.items()
+)
+
+REPORT_PREVIEW_JOB = f"""
+SELECT report, preview_no, column_name, if(cell[1] = 'VARCHAR', cell[2], NULL) AS text_value,
+  CAST(if(cell[1] = 'VARCHAR', NULL, cell[2]) AS DOUBLE) AS number_value, report_rows
+FROM ({_CELLS})
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitsift.jobs import catalog as jobs
-from orbitsift.operators import downloads
+from orbitsift.operators import downloads, drift
 from orbitsift.schemas import CATALOG
 from orbitsift.session import scratch_path
 from orbitsift.sources.catalog_files import Download
@@ -24,7 +24,7 @@ def catalog_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: each line that cannot be loaded, with its place and the reason."""
     rejects = jobs.quarantine_lines(_download(spark, data_dir), scratch_path(spark, "rejects"))
-    return rejects.drop("downloaded_at")
+    return rejects.drop("line_hash", "downloaded_at")
 
 
 def catalog_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,18 @@ def catalog_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop(*downloads.RECENCY)
 
 
+def catalog_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every body with its period of validity, to rerun a report for a past day."""
+    stored, target = small_bodies(spark, data_dir), scratch_path(spark, "history")
+    return jobs.extend_history(stored, _download(spark, data_dir), target)
+
+
+def download_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's downloaded measurements depart from the stored ones, to time a refit."""
+    rows = _download(spark, data_dir).sound_rows()
+    return drift.download_drift(small_bodies(spark, data_dir), rows)
+
+
 def catalog_hazard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each body became, or ceased to be, potentially hazardous."""
     rows = downloads.sound_rows(catalog_lines(spark, data_dir))

@@ -48,6 +48,47 @@ SELECT *,
 FROM refreshed
 """
 
+CATALOG_HISTORY_JOB = f"""
+WITH {LINES},
+seen AS (
+  SELECT {COLUMNS}, downloaded_at FROM sound
+  QUALIFY line_id = max(line_id) OVER (PARTITION BY id, downloaded_at)
+  UNION ALL SELECT {COLUMNS}, NULL FROM small_bodies
+),
+versions AS (
+  FROM seen QUALIFY row({COLUMNS}) IS DISTINCT FROM
+    lag(row({COLUMNS})) OVER (PARTITION BY id ORDER BY downloaded_at NULLS FIRST)
+)
+SELECT {COLUMNS}, CAST(row_number() OVER w AS INTEGER) AS version_no,
+  downloaded_at AS valid_from, lead(downloaded_at) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY downloaded_at NULLS FIRST)
+"""
+
+DOWNLOAD_DRIFT = f"""
+WITH {LINES},
+measured AS (
+  SELECT CAST(downloaded_at AS DATE) AS download_date, true AS new, h, diameter, albedo, e FROM sound
+  UNION ALL
+  SELECT unnest((SELECT list(DISTINCT CAST(downloaded_at AS DATE)) FROM sound)), false,
+    h, diameter, albedo, e
+  FROM small_bodies
+),
+cells AS (
+  SELECT download_date, new, unnest(['h', 'diameter', 'albedo', 'e']) AS column_name,
+    unnest([h, diameter, albedo, e]) AS x
+  FROM measured
+),
+shares AS (
+  SELECT *, count(x) FILTER (new) OVER upto / nullif(count(x) FILTER (new) OVER side, 0)
+    - count(x) FILTER (NOT new) OVER upto / nullif(count(x) FILTER (NOT new) OVER side, 0) AS gap
+  FROM cells WINDOW side AS (PARTITION BY download_date, column_name), upto AS (side ORDER BY x)
+)
+SELECT download_date, column_name, count(x) FILTER (new) AS download_values,
+  count(*) FILTER (new AND x IS NULL) AS download_nulls,
+  count(x) FILTER (NOT new) AS stored_values, max(abs(gap)) AS ks_distance
+FROM shares GROUP BY ALL
+"""
+
 CATALOG_HAZARD_CHANGES = f"""
 WITH {LINES},
 versions AS (

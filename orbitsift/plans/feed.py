@@ -24,7 +24,7 @@ def upcoming_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that the producer would publish, for a dry run or a backfill."""
-    return feed.feed_messages(feed_documents(spark, data_dir)).distinct()
+    return feed.feed_messages(feed.upcoming_by_fetch(feed_documents(spark, data_dir))).distinct()
 
 
 def all_listed_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

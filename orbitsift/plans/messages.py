@@ -9,7 +9,6 @@ from orbitsift.operators.downloads import sound_rows
 from orbitsift.sources.tables import (
     approach_messages,
     catalog_lines,
-    deliveries,
     feed_documents,
     legacy_messages,
     small_bodies,
@@ -31,7 +30,7 @@ def decode_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries, missing offsets and late messages in each topic partition."""
-    return messages.delivery_audit(deliveries(spark, data_dir))
+    return messages.delivery_audit(approach_messages(spark, data_dir))
 
 
 def daily_approach_digest(spark: SparkSession, data_dir: str) -> DataFrame:

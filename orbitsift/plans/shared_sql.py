@@ -40,7 +40,7 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
-def _json_object(text: str) -> str:
+def json_object(text: str) -> str:
     valid = f"if(json_valid({text}), {text}, NULL)"
     return f"if(json_type({valid}) = 'OBJECT', {text}, NULL)"
 
@@ -107,7 +107,7 @@ _METRES = "estimated_diameter.meters.estimated_diameter"
 FEED = f"""
 fetches AS MATERIALIZED (
   SELECT DISTINCT fetch_id, request_date, {utc("fetched_at")} AS fetched_at, response,
-    {_json_object("response")} AS doc,
+    {json_object("response")} AS doc,
     coalesce(json_type(doc, '$.near_earth_objects') = 'OBJECT', false) AS usable
   FROM feed_documents
 ),
@@ -153,7 +153,7 @@ records AS MATERIALIZED (
 MESSAGES = f"""
 delivered AS MATERIALIZED (
   SELECT DISTINCT message_id, partition_no, offset_no, {utc("sent_ts")} AS sent_ts,
-    {utc("arrival_ts")} AS arrival_ts, payload, {_json_object("payload")} AS doc
+    {utc("arrival_ts")} AS arrival_ts, payload, {json_object("payload")} AS doc
   FROM approach_messages
 ),
 decoded AS MATERIALIZED (

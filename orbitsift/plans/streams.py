@@ -1,13 +1,15 @@
 """Queries that run a stream over a whole table and return what its sink holds at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orbitsift.jobs.studies import visibility_tree
-from orbitsift.operators.messages import message_members
+from orbitsift.operators.messages import decode_messages, message_members
 from orbitsift.session import scratch_path
 from orbitsift.sources import tables
 from orbitsift.sources.topics import FolderTopic
 from orbitsift.streaming import consumers, downloads, producer
+from orbitsift.streaming.migration import migrate_legacy
 from orbitsift.streaming.monitor import Monitor
 from orbitsift.streaming.sinks import follow
 
@@ -16,8 +18,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.approach_messages(spark, data_dir, streaming=True)
 
 
-def _monitor(monitor: Monitor, stream: DataFrame) -> DataFrame:
-    return monitor.start(stream, scratch_path(stream.sparkSession, "monitor")).result()
+def _monitor(monitor: Monitor, log: DataFrame) -> DataFrame:
+    return monitor.start(log, scratch_path(log.sparkSession, "monitor")).result()
 
 
 def _published_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -46,7 +48,7 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_consume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message of the topic, once."""
-    stream = tables.deliveries(spark, data_dir, streaming=True)
+    stream = _messages(spark, data_dir)
     return consumers.archive_messages(stream, scratch_path(spark, "archive")).result()
 
 
@@ -73,7 +75,8 @@ def approach_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermarked_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute means by sending time, each written once after ten minutes' wait."""
-    return _monitor(Monitor(clock="sent", lateness="10 minutes"), _messages(spark, data_dir))
+    stored = tables.approach_messages(spark, data_dir)
+    return _monitor(Monitor(clock="sent", lateness="10 minutes"), stored)
 
 
 def wall_clock_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,16 @@ def legacy_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitor(Monitor(delimited=True), stream)
 
 
+def legacy_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the comma-separated topic as JSON messages, and read those back, typed."""
+    folder = scratch_path(spark, "migration")
+    log = tables.legacy_messages(spark, data_dir, streaming=True)
+    migration = migrate_legacy(log, FolderTopic(spark, f"{folder}/topic"), folder)
+    follow(migration.quarantined.query)
+    original_id = F.col("message_id").cast("bigint").alias("message_id")
+    return decode_messages(migration.republished.result().select(original_id, "arrival_ts", "payload"))
+
+
 def stream_distinct_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approach once, from the first message that announced it."""
     target = scratch_path(spark, "announced")
@@ -102,7 +115,8 @@ def stream_body_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert, with orbit data, for each message that the feed or the catalog calls hazardous."""
     catalog, target = tables.small_bodies(spark, data_dir), scratch_path(spark, "alerts")
-    return consumers.raise_alerts(_messages(spark, data_dir), catalog, target).result()
+    topic = FolderTopic(spark, f"{data_dir}/approach_messages.parquet")
+    return consumers.raise_alerts(topic, catalog, target).result()
 
 
 def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +127,7 @@ def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of activity in each topic partition, split by silences of over five minutes."""
-    stream = tables.deliveries(spark, data_dir, streaming=True)
+    stream = _messages(spark, data_dir)
     return consumers.track_bursts(stream, scratch_path(spark, "bursts")).result()
 
 

@@ -1,5 +1,6 @@
 """What the streams of ``plans.streams`` hold at their end, stated in DuckDB's SQL."""
 
+from orbitsift.plans import shared_sql as sql
 from orbitsift.plans.messages_sql import DECODE_DELIMITED
 from orbitsift.plans.shared_sql import FEED, LINES, MESSAGES, NAMED_BODIES
 
@@ -111,3 +112,25 @@ WITH {LINES}
 SELECT class, count(*) AS bodies, avg(h) AS mean_h, max(diameter) AS max_diameter
 FROM refreshed GROUP BY class
 """
+
+
+def _member_or_field(member: str, place: int) -> str:
+    return f"if(doc IS NULL, fields[{place}], {sql.json_text('doc', member)})"
+
+
+LEGACY_MIGRATION_JOB = f"""
+SELECT message_id, {sql.utc("arrival_ts")} AS arrival_ts,
+  if(doc IS NULL, nullif(array_to_string(fields[:-6], ','), ''),
+    {sql.json_string("doc", "asteroid_name")}) AS asteroid_name,
+  {sql.number(_member_or_field("estimated_diameter", -4))} AS estimated_diameter,
+  {sql.minute(_member_or_field("close_approach_date_time", -5))} AS approach_ts,
+  {sql.number(_member_or_field("velocity_km_h", -3))} AS velocity_km_h,
+  {sql.number(_member_or_field("distance_to_earth_km", -2))} AS distance_to_earth_km,
+  if(doc IS NULL, CASE fields[-1] WHEN 'True' THEN true WHEN 'False' THEN false END,
+    {sql.json_flag("doc")}) AS is_potentially_hazardous_asteroid
+FROM (
+  SELECT DISTINCT *, {sql.json_object("payload")} AS doc, string_split(payload, ',') AS fields
+  FROM legacy_messages
+)
+WHERE doc IS NOT NULL OR len(fields) >= 6
+"""

@@ -1,29 +1,61 @@
 """Reading a catalog from headed CSV files or from a table."""
 
 import csv
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orbitsift.operators.downloads import ORIGIN, sound_rows
+from orbitsift.operators import downloads
+from orbitsift.operators.downloads import ORIGIN, with_inferred_types
 from orbitsift.schemas import CATALOG, CATALOG_LINES
 from orbitsift.session import materialize
 from orbitsift.sources.folder_table import FolderTable
 from orbitsift.sources.folders import Folder
-from orbitsift.sources.tables import read_for_parsing
+from orbitsift.sources.tables import read_raw_table
+
+MAX_HEADERS = 100
 
 
 class Download(NamedTuple):
-    """Raw CSV lines, and the columns that their fields stand for."""
+    """Raw CSV lines, which have the catalog's columns unless there are ``layouts``.
+
+    Those give the columns for each readable text of the lines' ``header``.
+    """
 
     lines: DataFrame
-    layout: StructType = CATALOG
+    layouts: Mapping[str, StructType] | None = None
+
+    def sound_rows(self) -> DataFrame:
+        """The sound lines with their origin. Unknown columns are text, and absent ones null."""
+        return _union(downloads.sound_rows(*part) for part in self._parts())
+
+    def rejected_lines(self) -> DataFrame:
+        """The other lines with their reason, which is ``bad_header`` under an unreadable header."""
+        rejects = [downloads.rejected_lines(*part) for part in self._parts()]
+        if self.layouts is not None:
+            headless = downloads.with_line_hash(self.lines).where(~F.col("header").isin(*self.layouts))
+            rejects.append(headless.drop("header").withColumn("reason", F.lit("bad_header")))
+        return _union(rejects)
 
     def catalog(self) -> DataFrame:
-        """The sound lines as catalog rows, repeats included."""
-        return sound_rows(self.lines, self.layout).drop(*ORIGIN)
+        """The sound lines as catalog rows, repeats included, with unknown columns typed too."""
+        return with_inferred_types(self.sound_rows().drop(*ORIGIN))
+
+    def _parts(self) -> list[tuple[DataFrame, StructType]]:
+        if not self.layouts:
+            return [(self.lines if self.layouts is None else self.lines.limit(0), CATALOG)]
+        return [
+            (self.lines.where(F.col("header") == header), layout)
+            for header, layout in self.layouts.items()
+        ]
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def csv_scan(
@@ -42,11 +74,12 @@ def csv_scan(
 def read_download(spark: SparkSession, source: str) -> Download:
     """Read headed CSV files, or a Parquet table of their lines, for line-by-line validation.
 
-    The header decides the order of the columns. Columns that the catalog schema does not know
-    are kept as text. A file's modification time stands for the time of its download.
+    Each file's header decides its columns and their order. A file whose header has no id, or
+    repeats a name, is rejected without stopping the others. A file's modification time stands for
+    the time of its download.
     """
     if Folder(spark, source).holds_parquet():
-        return Download(read_for_parsing(spark, source, CATALOG_LINES))
+        return Download(read_raw_table(spark, source, CATALOG_LINES))
 
     # Positions depend on how a scan is split into tasks, so they are fixed in a table first.
     text = materialize(
@@ -63,43 +96,62 @@ def read_download(spark: SparkSession, source: str) -> Download:
         Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
-    splits = (
+    first_line = F.first("first_line").over(Window.partitionBy("file_name").orderBy("split"))
+    splits = materialize(
         text.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .select("file_name", "split", (lines_before - F.col("first") + 1).alias("shift"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("position").alias("first"),
+            F.min_by("line_text", "position").alias("first_line"),
+        )
+        .withColumns({"shift": lines_before - F.col("first") + 1, "header": F.lower(first_line)})
+        .select("file_name", "split", "shift", "header"),
+        "csv-splits",
     )
     line_no = F.col("position") + F.col("shift")
-    lines = text.join(materialize(splits, "csv-splits"), ["file_name", "split"]).select(
+    lines = text.join(splits, ["file_name", "split"]).select(
         # The id rises within a file and is the same in every run.
         (F.shiftleft(F.hash("file_name").cast("bigint"), 32) + line_no).alias("line_id"),
         "file_name",
         line_no.cast("int").alias("line_no"),
         "downloaded_at",
         "line_text",
+        "header",
     )
-    return Download(lines, _layout(lines))
-
-
-def _layout(lines: DataFrame) -> StructType:
-    headers = lines.where(F.col("line_no") == 1).select(F.lower("line_text")).distinct().take(2)
-    if not headers:
-        return CATALOG
-    if len(headers) > 1:
-        raise ValueError("The files have different headers; read each layout on its own.")
-    names = [name.strip() for name in next(csv.reader([headers[0][0]]), [])]
-    if "id" not in names or len(set(names)) < len(names):
-        raise ValueError(f"A catalog header needs an id and distinct names, but has {names}.")
-    known = {field.name: field for field in CATALOG}
-    return StructType([known.get(name, StructField(name, StringType())) for name in names])
-
-
-def read_catalog(spark: SparkSession, source: str) -> DataFrame:
-    """Catalog rows from a table that a job wrote, from Parquet, or from headed CSV."""
+    return Download(lines, _layouts(splits))
+
+
+def _layouts(splits: DataFrame) -> dict[str, StructType]:
+    """The columns under each header that has an id and distinct names."""
+    plausible = splits.select("header").where(F.col("header").rlike(r'(^|,)[ "]*id[ "]*(,|$)'))
+    headers = sorted(header for (header,) in plausible.distinct().take(MAX_HEADERS + 1))
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"The files have over {MAX_HEADERS} different headers; read fewer at once.")
+    known, layouts = {field.name: field for field in CATALOG}, {}
+    for header in headers:
+        names = [name.strip() for name in next(csv.reader([header]))]
+        if "id" in names and len(set(names) - {"", *ORIGIN}) == len(names):
+            fields = [known.get(name, StructField(name, StringType())) for name in names]
+            layouts[header] = StructType(fields)
+    return layouts
+
+
+def read_catalog(spark: SparkSession, source: str, newest_only: bool = False) -> DataFrame:
+    """Catalog rows from a table that a job wrote, from Parquet, or from headed CSV.
+
+    A loaded table keeps unknown columns as text, so that no later download can prove a type wrong;
+    they are typed here, from all their values. With ``newest_only``, an id that downloads repeat
+    gives only its newest row.
+    """
     table = FolderTable(spark, source)
     if table.exists():
-        return table.read().drop(*ORIGIN, "change_kind")
-    if Folder(spark, source).holds_parquet():
-        stored = spark.read.parquet(source)
-        if "line_text" not in stored.columns:
-            return stored.toDF(*[name.lower() for name in stored.columns])
-    return read_download(spark, source).catalog()
+        rows = table.read()
+    elif Folder(spark, source).holds_parquet():
+        rows = spark.read.parquet(source)
+    else:
+        rows = read_download(spark, source).sound_rows()
+    if "line_text" in rows.columns:
+        rows = Download(rows).sound_rows()
+    if "line_no" not in rows.columns:
+        return rows.toDF(*[name.lower() for name in rows.columns]).drop(*ORIGIN, "change_kind")
+    return with_inferred_types((downloads.newest_rows(rows) if newest_only else rows).drop(*ORIGIN))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orbitsift.functions.times import iso_date
 from orbitsift.schemas import FEED_DOCUMENTS
 from orbitsift.sources.folders import Folder
-from orbitsift.sources.tables import read_for_parsing
+from orbitsift.sources.tables import paced_reader, read_raw_table
 
 
 def feed_scan(
@@ -15,16 +15,23 @@ def feed_scan(
     """Responses from a Parquet table of them, or from files with one response each or per line.
 
     For files, ``fetched_at`` is the modification time, and ``request_date`` is a date in the name,
-    as in ``feed-2024-01-06.json``. ``fetch_id`` is a digest of the path and the text, so equal
-    lines of one file count as copies.
+    as in ``feed-2024-01-06.json``. ``fetch_id`` is a digest of the path, the text and the line's
+    place, so equal lines are separate fetches. A stream reads each file in one piece.
     """
     if Folder(spark, source).holds_parquet():
-        return read_for_parsing(spark, source, FEED_DOCUMENTS, streaming)
-    reader = spark.readStream if streaming else spark.read
-    day = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0)
-    return reader.text(source, wholetext=not one_per_line).select(
-        F.md5(F.concat("_metadata.file_path", "value")).alias("fetch_id"),
+        return read_raw_table(spark, source, FEED_DOCUMENTS, streaming)
+    reader = paced_reader(spark) if streaming else spark.read
+    files = reader.text(source, wholetext=streaming or not one_per_line)
+    if one_per_line and streaming:
+        lines = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"))
+        responses = [F.posexplode(lines).alias("place", "response")]
+    else:
+        place = F.monotonically_increasing_id() if one_per_line else F.lit(0)
+        responses = [place.alias("place"), F.col("value").alias("response")]
+    day = F.regexp_extract("file.file_name", r"\d{4}-\d\d-\d\d", 0)
+    return files.select(F.col("_metadata").alias("file"), *responses).select(
+        F.md5(F.concat_ws("\n", "file.file_path", "place", "response")).alias("fetch_id"),
         iso_date(day).alias("request_date"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("response"),
+        F.col("file.file_modification_time").alias("fetched_at"),
+        "response",
     )

@@ -66,7 +66,16 @@ class FolderTable:
         return self._write(rows, "whole", number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Add ``rows`` to those that the table holds."""
+        """Add ``rows`` to those that the table holds. A column that either side lacks is null.
+
+        Readers go by the newest part, so that is given every column that the table has had.
+        """
+        if self.exists():
+            held = self.read()
+            types = dict(held.dtypes)
+            if clashes := [name for name, kind in rows.dtypes if types.get(name, kind) != kind]:
+                raise ValueError(f"{self._folder.path} has other types for the columns {clashes}.")
+            rows = held.limit(0).unionByName(rows, allowMissingColumns=True)
         return self._write(rows, "part", number)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], number: int | None = None) -> bool:

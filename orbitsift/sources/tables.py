@@ -1,13 +1,26 @@
 """The five Parquet tables of a data folder, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orbitsift import schemas
+from orbitsift.session import materialize, scratch_path
 from orbitsift.sources.folders import Folder
 
-ROW_GROUP_BYTES = 128 * 2**20
-MIN_TASK_BYTES = 128 * 2**10
+BATCH_BYTES_SETTING = "spark.orbitsift.stream.maxBytesPerTrigger"
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch may take. A backlog waits for later ones; none is dropped."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files that takes about ``batch_bytes`` at a time, the oldest first."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def read_raw_table(
@@ -19,23 +32,32 @@ def read_raw_table(
     if Folder(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the name of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).parquet(path)
+    return paced_reader(spark).schema(schema).parquet(path)
 
 
-def read_for_parsing(
-    spark: SparkSession, path: str, schema: StructType, streaming: bool = False
-) -> DataFrame:
-    """Read a table of raw text so that all cores can share the work of parsing it.
+def replay(rows: DataFrame, order: str) -> DataFrame:
+    """Stored rows as a stream whose micro-batches follow each other in the column ``order``.
 
-    A table that may fit into one Parquet row group could be read by a single task, so it is dealt
-    out first. A larger table, or a folder that a stream watches grow, is split by the scan itself.
+    A watermark relies on that order, which the files of an archive need not have.
     """
-    table, folder = read_raw_table(spark, path, schema, streaming), Folder(spark, path)
-    if streaming and not folder.is_file():
-        return table
-    size = folder.size()
-    tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return table.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else table
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark, "replay"))
+    # Written first, since ranges are found from a sample, which would compute the rows twice.
+    materialize(rows, "unordered").repartitionByRange(order).write.parquet(f"{folder.path}/_sorted")
+    names = Folder(spark, f"{folder.path}/_sorted").last_names()
+    for place, name in enumerate(sorted(filter(_is_part, names), key=_part_number)):
+        # A stream goes by a file's time: set on a file system, and that of its copy in a store.
+        folder.move(f"_sorted/{name}", name)
+        folder.set_time(name, place + 1)
+    return read_raw_table(spark, folder.path, rows.schema, streaming=True)
+
+
+def _is_part(name: str) -> bool:
+    return name.startswith("part-")
+
+
+def _part_number(name: str) -> int:
+    return int(name.split("-")[1])
 
 
 def small_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,24 +68,18 @@ def small_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The raw CSV lines of later catalog downloads."""
     path = f"{data_dir}/catalog_lines.parquet"
-    return read_for_parsing(spark, path, schemas.CATALOG_LINES, streaming)
+    return read_raw_table(spark, path, schemas.CATALOG_LINES, streaming)
 
 
 def feed_documents(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The raw responses of the approach feed. A fetch may have landed more than once."""
     path = f"{data_dir}/feed_documents.parquet"
-    return read_for_parsing(spark, path, schemas.FEED_DOCUMENTS, streaming)
+    return read_raw_table(spark, path, schemas.FEED_DOCUMENTS, streaming)
 
 
 def approach_messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The log of the topic of JSON messages. A message may have been delivered more than once."""
     path = f"{data_dir}/approach_messages.parquet"
-    return read_for_parsing(spark, path, schemas.MESSAGE_LOG, streaming)
-
-
-def deliveries(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """The same log, for work that does not look into the payloads."""
-    path = f"{data_dir}/approach_messages.parquet"
     return read_raw_table(spark, path, schemas.MESSAGE_LOG, streaming)
 
 

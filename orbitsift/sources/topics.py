@@ -15,16 +15,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orbitsift.schemas import MESSAGE_LOG
-from orbitsift.sources.tables import read_raw_table
+from orbitsift.sources.tables import batch_bytes, read_raw_table
 
 DEFAULT_TOPIC = "near_earth_objects"
+USUAL_MESSAGE_BYTES = 256
 
 _PUBLISHED_LOG = StructType([StructField("message_id", StringType()), *MESSAGE_LOG.fields[1:]])
 
 
 class Topic(Protocol):
     def subscribe(self) -> DataFrame:
-        """All messages from the start of the topic, as a stream."""
+        """All messages from the start of the topic, as a stream of bounded micro-batches."""
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -78,7 +79,9 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def subscribe(self) -> DataFrame:
-        return from_kafka(self._spark.readStream.load(format="kafka", **self._read_options()))
+        limit = max(batch_bytes(self._spark) // USUAL_MESSAGE_BYTES, 1)
+        reader = self._spark.readStream.option("maxOffsetsPerTrigger", limit)
+        return from_kafka(reader.load(format="kafka", **self._read_options()))
 
     def read(self) -> DataFrame:
         return from_kafka(self._spark.read.load(format="kafka", **self._read_options()))

@@ -12,8 +12,12 @@ from orbitsift.functions.times import MINUTE
 from orbitsift.operators import approaches, messages
 from orbitsift.operators.messages import APPROACH, FLAG, decode_messages
 from orbitsift.operators.windows import LARGE_METRES, large_approaches
+from orbitsift.sources.topics import Topic
 from orbitsift.streaming.repeats import first_seen
-from orbitsift.streaming.sinks import StreamRun, append_to, refresh_from, route_to, upsert_into
+from orbitsift.streaming.sinks import StreamRun, append_to, refresh_from, upsert_into
+
+# So many stored messages show which names are frequent. They only balance a join.
+TYPICAL_MESSAGES = 20_000
 
 
 def _envelope(log: DataFrame) -> DataFrame:
@@ -62,29 +66,41 @@ def announce_approaches(
 def quarantine_messages(
     log: DataFrame, target: str, *, every: str | None = None, lateness: str | None = None
 ) -> StreamRun:
-    """Send faulty messages to ``target/quarantine``, and complete ones to ``target/clean``."""
+    """Send each message to ``target/outcome=quarantine`` or, typed, to ``target/outcome=clean``.
+
+    Both tables belong to one sink, so a micro-batch reaches both or neither. The run reads the
+    quarantine, in which each message has its reason and its payload.
+    """
     faulty = F.col("reason").isNotNull()
-    routes = {
-        "quarantine": lambda batch: batch.where(faulty).select("message_id", "reason", "payload"),
-        "clean": lambda batch: batch.where(~faulty).drop("reason", "payload"),
-    }
-    checked = messages.validate_messages(_envelope(log))
-    checked = checked.withColumn("payload", F.when(faulty, F.col("payload")))
-    return route_to(_once(checked, lateness), routes, target, every)
+    checked = messages.validate_messages(_envelope(log)).withColumns(
+        {
+            "payload": F.when(faulty, F.col("payload")),
+            "outcome": F.when(faulty, "quarantine").otherwise("clean"),
+        }
+    )
+    run = append_to(_once(checked, lateness), target, every, split_by=["outcome"])
+
+    def quarantine() -> DataFrame:
+        return run.read().where("outcome = 'quarantine'").select("message_id", "reason", "payload")
+
+    return StreamRun(run.query, quarantine)
 
 
 def raise_alerts(
-    log: DataFrame,
+    topic: Topic,
     catalog: DataFrame,
     target: str,
     *,
     every: str | None = None,
     lateness: str | None = None,
 ) -> StreamRun:
-    """Append to ``target/alerts`` each message that the feed or the catalog calls hazardous."""
-    decoded = decode_messages(_envelope(log), *APPROACH, "distance_to_earth_km", FLAG)
-    routes = {"alerts": lambda batch: approaches.hazard_alerts(batch, catalog)}
-    return route_to(_once(decoded, lateness), routes, target, every)
+    """Append each message that the feed, or the catalog as it is at the start, calls hazardous."""
+    decoded = decode_messages(_envelope(topic.subscribe()), *APPROACH, "distance_to_earth_km", FLAG)
+    names = decode_messages(topic.read().select("payload"), "asteroid_name")
+    # Fetched on their own, the first rows cost a scan of a few files only.
+    typical = catalog.sparkSession.createDataFrame(names.limit(TYPICAL_MESSAGES).toArrow())
+    alerts = approaches.hazard_alerts(_once(decoded, lateness), catalog, typical)
+    return append_to(alerts, target, every)
 
 
 def track_bodies(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orbitsift.operators.catalog import drop_incomplete
 from orbitsift.operators.messages import decode_delimited, decode_messages
 from orbitsift.operators.windows import LARGE_METRES, WINDOW, large_approaches, mean_diameter
+from orbitsift.sources.tables import replay
 from orbitsift.streaming.repeats import first_seen
 from orbitsift.streaming.sinks import StreamRun, append_to, upsert_into
 
@@ -45,22 +46,22 @@ class Monitor:
         return "append" if self.lateness else "update"
 
     def means(self, log: DataFrame) -> DataFrame:
-        """The stream of window results."""
+        """The stream of window results.
+
+        A stored log, which is not a stream, is replayed in the order in which it arrived.
+        """
         time = f"{self.clock}_ts"
         large = large_approaches(self._decode(log), self.min_metres)
+        if not log.isStreaming:
+            large = replay(large, "arrival_ts")
         if self.clock == "consumer":
-            # Stamped after repeats are gone, as they would differ in it. The stamp is the start
-            # of the micro-batch, which the checkpoint records, so a replay gets the same one.
-            counted = first_seen(large.select("message_id", "estimated_diameter"), ["message_id"])
-            counted = counted.withColumn(time, F.current_timestamp())
-            if self.lateness:
-                counted = counted.withWatermark(time, self.lateness)
-        else:
-            timed = drop_incomplete(large.select("message_id", "estimated_diameter", time), [time])
-            watermark = (time, self.lateness) if self.lateness else None
-            # A message that a producer retries arrives again later, but keeps its other times.
-            key = ["message_id", time] if watermark and self.clock != "arrival" else ["message_id"]
-            counted = first_seen(timed, key, watermark)
+            # The start of the micro-batch, which the checkpoint records for a repeated batch.
+            large = large.withColumn(time, F.current_timestamp())
+        timed = drop_incomplete(large.select("message_id", "estimated_diameter", time), [time])
+        watermark = (time, self.lateness) if self.lateness else None
+        # A message that a producer retries arrives and is read later, but keeps its other times.
+        keeps_time = watermark and self.clock in ("sent", "approach")
+        counted = first_seen(timed, ["message_id", time] if keeps_time else ["message_id"], watermark)
         return mean_diameter(counted, time, self.window, self.slide)
 
     def start(self, log: DataFrame, target: str, every: str | None = None) -> StreamRun:

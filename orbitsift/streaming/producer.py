@@ -19,12 +19,12 @@ def publish_feed(
 ) -> StreamRun:
     """Publish the messages of each fetch once.
 
-    Unusable responses are skipped, and counted in the stream's observed metric ``responses``.
+    Responses are parsed where they are read, so only their messages are shuffled to find repeated
+    fetches. Unusable ones are skipped, and counted in the stream's observed metric ``responses``.
     """
-    responses = feed.parse_responses(first_seen(documents, ["fetch_id"])).observe(
-        "responses", F.count_if(~feed.is_usable()).alias("unusable")
-    )
-    writer = topic.publisher(feed.feed_messages(responses, days))
+    fetches = first_seen(feed.upcoming_by_fetch(documents, days), ["fetch_id"])
+    counted = fetches.observe("responses", F.count_if(~F.col("usable")).alias("unusable"))
+    writer = topic.publisher(feed.feed_messages(counted))
     return StreamRun(start(documents.sparkSession, writer, checkpoint, every), topic.read)
 
 

@@ -1,10 +1,11 @@
 """Passing each thing on once, although a stream delivers it many times."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_seen(
@@ -30,14 +31,15 @@ def _thin_out(stream: DataFrame, key: list[str]) -> DataFrame:
     """Drop repeats within each Arrow batch, before any shuffle.
 
     Streaming deduplication has no partial phase, so a storm of redeliveries would otherwise all
-    go to the one task that owns the key.
+    go to the one task that owns the key. Only the keys are shown to Python.
     """
 
     # Nested, so that it is sent to the executors by value and they need not import this package.
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = rows.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema)
+    def first_in_batch(*columns: pa.Array) -> pa.Array:
+        rows = pa.table([*columns, np.arange(len(columns[0]))], [*key, "_row"])
+        firsts = rows.group_by(key, use_threads=False).aggregate([("_row", "min")])
+        is_first = np.zeros(len(rows), bool)
+        is_first[firsts["_row_min"].to_numpy()] = True
+        return pa.array(is_first)
+
+    return stream.where(F.arrow_udf(first_in_batch, "boolean").asNondeterministic()(*key))

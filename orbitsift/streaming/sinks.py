@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orbitsift.session import runs_in_one_process, small_frame
+from orbitsift.session import runs_in_one_process
 from orbitsift.sources.folder_table import FolderTable
 from orbitsift.sources.folders import Folder
 
@@ -101,16 +102,23 @@ def start(
 def to_console(
     stream: DataFrame, checkpoint: str, mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
-    """Print a stream, for watching a quiet topic. Spark gathers each batch in one place for it."""
-    writer = stream.writeStream.format("console").outputMode(mode)
-    writer = writer.options(truncate=False, numRows=2**31 - 2)
-    return start(stream.sparkSession, writer, checkpoint, every)
+    """Print every row of a stream as a line of JSON, fetching one partition of a batch at a time."""
 
+    def show(batch: DataFrame, _: int) -> None:
+        lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        for (line,) in lines.toLocalIterator():
+            print(line, flush=True)
 
-def append_to(stream: DataFrame, target: str, every: str | None = None) -> StreamRun:
-    """Append each row exactly once to a Parquet folder."""
+    return each_batch(stream, mode, show, checkpoint, every)
+
+
+def append_to(
+    stream: DataFrame, target: str, every: str | None = None, split_by: Sequence[str] = ()
+) -> StreamRun:
+    """Append each row exactly once to a Parquet folder, in subfolders by ``split_by``."""
     spark = stream.sparkSession
-    query = start(spark, stream.writeStream.format("parquet").option("path", target), target, every)
+    writer = stream.writeStream.format("parquet").partitionBy(*split_by).option("path", target)
+    query = start(spark, writer, target, every)
     return StreamRun(query, lambda: spark.read.schema(stream.schema).parquet(target))
 
 
@@ -148,36 +156,6 @@ def upsert_into(
     return StreamRun(query, table.read)
 
 
-def route_to(
-    stream: DataFrame,
-    routes: Mapping[str, Callable[[DataFrame], DataFrame]],
-    target: str,
-    every: str | None = None,
-) -> StreamRun:
-    """Append a transform of each micro-batch to each named ``FolderTable`` inside ``target``.
-
-    The run reads the first of the tables.
-    """
-    spark = stream.sparkSession
-    nothing = small_frame(spark, [], stream.schema)
-    tables = {
-        name: FolderTable(spark, f"{target}/{name}", route(nothing).schema)
-        for name, route in routes.items()
-    }
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            evaluate(batch)
-            for name, route in routes.items():
-                tables[name].append(route(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    query = each_batch(stream, "append", write, target, every)
-    return StreamRun(query, next(iter(tables.values())).read)
-
-
 def refresh_from(
     stream: DataFrame,
     key: Sequence[str],

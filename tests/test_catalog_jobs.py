@@ -1,8 +1,11 @@
 """Loading, refreshing, reporting and exporting the catalog."""
 
+import logging
+import os
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from orbitsift.jobs import catalog as jobs
@@ -14,7 +17,7 @@ from orbitsift.sources.catalog_files import Download, csv_scan, read_catalog, re
 from orbitsift.sources.folder_table import FolderTable
 from orbitsift.sources.stores import Database, FolderStore, TableExistsError
 from tests import awkward
-from tests.support import assert_same, bodies, frame, rows_of, run_sql
+from tests.support import HEADER, assert_same, bodies, csv_line, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -35,9 +38,9 @@ def download_of(spark, *files):
 def test_loading_again_adds_only_new_lines(spark, target, awkward_dir):
     jobs.load_catalog(download_of(spark, "day14.csv"), target)
     loaded = jobs.load_catalog(download_of(spark, "day14.csv", "day7.csv"), target)
-    loaded = loaded.drop("line_id", "line_no", "downloaded_at")
+    loaded = loaded.drop("line_id", "line_no", "line_hash", "downloaded_at")
     assert_same(loaded, run_sql(awkward_dir, downloads_sql.CATALOG_LOAD_JOB))
-    rejects = FolderTable(spark, f"{target}/rejects").read().drop("downloaded_at")
+    rejects = FolderTable(spark, f"{target}/rejects").read().drop("line_hash", "downloaded_at")
     assert_same(rejects, run_sql(awkward_dir, downloads_sql.CATALOG_LINE_REJECTS))
 
 
@@ -49,6 +52,47 @@ def test_a_late_or_repeated_download_does_not_undo_a_newer_one(spark, target, aw
     assert_same(merged.drop(*downloads.RECENCY), expected)
 
 
+def test_a_late_download_takes_its_place_in_the_history(spark, target, awkward_dir):
+    stored = tables.small_bodies(spark, awkward_dir)
+    for files in [["day14.csv"], ["day14.csv", "day7.csv"]]:
+        history = jobs.extend_history(stored, download_of(spark, *files), target)
+    assert_same(history, run_sql(awkward_dir, downloads_sql.CATALOG_HISTORY_JOB))
+
+
+def test_a_stored_catalog_with_a_repeated_id_is_refused(spark, target):
+    stored = bodies(spark, [{"id": "a", "h": 1.0}, {"id": "a", "h": 2.0}])
+    with pytest.raises(Exception, match="repeats the id a"):
+        jobs.refresh_catalog(stored, download_of(spark, "day7.csv"), target)
+
+
+def test_a_narrow_download_cannot_erase_stored_values(spark, tmp_path, target):
+    (tmp_path / "narrow.csv").write_text("id,H\na,1\n")
+    with pytest.raises(ValueError, match="would erase"):
+        jobs.refresh_catalog(bodies(spark, [{}]), read_download(spark, f"{tmp_path}/*.csv"), target)
+
+
+def test_a_narrower_or_touched_file_hides_and_repeats_nothing(spark, tmp_path, target):
+    wide, narrow = tmp_path / "wide.csv", tmp_path / "narrow.csv"
+    wide.write_text(f"{HEADER},spin\n{csv_line(id='a', diameter=2)},7\n")
+    narrow.write_text("id,H\nb,3\n")
+    for file in (wide, narrow, wide):
+        jobs.load_catalog(read_download(spark, str(file)), target)
+        os.utime(file, (1e9, 1e9))
+    loaded = read_catalog(spark, f"{target}/catalog")
+    assert len(loaded.columns) == 19
+    assert rows_of(loaded, "id", "h", "diameter", "spin") == [("a", None, 2, 7), ("b", 3, None, None)]
+
+
+def test_extra_columns_reach_the_reports_in_the_type_of_all_their_values(spark, tmp_path, target):
+    extras = ["1,1,1,1,", "-2,3000000000,.5,n/a,"]
+    lines = [f"{csv_line(id=n)},{values}" for n, values in enumerate(extras)]
+    (tmp_path / "wide.csv").write_text("\n".join([f"{HEADER},n,big,real,note,unused", *lines]))
+    jobs.publish_reports(read_catalog(spark, f"{tmp_path}/wide.csv"), FolderStore(spark, target))
+    published = spark.read.parquet(f"{target}/neo").select("n", "big", "real", "note", "unused")
+    assert [kind for _, kind in published.dtypes] == ["int", "bigint", "double", "string", "string"]
+    assert rows_of(published) == [(-2, 3_000_000_000, 0.5, "n/a", None), (1, 1, 1.0, "1", None)]
+
+
 def test_csv_files_are_read_by_their_header(spark, tmp_path):
     # The unclosed quote and the word for a number are made up for the test.
     lines = ['3.4,007,a1," One, ""1"""', '5,8,a2,"cut', "x,9,a3,", "6,,a4,"]
@@ -57,8 +101,8 @@ def test_csv_files_are_read_by_their_header(spark, tmp_path):
     catalog = read_catalog(spark, str(tmp_path))
     assert catalog.columns == ["h", "spk.id", "id", "full_name"]
     assert rows_of(catalog) == [
-        (3.4, "007", "a1", ' One, "1"'),
-        (5.0, "8", "a2", "cut"),
+        (3.4, 7, "a1", ' One, "1"'),
+        (5.0, 8, "a2", "cut"),
         (6.0, None, "a4", None),
     ]
 
@@ -68,16 +112,19 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, settin
     for name in ("one", "two"):
         lines = ["id,epoch_mjd", *[f"{name},{n}" for n in range(2, 300)]]
         (tmp_path / f"{name}.csv").write_text("\n".join(lines))
-    rows = downloads.sound_rows(*read_download(spark, f"{tmp_path}/*.csv")).collect()
+    rows = read_download(spark, f"{tmp_path}/*.csv").sound_rows().collect()
     assert len({row.line_id for row in rows}) == len(rows) == 2 * 298
     assert all(row.line_no == row.epoch_mjd for row in rows)
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("id,H\n")
-    (tmp_path / "two.csv").write_text("H,id\n")
-    with pytest.raises(ValueError, match="different headers"):
-        read_download(spark, str(tmp_path))
+def test_each_file_has_its_own_header_and_a_damaged_one_stops_no_other(spark, tmp_path):
+    # The two damaged headers are made up for the test.
+    for n, text in enumerate(["id,H\na,1", "H,e,id\n2,.5,b\nx,,c", "<html>\nd,4", "id,H,h\ne,5,5"]):
+        (tmp_path / f"{n}.csv").write_text(text)
+    download = read_download(spark, str(tmp_path))
+    assert rows_of(download.catalog(), "id", "h", "e") == [("a", 1.0, None), ("b", 2.0, 0.5)]
+    reasons = download.rejected_lines().groupBy("reason").count()
+    assert rows_of(reasons) == [("bad_header", 4), ("bad_number", 1)]
 
 
 def test_csv_scan_infers_types_and_registers_a_view(spark, tmp_path):
@@ -100,6 +147,31 @@ def test_reports_are_published_whole_and_not_replaced_unasked(spark, store, awkw
     assert store.read("neo").count() == counts["neo"]
 
 
+def test_published_folders_are_plain_parquet_also_after_a_replace(spark, target, awkward_dir, caplog):
+    catalog, store = tables.small_bodies(spark, awkward_dir), FolderStore(spark, target)
+    jobs.publish_reports(catalog.limit(1), store)
+    caplog.set_level(logging.INFO, "orbitsift")
+    jobs.publish_reports(catalog, store, replace=True)
+    for name, report in jobs.REPORTS.items():
+        written = spark.read.parquet(f"{target}/{name}").toArrow()
+        assert_same(written, report(catalog))
+        assert f"Published {written.num_rows} rows as {name}:" in caplog.text
+    assert "avg_perihelion_distance" in caplog.text
+
+
+def test_a_failed_replacement_leaves_the_published_table(spark, store):
+    store.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="lost"):
+        store.write("numbers", spark.range(9).selectExpr("bigint(raise_error('lost')) id"), "replace")
+    assert rows_of(jobs.preview_table(store, "numbers")) == [(0,), (1,), (2,)]
+
+
+def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark, database):
+    assert not database.exists("bodies") and not database.exists("nobody.bodies")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        Database(spark, "jdbc:derby:memory:never_created").exists("bodies")
+
+
 def test_a_store_fails_appends_or_replaces_as_told(spark, store):
     catalog = bodies(spark, [{"h": 1.0}, {"full_name": ""}])
     assert store.write("bodies", catalog) == 2

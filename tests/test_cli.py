@@ -1,5 +1,6 @@
 """The command line, from plain CSV and JSON files to printed and written results."""
 
+import json
 import os
 
 import pytest
@@ -31,11 +32,15 @@ def csv_file(tmp_path):
 
 
 def test_load_then_refresh_and_report(run, csv_file, tmp_path):
+    # The first download names b2 twice, of which only the later line may reach the reports.
+    csv_file.write_text(csv_file.read_text().replace("\n", f"\n{csv_line(id='b2', neo='Y')}\n", 1))
     run("load", csv_file, tmp_path / "loaded")
     (tmp_path / "later.csv").write_text(f"{HEADER}\n{csv_line(id='b1', neo='Y')}\n")
     run("refresh", tmp_path / "loaded/catalog", tmp_path / "later.csv", tmp_path / "fresh")
     assert "27.5" in run("report", tmp_path / "fresh/catalog", tmp_path / "reports")
     assert "b39" in run("show", tmp_path / "reports/largest_asteroids")
+    first_two = run("preview", tmp_path / "reports", "largest_asteroids", "--rows", 2)
+    assert "b38" in first_two and "b37" not in first_two
 
 
 def test_landed_downloads_revise_the_class_summary(spark, run, csv_file, tmp_path):
@@ -70,7 +75,8 @@ def test_from_response_files_to_window_means(spark, run, tmp_path):
     topic = tmp_path / "topic"
     run("publish", landed.parent, topic, tmp_path / "producer", "--days", 2)
     run("consume", topic, tmp_path / "archive")
-    run("consume", topic, tmp_path / "printer", "--console")
+    printed = run("consume", topic, tmp_path / "printer", "--console").splitlines()
+    assert len(printed) == 2 and all("Aster" in json.loads(line)["payload"] for line in printed)
     run("monitor", topic, tmp_path / "means", "--min-metres", 20, "--window", "1 hour")
     assert spark.read.parquet(f"{tmp_path}/archive").count() == 2
     assert rows_of(FolderTable(spark, f"{tmp_path}/means").read()) == [(at(0), at(60), 2, 760.0)]

@@ -4,12 +4,18 @@ import csv
 import json
 import random
 import re
+from itertools import product
+
+import pytest
 
 from orbitsift.operators.downloads import rejected_lines, sound_rows
-from orbitsift.operators.feed import audit_responses
+from orbitsift.operators.feed import audit_responses, flatten_feed
 from orbitsift.operators.messages import validate_messages
 from orbitsift.schemas import CATALOG, CATALOG_LINES, FEED_DOCUMENTS, MESSAGE_LOG
+from orbitsift.sources.feed_files import feed_scan
+from orbitsift.streaming.sinks import append_to
 from tests.support import (
+    approach,
     csv_line,
     download,
     fetch,
@@ -32,6 +38,12 @@ def damaged(text, alphabet, count=3000):
     return copies
 
 
+def with_endings(text):
+    """The text followed by anything of up to three parts that might close or reopen an envelope."""
+    parts = ["", "]", "}", "]}", ",", ",{}", '],"x":[', '],"items":[', '],"ended":true}', " junk"]
+    return sorted({text + "".join(ending) for ending in product([*parts, text, '"'], repeat=3)})
+
+
 def json_object(text):
     try:
         value = json.loads(text)
@@ -42,6 +54,7 @@ def json_object(text):
 
 def test_only_whole_json_objects_are_messages(spark):
     texts = damaged(payload("Böö", extra=[{"a": None}]), "{}[]\",:\\' \t0x")
+    texts += with_endings(payload())
     log = frame(spark, [message(n, text) for n, text in enumerate(texts)], MESSAGE_LOG)
     for n, reason, name in rows_of(validate_messages(log), "message_id", "reason", "asteroid_name"):
         parsed = json_object(texts[n])
@@ -51,6 +64,7 @@ def test_only_whole_json_objects_are_messages(spark):
 
 def test_only_whole_json_objects_are_responses(spark):
     texts = damaged(response({"2024-01-06": [listed(), {}]}, links={"a": [1]}), '{}[]",:\\ x')
+    texts += with_endings(response({"2024-01-06": [listed()]}))
     documents = frame(spark, [fetch(n, text) for n, text in enumerate(texts)], FEED_DOCUMENTS)
     for n, status in rows_of(audit_responses(documents), "fetch_id", "status"):
         parsed = json_object(texts[n])
@@ -58,6 +72,30 @@ def test_only_whole_json_objects_are_responses(spark):
         assert status == ("not_json" if parsed is None else "usable" if usable else "no_feed")
 
 
+def test_bare_numbers_are_copied_as_they_were_written(spark):
+    spellings = ["12345678.5", "5.0", "-1E+2", "0.10"]
+    objects = [listed(close_approach_data=[approach(km=f"<{n}>", speed=f"<{n}>")]) for n in spellings]
+    # The second response has a misshapen member, so that the other parser reads it.
+    texts = [response({"2024-01-06": objects, **other}) for other in ({}, {"2024-01-07": 1})]
+    fetches = [fetch(n, re.sub('"<|>"', "", text)) for n, text in enumerate(texts)]
+    listings = flatten_feed(frame(spark, fetches, FEED_DOCUMENTS))
+    copied = rows_of(listings, "velocity_km_h", "distance_to_earth_km")
+    assert copied == sorted([(n, n) for n in spellings] * 2)
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+def test_each_line_of_a_response_file_is_a_fetch_of_its_own(spark, tmp_path, target, streaming):
+    text = response({"2024-01-06": [listed()]})
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/feed-2024-01-06.jsonl").write_bytes(f"{text}\r\n{text}\n\ncut\n".encode())
+    documents = feed_scan(spark, f"{tmp_path}/feed", streaming, one_per_line=True)
+    if streaming:
+        documents = append_to(documents, target).result()
+    audit = rows_of(audit_responses(documents), "status", "request_date")
+    assert [status for status, _ in audit] == ["not_json", "not_json", "usable", "usable"]
+    assert {day.isoformat() for _, day in audit} == {"2024-01-06"}
+
+
 def typed_fields(text):
     """A line's values, or None if it is not sound."""
     readers = {

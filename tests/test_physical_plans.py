@@ -1,11 +1,12 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+import uuid
 
 import pytest
 
 from orbitsift.plans import catalog, downloads, feed, messages
-from tests.support import executed_plan
+from tests.support import executed_plan, message, payload, write_data_dir
 
 
 @pytest.fixture
@@ -21,6 +22,16 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<diameter:double,q:double,class:string>" in plan
 
 
+def test_the_size_of_a_table_does_not_change_the_logical_plan(spark, tmp_path):
+    plans = set()
+    for rows in (3, 40_000):
+        log = [message(n, payload(uuid.uuid4().hex)) for n in range(rows)]
+        folder = write_data_dir(tmp_path / str(rows), approach_messages=log)
+        plan = messages.decode_messages(spark, folder)._jdf.queryExecution().optimizedPlan()
+        plans.add(re.sub(r"#\d+", "", plan.toString()))
+    assert len(plans) == 1 and "Repartition" not in plans.pop()
+
+
 def test_the_delivery_audit_reads_no_payload_and_sorts_nothing(plan_of):
     plan = plan_of(messages.topic_delivery_audit)
     assert "payload" not in plan and "Window" not in plan

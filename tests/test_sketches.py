@@ -1,12 +1,33 @@
 """Approximate results stay within their stated error of the exact ones."""
 
 import datetime
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import pytest
+
 from orbitsift.operators.profiling import MAIN_MEASUREMENTS
 from orbitsift.plans import catalog, messages, messages_sql, streams
-from tests.support import records_of, rows_of, run_sql
+from tests.support import message, payload, records_of, rows_of, run_sql, write_data_dir
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Groups with many times more distinct values than a sketch can hold."""
+    rng = random.Random(5)
+    catalog = [{"id": str(n), "class": "MBA", "h": rng.lognormvariate(2, 1)} for n in range(200_000)]
+    log = [
+        message(n, payload(f"n{n}", rng.expovariate(0.001), f"2024-Jan-{5 + 3 * (n % 2):02} 13:07"))
+        for n in range(100_000)
+    ]
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_data_dir(folder, small_bodies=catalog, approach_messages=log)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir", "crowded_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def decoded(data_dir):

@@ -4,7 +4,10 @@ import datetime
 import json
 import logging
 import random
+import re
+import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,12 +21,14 @@ from orbitsift.session import small_frame
 from orbitsift.sources import tables, topics
 from orbitsift.sources.folder_table import FolderTable
 from orbitsift.streaming import consumers, downloads, producer
+from orbitsift.streaming.migration import migrate_legacy
 from orbitsift.streaming.monitor import Monitor
 from tests.support import (
     TABLES,
     assert_same,
     at,
     bodies,
+    frame,
     land,
     message,
     payload,
@@ -47,10 +52,18 @@ class Inbox:
 
 def forget_last_commit(target):
     """Leave a checkpoint as if the job had died after writing a batch but before recording it."""
-    commits = Path(target, "_checkpoint", "commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    for commits in Path(target).glob("**/_checkpoint/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
+def batches_with_rows(run):
+    return sum(progress.numInputRows > 0 for progress in run.query.recentProgress)
+
+
+def last_plan(run):
+    return run.query._jsq.explainInternal(False)
 
 
 def run_in_pieces(inbox, records, start, target):
@@ -93,14 +106,95 @@ def test_resuming_neither_loses_nor_repeats(in_pieces, sample_dir, name):
     assert_same(in_pieces(*RESUMABLE[name]), run_sql(sample_dir, getattr(streams_sql, name)))
 
 
-@pytest.mark.parametrize("few_names", [10, approaches.FEW_NAMES])
-def test_alerts_resume(spark, in_pieces, sample_dir, monkeypatch, few_names):
-    monkeypatch.setattr(approaches, "FEW_NAMES", few_names)
-    catalog = tables.small_bodies(spark, sample_dir)
-    alerts = in_pieces(
-        "approach_messages", lambda log, to: consumers.raise_alerts(log, catalog, to)
-    )
+def test_alerts_resume_and_reduce_the_catalog_once_per_run(
+    spark, in_pieces, tmp_path, sample_dir, monkeypatch
+):
+    catalog, topic = tables.small_bodies(spark, sample_dir), f"{tmp_path}/inbox"
+    reduce_catalog = Mock(wraps=approaches.bodies_by_name)
+    monkeypatch.setattr(approaches, "bodies_by_name", reduce_catalog)
+    runs = []
+
+    def start(_, folder):
+        runs.append(consumers.raise_alerts(topics.FolderTopic(spark, topic), catalog, folder))
+        return runs[-1]
+
+    alerts = in_pieces("approach_messages", start)
     assert_same(alerts, run_sql(sample_dir, streams_sql.STREAM_HAZARD_ALERTS))
+    assert reduce_catalog.call_count == len(runs) < sum(len(r.query.recentProgress) for r in runs)
+    assert "small_bodies" not in last_plan(runs[-1])
+
+
+def test_each_legacy_message_is_republished_or_quarantined_once(spark, in_pieces, target, sample_dir):
+    def start(log, folder):
+        migration = migrate_legacy(log, topics.FolderTopic(spark, f"{folder}/topic"), folder)
+        migration.quarantined.result()
+        return migration.republished
+
+    republished = in_pieces("legacy_messages", start)
+    quarantined = spark.read.parquet(f"{target}/quarantine")
+    ids = rows_of(republished, F.col("message_id").cast("bigint"))
+    expected = run_sql(sample_dir, streams_sql.LEGACY_MIGRATION_JOB)["message_id"].to_pylist()
+    assert [n for (n,) in ids] == sorted(expected)
+    sent = {row["message_id"]: row["payload"] for row in records_of(sample_dir, "legacy_messages")}
+    others = sorted(sent.keys() - set(expected))
+    assert rows_of(quarantined, "message_id", "payload") == [(n, sent[n]) for n in others] != []
+    texts = [text for (text,) in rows_of(republished, "payload")]
+    assert all(text.isascii() and list(json.loads(text)) == MESSAGE.names for text in texts)
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, target, sample_dir, settings):
+    settings({tables.BATCH_BYTES_SETTING: "150000"})
+    inbox, records = Inbox(spark, tmp_path), records_of(sample_dir, "approach_messages")
+    for part in range(8):
+        inbox.land(records[part::8])
+    run = Monitor().start(inbox.stream, target)
+    assert_same(run.result(), run_sql(sample_dir, streams_sql.LARGE_APPROACH_MONITOR_JOB))
+    assert 2 < batches_with_rows(run) < 8
+
+
+def test_a_stored_log_is_replayed_in_arrival_order(spark, target, settings):
+    settings({tables.BATCH_BYTES_SETTING: "1", "spark.sql.adaptive.enabled": "false"})
+    minutes = random.Random(2).sample(range(120), 120)
+    log = frame(spark, [message(minute, payload(), minute) for minute in minutes], MESSAGE_LOG)
+    run = Monitor(clock="sent", lateness="10 minutes").start(log, target)
+    closed = rows_of(run.result(), "window_start", "messages")
+    assert closed == [(at(start), 5) for start in range(0, 105, 5)]
+    assert batches_with_rows(run) == 3
+
+
+def test_the_consumer_clock_fills_one_window_after_another(spark, tmp_path, target):
+    inbox, monitor = Inbox(spark, tmp_path), Monitor(clock="consumer", window="1 second")
+    for arrivals in [{1: 1000, 2: 2000}, {2: 2000, 3: 7000}]:
+        inbox.land([message(n, payload(metres=metres)) for n, metres in arrivals.items()])
+        windows = rows_of(monitor.start(inbox.stream, target).result())
+        time.sleep(1)
+    assert [window[2:] for window in windows] == [(2, 1500.0), (1, 7000.0)]
+
+
+def test_lateness_frees_ids_under_the_consumer_clock(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path)
+    monitor = Monitor(clock="consumer", window="100 milliseconds", lateness="100 milliseconds")
+    for ids in [(1, 2), (3,)]:
+        inbox.land([message(n, payload()) for n in ids])
+        closed = rows_of(monitor.start(inbox.stream, target).result(), "messages")
+        time.sleep(0.5)
+    assert closed == [(2,)]
+    ids = spark.read.format("statestore").option("operatorId", 1).load(f"{target}/_checkpoint")
+    assert rows_of(ids, "key.message_id") == [(3,)]
+
+
+def test_the_producer_keeps_responses_out_of_shuffles_and_python(spark, target, awkward_dir):
+    documents = tables.feed_documents(spark, awkward_dir, streaming=True)
+    run = producer.publish_feed(documents, topics.FolderTopic(spark, f"{target}/topic"), target)
+    run.result()
+    step = run.query._jsq.streamingQuery().lastExecution().executedPlan()
+    columns = {}
+    while step.children().nonEmpty():
+        columns[step.nodeName()] = list(step.schema().fieldNames())
+        step = step.children().head()
+    assert columns["Exchange"] == ["fetch_id", "fetched_at", "usable", "upcoming"]
+    assert "response" not in columns["ArrowEvalPython"]
+    assert re.search(r"ArrowEvalPython \[first_in_batch\(fetch_id#\w+\)", last_plan(run))
 
 
 def test_class_summary_resumes(spark, in_pieces, sample_dir):
@@ -124,9 +218,9 @@ def test_producer_and_monitor_resume_together(spark, in_pieces, sample_dir):
 def assert_each_approach_once(announced, data_dir):
     decoded = run_sql(data_dir, messages_sql.DECODE_MESSAGES).select(announced.columns).to_pylist()
     sent = {
-        (name, time.replace(tzinfo=datetime.UTC), *rest)
-        for name, time, *rest in (row.values() for row in decoded)
-        if name is not None and time is not None
+        (name, instant.replace(tzinfo=datetime.UTC), *rest)
+        for name, instant, *rest in (row.values() for row in decoded)
+        if name is not None and instant is not None
     }
     rows = rows_of(announced)
     assert set(rows) <= sent
@@ -164,7 +258,7 @@ def test_scoring_with_nothing_to_learn_from(spark, empty_dir):
 def test_every_message_is_clean_or_quarantined(spark, target, awkward_dir):
     log = tables.approach_messages(spark, awkward_dir, streaming=True)
     quarantined = consumers.quarantine_messages(log, target).result()
-    clean = FolderTable(spark, f"{target}/clean").read()
+    clean = spark.read.parquet(f"{target}/outcome=clean").drop("reason", "payload")
     decoded = run_sql(awkward_dir, messages_sql.DECODE_MESSAGES)
     assert_same(clean, decoded.drop_null())
     assert clean.count() + quarantined.count() == decoded.num_rows
