@@ -10,7 +10,7 @@ from orbitsift.functions.categories import hazard_rule
 from orbitsift.jobs import studies
 from orbitsift.ml import classifiers, clustering, datasets, evaluation, inference
 from orbitsift.ml.datasets import VISIBILITY_FEATURES, VISIBILITY_LABEL
-from orbitsift.operators import families, profiling
+from orbitsift.operators import families, neighbours, profiling
 from orbitsift.sources.tables import small_bodies
 
 
@@ -168,3 +168,8 @@ def kmeans_from_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def orbit_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of bodies with nearly equal orbits."""
     return families.orbit_families(small_bodies(spark, data_dir))
+
+
+def nearest_orbits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar orbits of each near-Earth object: possible fragments or doubles."""
+    return neighbours.nearest_orbits(small_bodies(spark, data_dir))

@@ -1,9 +1,13 @@
 """The Spark session, its shared scratch space, and running several Spark jobs side by side."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orbitsift.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_ARCHIVE = "orbitsift-tasks.zip"
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -67,6 +76,21 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that it need not be installed on them."""
+    package = Path(__file__).parent
+    with _shipping:
+        sent = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
+        if sent or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = Folder(spark, scratch_path(spark, "code"))
+        spark.sparkContext.addPyFile(folder.write(_ARCHIVE, content.getvalue()))
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
