@@ -3,8 +3,12 @@
 Each of the ``STAGES`` takes ``(spark, docs, data_dir)`` and works on all that the one before it
 kept. All but the last return the columns that they were given, whatever those are named. Rows
 with null or repeated ids pass through like any others, and an empty table stays empty.
+
+Run it as ``python corpus_pipeline.py CORPUS_FOLDER TARGET``, or the same by ``spark-submit``.
 """
 
+import argparse
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,9 @@ from orbitsift.llm.packing import pack_sequences, placed_pieces
 from orbitsift.llm.quality_classifier import fit_quality_model, score_quality
 from orbitsift.llm.substring_dedup import remove_repeated_passages
 from orbitsift.llm.tokenizing import tokenizer_path
+from orbitsift.session import build_session
+
+log = logging.getLogger(__name__)
 
 MIN_LANGUAGE_SCORE = 0.9
 
@@ -25,18 +32,26 @@ MIN_LANGUAGE_SCORE = 0.9
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, including null and empty texts.
 
-    It learns from the folder's labels. If none of them applies, no text reaches the threshold.
+    It learns from the folder's labels. If none of them applies, every other text stays.
     """
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    if not model.has_learned:
+        log.warning("No document has a quality label, so only empty texts are dropped.")
+        return docs.where(F.col("text") != "")
     return _unwrapped(score_quality(_wrapped(docs), model).where("predicted = 1"))
 
 
 def keep_identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that are in none of the corpus's languages for sure.
 
-    The languages are learned from ``lang``, where it is given, but only the text decides.
+    The languages are learned from ``lang``, where it is given, but only the text decides. If it is
+    given nowhere, every text with a letter stays.
     """
-    identified = identify_language(_wrapped(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        log.warning("No document has a language, so only texts without a letter are dropped.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(_wrapped(docs), model)
     is_sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unwrapped(identified.where(is_sure))
 
@@ -87,3 +102,16 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(wrapped: DataFrame) -> DataFrame:
     return wrapped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenise and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with the Parquet tables documents and labels")
+    parser.add_argument("target", help="the new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.corpus).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
