@@ -52,6 +52,11 @@ class ByteCnn:
     output: np.ndarray
     output_bias: np.ndarray
 
+    @property
+    def has_learned(self) -> bool:
+        """Whether it has seen any example."""
+        return bool(self.output.any())
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text; 0 for a null or empty one."""
         chunks, bounds = chunks_of(texts)

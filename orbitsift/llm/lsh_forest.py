@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitsift.llm import arrays, tasks
+from orbitsift.llm import arrays
 from orbitsift.operators.ordering import top_per_group
+from orbitsift.session import ship_library
 
 HASH_BITS = 32
 QUERIES_AT_ONCE = 64
@@ -70,7 +71,7 @@ def nearest_neighbours(
             found += HashForest(*_as_matrix(shard), trees, seed).search(*_as_matrix(block), k, recall)
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
 
-    tasks.ship_library(vectors.sparkSession)
+    ship_library(vectors.sparkSession)
     found = (
         dealt(vectors, one_of(shards), each_of(blocks))
         .cogroup(dealt(queries, each_of(shards), one_of(blocks)))

@@ -1,47 +1,24 @@
 """Running NumPy and Arrow code in Spark tasks, on slices of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orbitsift.llm.identity import private_name
-from orbitsift.session import scratch_path
-from orbitsift.sources.folders import Folder
+from orbitsift.session import ship_library
 
 SLICE_BYTES = 2**20
 SLICE_ROWS = 2_048
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-_ARCHIVE = "orbitsift-tasks.zip"
-_shipping = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
-    package = Path(__file__).parents[1]
-    with _shipping:
-        sent = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
-        if sent or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "code"))
-        spark.sparkContext.addPyFile(folder.write(_ARCHIVE, content.getvalue()))
-
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about ``SLICE_BYTES`` of text. A text is never cut."""

@@ -77,7 +77,7 @@ def without_repeats(texts, window):
 
 def bag_of(text):
     words = words_in(text)
-    return Counter(grams(words, 5) or [tuple(words) or text or ""])
+    return Counter(map(" ".join, grams(words, 5) or [words or [text or ""]]))
 
 
 def similarity(one, other):

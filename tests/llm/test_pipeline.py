@@ -70,6 +70,13 @@ def test_language_identification_drops_only_what_is_in_no_language(spark, stages
     assert rows_of(corpus_pipeline.keep_identified_language(spark, docs, "unused")) == rows[:3]
 
 
+def test_filters_with_nothing_to_learn_from_keep_the_corpus(spark, sample_dir):
+    rows = [(None, text, None) for text in ("42", "words", "", None)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, lang string")
+    assert rows_of(corpus_pipeline.keep_good_quality(spark, docs, sample_dir)) == rows[:2]
+    assert rows_of(corpus_pipeline.keep_identified_language(spark, docs, sample_dir)) == rows[1:2]
+
+
 def test_one_document_of_each_class_stays(stages):
     given = by_id(stages[2])
     heads = sorted(set(classes_of([row["text"] for row in given])))
