@@ -25,7 +25,7 @@ class Formula(NamedTuple):
             raise ValueError(f"{text!r} is not of the form 'label ~ feature + feature'.")
         known = {name.lower(): name for name in columns}
         if unknown := [term for term in re.findall(_NAME, text) if term.lower() not in known]:
-            raise ValueError(f"{text!r} names unknown columns {unknown}; there are {list(columns)}.")
+            raise ValueError(f"{text!r} names unknown columns {unknown}; known are {list(known)}.")
         features = [known[term.lower()] for term in re.findall(_NAME, match[2])]
         return cls(match[1] and known[match[1].lower()], tuple(dict.fromkeys(features)))
 

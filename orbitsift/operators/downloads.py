@@ -78,7 +78,7 @@ def aligned(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
     def widened(rows: DataFrame) -> DataFrame:
         values = {name: column_named(name) for name in rows.columns}
         return rows.select(
-            *[values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()]
+            *[values.get(n, F.lit(None)).try_cast(kind).alias(n) for n, kind in types.items()]
         )
 
     return widened(one), widened(other)

@@ -92,6 +92,7 @@ def read_legacy(log: DataFrame) -> DataFrame:
         F.try_element_at(fields, F.lit(place)) for place in range(-5, 0)
     )
     name = F.array_join(F.slice(fields, 1, F.greatest(F.array_size(fields) - 5, F.lit(0))), ",")
+    truth = F.when(flag.isin("True", "False"), flag == "True")
 
     def either(member: str, field: Column) -> Column:
         return F.when(stray.isNotNull(), stray[member]).otherwise(field)
@@ -106,7 +107,7 @@ def read_legacy(log: DataFrame) -> DataFrame:
         text("approach_ts", time),
         text("velocity_km_h", velocity),
         text("distance_to_earth_km", distance),
-        json_boolean(either(FLAG, F.when(flag.isin("True", "False"), flag == "True").cast("variant"))),
+        json_boolean(either(FLAG, truth.cast("variant"))),
     )
     readable = stray.isNotNull() | (F.array_size(fields) >= len(members)).eqNullSafe(True)
     return (

@@ -99,7 +99,7 @@ class KdTree:
             self.order, nodes = self.order[within], slice(2**level, 2 ** (level + 1))
             self._axis[nodes], self._cut[nodes] = axis, values[within[halves[1::2]]]
 
-    def boxes(self, centres: np.ndarray, radii: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    def boxes(self, centres: np.ndarray, radii: np.ndarray | float) -> tuple[np.ndarray, ...]:
         """Pairs of a centre's number and a box that its ball reaches. NaN reaches only its own."""
         # The margin covers what the rotation loses by rounding.
         radii = radii + 1e-12 * (radii + np.abs(centres).sum(axis=1))

@@ -180,7 +180,8 @@ _PREVIEWS = {
 
 _CELLS = " UNION ALL ".join(
     f"""FROM (UNPIVOT (
-      SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS preview_no,
+      SELECT '{name}' AS report,
+        CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS preview_no,
         count(*) OVER () AS report_rows, [typeof(COLUMNS(*)), CAST(COLUMNS(*) AS VARCHAR)]
       FROM ({rows}) QUALIFY preview_no <= 20
     ) ON COLUMNS(* EXCLUDE (report, preview_no, report_rows)) INTO NAME column_name VALUE cell)"""

@@ -67,7 +67,8 @@ FROM versions WINDOW w AS (PARTITION BY id ORDER BY downloaded_at NULLS FIRST)
 DOWNLOAD_DRIFT = f"""
 WITH {LINES},
 measured AS (
-  SELECT CAST(downloaded_at AS DATE) AS download_date, true AS new, h, diameter, albedo, e FROM sound
+  SELECT CAST(downloaded_at AS DATE) AS download_date, true AS new, h, diameter, albedo, e
+  FROM sound
   UNION ALL
   SELECT unnest((SELECT list(DISTINCT CAST(downloaded_at AS DATE)) FROM sound)), false,
     h, diameter, albedo, e

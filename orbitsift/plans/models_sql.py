@@ -166,7 +166,9 @@ pairs AS (
     sqrt(pow(p.a - q.a, 2) + pow(p.e - q.e, 2) + pow(p.s - q.s, 2)) AS distance
   FROM points p JOIN points q ON p.id <> q.id WHERE p.neo = 'Y'
 ),
-nearest AS (SELECT id, min({distance: distance, id: neighbour_id}, 5) AS near FROM pairs GROUP BY id)
+nearest AS (
+  SELECT id, min({distance: distance, id: neighbour_id}, 5) AS near FROM pairs GROUP BY id
+)
 SELECT id, CAST(generate_subscripts(near, 1) AS INTEGER) AS neighbour_rank,
   unnest(near).id AS neighbour_id, unnest(near).distance AS distance
 FROM nearest

@@ -97,7 +97,8 @@ def legacy_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     migration = migrate_legacy(log, FolderTopic(spark, f"{folder}/topic"), folder)
     follow(migration.quarantined.query)
     original_id = F.col("message_id").cast("bigint").alias("message_id")
-    return decode_messages(migration.republished.result().select(original_id, "arrival_ts", "payload"))
+    republished = migration.republished.result()
+    return decode_messages(republished.select(original_id, "arrival_ts", "payload"))
 
 
 def stream_distinct_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

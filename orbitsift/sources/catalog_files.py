@@ -37,7 +37,8 @@ class Download(NamedTuple):
         """The other lines with their reason, which is ``bad_header`` under an unreadable header."""
         rejects = [downloads.rejected_lines(*part) for part in self._parts()]
         if self.layouts is not None:
-            headless = downloads.with_line_hash(self.lines).where(~F.col("header").isin(*self.layouts))
+            unreadable = ~F.col("header").isin(*self.layouts)
+            headless = downloads.with_line_hash(self.lines.where(unreadable))
             rejects.append(headless.drop("header").withColumn("reason", F.lit("bad_header")))
         return _union(rejects)
 
@@ -126,7 +127,7 @@ def _layouts(splits: DataFrame) -> dict[str, StructType]:
     plausible = splits.select("header").where(F.col("header").rlike(r'(^|,)[ "]*id[ "]*(,|$)'))
     headers = sorted(header for (header,) in plausible.distinct().take(MAX_HEADERS + 1))
     if len(headers) > MAX_HEADERS:
-        raise ValueError(f"The files have over {MAX_HEADERS} different headers; read fewer at once.")
+        raise ValueError(f"The files have over {MAX_HEADERS} headers; read fewer at once.")
     known, layouts = {field.name: field for field in CATALOG}, {}
     for header in headers:
         names = [name.strip() for name in next(csv.reader([header]))]

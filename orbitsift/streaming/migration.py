@@ -17,7 +17,9 @@ class Migration(NamedTuple):
     quarantined: StreamRun
 
 
-def migrate_legacy(log: DataFrame, topic: Topic, target: str, every: str | None = None) -> Migration:
+def migrate_legacy(
+    log: DataFrame, topic: Topic, target: str, every: str | None = None
+) -> Migration:
     """Republish each message once, or else append it with its payload to ``target/quarantine``.
 
     A message keeps its id, and is stamped with its original arrival. Its payload alone decides

@@ -61,7 +61,8 @@ class Monitor:
         watermark = (time, self.lateness) if self.lateness else None
         # A message that a producer retries arrives and is read later, but keeps its other times.
         keeps_time = watermark and self.clock in ("sent", "approach")
-        counted = first_seen(timed, ["message_id", time] if keeps_time else ["message_id"], watermark)
+        key = ["message_id", time] if keeps_time else ["message_id"]
+        counted = first_seen(timed, key, watermark)
         return mean_diameter(counted, time, self.window, self.slide)
 
     def start(self, log: DataFrame, target: str, every: str | None = None) -> StreamRun:

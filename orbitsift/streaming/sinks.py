@@ -102,7 +102,7 @@ def start(
 def to_console(
     stream: DataFrame, checkpoint: str, mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
-    """Print every row of a stream as a line of JSON, fetching one partition of a batch at a time."""
+    """Print every row of a stream as a line of JSON, fetching one partition at a time."""
 
     def show(batch: DataFrame, _: int) -> None:
         lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))

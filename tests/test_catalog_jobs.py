@@ -80,7 +80,8 @@ def test_a_narrower_or_touched_file_hides_and_repeats_nothing(spark, tmp_path, t
         os.utime(file, (1e9, 1e9))
     loaded = read_catalog(spark, f"{target}/catalog")
     assert len(loaded.columns) == 19
-    assert rows_of(loaded, "id", "h", "diameter", "spin") == [("a", None, 2, 7), ("b", 3, None, None)]
+    rows = rows_of(loaded, "id", "h", "diameter", "spin")
+    assert rows == [("a", None, 2, 7), ("b", 3, None, None)]
 
 
 def test_extra_columns_reach_the_reports_in_the_type_of_all_their_values(spark, tmp_path, target):
@@ -147,7 +148,7 @@ def test_reports_are_published_whole_and_not_replaced_unasked(spark, store, awkw
     assert store.read("neo").count() == counts["neo"]
 
 
-def test_published_folders_are_plain_parquet_also_after_a_replace(spark, target, awkward_dir, caplog):
+def test_published_folders_are_plain_parquet_after_a_replace(spark, target, awkward_dir, caplog):
     catalog, store = tables.small_bodies(spark, awkward_dir), FolderStore(spark, target)
     jobs.publish_reports(catalog.limit(1), store)
     caplog.set_level(logging.INFO, "orbitsift")
@@ -161,8 +162,9 @@ def test_published_folders_are_plain_parquet_also_after_a_replace(spark, target,
 
 def test_a_failed_replacement_leaves_the_published_table(spark, store):
     store.write("numbers", spark.range(3))
+    failing = spark.range(9).selectExpr("bigint(raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
-        store.write("numbers", spark.range(9).selectExpr("bigint(raise_error('lost')) id"), "replace")
+        store.write("numbers", failing, "replace")
     assert rows_of(jobs.preview_table(store, "numbers")) == [(0,), (1,), (2,)]
 
 

@@ -74,7 +74,8 @@ def test_only_whole_json_objects_are_responses(spark):
 
 def test_bare_numbers_are_copied_as_they_were_written(spark):
     spellings = ["12345678.5", "5.0", "-1E+2", "0.10"]
-    objects = [listed(close_approach_data=[approach(km=f"<{n}>", speed=f"<{n}>")]) for n in spellings]
+    approaches = [approach(km=f"<{n}>", speed=f"<{n}>") for n in spellings]
+    objects = [listed(close_approach_data=[entry]) for entry in approaches]
     # The second response has a misshapen member, so that the other parser reads it.
     texts = [response({"2024-01-06": objects, **other}) for other in ({}, {"2024-01-07": 1})]
     fetches = [fetch(n, re.sub('"<|>"', "", text)) for n, text in enumerate(texts)]

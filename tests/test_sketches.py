@@ -16,7 +16,7 @@ from tests.support import message, payload, records_of, rows_of, run_sql, write_
 def crowded_dir(tmp_path_factory):
     """Groups with many times more distinct values than a sketch can hold."""
     rng = random.Random(5)
-    catalog = [{"id": str(n), "class": "MBA", "h": rng.lognormvariate(2, 1)} for n in range(200_000)]
+    catalog = [{"id": str(n), "h": rng.lognormvariate(2, 1)} for n in range(200_000)]
     log = [
         message(n, payload(f"n{n}", rng.expovariate(0.001), f"2024-Jan-{5 + 3 * (n % 2):02} 13:07"))
         for n in range(100_000)

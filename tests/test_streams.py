@@ -124,7 +124,7 @@ def test_alerts_resume_and_reduce_the_catalog_once_per_run(
     assert "small_bodies" not in last_plan(runs[-1])
 
 
-def test_each_legacy_message_is_republished_or_quarantined_once(spark, in_pieces, target, sample_dir):
+def test_each_legacy_message_is_republished_or_quarantined(spark, in_pieces, target, sample_dir):
     def start(log, folder):
         migration = migrate_legacy(log, topics.FolderTopic(spark, f"{folder}/topic"), folder)
         migration.quarantined.result()

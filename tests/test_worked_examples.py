@@ -94,7 +94,8 @@ def test_catalog_agreement(run):
 
 def test_delivery_audit(run):
     log = [message(n, None) for n in (62, 63, 63, 64, 67)]
-    log += [message(70, None, 11, sent_ts=at(0)), message(5, None, 10, sent_ts=at(0), partition_no=1)]
+    log.append(message(70, None, 11, sent_ts=at(0)))
+    log.append(message(5, None, 10, sent_ts=at(0), partition_no=1))
     assert run(messages.topic_delivery_audit, approach_messages=log) == [
         (0, 6, 5, 62, 70, 4, 2, 1),
         (1, 1, 1, 5, 5, 0, 0, 0),
