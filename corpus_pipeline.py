@@ -101,7 +101,8 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(wrapped: DataFrame) -> DataFrame:
-    return wrapped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return wrapped.select(row.alias("row")).select("row.*")
 
 
 def main() -> None:
