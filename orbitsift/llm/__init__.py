@@ -1,6 +1,6 @@
 """Preparation of text corpora for language-model training: filter, deduplicate, tokenise, pack.
 
 The operators take a frame of documents with the columns ``doc_id`` (an integer) and ``text``.
-Those that judge documents return every input row with its columns and add their own, which
+Those that assess documents return every input row with its columns and add their own, which
 replace input columns of the same names. Nothing else in the library depends on this package.
 """

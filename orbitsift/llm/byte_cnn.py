@@ -37,7 +37,8 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.where(lengths > 0, 1 + -(-beyond // _PLACES), 0)
     text = arrays.owners(counts)
     offsets = arrays.ranges(0, counts) * beyond[text] // np.maximum(counts - 1, 1)[text]
-    chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[bounds[text] + offsets]
+    from_each_byte = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
+    chunks = from_each_byte[bounds[text] + offsets]
     chunks[np.arange(CHUNK_BYTES) >= lengths[text, None]] = PADDING
     return chunks, arrays.bounds_of(counts)
 

@@ -143,14 +143,20 @@ def _count_features(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterat
         numbers = batch["language"].to_numpy()
         for language in np.unique(numbers):
             for part in tasks.sliced([batch.filter(numbers == language)]):
-                pieces, piece_counts = cut_pieces(part["text"])[0].value_counts().flatten()
-                spellings = _Spellings(pieces)
-                word_counts = np.repeat(piece_counts.to_numpy(), spellings.words_per_piece)
-                for order in range(max_order + 1):
-                    features, word = spellings.features(order, np.arange(len(spellings)))
-                    kind, distinct = pd.factorize(features)
-                    counts = np.bincount(kind, word_counts[word]).astype(np.int64)
-                    yield np.full(len(counts), language), np.full(len(counts), order), distinct, counts
+                for order, (features, counts) in enumerate(_tally(part["text"], max_order)):
+                    labels = np.full(len(counts), language), np.full(len(counts), order)
+                    yield *labels, features, counts
+
+
+def _tally(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 0, the distinct features of some texts and their counts."""
+    pieces, piece_counts = cut_pieces(texts)[0].value_counts().flatten()
+    spellings = _Spellings(pieces)
+    word_counts = np.repeat(piece_counts.to_numpy(), spellings.words_per_piece)
+    for order in range(max_order + 1):
+        features, word = spellings.features(order, np.arange(len(spellings)))
+        kind, distinct = pd.factorize(features)
+        yield distinct, np.bincount(kind, word_counts[word]).astype(np.int64)
 
 
 def _score_pieces(model: LanguageModel, pieces: pa.Array) -> pa.Array:

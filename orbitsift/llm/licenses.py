@@ -80,9 +80,9 @@ class Scanner:
             return np.split(hashes, words.bounds[1:-1])
 
         bags = map(_bigrams, word_hashes([template.text for template in templates]))
-        required = word_hashes([template.required for template in templates])
+        required = [set(must.tolist()) for must in word_hashes([t.required for t in templates])]
         self._templates = sorted(
-            [(t.license, bag, set(must.tolist())) for t, bag, must in zip(templates, bags, required)],
+            zip([template.license for template in templates], bags, required),
             key=lambda template: template[1].total(),
         )
         self._sizes = [bag.total() for _, bag, _ in self._templates]

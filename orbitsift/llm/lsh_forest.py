@@ -68,7 +68,8 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(shard) and len(block):
-            found += HashForest(*_as_matrix(shard), trees, seed).search(*_as_matrix(block), k, recall)
+            forest = HashForest(*_as_matrix(shard), trees, seed)
+            found += forest.search(*_as_matrix(block), k, recall)
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
 
     ship_library(vectors.sparkSession)
@@ -105,7 +106,8 @@ class HashForest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int):
         self._ids, self._vectors, self._trees = ids, vectors, trees
-        self._planes = np.random.default_rng(seed).normal(size=(vectors.shape[1], trees * HASH_BITS))
+        random = np.random.default_rng(seed)
+        self._planes = random.normal(size=(vectors.shape[1], trees * HASH_BITS))
         norms = np.linalg.norm(vectors, axis=1)
         self._norm_range = norms.min(), norms.max()
         strings = self._hash_strings(vectors).T
@@ -120,10 +122,10 @@ class HashForest:
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             some = slice(first, first + QUERIES_AT_ONCE)
             prefixes = self._hash_strings(queries[some])[:, None, :] >> cut_bits
-            begins = self._strings.searchsorted(prefixes << cut_bits)
-            ends = self._strings.searchsorted(prefixes + 1 << cut_bits)
-            for query_id, query, begin, end in zip(ids[some], queries[some], begins, ends):
-                neighbours, distances = self._ascend(query_id, query, begin, end, k, recall)
+            limits = np.stack([prefixes << cut_bits, prefixes + 1 << cut_bits], axis=1)
+            descents = self._strings.searchsorted(limits)
+            for query_id, query, matches in zip(ids[some], queries[some], descents):
+                neighbours, distances = self._ascend(query_id, query, matches, k, recall)
                 found.append((np.full(len(neighbours), query_id), neighbours, distances))
         return found
 
@@ -134,9 +136,10 @@ class HashForest:
         return bits.view(f">u{HASH_BITS // 8}") | np.arange(self._trees) << HASH_BITS
 
     def _ascend(
-        self, own_id: int, query: np.ndarray, begin: np.ndarray, end: np.ndarray, k: int, recall: float
+        self, own_id: int, query: np.ndarray, matches: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """``begin`` and ``end`` give each tree's range of strings that match but for n bits."""
+        """``matches[:, n, tree]`` is the range of strings equal to the query's but for n bits."""
+        begin, end = matches
         ids, distances = np.empty(0, np.int64), np.empty(0)
         unseen = self._ids != own_id
         for cut in range(np.argmax((end > begin).any(axis=1)), HASH_BITS + 1):

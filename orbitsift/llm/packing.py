@@ -22,7 +22,8 @@ TOKENS_PER_BATCH = 2**19
 
 _SEQUENCES = (
     "ids binary, "
-    "pieces array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint, offset: bigint>>"
+    "pieces array<struct<"
+    "doc_id: bigint, piece: int, start: bigint, length: bigint, offset: bigint>>"
 )
 
 

@@ -4,6 +4,8 @@ Everything here is built-in SQL functions, so no row leaves the JVM. Only line h
 across documents.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def apply_quality_rules(
     max_repeat_percent: int = 20,
     max_lost_share: float = 0.5,
 ) -> DataFrame:
-    """Remove boilerplate lines, and judge what is left of each document.
+    """Remove boilerplate lines, and decide whether enough is left of each document.
 
     Lines are compared in lower case, with single spaces and every number as 0. One is boilerplate
     on a ``host`` if more than ``max_documents`` of its documents hold it, and also more than
@@ -79,13 +81,13 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
         "word_chars": F.char_length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": _using(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": _repeated_words(words),
     }
     counts = {measure: value.cast("bigint") for measure, value in measures.items()}
     return with_column_once(docs, name, words_of("text")).withColumns(counts).drop(name)
 
 
-def _using(value: Column, body) -> Column:
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often a lambda inside reads it."""
     return F.transform(F.array(value), body)[0]
 
@@ -112,7 +114,7 @@ def _repeated_words(words: Column) -> Column:
         by_sorting = _using(_using(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(all_)) < F.size(all_), by_sorting).otherwise(0)
 
-    return _using(windows, count)
+    return F.when(F.size(words) > REPEAT_WINDOW, _using(windows, count)).otherwise(0)
 
 
 def _boilerplate(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
@@ -129,9 +131,10 @@ def _boilerplate(pages: DataFrame, max_documents: int, max_share: float) -> Data
     hosts = pages.select("host", "id", "check").distinct().groupBy("host").count()
     limits = hosts.select("host", (max_share * F.col("count")).alias("limit"))
     holders = lines.select("host", "line", "id", "check").distinct().groupBy("host", "line").count()
-    frequent = holders.where(F.col("count") > max_documents).join(checkpoint(limits, "hosts"), "host")
+    repeated = holders.where(F.col("count") > max_documents)
+    frequent = repeated.join(checkpoint(limits, "hosts"), "host").where("count > limit")
     # Written out, the small side has a known size, and else Spark can split a hot line's partition.
-    frequent = checkpoint(frequent.where(F.col("count") > F.col("limit")).select("line"), "frequent")
+    frequent = checkpoint(frequent.select("line"), "frequent")
     return (
         lines.join(frequent, "line")
         .select("id", "check", "number", "words")

@@ -27,7 +27,8 @@ from orbitsift.session import scratch_path
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one holds."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs)
     digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 

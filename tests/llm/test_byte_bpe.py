@@ -1,8 +1,8 @@
 """The backtracking encoder, against the tiktoken library."""
 
-import hashlib
 import random
 import time
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ def test_random_texts_and_glued_tokens(name):
 @pytest.mark.parametrize("seed", range(5))
 def test_a_vocabulary_with_ranks_in_any_order_and_another_pattern(seed):
     rng = random.Random(seed)
-    merged = sorted({"".join(rng.choices("abc", k=rng.randrange(2, 6))).encode() for _ in range(70)})
+    merged = sorted({bytes(rng.choices(b"abc", k=rng.randrange(2, 6))) for _ in range(70)})
     tokens = [bytes([value]) for value in range(256)] + rng.sample(merged, len(merged))
     texts = ["".join(rng.choices("abc", k=rng.randrange(30))) + " ab" for _ in range(500)]
     assert_same_ids({token: rank for rank, token in enumerate(tokens)}, texts, r"\S+|\s")
@@ -77,7 +77,7 @@ def test_one_endless_word_takes_linear_time():
 def test_the_query_matches_the_library(spark, sample_dir):
     encode = library_encoder(read_ranks(tokenizer_path(RANKS)))
     expected = [
-        (doc["doc_id"], len(ids), *[hashlib.sha256(b).hexdigest() for b in (ids, doc["text"].encode())])
+        (doc["doc_id"], len(ids), sha256(ids).hexdigest(), sha256(doc["text"].encode()).hexdigest())
         for doc in sample_table(sample_dir, "documents")
         for ids in [np.array(encode(doc["text"]), "<u4")]
     ]
@@ -87,7 +87,8 @@ def test_the_query_matches_the_library(spark, sample_dir):
 def test_odd_rows_and_a_very_long_text_come_back_whole(spark):
     path, texts = tokenizer_path(RANKS), [*AWKWARD_TEXTS * 2, " ".join(prose(200_000))]
     docs = with_clashing(documents(spark, [(None, text) for text in texts]), "ids", "decoded")
-    rows, encode = records(bpe_decode(bpe_encode(docs, path), path)), library_encoder(read_ranks(path))
+    rows = records(bpe_decode(bpe_encode(docs, path), path))
+    encode = library_encoder(read_ranks(path))
     assert len(rows) == len(texts)
     for row in rows:
         assert ids_in(row["ids"]) == encode(row["text"]) and len(row["ids"]) == 4 * row["n_tokens"]

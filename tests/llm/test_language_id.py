@@ -75,14 +75,16 @@ def test_odd_rows_and_a_very_long_text_that_changes_its_language(spark, model):
     long = "the dog " * 50_000 + "die Katze " * 100_000
     rows = [(None, text) for text in (None, "", " \n", "12 + 3 😀 ́")] + [(1, long)] * 2
     docs = with_clashing(documents(spark, rows), "score", "lang_pred")
-    found = Counter((row["lang_pred"], row["score"]) for row in records(identify_language(docs, model)))
+    identified = records(identify_language(docs, model))
+    found = Counter((row["lang_pred"], row["score"]) for row in identified)
     assert found == {("und", 0.0): 4, ("de", 1.0): 2}
     assert identify_language(documents(spark, []), model).collect() == []
 
 
 def test_nothing_to_learn_from(spark):
     untrained = fit_language_model(documents(spark, [], ", lang string"))
-    assert rows_of(identify_language(documents(spark, [(1, "a")]), untrained)) == [(1, "a", "und", 0)]
+    identified = identify_language(documents(spark, [(1, "a")]), untrained)
+    assert rows_of(identified) == [(1, "a", "und", 0)]
 
 
 def test_the_sample_and_the_model_are_bounded_for_each_language(spark, monkeypatch):

@@ -82,7 +82,7 @@ def test_classes_are_those_of_all_pairs(spark, block_weight):
 def test_exactly_one_row_of_each_class_stays(spark):
     long = prose(200_000)
     rows = [(9, " ".join(long)), (8, " ".join(long[:190_000])), (7, " ".join(long[:90_000]))]
-    rows += [(3, "same"), (3, "same"), (None, "same"), (3, "other"), (None, "no id"), (None, "no id")]
+    rows += [(3, "same"), (None, "no id")] * 2 + [(None, "same"), (3, "other")]
     docs = with_clashing(documents(spark, [*rows, (2, ""), (1, None)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

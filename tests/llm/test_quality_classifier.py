@@ -35,7 +35,7 @@ def test_held_out_documents_are_judged_well_and_never_learned_from(spark, sample
     read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     rows = rows_of(queries.quality_scores(spark, str(tmp_path)))
     truth = {row["doc_id"]: row["quality"] for row in sample_table(sample_dir, "labels")}
-    outcomes = Counter((truth[n], predicted) for n, held, _, predicted in rows if held and n in truth)
+    outcomes = Counter((truth[n], guess) for n, held, _, guess in rows if held and n in truth)
     assert outcomes[1, 1] >= 30 * outcomes[1, 0] and outcomes[0, 0] >= 5 * max(outcomes[0, 1], 1)
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for *_, score, predicted in rows)
 
@@ -69,7 +69,8 @@ def test_gradients_equal_finite_differences():
 
 def test_odd_rows_and_a_very_long_text_that_turns_to_junk(spark):
     texts = [" ".join(prose(80, n)) if n % 2 else "### ".join(prose(80, n)) for n in range(40)]
-    docs = with_clashing(documents(spark, [*enumerate(texts), (None, "a"), (50, None), (1, texts[1])]))
+    odd = [(None, "a"), (50, None), (1, texts[1])]
+    docs = with_clashing(documents(spark, [*enumerate(texts), *odd]))
     marks = [(n, n % 2) for n in range(40)] + [(None, 1), (50, 1), (3, None), (5, 7), (1, 1)]
     model = fit_quality_model(docs, labels_of(spark, marks), steps=60)
 
@@ -78,7 +79,8 @@ def test_odd_rows_and_a_very_long_text_that_turns_to_junk(spark):
     scored = records(score_quality(with_clashing(documents(spark, rows), "score"), model))
     assert all(0 <= row["score"] <= 1 for row in scored) and len(scored) == len(rows)
     assert {row["score"] for row in scored if not row["text"]} == {0}
-    assert {(row["doc_id"], row["predicted"]) for row in scored if row["doc_id"]} == {(1, 1), (2, 0)}
+    predictions = {(row["doc_id"], row["predicted"]) for row in scored if row["doc_id"]}
+    assert predictions == {(1, 1), (2, 0)}
 
 
 def test_nothing_to_learn_from_or_to_score(spark):

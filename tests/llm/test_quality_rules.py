@@ -56,7 +56,8 @@ def test_lines_are_counted_per_host_and_distinct_document(spark):
     ]
     docs = with_clashing(documents(spark, [*rows, rows[0]], ", source string"), "kept", "n_words")
     columns = ["clean_text", "n_removed_lines", "n_removed_words", "base_failed", "kept"]
-    found = Counter(tuple(row[name] for name in columns) for row in records(apply_quality_rules(docs)))
+    judged = records(apply_quality_rules(docs))
+    found = Counter(tuple(row[name] for name in columns) for row in judged)
     assert found == {
         (f"{body(1)}\n", 2, 8, False, True): 2,
         (body(2, words=8), 1, 4, False, False): 1,

@@ -40,7 +40,8 @@ def test_texts_of_very_few_different_words(spark, window, minimiser, bucket_runs
     docs = documents(spark, list(enumerate(texts)))
     cut = remove_repeated_passages(docs, window, minimiser, bucket_runs)
     rows = rows_of(cut, "doc_id", "text", "n_words", "n_removed")
-    for (_, text, *counts), given, kept in zip(rows, texts, without_repeats(texts, window), strict=True):
+    expected = without_repeats(texts, window)
+    for (_, text, *counts), given, kept in zip(rows, texts, expected, strict=True):
         assert words_in(text) == kept
         assert counts == [len(words_in(given)), len(words_in(given)) - len(kept)]
         assert counts[1] or text == given

@@ -31,7 +31,9 @@ def shard_of(ids):
     return b"".join(shard_bytes(pa.array([None, 7]), ids, np.array([0, 1, len(ids)])))
 
 
-@pytest.mark.parametrize(("count", "vocabulary"), [(1, 1), (512, 256), (1025, 257), (200_000, 70_000)])
+@pytest.mark.parametrize(
+    ("count", "vocabulary"), [(1, 1), (512, 256), (1025, 257), (200_000, 70_000)]
+)
 def test_codes_of_one_to_three_levels(count, vocabulary):
     rng = np.random.default_rng(count)
     ids = rng.permutation(np.arange(count) % vocabulary * 3).astype(np.uint32)
@@ -81,7 +83,8 @@ def test_odd_rows_in_many_shards_and_random_access(spark, tmp_path, settings):
     ]
     flat = [token for ids in encoded for token in ids]
     inside = sorted({*range(150), *range(0, len(flat), 997), len(flat) - 1})
-    wanted = small_frame(spark, [(n,) for n in [*inside, 0, -1, len(flat), None]], "position bigint")
+    positions = [*inside, 0, -1, len(flat), None]
+    wanted = small_frame(spark, zip(positions), "position bigint")
     assert rows_of(store.tokens_at(wanted)) == [(n, flat[n]) for n in inside]
 
 
