@@ -148,8 +148,11 @@ class HashForest:
                 met[self._rows[_added(begin, end, cut)]] = True
             new = np.flatnonzero(met & unseen)
             unseen[new] = False
-            measured = np.sqrt(np.square(self._vectors[new] - query).sum(axis=1))
-            ids, distances = _nearest(np.r_[ids, self._ids[new]], np.r_[distances, measured], k)
+            measured = _distances(self._vectors[new], query)
+            near = measured <= (distances[-1] if len(ids) == k else np.inf)
+            ids, distances = _nearest(
+                np.append(ids, self._ids[new[near]]), np.append(distances, measured[near]), k
+            )
             if len(ids) == k:
                 meets = self._least_agreement(query, distances[-1]) ** (HASH_BITS - cut)
                 if (1 - meets) ** self._trees <= 1 - recall:
@@ -171,6 +174,10 @@ def _added(begin: np.ndarray, end: np.ndarray, cut: int) -> np.ndarray:
     return arrays.ranges(starts, np.concatenate([inner_begin, end[cut]]) - starts)
 
 
+def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(vectors - query).sum(axis=1))
+
+
 def _nearest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` nearest distinct ids, nearest first."""
     order = np.lexsort((ids, distances))

@@ -1,6 +1,7 @@
 """Nearest neighbours, against the distances to all vectors."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -47,18 +48,13 @@ def test_recall_in_many_shards_with_any_norms_and_a_third_of_the_vectors_equal(s
 
 
 def test_the_ascent_measures_few_of_well_clustered_vectors(monkeypatch):
-    rng, measured, nearest = np.random.default_rng(1), [], lsh_forest._nearest
+    rng, measure = np.random.default_rng(1), Mock(wraps=lsh_forest._distances)
     vectors = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + rng.normal(0, 0.1, (4000, 32))
-
-    def counting(ids, distances, k):
-        measured.append(len(ids))
-        return nearest(ids, distances, k)
-
-    monkeypatch.setattr(lsh_forest, "_nearest", counting)
+    monkeypatch.setattr(lsh_forest, "_distances", measure)
     ids = np.arange(4000)
     found = HashForest(ids, vectors, 128, 1).search(ids[::40], vectors[::40], 10, 0.95)
     assert all((neighbours // 40 == query // 40).all() for query, neighbours, _ in found)
-    assert sum(measured) < 0.02 * 100 * 4000
+    assert sum(len(call.args[0]) for call in measure.call_args_list) < 0.02 * 100 * 4000
 
 
 def test_unusable_vectors_ties_and_repeated_ids(spark):
