@@ -121,7 +121,8 @@ def refresh_catalog(stored: DataFrame, download: Download, target: str) -> DataF
     """
     _require_whole_rows(stored, download)
     table = FolderTable(stored.sparkSession, f"{target}/catalog")
-    rows = downloads.with_inferred_types(download.sound_rows().drop(*downloads.PLACE))
+    settled = [*CATALOG.names, *[name for name, kind in stored.dtypes if kind == "string"]]
+    rows = downloads.with_inferred_types(download.sound_rows().drop(*downloads.PLACE), settled)
     if table.exists():
         revised_earlier = table.read().where(F.col("line_id").isNotNull()).drop("change_kind")
         rows = DataFrame.union(*downloads.aligned(revised_earlier, rows))
