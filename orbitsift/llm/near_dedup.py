@@ -2,11 +2,11 @@
 
 1. Equal texts become one *node*, with the band keys of its BagMinHash signature.
 2. Nodes with a band key in common form a bucket, and overlapping buckets a cluster.
-3. A cluster is verified as one *group*, so each text travels once and no pair is ever shuffled.
-   One that is too heavy for a task is verified bucket by bucket instead.
-4. A bucket that is too heavy in its turn is dealt into blocks. Each block meets the first, which
-   settles a crowd of near copies in linear time. Only nodes that this leaves outside the bucket's
-   main class then meet the other blocks.
+3. A cluster's texts travel to one *tile* to be verified, so no pair is ever shuffled. A cluster
+   that is too heavy for a task is dealt into blocks, and each block meets only the first. That
+   settles a crowd of near copies in linear time.
+4. The rest of such a cluster goes bucket by bucket: nodes that are still outside their bucket's
+   main class meet all of that bucket, block by block.
 
 Verification counts the multiset overlap exactly, and reports just enough links to span a class.
 """
@@ -97,12 +97,20 @@ def _classes(docs: DataFrame, linking: Linking) -> tuple[DataFrame, DataFrame]:
     )
     nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = _candidate_groups(nodes, linking.block_weight)
+    in_buckets = _shared_buckets(nodes)
+    in_clusters = _clusters(nodes, in_buckets, linking.block_weight)
     row = _row(F.col("digest"))
-    involved = nodes.join(members, "node", "semi").select(row.alias("row"), "node")
+    involved = nodes.join(in_clusters, "node", "semi").select(row.alias("row"), "node")
     their_texts = texts.select(row.alias("row"), "text").join(involved, "row")
     their_texts = checkpoint(their_texts.dropDuplicates(["row"]).drop("row"), "texts")
-    linked = _linked_nodes(members, partial(_verify, their_texts, linking), linking.block_weight)
+
+    links = _verify(_first_tiles(in_clusters), their_texts, linking)
+    linked = checkpoint(connected_components(links), "linked")
+    unmet = in_clusters.where((F.col("blocks") > 2) & (_block_of("blocks") > 0))
+    if not unmet.isEmpty():
+        unsettled = in_buckets.join(unmet, "node", "semi")
+        more = _verify(_last_tiles(unsettled, linked, linking.block_weight), their_texts, linking)
+        linked = checkpoint(connected_components(links.union(more)), "linked")
 
     labelled = relabel(nodes.drop("keys").withColumnRenamed("node", "class"), "class", linked)
     head = F.min_by(row, F.struct(F.isnull("doc_id"), row)).alias("head")
@@ -117,66 +125,69 @@ def _sign(linking: Linking, texts: pa.Array) -> tasks.Columns:
     return np.maximum(sizes, MIN_NODE_WEIGHT), listed
 
 
-def _candidate_groups(nodes: DataFrame, block_weight: int) -> DataFrame:
-    """Each ``node`` with its ``weight`` in each ``group``, and the group's number of ``blocks``.
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``weight`` in each ``bucket`` with others, whose least is ``pivot``.
 
-    Aggregates are written out before they are joined back, so that Spark can split a hot key.
+    Here and below, an aggregate is written out before it is joined back to its rows. Between two
+    plain scans, Spark splits the partition of a hot key.
     """
     banded = nodes.select("node", "weight", F.explode("keys").alias("bucket"))
-    blocks = F.ceil(F.sum("weight") / block_weight)
-    buckets = banded.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.count("*").alias("nodes"), blocks.alias("blocks")
-    )
-    shared = checkpoint(buckets.where("nodes > 1").drop("nodes"), "buckets")
-    in_buckets = checkpoint(banded.join(shared, "bucket"), "candidates")
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    shared = checkpoint(buckets.where("n > 1").drop("n"), "buckets")
+    return checkpoint(banded.join(shared, "bucket"), "candidates")
+
 
+def _clusters(nodes: DataFrame, in_buckets: DataFrame, block_weight: int) -> DataFrame:
+    """Each ``node`` that shares a bucket, its cluster as ``group``, and that one's ``blocks``."""
     star = in_buckets.select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
-    weighed = connected_components(star).join(nodes.select("node", "weight"), "node")
-    weighed = checkpoint(weighed, "clusters")
-    light = weighed.groupBy("component").agg(blocks.alias("blocks")).where("blocks = 1")
-    in_light = weighed.join(checkpoint(light, "light"), "component")
-    by_cluster = in_light.select(F.xxhash64("component").alias("group"), "blocks", "node", "weight")
-    by_bucket = in_buckets.join(in_light, "node", "anti").select("bucket", *by_cluster.columns[1:])
-    return checkpoint(by_cluster.union(by_bucket), "groups")
-
-
-def _linked_nodes(members: DataFrame, verify: partial, block_weight: int) -> DataFrame:
-    """``node`` and ``component`` for the nodes that have a link within one of their groups."""
-
-    def block_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
-
-    def tiles(rows: DataFrame, across: Column, down: Column, probe: bool) -> DataFrame:
-        placed = rows.withColumn("across", F.explode(across)).withColumn("down", F.explode(down))
-        tile = F.xxhash64("group", "across", "down")
-        return placed.select(tile.alias("tile"), "node", F.lit(probe).alias("probe"))
-
-    own, first_row = F.array(block_of("blocks")), F.array(F.lit(0))
-    first_block = members.where(block_of("blocks") == 0)
-    visits = tiles(first_block, F.array_remove(every("blocks"), 0), first_row, probe=False)
-    links = verify(tiles(members, own, first_row, probe=True).union(visits))
-    components = checkpoint(connected_components(links), "linked")
-
-    unmet = members.where((F.col("blocks") > 2) & (block_of("blocks") > 0))
-    if unmet.isEmpty():
-        return components
-    unmet = relabel(unmet.withColumn("class", F.col("node")), "class", components)
-    weights = unmet.groupBy("group", "class").agg(F.sum("weight").alias("weight"))
-    outside_blocks = F.ceil((F.sum("weight") - F.max("weight")) / block_weight)
-    mixed = weights.groupBy("group").agg(
-        F.max_by("class", "weight").alias("main"), outside_blocks.alias("outside_blocks")
+    members = connected_components(star).toDF("node", "group")
+    members = checkpoint(members.join(nodes.select("node", "weight"), "node"), "clusters")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
+    return members.join(checkpoint(sizes, "sizes"), "group")
+
+
+def _first_tiles(in_clusters: DataFrame) -> DataFrame:
+    """A tile for each block of each cluster, which the cluster's first block visits."""
+    own, only = F.array(_block_of("blocks")), F.array(F.lit(0))
+    first_block = in_clusters.where(_block_of("blocks") == 0)
+    visits = _tiles(first_block, F.array_remove(_every("blocks"), 0), only, probe=False)
+    return _tiles(in_clusters, own, only, probe=True).union(visits)
+
+
+def _last_tiles(in_buckets: DataFrame, linked: DataFrame, block_weight: int) -> DataFrame:
+    """A tile for each block of a bucket and each block of the nodes outside its main class."""
+    members = in_buckets.withColumnRenamed("bucket", "group").withColumn("class", F.col("node"))
+    members = checkpoint(relabel(members, "class", linked), "unsettled")
+    weights = members.groupBy("group", "class").agg(F.sum("weight").alias("weight"))
+    sizes = weights.groupBy("group").agg(
+        F.max_by("class", "weight").alias("main"),
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer_blocks"),
     )
-    unmet = unmet.join(checkpoint(mixed.where("outside_blocks > 0"), "mixed"), "group")
-    outsiders = unmet.where(F.col("class") != F.col("main"))
-    probes = tiles(outsiders, every("blocks"), F.array(block_of("outside_blocks")), probe=True)
-    more = verify(probes.union(tiles(unmet, own, every("outside_blocks"), probe=False)))
-    return checkpoint(connected_components(links.union(more)), "linked")
+    mixed = members.join(checkpoint(sizes.where("outer_blocks > 0"), "mixed"), "group")
+    outsiders = mixed.where(F.col("class") != F.col("main"))
+    targets = _tiles(mixed, F.array(_block_of("blocks")), _every("outer_blocks"), probe=False)
+    probes = _tiles(outsiders, _every("blocks"), F.array(_block_of("outer_blocks")), probe=True)
+    return targets.union(probes)
+
+
+def _block_of(count: str) -> Column:
+    """A node's block. The group enters the hash, so that each group is dealt out afresh."""
+    return F.pmod(F.xxhash64("group", "node"), count)
+
+
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
+
+
+def _tiles(members: DataFrame, across: Column, down: Column, probe: bool) -> DataFrame:
+    """Each member in each of these columns and rows of its group's grid of tiles."""
+    placed = members.withColumn("across", F.explode(across)).withColumn("down", F.explode(down))
+    tile = F.xxhash64("group", "across", "down")
+    return placed.select(tile.alias("tile"), "node", F.lit(probe).alias("probe"))
 
 
-def _verify(texts: DataFrame, linking: Linking, tiles: DataFrame) -> DataFrame:
+def _verify(tiles: DataFrame, texts: DataFrame, linking: Linking) -> DataFrame:
     """Links ``(src, dst)`` that span what each tile's probes are linked to in that tile."""
     filled = tiles.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "probe")
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orbitsift.llm import arrays
+from orbitsift.llm import arrays, near_dedup
 from orbitsift.llm.bag_minhash import Bags, signatures
 from orbitsift.llm.near_dedup import Linking, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
@@ -79,6 +79,20 @@ def test_classes_are_those_of_all_pairs(spark, block_weight):
     assert found == list(enumerate(classes_of(texts)))
 
 
+def test_a_crowd_of_copies_is_settled_in_small_tiles_and_linear_work(spark, monkeypatch):
+    base, verify, tile_sizes = prose(195), near_dedup._verify, []
+
+    def measuring(tiles, *others):
+        tile_sizes.extend(size for _, size in rows_of(tiles.groupBy("tile").count()))
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", measuring)
+    rows = [(n, " ".join([*base, f"page{min(n, 2000)}"])) for n in range(6000)]
+    classes = near_duplicate_classes(documents(spark, rows), Linking(block_weight=10_000))
+    assert rows_of(classes.groupBy("class_id").count()) == [(0, 6000)]
+    assert max(tile_sizes) < 150 and sum(tile_sizes) < 3 * 2000
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     long = prose(200_000)
     rows = [(9, " ".join(long)), (8, " ".join(long[:190_000])), (7, " ".join(long[:90_000]))]
