@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orbitsift.llm.checkpoints import checkpoint
 from orbitsift.llm.corpus import is_held_out, read_table
+from orbitsift.llm.identity import private_name
 from orbitsift.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from orbitsift.llm.near_dedup import drop_near_duplicates
 from orbitsift.llm.packing import pack_sequences, placed_pieces
@@ -38,7 +39,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     if not model.has_learned:
         log.warning("No document has a quality label, so only empty texts are dropped.")
         return docs.where(F.col("text") != "")
-    return _unwrapped(score_quality(_wrapped(docs), model).where("predicted = 1"))
+    return _same_columns(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def keep_identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +52,8 @@ def keep_identified_language(spark: SparkSession, docs: DataFrame, data_dir: str
     if not model.languages:
         log.warning("No document has a language, so only texts without a letter are dropped.")
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_language(_wrapped(docs), model)
     is_sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unwrapped(identified.where(is_sure))
+    return _same_columns(docs, lambda rows: identify_language(rows, model).where(is_sure))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,11 +63,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and drop a document that loses every word."""
-    cut = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
-    if "n_chars" in docs.columns:
-        length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(cut.row.n_chars)
-        cut = cut.withColumn("row", F.col("row").withField("n_chars", length))
-    return _unwrapped(cut)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        left = remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
+        if "n_chars" not in rows.columns:
+            return left
+        return left.withColumn("n_chars", F.expr("if(n_removed > 0, char_length(text), n_chars)"))
+
+    return _same_columns(docs, cut)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -94,15 +97,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, and the other columns in ``row``, where no result can replace them."""
-    row = F.struct("*").withField("text", F.lit(""))
-    return docs.select("doc_id", "text", row.alias("row"))
-
-
-def _unwrapped(wrapped: DataFrame) -> DataFrame:
-    row = F.col("row").withField("text", F.col("text"))
-    return wrapped.select(row.alias("row")).select("row.*")
+def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that a step leaves, without its results, which replace no column of like name."""
+    shown = ("doc_id", "text", "n_chars")
+    names = [name if name in shown else private_name("other") for name in docs.columns]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
 def main() -> None:
