@@ -17,6 +17,11 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs never earn back the time of the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC and not a whole hour off, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
