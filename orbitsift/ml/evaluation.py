@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orbitsift.ml.classifiers import fit_classifier, logistic_regression
 from orbitsift.ml.datasets import assemble_features, assign_folds, cached_for_fitting, is_training
-from orbitsift.session import concurrently, small_frame
+from orbitsift.session import concurrently, materialize, small_frame
 
 
 def _share(part: float, whole: float) -> float:
@@ -100,10 +100,12 @@ class Trial(NamedTuple):
 def run_trials(data: DataFrame, trials: Sequence[tuple[Estimator, Column]]) -> list[Trial]:
     """For each learner and condition, fit on the rows that meet it and score the others.
 
-    The pass that fills the cache also counts the labels that each fit will see.
+    The examples are written once, since each of thousands of passes would else carry the whole
+    plan that prepares them. The pass that fills the cache also counts the labels of each fit.
     """
     used = {"label", "split", "fold", *[learner.getFeaturesCol() for learner, _ in trials]}
-    with cached_for_fitting(data.select(*[name for name in data.columns if name in used])) as rows:
+    narrow = data.select(*[name for name in data.columns if name in used])
+    with cached_for_fitting(materialize(narrow, "examples")) as rows:
         label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int"))
         counted = rows.groupBy(label).agg(F.array(*[F.count_if(trains) for _, trains in trials]))
         counts = dict(counted.collect())
