@@ -19,8 +19,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from orbitsift.llm import arrays, tasks
 from orbitsift.llm.pieces import PieceMemo, decoded
@@ -35,9 +36,9 @@ def bpe_encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -
     """Add ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` for each whole text.
 
     ``ranks_file`` has a Base64 token and its rank on each line, and must be readable on every
-    executor. Each match of ``pattern`` is encoded separately, without special tokens. A null or
-    empty text has no ids. Rows are independent, so ids and repeats do not matter, and an empty
-    table gives no rows.
+    executor. Each match of ``pattern``, in Oniguruma's syntax, is encoded separately and without
+    special tokens. A null or empty text has no ids. Rows are independent, so ids and repeats do
+    not matter, and an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> tasks.Columns:
@@ -98,7 +99,9 @@ class BacktrackingEncoder:
             self._shorter[token] = next((p for p in prefixes if p in self._ranks), None)
         self._automaton.make_automaton()
         self._compatible = lru_cache(MEMOISED_PAIRS)(self._stay_apart)
-        self._pattern = regex.compile(pattern)
+        # This engine's letters and digits are those of Unicode 16, like tiktoken's. One with newer
+        # tables would split recently assigned characters differently.
+        self._matches = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         # Only the default pattern is known never to match across the boundary of a piece.
         self._memo = PieceMemo(self._encode_each) if pattern == SPLIT_PATTERN else None
 
@@ -146,7 +149,7 @@ class BacktrackingEncoder:
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, bounds = array("I"), [0]
         for text in decoded(texts.cast(pa.large_binary()).fill_null(b"")):
-            for match in self._pattern.finditer(text):
-                ids.extend(self.encode(match[0].encode()))
+            for match, _ in self._matches(text):
+                ids.extend(self.encode(match.encode()))
             bounds.append(len(ids))
         return arrays.to_binary(np.asarray(ids, ID_TYPE), np.array(bounds))

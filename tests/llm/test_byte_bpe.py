@@ -63,6 +63,24 @@ def test_a_vocabulary_with_ranks_in_any_order_and_another_pattern(seed):
     assert_same_ids({token: rank for rank, token in enumerate(tokens)}, texts, r"\S+|\s")
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # After a sign, the apostrophe joins that sign; after a letter or digit it merges with the s.
+    # A digit before the character merges with its first byte only if both are digits.
+    merged = [b"'s", *[bytes([ord("1"), value]) for value in range(256)]]
+    tokens = [bytes([value]) for value in range(256)] + merged
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = ["".join(f"1{one}'s " for one in some) for some in zip(*[characters] * 64)]
+    assert_same_ids({token: rank for rank, token in enumerate(tokens)}, texts)
+
+
+def test_very_long_runs_of_one_kind_come_back_whole():
+    ranks = read_ranks(tokenizer_path(RANKS))
+    tokens = {rank: token for token, rank in ranks.items()}
+    texts = [sign * 200_000 + "x" for sign in " \n7-é"]
+    encoded = BacktrackingEncoder(ranks).encode_texts(pa.array(texts)).to_pylist()
+    assert [b"".join(map(tokens.get, ids_in(ids))).decode() for ids in encoded] == texts
+
+
 def test_one_endless_word_takes_linear_time():
     encoder = BacktrackingEncoder(read_ranks(tokenizer_path(RANKS)))
 
