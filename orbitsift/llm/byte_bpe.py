@@ -12,7 +12,7 @@ Bytes are handled as Latin-1 strings, which have one character per byte.
 import base64
 from array import array
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -31,6 +31,9 @@ from orbitsift.llm.tokenizing import ID_TYPE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMOISED_PAIRS = 2**18
 
+_ENCODED = "ids binary, n_tokens bigint"
+_DECODED = "decoded binary"
+
 
 def bpe_encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` for each whole text.
@@ -40,12 +43,8 @@ def bpe_encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -
     special tokens. A null or empty text has no ids. Rows are independent, so ids and repeats do
     not matter, and an empty table gives no rows.
     """
-
-    def encode(texts: pa.Array) -> tasks.Columns:
-        ids = _encoder(ranks_file, pattern).encode_texts(texts)
-        return ids, pc.divide(pc.binary_length(ids), ID_TYPE.itemsize)
-
-    return tasks.annotate(docs, lambda: encode, "ids binary, n_tokens bigint", "text")
+    encode = partial(_encode, ranks_file, pattern)
+    return tasks.annotate(docs, lambda: encode, _ENCODED, "text")
 
 
 def bpe_decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -54,15 +53,23 @@ def bpe_decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     They are binary, since ids may end inside a character. Null ids give no bytes, and so does an
     id that is not in the file, such as that of an end token.
     """
+    decode = partial(_decode, ranks_file)
+    return tasks.annotate(encoded, lambda: decode, _DECODED, "ids")
 
-    def decode(sequences: pa.Array) -> tasks.Columns:
-        tokens = _tokens_by_id(ranks_file)
-        data, bounds = arrays.from_binary(sequences)
-        spelled = tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1))
-        data, token_bounds = arrays.from_binary(spelled)
-        return [arrays.to_binary(data, token_bounds[bounds // ID_TYPE.itemsize])]
 
-    return tasks.annotate(encoded, lambda: decode, "decoded binary", "ids")
+def bpe_encode_and_decode(
+    docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """The result of ``bpe_decode`` after ``bpe_encode``, to show that an encoding loses nothing.
+
+    It needs one Python worker per task, where the two steps in a row need two.
+    """
+
+    def both(texts: pa.Array) -> tasks.Columns:
+        ids, n_tokens = _encode(ranks_file, pattern, texts)
+        return ids, n_tokens, *_decode(ranks_file, ids)
+
+    return tasks.annotate(docs, lambda: both, f"{_ENCODED}, {_DECODED}", "text")
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -72,6 +79,19 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+def _encode(ranks_file: str, pattern: str, texts: pa.Array) -> tasks.Columns:
+    ids = _encoder(ranks_file, pattern).encode_texts(texts)
+    return ids, pc.divide(pc.binary_length(ids), ID_TYPE.itemsize)
+
+
+def _decode(ranks_file: str, sequences: pa.Array) -> tasks.Columns:
+    tokens = _tokens_by_id(ranks_file)
+    data, bounds = arrays.from_binary(sequences)
+    spelled = tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1))
+    data, token_bounds = arrays.from_binary(spelled)
+    return [arrays.to_binary(data, token_bounds[bounds // ID_TYPE.itemsize])]
+
+
 @lru_cache(maxsize=1)
 def _encoder(ranks_file: str, pattern: str) -> "BacktrackingEncoder":
     return BacktrackingEncoder(read_ranks(ranks_file), pattern)

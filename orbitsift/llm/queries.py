@@ -9,7 +9,7 @@ them, so that two runs can be compared. Vocabularies come from the folder in ``T
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitsift.llm.byte_bpe import bpe_decode, bpe_encode
+from orbitsift.llm.byte_bpe import bpe_encode_and_decode
 from orbitsift.llm.corpus import is_held_out, read_table
 from orbitsift.llm.language_id import fit_language_model, identify_language
 from orbitsift.llm.licenses import scan_licenses
@@ -63,7 +63,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE, and decode it again."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    coded = bpe_decode(bpe_encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    coded = bpe_encode_and_decode(read_table(spark, data_dir, "documents"), ranks)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return coded.select("doc_id", "n_tokens", *digests)
 

@@ -15,6 +15,7 @@ from orbitsift.llm.byte_bpe import (
     BacktrackingEncoder,
     bpe_decode,
     bpe_encode,
+    bpe_encode_and_decode,
     read_ranks,
 )
 from orbitsift.llm.tokenizing import tokenizer_path
@@ -102,16 +103,21 @@ def test_the_query_matches_the_library(spark, sample_dir):
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == expected
 
 
-def test_odd_rows_and_a_very_long_text_come_back_whole(spark):
+def in_two_steps(docs, path):
+    return bpe_decode(bpe_encode(docs, path), path)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, bpe_encode_and_decode])
+def test_odd_rows_and_a_very_long_text_come_back_whole(spark, round_trip):
     path, texts = tokenizer_path(RANKS), [*AWKWARD_TEXTS * 2, " ".join(prose(200_000))]
     docs = with_clashing(documents(spark, [(None, text) for text in texts]), "ids", "decoded")
-    rows = records(bpe_decode(bpe_encode(docs, path), path))
+    rows = records(round_trip(docs, path))
     encode = library_encoder(read_ranks(path))
     assert len(rows) == len(texts)
     for row in rows:
         assert ids_in(row["ids"]) == encode(row["text"]) and len(row["ids"]) == 4 * row["n_tokens"]
         assert row["decoded"].decode() == (row["text"] or "")
-    assert bpe_encode(documents(spark, []), path).collect() == []
+    assert round_trip(documents(spark, []), path).collect() == []
 
 
 def test_unknown_and_null_ids_decode_to_nothing(spark):
