@@ -48,7 +48,7 @@ def nearest_neighbours(
 
     Vectors are dealt by id into shards of about ``shard_values`` numbers, each with its own
     forest, and queries into blocks of that size. Each block searches each shard, so a task's
-    memory is bounded, also if many vectors are equal.
+    memory is bounded, also if many vectors or ids are equal. Rows equal in both are merged first.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and the recall above 0 and at most 1.")
@@ -57,7 +57,7 @@ def nearest_neighbours(
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
         tile = {"width": F.size("vector"), "shard": shard, "block": block}
-        return rows.withColumns(tile).groupBy(*tile)
+        return rows.distinct().withColumns(tile).groupBy(*tile)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.hash("id", "vector"), F.lit(count))

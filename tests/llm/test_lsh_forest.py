@@ -47,6 +47,14 @@ def test_recall_in_many_shards_with_any_norms_and_a_third_of_the_vectors_equal(s
     assert recall_of(rows_of(found), vectors.astype(float), range(0, 3000, 4)) >= 0.95
 
 
+def test_a_much_repeated_row_is_merged_before_it_is_searched(spark):
+    # Unmerged, 100,000 equal queries would each measure 100,000 equal vectors in one task.
+    table = spark.range(200_002).selectExpr("if(id < 2, id, 2 + id % 2) AS vec_id")
+    table = table.selectExpr("vec_id", "array(1F, float(vec_id)) AS embedding")
+    found = nearest_neighbours(table, table.where("vec_id = 2"))
+    assert rows_of(found) == [(2, 1, 1, 1.0), (2, 2, 3, 1.0), (2, 3, 0, 2.0)]
+
+
 def test_the_ascent_measures_few_of_well_clustered_vectors(monkeypatch):
     rng, measure = np.random.default_rng(1), Mock(wraps=lsh_forest._distances)
     vectors = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + rng.normal(0, 0.1, (4000, 32))
