@@ -49,7 +49,9 @@ class TokenStore:
             raise FileExistsError(f"There is a token store at {self._folder.path} already.")
         texts = docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text")
         order = ["doc_id", F.xxhash64("text")]
-        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Equal rows may be stored in any order, so a crowd of them is split by where it was read.
+        ranged = texts.repartitionByRange(*order, F.spark_partition_id())
+        ordered = ranged.sortWithinPartitions(*order)
         write = partial(
             _write_shards,
             folder=self._shards,

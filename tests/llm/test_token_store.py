@@ -88,6 +88,14 @@ def test_odd_rows_in_many_shards_and_random_access(spark, tmp_path, settings):
     assert rows_of(store.tokens_at(wanted)) == [(n, flat[n]) for n in inside]
 
 
+def test_a_crowd_of_equal_rows_is_written_by_several_tasks(spark, target, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 900, 1, 9).selectExpr("id DIV 900 AS doc_id", "'again' AS text")
+    store = TokenStore(spark, target).write(docs, tokenizer_path(TOKENIZER), 1)
+    assert max(rows_of(store.index(), "n_docs")) <= (400,)
+    assert rows_of(store.documents(), "start") == [(start,) for start in range(0, 1800, 2)]
+
+
 def test_an_empty_store_is_not_overwritten(spark, target):
     store = TokenStore(spark, target).write(documents(spark, []), tokenizer_path(TOKENIZER), 1)
     assert store.documents().collect() == []
