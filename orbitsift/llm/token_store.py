@@ -6,6 +6,7 @@ write shards under names of their own, and only those in the index count. So a l
 task leaves nothing worse than a file that nobody reads.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -110,9 +111,16 @@ def open_shard(folder: str, name: str) -> TokenShard:
         return TokenShard(source.read_buffer())
 
 
+def arrow_address(address: str) -> str:
+    """PyArrow's spelling of a Hadoop address.
+
+    Hadoop has its own schemes for S3, and writes a local path without the escapes of a URI.
+    """
+    return re.sub("^s3[an]:", "s3:", address.removeprefix("file:"))
+
+
 def _file_system(address: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop spells a local path without the escapes that a URI would need.
-    return fs.FileSystem.from_uri(address.removeprefix("file:"))
+    return fs.FileSystem.from_uri(arrow_address(address))
 
 
 def _write_shards(

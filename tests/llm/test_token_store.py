@@ -10,7 +10,7 @@ import pytest
 
 from orbitsift.llm import queries
 from orbitsift.llm.token_shards import TokenShard, shard_bytes
-from orbitsift.llm.token_store import TokenStore
+from orbitsift.llm.token_store import TokenStore, arrow_address
 from orbitsift.llm.tokenizing import tokenizer_path
 from orbitsift.session import small_frame
 from tests.llm.support import (
@@ -55,6 +55,13 @@ def test_a_cut_or_foreign_file_is_refused():
             TokenShard(content)
 
 
+def test_hadoop_addresses_are_spelled_for_arrow():
+    # The bucket and the host are made up for the test.
+    assert arrow_address("s3a://bucket/s3a:x") == "s3://bucket/s3a:x"
+    assert arrow_address("hdfs://names:8020/store") == "hdfs://names:8020/store"
+    assert arrow_address("file:/mount/a store") == "/mount/a store"
+
+
 def test_the_query_matches_the_library(spark, sample_dir):
     docs = sample_table(sample_dir, "documents")
     encoded = library_ids(TOKENIZER, [doc["text"] for doc in docs], end_id=1)
