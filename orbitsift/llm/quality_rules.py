@@ -73,18 +73,34 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     of ``SYMBOL``; ``n_dup_lines``, the lines with a word that equal an earlier line; and
     ``n_repeat_words``, the words in any window of five that the text holds twice or more.
     """
-    name = private_name("words")
-    text, words = F.coalesce("text", F.lit("")), F.col(name)
+    names = [private_name(label) for label in ("words", "windows", "sorted", "repeats")]
+    words, windows, summary, repeats = map(F.col, names)
+    # A lambda makes Spark interpret all that is beneath it, so the work on every word is done in
+    # steps without one. No step is repeated for a later filter on the measures.
+    steps = [
+        words_of("text"),
+        _windows(words),
+        F.struct(
+            F.size(words).alias("n_words"),
+            F.char_length(F.concat_ws("", words)).alias("word_chars"),
+            _sorted_if_repeated(windows).alias("windows"),
+        ),
+        _repeated_words(summary["windows"]),
+    ]
+    for name, step in zip(names, steps, strict=True):
+        docs = with_column_once(docs, name, step)
+
+    text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measures = {
-        "n_words": F.size(words),
-        "word_chars": F.char_length(F.concat_ws("", words)),
+        "n_words": summary["n_words"],
+        "word_chars": summary["word_chars"],
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": _using(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": repeats,
     }
     counts = {measure: value.cast("bigint") for measure, value in measures.items()}
-    return with_column_once(docs, name, words_of("text")).withColumns(counts).drop(name)
+    return docs.withColumns(counts).drop(*names)
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,16 +108,25 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words under windows that occur more than once."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+def _windows(words: Column) -> Column:
+    """Each window as one string. No word holds a space, so only equal windows are spelled alike."""
+    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    shifted = [F.slice(words, skipped + 1, count) for skipped in range(REPEAT_WINDOW)]
+    return F.arrays_zip(*shifted).cast("array<string>")
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, n: Column) -> Column:
-            return item.window.isin(F.get(ordered, n - 1).window, F.get(ordered, n + 1).window)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+def _sorted_if_repeated(windows: Column) -> Column:
+    """Each ``window`` with its ``start``, equal ones side by side; null if no two are equal."""
+    starts = F.sequence(F.lit(1), F.size(windows))
+    placed = F.arrays_zip(windows.alias("window"), starts.alias("start"))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
+
+
+def _repeated_words(ordered: Column) -> Column:
+    """The number of words under those of the sorted windows that occur more than once."""
+
+    def has_twin(item: Column, n: Column) -> Column:
+        return item.window.isin(F.get(ordered, n - 1).window, F.get(ordered, n + 1).window)
 
     def covered(places: Column) -> Column:
         def newly(place: Column, n: Column) -> Column:
@@ -109,26 +134,33 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(places, newly), F.lit(0), lambda total, more: total + more)
 
-    def count(all_: Column) -> Column:
-        placed = F.transform(all_, lambda w, n: F.struct(w.alias("window"), n.alias("start")))
-        by_sorting = _using(_using(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(all_)) < F.size(all_), by_sorting).otherwise(0)
+    return F.coalesce(_using(F.sort_array(F.filter(ordered, has_twin).start), covered), F.lit(0))
+
+
+def _hashed_lines(pages: DataFrame) -> DataFrame:
+    """The ``number``, the hash as ``line`` and the count of ``words`` of each line with a word.
 
-    return F.when(F.size(words) > REPEAT_WINDOW, _using(windows, count)).otherwise(0)
+    Every document's line 0 is listed even without one, so that documents can be counted here too.
+    """
+    line, text = F.col("line"), F.coalesce("text", F.lit(""))
+    split = pages.select("*", F.posexplode(F.split(text, "\n")).alias("number", "line"))
+    listed = split.drop("text").where((F.col("number") == 0) | line.rlike(WORD))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return listed.withColumn("line", single_spaced(line)).withColumns(
+        {
+            "line": F.xxhash64("host", F.regexp_replace(F.lower(line), "[0-9]+", "0")),
+            "words": spaces + (line != "").cast("int"),
+        }
+    )
 
 
 def _boilerplate(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """For each document with boilerplate: its key, those lines' numbers and their word count."""
-    line = F.col("line")
-    normalised = F.regexp_replace(F.lower(single_spaced(line)), "[0-9]+", "0")
-    split = pages.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    hashed = split.where(line.rlike(WORD)).withColumns(
-        {"line": F.xxhash64("host", normalised), "words": F.regexp_count(line, F.lit(WORD))}
-    )
-    lines = checkpoint(hashed.drop("text"), "lines")
+    listed = checkpoint(_hashed_lines(pages), "lines")
+    first_lines, lines = listed.where("number = 0"), listed.where("words > 0")
 
     # Distinct rows are spread by document, and then counted in every task, so no key is hot.
-    hosts = pages.select("host", "id", "check").distinct().groupBy("host").count()
+    hosts = first_lines.select("host", "id", "check").distinct().groupBy("host").count()
     limits = hosts.select("host", (max_share * F.col("count")).alias("limit"))
     holders = lines.select("host", "line", "id", "check").distinct().groupBy("host", "line").count()
     repeated = holders.where(F.col("count") > max_documents)

@@ -45,6 +45,20 @@ def test_measures_of_odd_repetitive_and_very_long_texts(spark):
     assert rows_of(measured) == [(n, *plain_measures(text)) for n, text in enumerate(texts)]
 
 
+def test_words_with_commas_and_braces_do_not_make_different_windows_equal(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices([",", "a,", ",a", "a", "{", "null"], k=300)) for _ in range(20)]
+    measured = with_text_measures(documents(spark, list(enumerate(texts)))).drop("text")
+    assert rows_of(measured) == [(n, *plain_measures(text)) for n, text in enumerate(texts)]
+
+
+def test_a_filter_on_the_measures_does_not_compute_them_again(spark):
+    measured = with_text_measures(documents(spark, [(1, "a"), (2, "b")]))
+    filtered = measured.where("100 * n_repeat_words <= 20 * n_words")
+    sorts = [executed_plan(rows).count("sort_array") for rows in (measured, filtered)]
+    assert sorts[0] == sorts[1] > 0
+
+
 def test_lines_are_counted_per_host_and_distinct_document(spark):
     rows = [
         (1, f"Page 1 of 20\n{body(1)}\n\nPAGE  2 of 3", None),
@@ -74,5 +88,13 @@ def test_a_line_must_be_frequent_for_the_size_of_its_host(spark):
     assert rows_of(cleaned.where("doc_id = 0"), "clean_text") == [(f"{body(0)}\nquote",)]
 
 
+def test_documents_without_words_count_towards_their_host_but_lose_no_line(spark):
+    rows = [(n, f"\n{body(n)}\nmenu" + "\nquote" * (n < 6), "large") for n in range(7)]
+    rows += [(n, [None, "", " \n"][n % 3], "large") for n in range(7, 600)]
+    cleaned = apply_quality_rules(documents(spark, rows, ", source string"))
+    expected = [(n, text and text.replace("\nmenu", "")) for n, text, _ in rows]
+    assert rows_of(cleaned, "doc_id", "clean_text") == expected
+
+
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents(spark, [], ", source string")).collect() == []
