@@ -42,6 +42,8 @@ def bpe_encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -
     executor. Each match of ``pattern``, in Oniguruma's syntax, is encoded separately and without
     special tokens. A null or empty text has no ids. Rows are independent, so ids and repeats do
     not matter, and an empty table gives no rows.
+
+    No text is too long. Other columns pass through, but one named like a result is replaced by it.
     """
     encode = partial(_encode, ranks_file, pattern)
     return tasks.annotate(docs, lambda: encode, _ENCODED, "text")

@@ -102,6 +102,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     words since those are not independent. Ties go to the first language by name. A text that is
     null or has no letter is ``und`` with score 0, and so is any text if nothing was learned. Rows
     are independent, so ids and repeats do not matter, and an empty table gives no rows.
+
+    Every word counts, however long the text. Other columns pass through, but one named like a
+    result is replaced by it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

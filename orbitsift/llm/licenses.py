@@ -49,6 +49,9 @@ def scan_licenses(
 
     Without a match, as for a null or empty text, the list is empty and the other two are null.
     Rows are independent, so ids and repeats do not matter, and an empty table gives no rows.
+
+    A text of any length is scanned whole. Other columns pass through, but one named like a result
+    is replaced by it.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -59,6 +59,9 @@ def near_duplicate_classes(docs: DataFrame, linking: Linking = Linking()) -> Dat
     equal, and texts without words only if they are identical. Only the text decides the class, so
     rows with null or repeated ids are classed like any others; ``class_id`` is null if all ids in
     the class are. An empty table gives no rows.
+
+    A text of any length is compared whole. Other columns pass through, but an earlier ``class_id``
+    is replaced.
     """
     labelled, heads = _classes(docs, linking)
     digest, class_id = private_name("digest"), private_name("class")
@@ -72,6 +75,8 @@ def drop_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataF
     """Exactly one row of each of the ``near_duplicate_classes``: the one with the least id.
 
     Null ids come last, ties go to the least MD5 of the text, and of rows equal in both any stays.
+
+    The rows that stay keep all their columns, whatever those are named.
     """
     row = private_name("row")
     heads = _classes(docs, linking)[1].select(F.col("head").alias(row))

@@ -56,6 +56,8 @@ def pack_sequences(
 
     A null or empty text is just the end id. Every row is packed, also with a null or repeated
     id, and an empty table gives no sequences. ``tokenizer_file`` must be readable on executors.
+
+    Columns other than ``doc_id`` and ``text`` are ignored, whatever they are named.
     """
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("The capacity, the open bins and the lookahead must be at least 1.")

@@ -59,6 +59,9 @@ def score_quality(docs: DataFrame, model: ByteCnn, threshold: float = 0.7) -> Da
 
     Every byte of the text counts, and nothing else. A null or empty text scores 0. Rows are
     independent, so ids and repeats do not matter, and an empty table gives no rows.
+
+    A longer text just has more chunks. Other columns pass through, but one named like a result is
+    replaced by it.
     """
 
     def score(texts: pa.Array) -> tasks.Columns:

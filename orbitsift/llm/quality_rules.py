@@ -42,6 +42,9 @@ def apply_quality_rules(
     A null text stays null, has no words and is not kept. Lines without a word always stay. Null
     hosts are one host. Rows equal in id, host and text are one document and get the same result;
     other rows are separate documents, whatever their id. An empty table gives no rows.
+
+    A text of any length is judged whole. Other columns pass through, but one named like a result is
+    replaced by it.
     """
     key = [private_name("id"), private_name("check")]
     removed, lost = private_name("removed"), private_name("lost")

@@ -57,6 +57,9 @@ def remove_repeated_passages(
     ``minimiser`` is the length in words of the sequences that choose a bucket. Buckets with more
     than about ``bucket_runs`` different runs are split, the ``MAX_CROWDED_BUCKETS`` fullest if
     there are more. Neither affects the result.
+
+    A text of any length is judged whole. Other columns pass through, but one named like a result is
+    replaced by it.
     """
     if window < 1 or minimiser < 1:
         raise ValueError("Windows and minimisers need at least one word.")

@@ -45,6 +45,9 @@ class TokenStore:
         empty text is just the end id. Every row is stored: null ids first, and equal ids in an
         order fixed by their texts. An empty table gives a store without shards, and an existing
         store is refused. ``tokenizer_file`` must be readable on the executors.
+
+        A very long text makes a larger shard. Columns other than ``doc_id`` and ``text`` are
+        ignored, whatever they are named.
         """
         if self._folder.has("index"):
             raise FileExistsError(f"There is a token store at {self._folder.path} already.")
