Load new files without joining them to the whole catalog

Symptom: wide_catalog_job shuffled every parsed row of its second download, and the key of every line loaded before, although no file was repeated.
Evidence: On 1,000,000 bodies the anti join that guards against loading a line twice wrote nearly all of the job's 59 MB of shuffle and reread 622,141 loaded rows.
Fix: Filter the loaded lines to the download's range of file names, which Parquet answers from its statistics, and join only if any are left.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 802 -> 780 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 327 -> 252 MB; at 6 GB of input CPU 4032 -> 2930 s, shuffle 3.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 39.59 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 873 -> 607 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.58 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 327 -> 252 MB.

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orbitsift.operators import downloads, reports
@@ -49,10 +49,25 @@ PREVIEW_ROWS = 20
 _LINE = ["file_name", "line_id", "line_hash"]
 
 
-def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
+def _in_file_range(lines: DataFrame) -> Column:
+    """A filter for the range of these lines' file names, by which Parquet skips other loads."""
+    first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    return F.col("file_name").between(first, last)
+
+
+def _append_new_lines(rows: DataFrame, path: str, lines: DataFrame | None = None) -> DataFrame:
+    """Add the rows that the table lacks.
+
+    Finding them shuffles all ``rows``. Where those are many, give the raw ``lines`` that they come
+    from: then only files in the same range of names are compared, and often there are none.
+    """
     table = FolderTable(rows.sparkSession, path)
     if table.exists():
-        rows = rows.join(table.read().select(*_LINE), _LINE, "left_anti")
+        held = table.read().select(*_LINE)
+        if lines is not None:
+            held = held.where(_in_file_range(lines))
+        if lines is None or not held.isEmpty():
+            rows = rows.join(held, _LINE, "left_anti")
     table.append(rows)
     return table.read()
 
@@ -85,7 +100,7 @@ def load_catalog(download: Download, target: str) -> DataFrame:
     """
     loaded, _ = concurrently(
         download.lines.sparkSession,
-        lambda: _append_new_lines(download.sound_rows(), f"{target}/catalog"),
+        lambda: _append_new_lines(download.sound_rows(), f"{target}/catalog", download.lines),
         lambda: quarantine_lines(download, target),
     )
     return loaded

@@ -44,6 +44,29 @@ def test_loading_again_adds_only_new_lines(spark, target, awkward_dir):
     assert_same(rejects, run_sql(awkward_dir, downloads_sql.CATALOG_LINE_REJECTS))
 
 
+def test_only_files_that_may_be_loaded_already_are_joined(spark, target, monkeypatch):
+    append, joined = FolderTable.append, []
+
+    def note_join(table, rows):
+        if "reason" not in rows.columns:
+            joined.append("LeftAnti" in rows._jdf.queryExecution().optimizedPlan().toString())
+        return append(table, rows)
+
+    monkeypatch.setattr(FolderTable, "append", note_join)
+    for file in ["day14.csv", "day7.csv", "day14.csv"]:
+        jobs.load_catalog(download_of(spark, file), target)
+    assert joined == [False, False, True]
+
+
+def test_loading_keeps_repeated_ids_and_lines_without_a_file_name(spark, target):
+    line = {"line_id": 2, "line_no": 2, "line_text": csv_line(id="same")}
+    for files in [["b", "b", None], [], [None], ["a", "b", "c", None], ["a", "c"]]:
+        lines = frame(spark, [{**line, "file_name": name} for name in files], CATALOG_LINES)
+        loaded = jobs.load_catalog(Download(lines), target)
+    expected = [None, None, None, "a", "b", "b", "c"]
+    assert rows_of(loaded, "file_name", "id") == [(name, "same") for name in expected]
+
+
 def test_a_late_or_repeated_download_does_not_undo_a_newer_one(spark, target, awkward_dir):
     stored = tables.small_bodies(spark, awkward_dir)
     for file in ["day14.csv", "day14.csv", "day7.csv"]:
