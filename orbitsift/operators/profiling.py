Take a profile's counts and means in one scan

Symptom: wide_catalog_job scanned the published table twice to describe it, and sought the extremes of every text column without using them.
Evidence: Two stages each read all 1,000,000 rows; one exploded every number into a row, and the other packed its figures into structs that Spark could not prune.
Fix: column_profile takes all counts and numeric figures in one flat aggregate. The extremes of text are a subquery that runs when they are selected.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 802 -> 780 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 327 -> 252 MB; at 6 GB of input CPU 4032 -> 2930 s, shuffle 3.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 39.59 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 873 -> 607 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.58 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 327 -> 252 MB.

@@ -1,12 +1,11 @@
 """What the catalog holds and how far it can be trusted."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
 from orbitsift.functions.categories import is_valid_flag
 from orbitsift.functions.text import column_named
@@ -25,62 +24,62 @@ _PROFILE = (
 )
 
 
+def _per_column(
+    fields: Sequence[StructField], kind: type[DataType], figure: Callable[[Column], Column]
+) -> Column:
+    """An array with one figure for each column; null for those that are not of this kind."""
+    figures = [
+        figure(column_named(field.name)) if isinstance(field.dataType, kind) else F.lit(None)
+        for field in fields
+    ]
+    return F.array(*figures)
+
+
 def _number_profiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    values = F.array(*[column_named(field.name) for field in fields]).cast("array<double>")
-    labels = {
-        "column_name": [field.name for field in fields],
-        "data_type": [field.dataType.simpleString() for field in fields],
-    }
-    cells = df.select(F.posexplode(values).alias("position", "value"))
-    # One uncounted cell per column gives it a row even if the table is empty.
-    positions = df.sparkSession.range(0, len(fields), numPartitions=1)
-    uncounted = positions.select(F.col("id").cast("int").alias("position"))
-    return (
-        cells.withColumn("missing", F.isnull("value"))
-        .unionByName(uncounted, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("non_null_count"),
-            F.count_if("missing").alias("null_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("stddev_value"),
-        )
-        .withColumns({name: F.get(F.lit(texts), "position") for name, texts in labels.items()})
+    """One row with the counts of all columns, and the range, mean and spread of numeric ones."""
+
+    def of_numbers(figure: Callable[[Column], Column]) -> Column:
+        return _per_column(fields, NumericType, lambda column: figure(column.cast("double")))
+
+    # Null counts and means share each column's count, since Spark compiles an aggregate only up
+    # to ``spark.sql.codegen.maxFields`` running values.
+    return df.agg(
+        _per_column(fields, DataType, F.count).alias("non_null_count"),
+        _per_column(fields, DataType, lambda c: F.count("*") - F.count(c)).alias("null_count"),
+        of_numbers(F.min).alias("min_value"),
+        of_numbers(F.max).alias("max_value"),
+        of_numbers(lambda c: F.try_divide(F.sum(c), F.count(c))).alias("mean_value"),
+        of_numbers(F.stddev_samp).alias("stddev_value"),
     )
 
 
-def _other_profiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Text gets its own aggregates: grouping by position would sort it to find its extremes."""
-
-    def describe(field: StructField) -> Column:
-        column = column_named(field.name)
-        text = column if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count(column).alias("non_null_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.min(text).alias("min_text"),
-            F.max(text).alias("max_text"),
+def _other_profiles(df: DataFrame, fields: Sequence[StructField]) -> dict[str, Column]:
+    """The extremes of text. Spark cannot compile their aggregate, so it is a query of its own."""
+    extremes = df.agg(
+        F.struct(
+            _per_column(fields, StringType, F.min).alias("min_text"),
+            _per_column(fields, StringType, F.max).alias("max_text"),
         )
-
-    return df.agg(F.array(*map(describe, fields)).alias("rows")).select(F.inline("rows"))
+    ).scalar()
+    return {name: extremes[name] for name in ("min_text", "max_text")}
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column with its type, completeness, range, mean and spread.
 
-    Each column is read once. Figures that do not apply to its type are null.
+    The table is scanned once, and its text again only if the extremes of text are selected.
+    Figures that do not apply to a column's type are null.
     """
     fields = [df.schema[name] for name in columns or df.columns]
-    numbers = [field for field in fields if isinstance(field.dataType, NumericType)]
-    others = [field for field in fields if field not in numbers]
     schema = StructType.fromDDL(_PROFILE)
-    kinds = [(_other_profiles, others), (_number_profiles, numbers)]
-    profiles = [profile(df, of_kind).to(schema) for profile, of_kind in kinds if of_kind]
-    return reduce(DataFrame.union, profiles)
+    arrays = (
+        _number_profiles(df, fields)
+        .withColumns(_other_profiles(df, fields))
+        .withColumn("column_name", F.lit([field.name for field in fields]))
+        .withColumn("data_type", F.lit([field.dataType.simpleString() for field in fields]))
+    )
+    rows = arrays.withColumn("position", F.explode(F.lit(list(range(len(fields))))))
+    return rows.select(*[F.get(name, "position").alias(name) for name in schema.names]).to(schema)
 
 
 def retained_row_count(df: DataFrame, filters: Mapping[str, Sequence[str]]) -> DataFrame:
