Infer whole-number types from a single parse

Symptom: wide_catalog_job spent as much CPU on the types of four extra columns as on writing the whole published table.
Evidence: The inference stage took 6 of the job's 44.6 CPU seconds. A number too large for int was cast to it, which throws inside Spark, and then parsed again as bigint.
Fix: Parse as bigint only, and compare the number with the range of int.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 802 -> 780 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 327 -> 252 MB; at 6 GB of input CPU 4032 -> 2930 s, shuffle 3.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 39.59 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 873 -> 607 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.58 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 327 -> 252 MB.

@@ -50,9 +50,11 @@ def rejected_lines(lines: DataFrame, layout: StructType = CATALOG) -> DataFrame:
 
 def _narrowest_type(text: Column) -> Column:
     """The aggregate that names the first type to fit all values; ``string`` if there are none."""
+    # Parsed once and compared: a cast that overflows costs Spark an exception for every value.
+    number = whole_number(text, "bigint")
     width = (
-        F.when(whole_number(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(whole_number(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
+        F.when(number.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
+        .when(number.isNotNull(), INFERRED_TYPES.index("bigint"))
         .when(is_decimal_number(text), INFERRED_TYPES.index("double"))
         .when(text.isNotNull(), INFERRED_TYPES.index("string"))
     )

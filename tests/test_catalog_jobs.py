@@ -12,6 +12,7 @@ from orbitsift.jobs import catalog as jobs
 from orbitsift.operators import downloads, reports
 from orbitsift.plans import downloads_sql
 from orbitsift.schemas import CATALOG_LINES
+from orbitsift.session import small_frame
 from orbitsift.sources import tables
 from orbitsift.sources.catalog_files import Download, csv_scan, read_catalog, read_download
 from orbitsift.sources.folder_table import FolderTable
@@ -117,6 +118,19 @@ def test_extra_columns_reach_the_reports_in_the_type_of_all_their_values(spark,
     assert rows_of(published) == [(-2, 3_000_000_000, 0.5, "n/a", None), (1, 1, 1.0, "1", None)]
 
 
+def test_types_are_inferred_at_the_limits_of_whole_numbers(spark):
+    texts = {
+        "int": [str(2**31 - 1), str(-(2**31)), " +7 ", "0" * 30 + "1"],
+        "bigint": [str(2**31), str(-(2**31) - 1), str(2**63 - 1), str(-(2**63))],
+        "double": [str(2**63), str(-(2**63) - 1), "1.0", "1e3"],
+        "string": [None, "", "-", "NaN"],
+    }
+    values, kinds = zip(*[(text, kind) for kind in texts for text in texts[kind]])
+    rows = small_frame(spark, [values], ", ".join(f"c{n} string" for n in range(len(values))))
+    assert tuple(kind for _, kind in downloads.with_inferred_types(rows).dtypes) == kinds
+    assert downloads.with_inferred_types(rows.limit(0)).dtypes == rows.dtypes
+
+
 def test_csv_files_are_read_by_their_header(spark, tmp_path):
     # The unclosed quote and the word for a number are made up for the test.
     lines = ['3.4,007,a1," One, ""1"""', '5,8,a2,"cut', "x,9,a3,", "6,,a4,"]

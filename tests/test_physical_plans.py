@@ -37,6 +37,11 @@ def test_the_delivery_audit_reads_no_payload_and_sorts_nothing(plan_of):
     assert "payload" not in plan and "Window" not in plan
 
 
+def test_type_inference_parses_whole_numbers_in_one_width(plan_of):
+    plan = plan_of(downloads.csv_inferred_types)
+    assert set(re.findall(r"try_cast\(text#\d+ as (\w+)\)", plan)) == {"bigint"}
+
+
 def test_the_top_ten_are_cut_before_their_window(plan_of):
     plan = plan_of(catalog.largest_bodies)
     assert plan.index("Window") < plan.index("TakeOrderedAndProject")
