Publish combined downloads without counting them

Symptom: wide_catalog_job read the published table back for a row count that it never used.
Evidence: Between the write and the profile, a job of two stages counted all 1,000,000 rows.
Fix: FolderStore.write takes count=False, which publish_downloads passes. Other callers get their count as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 802 -> 780 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 327 -> 252 MB; at 6 GB of input CPU 4032 -> 2930 s, shuffle 3.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 39.59 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 873 -> 607 s, shuffle 0.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.58 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 327 -> 252 MB.

@@ -115,7 +115,7 @@ def publish_downloads(files: Sequence[Download], target: str, replace: bool = Fa
     *_, loaded = [load_catalog(download, target) for download in files]
     bodies = downloads.with_inferred_types(loaded.drop(*downloads.ORIGIN))
     store = FolderStore(bodies.sparkSession, target)
-    store.write("neo", enrich_catalog(bodies), "replace" if replace else "fail")
+    store.write("neo", enrich_catalog(bodies), "replace" if replace else "fail", count=False)
     return column_profile(store.read("neo"))
 
 

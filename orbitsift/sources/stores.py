@@ -78,7 +78,10 @@ class FolderStore:
     def read(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder.path}/{_checked(name)}")
 
-    def write(self, name: str, rows: DataFrame, if_exists: IfExists = "fail") -> int:
+    def write(
+        self, name: str, rows: DataFrame, if_exists: IfExists = "fail", *, count: bool = True
+    ) -> int | None:
+        """Write a table. With ``count``, read it back and return the number of rows it holds."""
         there = _is_there(self, name, if_exists)
         if there and if_exists == "append":
             if dict(rows.dtypes) != dict(self.read(name).dtypes):
@@ -90,6 +93,8 @@ class FolderStore:
             if there:
                 self._folder.move(name, f"_replaced/{version}")
             self._folder.move(f"_staging/{version}", name)
+        if not count:
+            return None
         return self._spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}").count()
 
 

@@ -118,6 +118,29 @@ def test_extra_columns_reach_the_reports_in_the_type_of_all_their_values(spark,
     assert rows_of(published) == [(-2, 3_000_000_000, 0.5, "n/a", None), (1, 1, 1.0, "1", None)]
 
 
+def test_odd_downloads_are_published_whole_without_a_count(spark, tmp_path, target, monkeypatch):
+    # The line without an id and the word for a number are made up for the test.
+    files = {
+        "usual": f"{HEADER}\n{csv_line(id='d')}",
+        "wide": "id,H,spin\na,1,7\na,,\n,2,x\nc,x,x",
+        "empty": "id,note",
+        "narrow": "id,H\nb,3",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    sources = [read_download(spark, f"{tmp_path}/{name}.csv") for name in files]
+    monkeypatch.setattr(type(sources[0].lines), "count", lambda _: pytest.fail("An unused count."))
+    profile = jobs.publish_downloads(sources, target).where("column_name IN ('h', 'note', 'spin')")
+    assert rows_of(profile, "column_name", "data_type", "non_null_count", "mean_value") == [
+        ("h", "double", 2, 2.0),
+        ("note", "string", 0, None),
+        ("spin", "int", 1, 7.0),
+    ]
+    assert rows_of(FolderStore(spark, target).read("neo"), "id") == [("a",), ("a",), ("b",), ("d",)]
+    rejects = FolderTable(spark, f"{target}/rejects").read()
+    assert rows_of(rejects, "line_no", "reason") == [(4, "missing_id"), (5, "bad_number")]
+
+
 def test_types_are_inferred_at_the_limits_of_whole_numbers(spark):
     texts = {
         "int": [str(2**31 - 1), str(-(2**31)), " +7 ", "0" * 30 + "1"],
